@@ -21,10 +21,9 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.rules import is_failed, is_settled, is_valid
 from tillwatch.functions.stats import is_finite
-from tillwatch.operators.joins import broadcast_if_small
 from tillwatch.sources.readers import read_parquet
 from tillwatch.sources.sinks import store
-from tillwatch.workspace import materialize
+from tillwatch.workspace import broadcast_if_small, materialize
 
 CONTEXT = ("region", "place", "product_category", "amount_band")
 ENTITIES = ("product_id", "user_id")

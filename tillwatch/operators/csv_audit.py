@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.parsing import PARSERS, ascii_lower, cell_count, is_unparseable, split_cells, typed_purchase
 from tillwatch.functions.stats import count_where
-from tillwatch.operators.joins import broadcast_if_small
 from tillwatch.schema import PURCHASE_COLUMNS
+from tillwatch.workspace import broadcast_if_small
 
 
 def _has_content() -> Column:

@@ -22,9 +22,10 @@ from tillwatch.functions.clock import (
 from tillwatch.functions.rules import is_failed
 from tillwatch.functions.stats import rounded_ratio
 from tillwatch.operators.failures import failure_counts, with_failed_ratio
-from tillwatch.operators.joins import broadcast_if_small, null_safe_join
+from tillwatch.operators.joins import null_safe_join
 from tillwatch.operators.spikes import above_threshold
 from tillwatch.settings import require_positive_int
+from tillwatch.workspace import broadcast_if_small
 
 TIME = "transaction_datetime"
 

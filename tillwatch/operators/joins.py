@@ -1,31 +1,13 @@
-"""Joins on keys that can be null, and broadcasts that are measured first."""
+"""Joins on keys that can be null."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.workspace import materialize
-
-MAX_BROADCAST_BYTES = 64 * 1024 * 1024
-BYTES_PER_CELL = 16
-
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on columns of the same names, with null equal to null. The keys come from ``left``."""
     renamed = {key: f"_right_{key}" for key in keys}
     matching = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), matching, how).drop(*renamed.values())
-
-
-def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Compute a flat lookup table now, and mark it for broadcast if its measured size allows.
-
-    Adaptive execution would find a small side too, but only after it had begun to shuffle the large
-    one. A lookup that is too large is joined by shuffle, where adaptive execution splits hot keys.
-    """
-    lookup = materialize(lookup)
-    text_bytes = (F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in lookup.dtypes if kind == "string")
-    row_bytes = sum(text_bytes, F.lit(BYTES_PER_CELL * len(lookup.columns)))
-    (size,) = lookup.agg(F.sum(row_bytes)).first()
-    return F.broadcast(lookup) if (size or 0) <= MAX_BROADCAST_BYTES else lookup

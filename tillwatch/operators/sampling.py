@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.operators.joins import broadcast_if_small, null_safe_join
+from tillwatch.operators.joins import null_safe_join
 from tillwatch.settings import require_positive_int
+from tillwatch.workspace import broadcast_if_small
 
 # A stratum is cut into this many lots per row drawn, so at most one row in as many is ever shuffled.
 LOTS_PER_DRAW = 40

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.stats import TOLERANCE, is_finite, percentile_bound, reaches, stddev_bound
 from tillwatch.operators.failures import failed_ratio_by
-from tillwatch.operators.joins import broadcast_if_small, null_safe_join
+from tillwatch.operators.joins import null_safe_join
 from tillwatch.settings import Detection, require_percentile
+from tillwatch.workspace import broadcast_if_small
 
 # Ratios of fewer rows than this say little about a product or a user.
 MIN_ROWS_TO_JUDGE = 10

@@ -1,14 +1,12 @@
 """The hourly failure table, corrected as new and late failures come in."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.rules import is_valid
-from tillwatch.operators.intervals import interval_counts, lagged_count
+from tillwatch.operators.intervals import failed_by_interval, interval_counts, lagged_count
+from tillwatch.plans.merge_job import MergeJob
 from tillwatch.schema import ANALYTICS_SCHEMAS
-from tillwatch.sources.tables import MergeTable
-
-SCHEMA = f"{ANALYTICS_SCHEMAS['failed_by_interval']}, change_kind string"
 
 
 def add_counts(published: DataFrame, increments: DataFrame) -> DataFrame:
@@ -36,25 +34,18 @@ def add_counts(published: DataFrame, increments: DataFrame) -> DataFrame:
     )
 
 
-class HourlyFailures:
-    """A stored table of failures per region and UTC hour that equals one count over all its loads.
+class HourlyFailures(MergeJob):
+    """Valid failures per region and UTC hour, equal to one count over all loads, however late they are.
 
     ``change_kind`` says what the latest load did to a row: ``inserted`` it, ``recounted`` it,
     ``relinked`` it to another lagged count, or left it ``unchanged``. The table grows with the
     calendar and not with traffic, so each load rewrites it whole. Purchases are never read twice.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._table = MergeTable(spark, path, SCHEMA)
-
-    def read(self) -> DataFrame:
-        """The current table."""
-        return self._table.read()
+    schema = f"{ANALYTICS_SCHEMAS['failed_by_interval']}, change_kind string"
 
-    def start_from(self, purchases: DataFrame) -> None:
-        """Add the purchases from before the feed began."""
-        self.backfill("history", purchases)
+    def initial_rows(self, purchases: DataFrame) -> DataFrame:
+        return failed_by_interval(purchases.filter(is_valid())).withColumn("change_kind", F.lit("inserted"))
 
-    def backfill(self, load: str, rows: DataFrame) -> bool:
-        """Add the valid failures among ``rows``, however late. Return false if the load was in already."""
-        return self._table.merge(load, lambda: add_counts(self.read(), interval_counts(rows.filter(is_valid()))))
+    def merged_rows(self, load: str, messages: DataFrame) -> DataFrame:
+        return add_counts(self.read(), interval_counts(messages.filter(is_valid())))

@@ -1,57 +1,40 @@
 """The per-product totals behind the best-seller ranking, kept current without rereading history."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.rules import is_valid
 from tillwatch.operators.sales import product_totals
-from tillwatch.schema import PRODUCT
-from tillwatch.sources.tables import MergeTable
-from tillwatch.workspace import materialize
+from tillwatch.plans.merge_job import MergeJob
+from tillwatch.schema import ANALYTICS_SCHEMAS, PRODUCT
 
-SCHEMA = "product_id bigint, product_category string, units_sold bigint, revenue double, last_batch_no int"
 
+class ProductTotals(MergeJob):
+    """Units and revenue per product and category, equal to one count over all loads.
 
-class ProductTotals:
-    """A stored table of units and revenue per product and category.
-
-    Every valid row or message counts as one more unit. ``last_batch_no`` is the highest daily load
-    that added to a row. Each load is added exactly once, so any call can be repeated after a stop.
+    Every valid message is one more unit, even a repeat or a settlement. ``last_batch_no`` is the
+    highest daily load that added to a row, and null if none did.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._table = MergeTable(spark, path, SCHEMA)
-
-    def read(self) -> DataFrame:
-        """The current totals."""
-        return self._table.read()
-
-    def start_from(self, purchases: DataFrame) -> None:
-        """Add the purchases from before the feed began."""
-        self._add("history", product_totals(purchases.filter(is_valid())))
-
-    def catch_up(self, feed: DataFrame) -> list[int]:
-        """Add the feed's daily loads that are not in the table yet, lowest first; return their numbers."""
-        numbers = sorted(batch_no for (batch_no,) in feed.select("batch_no").distinct().collect())
-        due = [batch_no for batch_no in numbers if not self._table.has(str(batch_no))]
-        if due:
-            messages = feed.filter(is_valid() & F.col("batch_no").isin(due))
-            increments = materialize(product_totals(messages, F.col("batch_no").alias("last_batch_no")))
-            for batch_no in due:
-                self._add(str(batch_no), increments.filter(F.col("last_batch_no") == batch_no))
-        return due
-
-    def _add(self, load: str, increments: DataFrame) -> None:
-        def new_totals() -> DataFrame:
-            return (
-                self._table.read()
-                .unionByName(increments, allowMissingColumns=True)
-                .groupBy(*PRODUCT)
-                .agg(
-                    F.sum("units_sold").alias("units_sold"),
-                    F.sum("revenue").alias("revenue"),
-                    F.max("last_batch_no").alias("last_batch_no"),
-                )
+    schema = f"{ANALYTICS_SCHEMAS['top_products']}, last_batch_no int"
+
+    def initial_rows(self, purchases: DataFrame) -> DataFrame:
+        return product_totals(purchases.filter(is_valid())).withColumn("last_batch_no", F.lit(None).cast("int"))
+
+    def merged_rows(self, load: str, messages: DataFrame) -> DataFrame:
+        sold = messages.filter(is_valid()).select(
+            *PRODUCT,
+            F.lit(1).alias("units_sold"),
+            F.col("purchase_amount").alias("revenue"),
+            F.col("batch_no").alias("last_batch_no"),
+        )
+        return (
+            self.read()
+            .unionByName(sold)
+            .groupBy(*PRODUCT)
+            .agg(
+                F.sum("units_sold").alias("units_sold"),
+                F.sum("revenue").alias("revenue"),
+                F.max("last_batch_no").alias("last_batch_no"),
             )
-
-        self._table.merge(load, new_totals)
+        )

@@ -1,21 +1,19 @@
 """Curated purchases in which feed messages replace the rows they settle."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
 
 from tillwatch.functions.clock import purchase_date
 from tillwatch.functions.rules import has_identity, is_settled, is_valid
-from tillwatch.operators.joins import broadcast_if_small
-from tillwatch.schema import FEED_SCHEMA, IDENTITY, PURCHASE_COLUMNS, PURCHASE_SCHEMA
+from tillwatch.plans.merge_job import MergeJob
+from tillwatch.schema import FEED_SCHEMA, IDENTITY, PURCHASE_COLUMNS, PURCHASE_DDL
 from tillwatch.sources.readers import read_parquet
 from tillwatch.sources.sinks import overwrite
-from tillwatch.sources.tables import DAY, MergeTable, days_of, load_folder
-from tillwatch.workspace import materialize
+from tillwatch.sources.tables import DAY, days_of, load_folder
+from tillwatch.workspace import broadcast_if_small, materialize
 
 # A row remembers the message it came from, so that messages of later loads can be weighed against it.
 ORIGIN = ("message_id", "received_at")
-SCHEMA = StructType([*PURCHASE_SCHEMA, *(FEED_SCHEMA[name] for name in ORIGIN), StructField(DAY, DateType())])
 
 
 def _precedence() -> Column:
@@ -51,41 +49,31 @@ def apply_winners(stored: DataFrame, winners: DataFrame) -> DataFrame:
     return kept.unionByName(accepted)
 
 
-class CuratedPurchases:
-    """A stored table of valid purchases, by day, into which status messages are merged.
+class CuratedPurchases(MergeJob):
+    """The valid purchases, stored by day, with each one's winning message merged in.
 
     A purchase is identified by user, product and time, so a message can only affect the day of its
     purchase, and a load rewrites just those days. Precedence is a total order: the result doesn't
-    depend on how the feed is cut into loads, on their order, or on loads being repeated.
+    depend on how the feed is cut into loads, on their order, or on messages coming twice.
+
+    Messages that are not valid, or don't say which purchase they are about, go to ``<path>.set_aside``.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._table = MergeTable(spark, path, SCHEMA)
-        self._set_aside = f"{path}.set_aside"
+    schema = f"{PURCHASE_DDL}, message_id bigint, received_at timestamp, {DAY} date"
+
+    def initial_rows(self, purchases: DataFrame) -> DataFrame:
+        no_message = (F.lit(None).cast(FEED_SCHEMA[name].dataType).alias(name) for name in ORIGIN)
+        return purchases.filter(is_valid()).select(*PURCHASE_COLUMNS, *no_message, purchase_date())
+
+    def merged_rows(self, load: str, messages: DataFrame) -> DataFrame:
+        overwrite(messages.filter(~_is_usable()), f"{self.table.path}.set_aside/{load_folder(load)}")
+        winners = materialize(winning_messages(messages))
+        return apply_winners(self.table.read_days(days_of(winners)), winners)
 
     def read(self) -> DataFrame:
         """The purchases, each with the ``message_id`` that put it there; null for original rows."""
-        return self._table.read().select(*PURCHASE_COLUMNS, "message_id")
+        return super().read().select(*PURCHASE_COLUMNS, "message_id")
 
     def read_set_aside(self) -> DataFrame:
-        """The messages that were not valid or did not say which purchase they are about."""
-        return read_parquet(self._spark, self._set_aside, FEED_SCHEMA)
-
-    def start_from(self, purchases: DataFrame) -> None:
-        """Fill the table with the valid purchases from before the feed began. This must be its first load."""
-        if self._table.is_started() and not self._table.has("history"):
-            raise ValueError("Messages have been merged already, so history can no longer be loaded")
-        no_message = {name: F.lit(None).cast(SCHEMA[name].dataType) for name in ORIGIN}
-        history = purchases.filter(is_valid()).withColumns(no_message).select("*", purchase_date())
-        self._table.merge("history", lambda: history)
-
-    def upsert(self, load: str, messages: DataFrame) -> bool:
-        """Merge a named load of messages. Return false if it was in already."""
-
-        def new_days() -> DataFrame:
-            overwrite(messages.filter(~_is_usable()), f"{self._set_aside}/{load_folder(load)}")
-            winners = materialize(winning_messages(messages))
-            return apply_winners(self._table.read_days(days_of(winners)), winners)
-
-        return self._table.merge(load, new_days)
+        """The messages of all loads that could not be merged."""
+        return read_parquet(self.table.spark, f"{self.table.path}.set_aside", FEED_SCHEMA)

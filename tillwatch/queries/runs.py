@@ -79,7 +79,7 @@ def late_failures_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     dataset = Dataset(spark, data_dir)
     hourly = HourlyFailures(spark, f"{new_run_folder(spark, 'merge')}/hourly_failures")
     hourly.start_from(dataset.purchases())
-    hourly.backfill("feed", dataset.feed())
+    hourly.merge("feed", dataset.feed())
     return hourly.read()
 
 
@@ -100,7 +100,7 @@ def status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     dataset = Dataset(spark, data_dir)
     curated = CuratedPurchases(spark, f"{new_run_folder(spark, 'merge')}/curated")
     curated.start_from(dataset.purchases())
-    curated.upsert("feed", dataset.feed())
+    curated.merge("feed", dataset.feed())
     return curated.read()
 
 

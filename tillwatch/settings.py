@@ -42,8 +42,10 @@ class Detection:
     interval_minutes: int = 60
 
     def __post_init__(self) -> None:
-        if math.isnan(self.spike_threshold) or math.isnan(self.std_multiplier):
-            raise ValueError("spike_threshold and std_multiplier must be numbers, not NaN")
+        for name in ("spike_threshold", "std_multiplier", "percentile"):
+            value = getattr(self, name)
+            if not isinstance(value, int | float) or math.isnan(value):
+                raise ValueError(f"{name} must be a number, got {value!r}")
         require_percentile(self.percentile)
         require_positive_int(self.interval_minutes, "interval_minutes")
 
@@ -91,6 +93,10 @@ class Settings:
     input_partitions: int | None = None
     spark_options: Mapping[str, str] = field(default_factory=dict)
 
+    def __post_init__(self) -> None:
+        if self.input_partitions is not None:
+            require_positive_int(self.input_partitions, "input_partitions")
+
     @classmethod
     def from_mapping(cls, sections: Mapping[str, Any]) -> "Settings":
         """Build settings from the sections ``paths``, ``detection``, ``window`` and ``spark``.

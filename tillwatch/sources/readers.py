@@ -78,8 +78,10 @@ def require_compatible_types(stored: StructType) -> None:
 
 
 def source_file() -> Column:
-    """The address of the file that a row is being read from, as ``file_name``."""
-    return F.col("_metadata.file_path").alias("file_name")
+    """The full path of the file that a row is being read from, without URL escapes, as ``file_name``."""
+    address = F.col("_metadata.file_path")
+    unescaped = F.url_decode(F.replace(address, F.lit("+"), F.lit("%2B")))
+    return F.when(address.contains("%"), unescaped).otherwise(address).alias("file_name")
 
 
 def read_csv(spark: SparkSession, path: str | None, *, enforce_header: bool = False) -> DataFrame:
