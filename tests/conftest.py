@@ -17,7 +17,12 @@ def spark() -> Iterator[SparkSession]:
         .config("spark.sql.session.timeZone", "Asia/Kolkata")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        # On tiny inputs nearly all time goes into compiling plans, which these settings cut.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.driver.memory", "3g")
         .getOrCreate()
     )
     yield session

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import count
 from unittest.mock import patch
 
 from pyspark.sql import DataFrameWriter
@@ -16,13 +17,13 @@ class Stopped(Exception):
 @contextmanager
 def stop_after_write(number: int) -> Iterator[list[str]]:
     """Abort the block right after its ``number``-th Parquet write or marker file; yield the writes made."""
-    writes = []
+    writes, numbers = [], count(1)
 
     def counted(write):
         def write_then_stop(*args, **kwargs):
             write(*args, **kwargs)
             writes.append(write.__name__)
-            if len(writes) == number:
+            if next(numbers) == number:
                 raise Stopped
 
         return write_then_stop

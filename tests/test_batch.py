@@ -55,8 +55,8 @@ def test_run_writes_six_tables_and_reports(spark, paths, caplog, source_format,
     assert report.profile.row_counts == {"input_rows": 7, "valid_rows": 4, "rejected_rows": 2, "indeterminate_rows": 1}
     assert list(report.profile.null_counts.values()) == [0, 0, 0, 0, 1, 0, 1, 1]
     assert [check.matches for check in report.profile.type_checks] == [True] * 8
-    assert report.total_amount == 40.0
-    assert report.status_shares == {"Success": 0.25, "Failed": 0.75}
+    assert report.profile.total_amount == 40.0
+    assert report.profile.status_shares == {"Success": 0.25, "Failed": 0.75}
     assert tuples(report.spikes.select("region", "by_threshold", "by_stddev", "by_percentile")) == [("S", True, False, True)]
     assert report.cross_check == {
         "sample_count": 4,
@@ -70,7 +70,10 @@ def test_run_writes_six_tables_and_reports(spark, paths, caplog, source_format,
 
 def test_optional_outputs(spark, paths, tmp_path):
     paths = replace(paths, analytics_output=None, indeterminate_output=str(tmp_path / "out" / "undecided"))
-    assert run_batch(spark, Settings(paths)).total_amount == 40.0
+    report = run_batch(spark, Settings(paths))
+    assert report.profile.total_amount == 40.0 and len(report.tables) == 4
+    for name, table in report.tables.items():
+        assert_rows(table, TABLES[name])
     assert {entry.name for entry in (tmp_path / "out").iterdir()} == {"curated", "rejected", "undecided"}
     assert_rows(read_output(spark, paths, "indeterminate"), [row.values() for row in INDETERMINATE])
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.rules import is_failed, is_settled, is_valid
 from tillwatch.functions.stats import is_finite
+from tillwatch.operators.joins import null_safe_join
 from tillwatch.sources.readers import read_parquet
 from tillwatch.sources.sinks import store
 from tillwatch.workspace import broadcast_if_small, materialize
@@ -61,12 +62,15 @@ def _with_log_odds(context_model: PipelineModel, rows: DataFrame) -> DataFrame:
     return context_model.transform(rows).select(*rows.columns, vector_to_array("rawPrediction")[1].alias("log_odds"))
 
 
-def _fit_context(examples: DataFrame) -> PipelineModel:
+def _count_cells(examples: DataFrame) -> DataFrame:
     # One featureless example of each kind keeps the fit finite when history lacks a kind, or is empty.
     prior = examples.sparkSession.range(2, numPartitions=1).select(
         F.col("id").cast("double").alias("label"), F.lit(1).alias("count")
     )
-    cells = materialize(examples.groupBy(*CONTEXT, "label").count().unionByName(prior, allowMissingColumns=True))
+    return materialize(examples.groupBy(*CONTEXT, "label").count().unionByName(prior, allowMissingColumns=True))
+
+
+def _fit_context(cells: DataFrame) -> PipelineModel:
     (rows,) = cells.agg(F.sum("count")).first()
     hasher = FeatureHasher(inputCols=list(CONTEXT), outputCol="features", numFeatures=HASHED_FEATURES)
     regression = LogisticRegression(
@@ -100,10 +104,12 @@ class RiskModel:
     def train(cls, purchases: DataFrame, path: str) -> "RiskModel":
         """Learn failure against success in two passes over ``purchases``, and store the model at ``path``."""
         examples = _with_context(purchases).filter(is_settled()).withColumn("label", is_failed().cast("double"))
-        _fit_context(examples).write().overwrite().save(f"{path}/context")
+        cells = _count_cells(examples)
+        _fit_context(cells).write().overwrite().save(f"{path}/context")
         # The stored copy has no training summary, which holds the session and cannot be sent to tasks.
         context_model = PipelineModel.load(f"{path}/context")
-        return cls(context_model, store(_fit_offsets(_with_log_odds(context_model, examples)), f"{path}/offsets"))
+        contexts = broadcast_if_small(_with_log_odds(context_model, cells.select(*CONTEXT).distinct()))
+        return cls(context_model, store(_fit_offsets(null_safe_join(examples, contexts, CONTEXT)), f"{path}/offsets"))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "RiskModel":

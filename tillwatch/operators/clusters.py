@@ -1,4 +1,8 @@
-"""Users who keep failing on the same products, grouped by chains of such failures."""
+"""Users who keep failing on the same products, grouped by chains of such failures.
+
+One product, user or cluster can have a large part of all links. Every join on such a key is a
+null-safe one, which lets Spark split it (see :func:`tillwatch.operators.joins.with_group_figures`).
+"""
 
 from itertools import cycle
 
@@ -6,25 +10,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.rules import is_failed, is_settled
+from tillwatch.operators.joins import null_safe_join, with_group_figures
 from tillwatch.sources.sinks import store
 from tillwatch.workspace import new_run_folder
 
 
-def _lowest_parents(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("parent").alias("lowest"))
-
-
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move every edge from its parent on to that parent's lowest parent."""
-    onward = _lowest_parents(edges).withColumnRenamed("node", "parent")
-    moved = edges.join(onward, "parent", "left")
+    onward = edges.groupBy("node").agg(F.min("parent").alias("lowest")).withColumnRenamed("node", "parent")
+    moved = null_safe_join(edges, onward, ["parent"], "left")
     return moved.select("node", F.coalesce("lowest", "parent").alias("parent")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Leave every node its lowest parent only, and hang its other parents below that one too."""
     child = F.when(F.col("parent") == F.col("lowest"), F.col("node")).otherwise(F.col("parent"))
-    moved = edges.join(_lowest_parents(edges), "node")
+    moved = with_group_figures(edges, ["node"], F.min("parent").alias("lowest"))
     return moved.select(child.alias("node"), F.col("lowest").alias("parent")).distinct()
 
 
@@ -72,7 +73,7 @@ def failure_clusters(purchases: DataFrame, min_failures: int = 3) -> DataFrame:
     folder = new_run_folder(purchases.sparkSession, "failure-links")
     links = store(failure_links(purchases, min_failures), folder)
     anchors = links.groupBy("product_id").agg(F.min("user_id").alias("parent"))
-    edges = links.join(anchors, "product_id").select(F.col("user_id").alias("node"), "parent")
+    edges = null_safe_join(links, anchors, ["product_id"]).select(F.col("user_id").alias("node"), "parent")
     stars = connected_components(edges.filter(F.col("parent") < F.col("node")).distinct())
 
     users = (
@@ -83,7 +84,5 @@ def failure_clusters(purchases: DataFrame, min_failures: int = 3) -> DataFrame:
         .join(stars.withColumnRenamed("node", "user_id"), "user_id", "left")
         .withColumn("cluster_id", F.coalesce("parent", "user_id"))
     )
-    sizes = users.groupBy("cluster_id").agg(
-        F.count("*").alias("cluster_users"), F.sum("products").alias("cluster_products")
-    )
-    return users.join(sizes, "cluster_id").select("user_id", "cluster_id", "cluster_users", "cluster_products")
+    sizes = (F.count("*").alias("cluster_users"), F.sum("products").alias("cluster_products"))
+    return with_group_figures(users, ["cluster_id"], *sizes).drop("products", "parent")

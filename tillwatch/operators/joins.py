@@ -1,13 +1,53 @@
-"""Joins on keys that can be null."""
+"""Joins that hold up when keys are null, when one key has a large part of the rows, or when one side is huge."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.workspace import broadcast_if_small
+
+# A group is crowded if it has more rows than this, and more than one in MAX_CROWDED_GROUPS of all rows.
+CROWDED_ROWS = 10_000
+MAX_CROWDED_GROUPS = 500_000
+
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on columns of the same names, with null equal to null. The keys come from ``left``."""
     renamed = {key: f"_right_{key}" for key in keys}
     matching = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), matching, how).drop(*renamed.values())
+
+
+def with_group_figures(rows: DataFrame, keys: Sequence[str], *figures: Column) -> DataFrame:
+    """Add to every row some aggregates of its group, without sending a whole group to one task as a window would.
+
+    Adaptive execution broadcasts the figures if they turn out small, and otherwise splits the large
+    groups. It can only split if both sides are shuffled for the join itself. A null-safe join sees
+    to that; a plain one would take the figures where the aggregation left them.
+    """
+    return null_safe_join(rows, rows.groupBy(*keys).agg(*figures), keys)
+
+
+def split_crowded(rows: DataFrame, ids: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of ordinary groups, and those of groups too large for one task. ``ids`` are numbers, never null.
+
+    There can't be more than ``MAX_CROWDED_GROUPS`` crowded groups, so their ids are safe to broadcast.
+    """
+    sizes = rows.groupBy(*ids).count()
+    limit = F.greatest(F.lit(CROWDED_ROWS), sizes.agg(F.sum("count")).scalar() / MAX_CROWDED_GROUPS)
+    crowded = F.broadcast(sizes.filter(F.col("count") > limit).drop("count"))
+    return rows.join(crowded, list(ids), "left_anti"), rows.join(crowded, list(ids), "left_semi")
+
+
+def not_in_history(rows: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose keys don't occur in a far larger ``history``, with null equal to null.
+
+    An anti join alone would shuffle all of history. The hashes of the new keys go to it instead,
+    and only the few stored rows that have one of them are fetched and compared in full.
+    """
+    if history.isEmpty():
+        return rows
+    key_hash = F.xxhash64(*keys).alias("_key_hash")
+    wanted = broadcast_if_small(rows.select(key_hash))
+    return null_safe_join(rows, history.select(*keys, key_hash).join(wanted, "_key_hash", "left_semi"), keys, "left_anti")

@@ -1,7 +1,7 @@
 """What users do after a failure: try again until it works, or keep failing.
 
-One user, such as the guest checkout, can own a large part of all rows. Neither operator ever
-sorts a user's rows in one task: they cut time into slices and work on one slice at a time.
+One user, such as the guest checkout or a bot, can own a large part of all rows. Neither operator
+sorts such a user's rows in one task: they cut time into slices and work on one slice at a time.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -10,37 +10,55 @@ from pyspark.sql import functions as F
 from tillwatch.functions.clock import MICROS_PER_MINUTE, MICROS_PER_SECOND, interval_no, plus_minutes
 from tillwatch.functions.rules import has_identity, is_failed, is_settled
 from tillwatch.operators.intervals import TIME, timed_failures
-from tillwatch.schema import IDENTITY
+from tillwatch.operators.joins import split_crowded
 from tillwatch.settings import require_positive_int
 
+PAIR = ("user_id", "product_id")
 
-def _waits_for_success(purchases: DataFrame, within_minutes: int) -> DataFrame:
-    """Failures, copies counted together, with the microseconds until the next success; null if too late.
 
-    Slices are as long as the longest wait, so that success lies in the failure's slice or the next.
-    Every success is therefore shown to the slice before its own as well.
+def _minute_slices(attempts: DataFrame) -> DataFrame:
+    """Crowded attempts cut into minutes that can each be judged alone, with copies counted together.
+
+    All that a minute needs to know of the later ones is their first success, so it gets a copy of that.
     """
     failed = F.col("failed")
-    attempts = (
-        purchases.filter(is_settled() & has_identity())
-        .withColumn("failed", is_failed())
-        .groupBy(*IDENTITY, "failed", F.when(failed, F.col("region")).alias("region"))
-        .agg(F.count("*").alias("rows"), F.sum(F.when(failed, F.col("purchase_amount"))).alias("amount"))
+    instants = (
+        attempts.groupBy(*PAIR, TIME, "failed", "region")
+        .agg(F.sum("rows").alias("rows"), F.sum("amount").alias("amount"))
+        .withColumn("slice", interval_no(TIME, 1))
+    )
+    later = Window.partitionBy(*PAIR).orderBy(F.desc("slice")).rowsBetween(Window.unboundedPreceding, -1)
+    first_later_success = (
+        attempts.groupBy(*PAIR, interval_no(TIME, 1).alias("slice"))
+        .agg(F.min(F.when(~failed, F.col(TIME))).alias("first_success"))
+        .select(*PAIR, "slice", F.min("first_success").over(later).alias(TIME), F.lit(False).alias("failed"))
+    )
+    return instants.unionByName(first_later_success, allowMissingColumns=True)
+
+
+def _waits_for_success(purchases: DataFrame) -> DataFrame:
+    """Failures as ``region``, ``rows`` and ``amount``, with the microseconds to ``wait`` for the next success."""
+    failed = F.col("failed")
+    attempts = purchases.filter(is_settled() & has_identity()).select(
+        *PAIR,
+        TIME,
+        is_failed().alias("failed"),
+        F.when(is_failed(), F.col("region")).alias("region"),
+        F.lit(1).alias("rows"),
+        F.when(is_failed(), F.col("purchase_amount")).alias("amount"),
     )
-    own_slice = interval_no(TIME, within_minutes)
-    slices = F.when(failed, F.array(own_slice)).otherwise(F.array(own_slice, own_slice - 1))
+    ordinary, crowded = split_crowded(attempts, PAIR)
     # Latest first, and failures first on ties: all successes before a failure are strictly later.
     later = (
-        Window.partitionBy("user_id", "product_id", "slice")
+        Window.partitionBy(*PAIR, "slice")
         .orderBy(F.desc(TIME), F.desc("failed"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    wait = F.unix_micros("next_success") - F.unix_micros(TIME)
     return (
-        attempts.withColumn("slice", F.explode(slices))
+        ordinary.unionByName(_minute_slices(crowded), allowMissingColumns=True)
         .withColumn("next_success", F.min(F.when(~failed, F.col(TIME))).over(later))
         .filter(failed)
-        .select("region", "rows", "amount", F.when(wait <= within_minutes * MICROS_PER_MINUTE, wait).alias("wait"))
+        .select("region", "rows", "amount", (F.unix_micros("next_success") - F.unix_micros(TIME)).alias("wait"))
     )
 
 
@@ -51,11 +69,11 @@ def retry_recovery(purchases: DataFrame, within_minutes: int = 60) -> DataFrame:
     later by at most ``within_minutes``. One success can recover many failures.
     """
     require_positive_int(within_minutes, "within_minutes")
-    recovered = F.col("wait").isNotNull()
+    recovered = F.col("wait") <= within_minutes * MICROS_PER_MINUTE
     recovered_rows = F.sum(F.when(recovered, F.col("rows")).otherwise(0))
-    seconds_waited = F.sum(F.col("wait") / MICROS_PER_SECOND * F.col("rows"))
+    seconds_waited = F.sum(F.when(recovered, F.col("wait") / MICROS_PER_SECOND * F.col("rows")))
     return (
-        _waits_for_success(purchases, within_minutes)
+        _waits_for_success(purchases)
         .groupBy("region")
         .agg(
             F.sum("rows").alias("failed_transactions"),

@@ -66,12 +66,11 @@ def rank_products(totals: DataFrame, within: str, limit: int = TOP_PRODUCTS) ->
 
 def top_products_by_region(purchases: DataFrame, limit: int = TOP_PRODUCTS) -> DataFrame:
     """Each region's best sellers, with their share of all the region's sales."""
-    totals = product_totals(purchases, "region")
-    regions = totals.groupBy("region").agg(F.sum("revenue").alias("region_sales"))
+    best = rank_products(product_totals(purchases, "region"), "region", limit)
     return (
-        null_safe_join(rank_products(totals, "region", limit), regions, ["region"])
-        .withColumn("revenue_share", F.try_divide("revenue", "region_sales"))
-        .drop("region_sales")
+        null_safe_join(best, sales_by_region(purchases), ["region"])
+        .withColumn("revenue_share", F.try_divide("revenue", "total_sales"))
+        .drop("total_sales")
     )
 
 

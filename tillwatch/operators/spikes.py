@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.stats import TOLERANCE, is_finite, percentile_bound, reaches, stddev_bound
 from tillwatch.operators.failures import failed_ratio_by
-from tillwatch.operators.joins import null_safe_join
+from tillwatch.operators.joins import null_safe_join, with_group_figures
 from tillwatch.settings import Detection, require_percentile
 from tillwatch.workspace import broadcast_if_small
 
@@ -32,12 +32,10 @@ def above_stddev(
     ``within`` gives every group its own bound. Where all values are equal, or there is only one,
     the bound is that value and every row is flagged. No one of n differing values can lie more than
     (n - 1) / sqrt(n) deviations out, so a multiplier of 2.5 needs at least nine.
-
-    Bounds are aggregated and joined back, because a window would send a whole group to one task.
     """
     bound = stddev_bound(column, multiplier).alias("upper_bound")
     if within:
-        bounded = null_safe_join(frame, frame.groupBy(*within).agg(bound), within)
+        bounded = with_group_figures(frame, within, bound)
     else:
         bounded = frame.withColumn("upper_bound", frame.agg(bound).scalar())
     return bounded.filter(reaches(F.col(column), F.col("upper_bound")))

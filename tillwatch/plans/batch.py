@@ -1,8 +1,8 @@
 """The main job: check the input, split it, publish the analytics tables and look for failure spikes.
 
-Nothing large is cached. The input is read once per split output, and the quality figures are
+Nothing large is cached. The input is read once per split output, and all overall figures are
 gathered on the way to the curated folder. The analytics then read just the columns they need from
-that folder, so CSV is not parsed for them again.
+that folder, so CSV is not parsed for them again. Steps that don't depend on each other run at once.
 
 Every output is overwritten from the input alone. A run that stopped anywhere is simply run again.
 """
@@ -14,18 +14,20 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.functions.rules import has_status, is_valid
+from tillwatch.functions.stats import count_where
 from tillwatch.operators.failures import region_metrics
 from tillwatch.operators.intervals import failed_by_interval
 from tillwatch.operators.quality import null_counts
 from tillwatch.operators.reconcile import sample_cross_check
-from tillwatch.operators.sales import status_share, top_products
+from tillwatch.operators.sales import top_products
 from tillwatch.operators.spikes import compare_detectors
 from tillwatch.operators.validation import outcome_counts, split
-from tillwatch.schema import PURCHASE_COLUMNS, TypeCheck, check_types
+from tillwatch.schema import PURCHASE_COLUMNS, STATUSES, TypeCheck, check_types
 from tillwatch.settings import Settings
 from tillwatch.sources.readers import read_parquet, read_purchases
-from tillwatch.sources.sinks import overwrite, require_safe_outputs
-from tillwatch.workspace import materialize
+from tillwatch.sources.sinks import overwrite, require_safe_outputs, store
+from tillwatch.workspace import materialize, side_by_side
 
 log = logging.getLogger(__name__)
 
@@ -34,24 +36,26 @@ DETECTORS = ("threshold", "stddev", "percentile")
 
 @dataclass(frozen=True)
 class InputProfile:
-    """What the input looked like before any filtering."""
+    """What one pass over the input shows. The total and the shares are those of its valid rows."""
 
     row_counts: dict[str, int]
     null_counts: dict[str, int]
     type_checks: list[TypeCheck]
+    total_amount: float | None
+    status_shares: dict[str, float]
 
 
 @dataclass(frozen=True)
 class RunReport:
     """What a run found.
 
-    ``spikes`` has the regions that any detector flags, with each verdict. ``cross_check`` has the
-    figures of the sample, and is empty if there is no valid row.
+    ``tables`` has the four analytics tables by name, also if they were not written. ``spikes`` has
+    the regions that any detector flags, with each verdict. ``cross_check`` has the figures of the
+    sample, and is empty if there is no valid row.
     """
 
     profile: InputProfile
-    total_amount: float | None
-    status_shares: dict[str, float]
+    tables: dict[str, DataFrame]
     spikes: DataFrame
     cross_check: dict[str, float]
 
@@ -63,8 +67,8 @@ class RunReport:
             verdict = "as expected" if check.matches else f"expected {check.expected_type}"
             nulls = self.profile.null_counts[check.column_name]
             yield f"column {check.column_name}: {check.actual_type} ({verdict}), {nulls} nulls"
-        yield f"total_amount: {self.total_amount}"
-        for status, share in sorted(self.status_shares.items()):
+        yield f"total_amount: {self.profile.total_amount}"
+        for status, share in self.profile.status_shares.items():
             yield f"share of {status}: {share:.4f}"
         for spike in self.spikes.toLocalIterator():
             detectors = ", ".join(name for name in DETECTORS if spike[f"by_{name}"])
@@ -87,11 +91,22 @@ class BatchRun:
     def write_curated(self) -> InputProfile:
         """Overwrite the curated folder with the valid rows, profiling all rows in the same pass."""
         seen = Observation()
-        observed = self._purchases.observe(seen, *outcome_counts(), null_counts(PURCHASE_COLUMNS).alias("nulls"))
+        observed = self._purchases.observe(
+            seen,
+            *outcome_counts(),
+            null_counts(PURCHASE_COLUMNS).alias("nulls"),
+            F.sum(F.when(is_valid(), F.col("purchase_amount"))).alias("total_amount"),
+            *(count_where(is_valid() & has_status(status)).alias(status) for status in STATUSES),
+        )
         overwrite(split(observed).valid, self._paths.curated_output)
-        row_counts = dict(seen.get)
-        nulls = dict(zip(PURCHASE_COLUMNS, row_counts.pop("nulls"), strict=True))
-        return InputProfile(row_counts, nulls, check_types(self._purchases.schema))
+        figures = seen.get
+        return InputProfile(
+            row_counts={name: rows for name, rows in figures.items() if name.endswith("_rows")},
+            null_counts=dict(zip(PURCHASE_COLUMNS, figures["nulls"], strict=True)),
+            type_checks=check_types(self._purchases.schema),
+            total_amount=figures["total_amount"],
+            status_shares={status: figures[status] / figures["valid_rows"] for status in STATUSES if figures[status]},
+        )
 
     def write_rejected(self) -> None:
         """Overwrite the rejected folder, and the one for indeterminate rows if it is set."""
@@ -102,40 +117,36 @@ class BatchRun:
 
     def run(self) -> RunReport:
         """Do all steps, log the report and return it."""
-        profile = self.write_curated()
-        self.write_rejected()
+        profile, _ = side_by_side(self._spark, self.write_curated, self.write_rejected)
 
         curated = read_parquet(self._spark, self._paths.curated_output)
-        regions = materialize(region_metrics(curated))
-        if self._paths.analytics_output:
-            self._publish_analytics(curated, regions)
+        intervals = failed_by_interval(curated, self._detection.interval_minutes, ordered=True)
+        tables = {}
+        regions, tables["top_products"], tables["failed_by_interval"], sample = side_by_side(
+            self._spark,
+            lambda: materialize(region_metrics(curated)),
+            lambda: self._publish("top_products", top_products(curated)),
+            lambda: self._publish("failed_by_interval", intervals),
+            lambda: sample_cross_check(curated, repeatable=False).drop(*PURCHASE_COLUMNS).first(),
+        )
 
-        report = self._report(profile, curated, regions)
-        for line in report.lines():
-            log.info("%s", line)
+        ratios = regions.drop("total_sales")
+        flagged = F.greatest(*(f"by_{name}" for name in DETECTORS))
+        tables["sales_by_region"], tables["failed_ratio"], spikes = side_by_side(
+            self._spark,
+            lambda: self._publish("sales_by_region", regions.select("region", "total_sales")),
+            lambda: self._publish("failed_ratio", ratios),
+            lambda: materialize(compare_detectors(ratios, self._detection).filter(flagged)),
+        )
+
+        report = RunReport(profile, tables, spikes, sample.asDict() if sample else {})
+        if log.isEnabledFor(logging.INFO):
+            for line in report.lines():
+                log.info("%s", line)
         return report
 
-    def _publish_analytics(self, curated: DataFrame, regions: DataFrame) -> None:
-        tables = {
-            "sales_by_region": regions.select("region", "total_sales"),
-            "top_products": top_products(curated),
-            "failed_ratio": regions.drop("total_sales"),
-            "failed_by_interval": failed_by_interval(curated, self._detection.interval_minutes, ordered=True),
-        }
-        folders = self._paths.outputs()
-        for name, table in tables.items():
-            overwrite(table, folders[name])
-
-    def _report(self, profile: InputProfile, curated: DataFrame, regions: DataFrame) -> RunReport:
-        verdicts = compare_detectors(regions.drop("total_sales"), self._detection)
-        sample = sample_cross_check(curated, repeatable=False).drop(*PURCHASE_COLUMNS).first()
-        return RunReport(
-            profile=profile,
-            total_amount=regions.agg(F.sum("total_sales")).first()[0],
-            status_shares=dict(status_share(curated).collect()),
-            spikes=verdicts.filter(F.greatest(*(f"by_{name}" for name in DETECTORS))),
-            cross_check=sample.asDict() if sample else {},
-        )
+    def _publish(self, name: str, table: DataFrame) -> DataFrame:
+        return store(table, self._paths.outputs()[name]) if self._paths.analytics_output else table
 
 
 def run_batch(spark: SparkSession, settings: Settings, source_format: str = "parquet") -> RunReport:

@@ -82,7 +82,8 @@ FROM purchases WHERE {sql.IS_REJECTED} GROUP BY ALL
 def rejected_status_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Win back the rejected rows whose status is only in the wrong case or padded, and store them apart."""
     folder = new_run_folder(spark, "repair")
-    repair = validation.repair_statuses(Dataset(spark, data_dir).purchases())
+    rejected = store(validation.split(Dataset(spark, data_dir).purchases()).rejected, f"{folder}/rejected")
+    repair = validation.repair_statuses(rejected)
     overwrite(repair.still_rejected, f"{folder}/still_rejected")
     return store(repair.repaired, f"{folder}/repaired")
 

@@ -4,21 +4,24 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwatch.sources.readers import read_text, source_file
-from tillwatch.workspace import broadcast_if_small
+from tillwatch.sources.sinks import store
+from tillwatch.workspace import broadcast_if_small, new_run_folder
 
 
 def read_csv_lines(spark: SparkSession, path: str | None) -> DataFrame:
     """Every line as ``file_name``, ``line_no`` from 1, and ``line_text``.
 
-    A large file is read in blocks by many tasks. A first pass counts the lines of each block, which
-    tells every task where its own numbering starts, so no file is brought together or sorted.
+    A large file is read in blocks by many tasks. Counting the lines of each block tells where
+    its numbering starts, so no file is brought together or sorted. The lines are stored in between:
+    a second read could cut the files elsewhere, if executors have come or gone.
     """
-    lines = read_text(spark, path).select(
+    as_read = read_text(spark, path).select(
         source_file(),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("position"),
         F.col("value").alias("line_text"),
     )
+    lines = store(as_read, new_run_folder(spark, "csv-lines"))
     up_to_here = Window.partitionBy("file_name").orderBy("block")
     blocks = (
         lines.groupBy("file_name", "block")

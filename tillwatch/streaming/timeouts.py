@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.clock import plus_minutes, purchase_date
 from tillwatch.functions.rules import has_identity, is_settled, is_valid
+from tillwatch.operators.joins import not_in_history
 from tillwatch.schema import IDENTITY
 from tillwatch.sources.tables import DAY, MergeTable, Table, append_batch, days_of
 from tillwatch.streaming.job import StreamJob, cached
@@ -73,7 +74,7 @@ class PendingTimeoutStream(StreamJob):
         pending = news.filter(F.col("pending_since").isNotNull())
         # Any earlier message has either settled the purchase or set its deadline already.
         seen_before = self._seen.read_days(days_of(pending)).filter(F.col("batch_id") < batch_id)
-        opened = pending.join(seen_before, list(IDENTITY), "left_anti").select(
+        opened = not_in_history(pending, seen_before, IDENTITY).select(
             *IDENTITY, "pending_since", plus_minutes("pending_since", self._minutes).alias("deadline")
         )
         return (

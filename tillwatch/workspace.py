@@ -1,8 +1,12 @@
-"""Where jobs keep intermediate results so that they outlive the loss of an executor."""
+"""How jobs use the cluster: results that outlive an executor, measured broadcasts, and concurrent steps."""
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,3 +55,14 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     row_bytes = sum(text_bytes, F.lit(BYTES_PER_CELL * len(lookup.columns)))
     (size,) = lookup.agg(F.sum(row_bytes)).first()
     return F.broadcast(lookup) if (size or 0) <= MAX_BROADCAST_BYTES else lookup
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps at once, so that one uses the executors that another leaves idle.
+
+    Returns their results in order. A failure is raised only when all steps have ended, so nothing
+    is still writing when the caller starts again.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
