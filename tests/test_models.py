@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.builders import at, failure, frame, purchase
 from tests.compare import assert_rows, run_sql, tuples
 from tillwatch.models.anomaly import rank_anomalous_hours
-from tillwatch.models.forecast import forecast_hourly_load
+from tillwatch.models.forecast import forecast_breaches, forecast_hourly_load
 from tillwatch.models.risk import RiskModel
 from tillwatch.queries import models
 from tillwatch.queries.sql_parts import FAILED_ROWS, HOUR, IS_FAILED, VALID, VALID_FEED
@@ -31,8 +31,8 @@ def area_under_roc(failed, score):
 
 
 def settled(table: str, data_dir: str) -> pd.DataFrame:
-    rows = f"SELECT *, {IS_FAILED} AS failed FROM {table} WHERE transaction_status <> 'Pending' AND isfinite(purchase_amount)"
-    return run_sql(rows, data_dir).to_pandas()
+    usable = "transaction_status <> 'Pending' AND isfinite(purchase_amount)"
+    return run_sql(f"SELECT *, {IS_FAILED} AS failed FROM {table} WHERE {usable}", data_dir).to_pandas()
 
 
 def test_risk_model_beats_the_overall_and_the_regional_rate_on_the_feed(spark, sample_data):
@@ -69,7 +69,8 @@ def test_risk_model_finds_a_failing_product_and_user(spark, tmp_path):
 
 @pytest.mark.parametrize("history", [[], [failure()] * 50])
 def test_risk_model_survives_a_history_without_both_outcomes(spark, tmp_path, history):
-    [(*_, probability)] = tuples(RiskModel.train(frame(spark, history), str(tmp_path)).score(frame(spark, [purchase()])))
+    model = RiskModel.train(frame(spark, history), str(tmp_path))
+    [(*_, probability)] = tuples(model.score(frame(spark, [purchase()])))
     assert 0.5 <= probability < 1
 
 
@@ -98,7 +99,8 @@ def test_forecast_has_a_sound_row_for_every_known_region_and_hour(spark, data_di
     statement = f"SELECT DISTINCT region FROM {VALID} WHERE region IS NOT NULL AND transaction_datetime < '2024-03-25'"
     hours = [models.FORECAST_START + timedelta(hours=hour) for hour in range(168)]
     forecast = models.hourly_load_forecast(spark, data_dir).toArrow()
-    assert_rows(forecast.select([0, 1]), [(*region, hour) for region in tuples(run_sql(statement, data_dir)) for hour in hours])
+    regions = tuples(run_sql(statement, data_dir))
+    assert_rows(forecast.select([0, 1]), [(*region, hour) for region in regions for hour in hours])
     assert all(0 <= failures <= transactions < np.inf for *_, transactions, failures in tuples(forecast))
 
 
@@ -122,6 +124,32 @@ def test_forecast_must_start_on_a_utc_hour(spark, start):
         forecast_hourly_load(frame(spark, []), start)
 
 
+def test_planted_breaches_are_found_and_hours_still_to_come_are_not_judged(spark):
+    def morning(day, rows=40, failed=8):
+        return [purchase("Failed" if row < failed else "Success", time=at(days=day, hours=9)) for row in range(rows)]
+
+    history = [row for day in range(28) for row in morning(day)]
+    week = morning(28, failed=36) + morning(29, rows=120) + morning(31, 55, 14) + morning(32, 1, 0)
+    week += [failure(at(days=29, hours=3))] * 2
+    breaches = forecast_breaches(forecast_hourly_load(frame(spark, history), at(days=28)), frame(spark, week))
+    assert_rows(
+        breaches.select("bucket_start", "total_transactions", "failed_transactions", "breach"),
+        [
+            (at(days=28, hours=9), 40, 36, "failures"),
+            (at(days=29, hours=9), 120, 8, "surge"),
+            (at(days=30, hours=9), 0, 0, "slump"),
+        ],
+    )
+
+
+def test_breaches_are_rare_and_carry_the_true_counts(spark, data_dir):
+    hourly = tuples(run_sql(f"SELECT region, {HOUR}, count(*), {FAILED_ROWS} FROM {VALID} GROUP BY 1, 2", data_dir))
+    actual = {row[:2]: row[2:] for row in hourly}
+    breaches = tuples(models.forecast_breaches(spark, data_dir))
+    assert len(breaches) <= 0.01 * len(actual)
+    assert all(row[4:6] == actual.get(row[:2], (0, 0)) for row in breaches)
+
+
 def test_planted_anomalies_rank_first_and_are_named(spark):
     pick = random.Random(11)
     planted = {
@@ -152,7 +180,9 @@ def test_planted_anomalies_rank_first_and_are_named(spark):
 
 def test_every_timed_row_is_in_one_ranked_hour(spark, data_dir):
     ranked = models.interval_anomaly_model(spark, data_dir).toArrow().to_pandas()
-    assert [(ranked.input_rows.sum(),)] == tuples(run_sql("SELECT count(transaction_datetime) FROM purchases", data_dir))
+    [(timed_rows,)] = tuples(run_sql("SELECT count(transaction_datetime) FROM purchases", data_dir))
+    assert ranked.input_rows.sum() == timed_rows
     assert np.isfinite(ranked.anomaly_score).all() and not ranked.duplicated(["region", "bucket_start"]).any()
     for _, hours in ranked.sort_values("anomaly_rank").groupby("region", dropna=False):
-        assert list(hours.anomaly_rank) == list(range(1, len(hours) + 1)) and hours.anomaly_score.is_monotonic_decreasing
+        assert list(hours.anomaly_rank) == list(range(1, len(hours) + 1))
+        assert hours.anomaly_score.is_monotonic_decreasing

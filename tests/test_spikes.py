@@ -99,7 +99,19 @@ def clip_pass_by_pass(region, counts):
 def test_clipping_equals_repeating_the_detector(spark):
     pick = random.Random(5)
     counts = {f"random {number}": [int(pick.paretovariate(0.8)) for _ in range(80)] for number in range(20)}
-    counts |= {None: [1] * 30 + [3**power for power in range(1, 30)], "flat": [4] * 20, "single": [9], "calm": [1, 2, 3]}
+    counts[None] = [1] * 30 + [3**power for power in range(1, 30)]
+    counts |= {"flat": [4] * 20, "single": [9], "calm": [1, 2, 3]}
     expected = [row for region, series in counts.items() for row in clip_pass_by_pass(region, series)]
     assert max(number for *_, number, _ in expected) > 20
     assert_rows(hourly_spikes.against_clipped_hours(hourly(spark, counts), 2.5), expected)
+
+
+def test_a_significant_spike_needs_both_a_high_ratio_and_enough_rows(spark):
+    def significant(counts):
+        failed, total = zip(*counts.values(), strict=True)
+        groups = pa.table({"city": list(counts), "failed_transactions": failed, "total_transactions": total})
+        return tuples(spikes.significant_spikes(spark.createDataFrame(groups)).select("city", "ratio_floor"))
+
+    counts = {"usual": (20_000, 100_000), "slightly worse": (2500, 10_000), "tiny": (2, 2), "down": (27, 27)}
+    assert significant(counts) == [("down", 0.75)]
+    assert significant({"never fails": (0, 10)}) == []

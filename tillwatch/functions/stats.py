@@ -37,6 +37,23 @@ def finite_sum(name: str) -> Column:
     return F.coalesce(F.sum(F.when(is_finite(name), F.col(name).cast("double"))), F.lit(0.0))
 
 
+def amount_band() -> Column:
+    """The size class of a finite amount above 0, else null. Amounts double from one class to the next."""
+    return F.when(is_finite("purchase_amount"), F.floor(F.log2("purchase_amount")))
+
+
+def count_level(count: Column) -> Column:
+    """A count on the square-root scale, on which its chance variation is 1 whatever its size."""
+    return 2 * F.sqrt(count + 3 / 8)
+
+
+def ratio_floor(part: Column, whole: Column, deviations: float) -> Column:
+    """The lowest true rate from which chance could give ``part`` of ``whole``: Wilson's lower score limit."""
+    square = deviations * deviations
+    margin = deviations * F.sqrt(part * (1 - part / whole) + square / 4)
+    return (part + square / 2 - margin) / (whole + square)
+
+
 def stddev_bound(name: str, multiplier: float, over: WindowSpec | None = None) -> Column:
     """Aggregate, or window function: the mean plus ``multiplier`` sample deviations; of one value, itself."""
     mean, deviation = F.avg(name), F.stddev_samp(name)

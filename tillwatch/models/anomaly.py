@@ -14,11 +14,16 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.clock import HOURS_PER_DAY, day_of_week, hour_no, hour_of_day, hour_start
 from tillwatch.functions.rules import has_status, is_failed, is_rejected, is_valid
-from tillwatch.functions.stats import is_finite
+from tillwatch.functions.stats import count_level, is_finite
 from tillwatch.schema import PENDING
 
 # The signals that are a mean over some of the hour's rows, and the output column of each mean.
-MEANS = {"amount": "mean_log_amount", "failed": "failed_share", "pending": "pending_share", "rejected": "rejected_share"}
+MEANS = {
+    "amount": "mean_log_amount",
+    "failed": "failed_share",
+    "pending": "pending_share",
+    "rejected": "rejected_share",
+}
 SIGNALS = ("volume", *MEANS)
 
 # Five independent standard normal deviations reach this length about once in 7,000 hours.
@@ -66,11 +71,8 @@ def _rescaled(hours: DataFrame, deviations: dict[str, Column]) -> DataFrame:
 
 
 def _with_volume_deviation(hours: DataFrame) -> DataFrame:
-    """Compare the volume with the median of that hour of the day, adjusted for the weekday.
-
-    On the square-root scale, the chance variation of a count is 1 whatever its size.
-    """
-    level = 2 * F.sqrt(F.col("input_rows") + 3 / 8)
+    """Compare the volume with the median of that hour of the day, adjusted for the weekday."""
+    level = count_level(F.col("input_rows"))
     usual = F.median(level).over(Window.partitionBy("region", hour_of_day(F.col("hour"))))
     weekday_factor = F.median(level / F.col("usual")).over(Window.partitionBy("region", day_of_week(F.col("hour"))))
     return _rescaled(hours.withColumn("usual", usual), {"volume_deviation": level - F.col("usual") * weekday_factor})
@@ -102,7 +104,7 @@ def rank_anomalous_hours(purchases: DataFrame, threshold: float = ANOMALY_SCORE)
     """
     deviations = {name: F.col(f"{name}_deviation") for name in SIGNALS}
     score = F.sqrt(sum(deviation * deviation for deviation in deviations.values()))
-    largest = F.greatest(*(F.struct(F.abs(deviation), F.lit(name).alias("name")) for name, deviation in deviations.items()))
+    largest = F.greatest(*(F.struct(F.abs(deviations[name]), F.lit(name).alias("name")) for name in SIGNALS))
     region = Window.partitionBy("region")
 
     hours = _with_volume_deviation(_hourly_sums(purchases))

@@ -14,7 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.clock import HOURS_PER_DAY, day_no, day_of_week, hour_no, hour_of_day, hour_start
+from tillwatch.functions.stats import count_level
 from tillwatch.operators.failures import failure_counts
+from tillwatch.schema import TIME
 from tillwatch.settings import require_positive_int
 from tillwatch.workspace import materialize
 
@@ -71,10 +73,10 @@ def forecast_hourly_load(purchases: DataFrame, start: datetime, hours: int = 168
         raise ValueError(f"start must be a whole UTC hour and name its zone, got {start}")
     first_hour = int(start.timestamp()) // SECONDS_PER_HOUR
 
-    hour = hour_no("transaction_datetime")
+    hour = hour_no(TIME)
     recent_hour = F.when(hour >= first_hour - history_days * HOURS_PER_DAY, hour)
     counts = materialize(
-        purchases.filter(F.col("region").isNotNull() & (F.col("transaction_datetime") < F.lit(start)))
+        purchases.filter(F.col("region").isNotNull() & (F.col(TIME) < F.lit(start)))
         .groupBy("region", recent_hour.alias("hour"))
         .agg(*failure_counts())
     )
@@ -113,3 +115,34 @@ def forecast_hourly_load(purchases: DataFrame, start: datetime, hours: int = 168
             F.coalesce(traffic * F.least(rate, F.lit(1.0)), F.lit(0.0)).alias("expected_failures"),
         )
     )
+
+
+def forecast_breaches(
+    forecast: DataFrame, purchases: DataFrame, factor: float = 2.0, deviations: float = 4.0
+) -> DataFrame:
+    """The forecast hours that turned out very differently, with what came and the kind of ``breach``.
+
+    That is ``failures`` if far more failed than expected, else ``surge`` or ``slump`` by the traffic.
+    A slump is what no failure ratio shows: a region whose purchases don't arrive at all. Far means by
+    ``factor``, which matters in busy hours, and by ``deviations`` of chance, which matters in quiet ones.
+    The latest hour with any purchase may be incomplete, so only the hours before it are judged.
+    """
+
+    def far_above(more: str, less: str) -> Column:
+        beyond_chance = count_level(F.col(more)) - count_level(F.col(less)) >= deviations
+        return beyond_chance & (F.col(more) >= factor * F.col(less))
+
+    breach = (
+        F.when(far_above("failed_transactions", "expected_failures"), "failures")
+        .when(far_above("total_transactions", "expected_transactions"), "surge")
+        .when(far_above("expected_transactions", "total_transactions"), "slump")
+    )
+    hours = purchases.groupBy("region", hour_start(hour_no(TIME)).alias("bucket_start"))
+    actual = materialize(hours.agg(*failure_counts()))
+    return (
+        forecast.filter(F.col("bucket_start") < actual.agg(F.max("bucket_start")).scalar())
+        .join(actual, ["region", "bucket_start"], "left")
+        .fillna(0, ["total_transactions", "failed_transactions"])
+        .withColumn("breach", breach)
+        .dropna(subset=["breach"])
+    )

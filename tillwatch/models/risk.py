@@ -20,11 +20,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.rules import is_failed, is_settled, is_valid
-from tillwatch.functions.stats import is_finite
+from tillwatch.functions.stats import amount_band, is_finite
 from tillwatch.operators.joins import null_safe_join
 from tillwatch.sources.readers import read_parquet
 from tillwatch.sources.sinks import store
-from tillwatch.workspace import broadcast_if_small, materialize
+from tillwatch.workspace import broadcast_if_small, fits_broadcast, materialize
 
 CONTEXT = ("region", "place", "product_category", "amount_band")
 ENTITIES = ("product_id", "user_id")
@@ -49,12 +49,9 @@ def _probability(log_odds: Column) -> Column:
 
 
 def _with_context(purchases: DataFrame) -> DataFrame:
-    """The valid rows with a finite amount. A city is told apart by its region; amounts double per band."""
+    """The valid rows with a finite amount. A city is told apart by its region."""
     return purchases.filter(is_valid() & is_finite("purchase_amount")).withColumns(
-        {
-            "place": F.concat("region", F.lit("/"), "city"),
-            "amount_band": F.floor(F.log2("purchase_amount")).cast("string"),
-        }
+        {"place": F.concat("region", F.lit("/"), "city"), "amount_band": amount_band().cast("string")}
     )
 
 
@@ -123,7 +120,7 @@ class RiskModel:
         for entity in ENTITIES:
             offsets = self.offsets.filter(F.col("entity") == entity).select(F.col("id").alias(entity), "offset")
             scored = (
-                scored.join(broadcast_if_small(offsets), entity, "left")
+                scored.join(F.broadcast(offsets) if fits_broadcast(offsets) else offsets, entity, "left")
                 .withColumn("log_odds", F.col("log_odds") + F.coalesce("offset", F.lit(0.0)))
                 .drop("offset")
             )

@@ -1 +1,5 @@
-"""Transformations from DataFrame to DataFrame. They take no paths and write no outputs."""
+"""Transformations from DataFrame to DataFrame. They take no paths and write no outputs.
+
+Most are lazy. Those that must measure or reuse an intermediate result compute it when called, and
+keep it in the cluster's shared folder (see :mod:`tillwatch.workspace`).
+"""

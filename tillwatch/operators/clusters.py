@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.rules import is_failed, is_settled
 from tillwatch.operators.joins import null_safe_join, with_group_figures
-from tillwatch.sources.sinks import store
+from tillwatch.sources.sinks import store, store_shared
 from tillwatch.workspace import new_run_folder
 
 
@@ -70,8 +70,7 @@ def failure_clusters(purchases: DataFrame, min_failures: int = 3) -> DataFrame:
     A product is represented by its lowest user, to whom its other users are tied. That connects the
     same users as tying every pair of them would, with one edge per link.
     """
-    folder = new_run_folder(purchases.sparkSession, "failure-links")
-    links = store(failure_links(purchases, min_failures), folder)
+    links = store_shared(failure_links(purchases, min_failures), "failure-links")
     anchors = links.groupBy("product_id").agg(F.min("user_id").alias("parent"))
     edges = null_safe_join(links, anchors, ["product_id"]).select(F.col("user_id").alias("node"), "parent")
     stars = connected_components(edges.filter(F.col("parent") < F.col("node")).distinct())

@@ -24,11 +24,10 @@ from tillwatch.functions.stats import rounded_ratio
 from tillwatch.operators.failures import failure_counts, with_failed_ratio
 from tillwatch.operators.joins import null_safe_join
 from tillwatch.operators.spikes import above_threshold
+from tillwatch.schema import TIME
 from tillwatch.settings import require_positive_int
 from tillwatch.workspace import broadcast_if_small
 
-TIME = "transaction_datetime"
-
 # An hour with fewer rows than this is too quiet to be called an outage.
 MIN_ROWS_FOR_OUTAGE = 5
 

@@ -1,6 +1,7 @@
 """Joins that hold up when keys are null, when one key has a large part of the rows, or when one side is huge."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,11 @@ CROWDED_ROWS = 10_000
 MAX_CROWDED_GROUPS = 500_000
 
 
+def union_all(*frames: DataFrame) -> DataFrame:
+    """The rows of all frames, by column name. A column that a frame lacks is null on its rows."""
+    return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), frames)
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on columns of the same names, with null equal to null. The keys come from ``left``."""
     renamed = {key: f"_right_{key}" for key in keys}
@@ -50,4 +56,5 @@ def not_in_history(rows: DataFrame, history: DataFrame, keys: Sequence[str]) ->
         return rows
     key_hash = F.xxhash64(*keys).alias("_key_hash")
     wanted = broadcast_if_small(rows.select(key_hash))
-    return null_safe_join(rows, history.select(*keys, key_hash).join(wanted, "_key_hash", "left_semi"), keys, "left_anti")
+    candidates = history.select(*keys, key_hash).join(wanted, "_key_hash", "left_semi")
+    return null_safe_join(rows, candidates, keys, "left_anti")

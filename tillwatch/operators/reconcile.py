@@ -3,11 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.clock import purchase_date
+from tillwatch.functions.clock import interval_no, purchase_date
 from tillwatch.functions.rules import is_failed
 from tillwatch.functions.stats import TOLERANCE, count_where
+from tillwatch.operators.joins import null_safe_join
 from tillwatch.operators.sampling import keyed_sample
 from tillwatch.schema import PURCHASE_COLUMNS
+from tillwatch.workspace import broadcast_if_small
 
 SAMPLE_ROWS = 1000
 
@@ -81,11 +83,20 @@ def compare_sources(from_csv: DataFrame, from_parquet: DataFrame) -> DataFrame:
     Rows match if all their cells do. A row that one side has a times and the other b times matches
     min(a, b) times. Both sides go through one grouping, so copies are counted before the shuffle
     and never paired with each other.
+
+    An export covers a small part of history. Parquet rows from a minute of which it has no row cannot
+    match; their cells are blanked, so that they are merely counted. ``from_csv`` is read twice for this.
     """
+    minute = interval_no("transaction_datetime", 1).alias("minute")
+    exported_minutes = broadcast_if_small(from_csv.select(minute, F.lit(True).alias("can_match")).distinct())
+    history = null_safe_join(
+        _comparable(from_parquet, in_csv=False).select("*", minute), exported_minutes, ["minute"], "left"
+    ).withColumns({name: F.when(F.col("can_match"), F.col(name)) for name in PURCHASE_COLUMNS})
+
     sides = ("csv_rows", "parquet_rows")
     return (
         _comparable(from_csv, in_csv=True)
-        .unionByName(_comparable(from_parquet, in_csv=False))
+        .unionByName(history.drop("minute", "can_match"))
         .groupBy("purchase_date", *PURCHASE_COLUMNS)
         .agg(count_where(F.col("in_csv")).alias("csv_rows"), count_where(~F.col("in_csv")).alias("parquet_rows"))
         .groupBy("purchase_date")

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.clock import MICROS_PER_MINUTE, MICROS_PER_SECOND, interval_no, plus_minutes
 from tillwatch.functions.rules import has_identity, is_failed, is_settled
-from tillwatch.operators.intervals import TIME, timed_failures
+from tillwatch.operators.intervals import timed_failures
 from tillwatch.operators.joins import split_crowded
+from tillwatch.schema import TIME
 from tillwatch.settings import require_positive_int
 
 PAIR = ("user_id", "product_id")

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.stats import TOLERANCE, is_finite, percentile_bound, reaches, stddev_bound
+from tillwatch.functions.stats import TOLERANCE, is_finite, percentile_bound, ratio_floor, reaches, stddev_bound
 from tillwatch.operators.failures import failed_ratio_by
 from tillwatch.operators.joins import null_safe_join, with_group_figures
 from tillwatch.settings import Detection, require_percentile
@@ -64,6 +64,18 @@ def compare_detectors(ratios: DataFrame, detection: Detection) -> DataFrame:
     )
 
 
+def significant_spikes(ratios: DataFrame, factor: float = 1.5, deviations: float = 3.0) -> DataFrame:
+    """The groups that fail over ``factor`` times as often as all together, even allowing for chance.
+
+    The three detectors go by the ratio alone, so one failure out of one is a spike to them. Here a
+    group is judged by its ``ratio_floor``, which lies the further below its ratio the fewer rows it has.
+    """
+    failed, total = F.col("failed_transactions"), F.col("total_transactions")
+    overall = ratios.agg(F.sum(failed) / F.sum(total)).scalar()
+    judged = ratios.withColumns({"ratio_floor": ratio_floor(failed, total, deviations), "overall_ratio": overall})
+    return judged.filter(F.col("ratio_floor") > factor * F.col("overall_ratio") + TOLERANCE)
+
+
 def product_failure_spikes(purchases: DataFrame, multiplier: float, min_rows: int = MIN_ROWS_TO_JUDGE) -> DataFrame:
     """Products that fail far more often than the others of their category."""
     ratios = failed_ratio_by(purchases, ["product_category", "product_id"], min_rows)

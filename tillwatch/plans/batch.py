@@ -1,7 +1,7 @@
 """The main job: check the input, split it, publish the analytics tables and look for failure spikes.
 
-Nothing large is cached. The input is read once per split output, and all overall figures are
-gathered on the way to the curated folder. The analytics then read just the columns they need from
+Nothing is cached. The input is read twice, for the valid rows and for the rest, and all overall figures
+are gathered on the way to the curated folder. The analytics then read just the columns they need from
 that folder, so CSV is not parsed for them again. Steps that don't depend on each other run at once.
 
 Every output is overwritten from the input alone. A run that stopped anywhere is simply run again.
@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.functions.rules import has_status, is_valid
+from tillwatch.functions.rules import CURATED, has_status, is_valid, outcome
 from tillwatch.functions.stats import count_where
 from tillwatch.operators.failures import region_metrics
 from tillwatch.operators.intervals import failed_by_interval
@@ -110,10 +110,12 @@ class BatchRun:
 
     def write_rejected(self) -> None:
         """Overwrite the rejected folder, and the one for indeterminate rows if it is set."""
-        rows = split(self._purchases)
-        overwrite(rows.rejected, self._paths.rejected_output)
+        rows = self._purchases
         if self._paths.indeterminate_output:
-            overwrite(rows.indeterminate, self._paths.indeterminate_output)
+            # Both outputs are small beside the input, so they share one scan of it.
+            rows = materialize(rows.filter(outcome() != CURATED))
+            overwrite(split(rows).indeterminate, self._paths.indeterminate_output)
+        overwrite(split(rows).rejected, self._paths.rejected_output)
 
     def run(self) -> RunReport:
         """Do all steps, log the report and return it."""

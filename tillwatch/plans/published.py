@@ -1,11 +1,12 @@
 """Reading back what a batch run wrote, to sign it off or to compare it with another run."""
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.stats import finite_sum
+from tillwatch.operators.joins import union_all
 from tillwatch.schema import ANALYTICS_SCHEMAS, PURCHASE_SCHEMA
 from tillwatch.settings import Paths
 from tillwatch.sources.readers import read_parquet
@@ -36,7 +37,7 @@ def control_totals(spark: SparkSession, paths: Paths) -> DataFrame:
         )
         for name, measure in CONTROL_MEASURES.items()
     )
-    return reduce(DataFrame.unionByName, totals)
+    return union_all(*totals)
 
 
 def figures_by_region(spark: SparkSession, paths: Paths) -> DataFrame:
@@ -51,7 +52,7 @@ def figures_by_region(spark: SparkSession, paths: Paths) -> DataFrame:
     ]
     figures = ("curated_rows", "rejected_rows", "total_sales", "failed_ratio", "interval_failures")
     return (
-        reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), parts)
+        union_all(*parts)
         .groupBy("region")
         .agg(*(F.sum(name).alias(name) for name in figures))
         .fillna(0, ["curated_rows", "rejected_rows", "interval_failures"])

@@ -8,9 +8,9 @@ from tillwatch.functions.rules import has_identity, is_settled, is_valid
 from tillwatch.plans.merge_job import MergeJob
 from tillwatch.schema import FEED_SCHEMA, IDENTITY, PURCHASE_COLUMNS, PURCHASE_DDL
 from tillwatch.sources.readers import read_parquet
-from tillwatch.sources.sinks import overwrite
-from tillwatch.sources.tables import DAY, days_of, load_folder
-from tillwatch.workspace import broadcast_if_small, materialize
+from tillwatch.sources.sinks import overwrite, store_shared
+from tillwatch.sources.tables import DAY, by_day, days_of, load_folder
+from tillwatch.workspace import fits_broadcast, materialize
 
 # A row remembers the message it came from, so that messages of later loads can be weighed against it.
 ORIGIN = ("message_id", "received_at")
@@ -39,14 +39,24 @@ def winning_messages(messages: DataFrame) -> DataFrame:
 def apply_winners(stored: DataFrame, winners: DataFrame) -> DataFrame:
     """Let each winner replace all stored rows of its purchase, unless one of them has precedence.
 
-    Only the winners' keys meet the stored rows, by broadcast if they are few enough. A normal load
-    therefore never shuffles the table.
+    Most messages are about new purchases, so a join of the keys alone first finds the few that both
+    sides have. If these fit a broadcast, the stored rows pass from their old files to the new ones
+    without a shuffle.
     """
-    challengers = broadcast_if_small(winners.select(*IDENTITY, _precedence().alias("challenge")))
-    upheld = stored.join(challengers, list(IDENTITY)).filter(_precedence() >= F.col("challenge"))
-    accepted = winners.join(materialize(upheld.select(*IDENTITY).distinct()), list(IDENTITY), "left_anti")
-    kept = stored.join(broadcast_if_small(accepted.select(*IDENTITY)), list(IDENTITY), "left_anti")
-    return kept.unionByName(accepted)
+    identity = list(IDENTITY)
+    contested = materialize(
+        stored.join(winners.select(*identity, _precedence().alias("challenge")), identity)
+        .select(F.struct(*identity).alias("purchase"), (_precedence() >= F.col("challenge")).alias("upheld"))
+        # Grouping on the join's own keys would forbid Spark to split a purchase with very many rows.
+        .groupBy("purchase")
+        .agg(F.bool_or("upheld").alias("upheld"))
+        .select("purchase.*", "upheld")
+    )
+    are_few = fits_broadcast(contested)
+    verdicts = F.broadcast(contested) if are_few else contested
+    kept = stored.join(verdicts.filter(~F.col("upheld")), identity, "left_anti")
+    accepted = winners.join(verdicts.filter("upheld"), identity, "left_anti")
+    return kept.unionByName(by_day(accepted)) if are_few else by_day(kept.unionByName(accepted))
 
 
 class CuratedPurchases(MergeJob):
@@ -63,11 +73,11 @@ class CuratedPurchases(MergeJob):
 
     def initial_rows(self, purchases: DataFrame) -> DataFrame:
         no_message = (F.lit(None).cast(FEED_SCHEMA[name].dataType).alias(name) for name in ORIGIN)
-        return purchases.filter(is_valid()).select(*PURCHASE_COLUMNS, *no_message, purchase_date())
+        return by_day(purchases.filter(is_valid()).select(*PURCHASE_COLUMNS, *no_message, purchase_date()))
 
     def merged_rows(self, load: str, messages: DataFrame) -> DataFrame:
         overwrite(messages.filter(~_is_usable()), f"{self.table.path}.set_aside/{load_folder(load)}")
-        winners = materialize(winning_messages(messages))
+        winners = store_shared(winning_messages(messages), "winners")
         return apply_winners(self.table.read_days(days_of(winners)), winners)
 
     def read(self) -> DataFrame:

@@ -6,9 +6,9 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.queries import failures, inputs, models, quality, runs, sales, spikes, streams
+from tillwatch.queries import failures, feed, inputs, models, quality, runs, sales, spikes, streams
 
-MODULES = (runs, inputs, quality, sales, failures, spikes, streams, models)
+MODULES = (runs, inputs, quality, sales, failures, spikes, feed, streams, models)
 
 
 class Query(NamedTuple):

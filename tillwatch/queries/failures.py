@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.operators import clusters, failures, intervals, retries
+from tillwatch.operators import causes, clusters, failures, intervals, labels, retries
 from tillwatch.queries import sql_parts as sql
+from tillwatch.queries.quality import LABEL_VARIANTS_SQL
 from tillwatch.settings import STANDARD
 from tillwatch.sources.dataset import Dataset
 
@@ -16,6 +17,49 @@ def failed_ratio_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
 FAILED_RATIO_BY_REGION_SQL = f"SELECT * FROM {sql.REGION_RATIOS}"
 
 
+def unified_region_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each region's sales and failure ratio once its different spellings are counted together."""
+    valid = Dataset(spark, data_dir).valid_purchases()
+    return failures.region_metrics(labels.unify_labels(valid, labels.label_variants(valid, ["region"]), ["region"]))
+
+
+UNIFIED_PURCHASES = f"""(
+    SELECT coalesce(main_label, region) AS region, purchase_amount, transaction_status
+    FROM {sql.VALID} LEFT JOIN ({LABEL_VARIANTS_SQL}) ON column_name = 'region' AND label = region
+)"""
+UNIFIED_REGION_METRICS_SQL = f"SELECT * FROM {sql.region_ratios(UNIFIED_PURCHASES)}"
+
+
+def failure_ratio_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which regions moved the overall failure ratio since the day before, by failing more or by selling more."""
+    return causes.failure_ratio_change(Dataset(spark, data_dir).valid_purchases())
+
+
+FAILURE_RATIO_CHANGE_SQL = f"""
+WITH regions AS (
+    SELECT transaction_datetime::DATE AS day, region, count(*) / sum(count(*)) OVER (PARTITION BY day) AS weight,
+           {sql.FAILED_ROWS} / count(*) AS rate
+    FROM {sql.VALID} GROUP BY 1, 2
+), days AS (
+    SELECT transaction_datetime::DATE AS day, {sql.FAILED_ROWS} / count(*) AS rate FROM {sql.VALID} GROUP BY 1
+), grid AS (
+    SELECT day, region FROM regions UNION SELECT day + 1, region FROM regions
+)
+SELECT grid.day AS purchase_date, grid.region,
+       coalesce(latest.weight, 0) AS traffic_share, coalesce(earlier.weight, 0) AS previous_traffic_share,
+       latest.rate AS failed_share, earlier.rate AS previous_failed_share,
+       coalesce((latest.rate - earlier.rate) * (latest.weight + earlier.weight) / 2, 0) AS rate_effect,
+       (traffic_share - previous_traffic_share) * (
+           (coalesce(latest.rate, earlier.rate) + coalesce(earlier.rate, latest.rate)) / 2
+           - (today.rate + yesterday.rate) / 2
+       ) AS mix_effect,
+       today.rate - yesterday.rate AS overall_change
+FROM grid JOIN days today ON today.day = grid.day JOIN days yesterday ON yesterday.day = grid.day - 1
+LEFT JOIN regions latest ON latest.day = today.day AND latest.region IS NOT DISTINCT FROM grid.region
+LEFT JOIN regions earlier ON earlier.day = yesterday.day AND earlier.region IS NOT DISTINCT FROM grid.region
+"""
+
+
 def failed_by_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failures per region and hour, each with the count of the region's previous row, in order."""
     valid = Dataset(spark, data_dir).valid_purchases()
@@ -68,6 +112,27 @@ FROM bad ASOF JOIN starts ON bad.region = starts.region AND began >= episode_sta
 """
 
 
+def episode_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each outage, the city, category, product and user with the most failures, and their share of them."""
+    return causes.episode_causes(Dataset(spark, data_dir).valid_purchases(), failure_episodes(spark, data_dir))
+
+
+EPISODE_CAUSES_SQL = f"""
+SELECT region, episode_start, episode_end, column_name, count(*) OVER suspect AS distinct_values,
+       cell AS top_value, count(*) AS top_failures, top_failures / sum(top_failures) OVER suspect AS top_share
+FROM (
+    SELECT region, episode_start, episode_end,
+           unnest(['city', 'product_category', 'product_id', 'user_id']) AS column_name,
+           unnest([city, product_category, product_id::VARCHAR, user_id::VARCHAR]) AS cell
+    FROM ({FAILURE_EPISODES_SQL}) JOIN {sql.FAILURES} USING (region)
+    WHERE transaction_datetime >= episode_start AND transaction_datetime < episode_end
+)
+GROUP BY region, episode_start, episode_end, column_name, cell
+WINDOW suspect AS (PARTITION BY region, episode_start, column_name)
+QUALIFY row_number() OVER (suspect ORDER BY top_failures DESC, cell NULLS FIRST) = 1
+"""
+
+
 def peak_failure_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's worst 60 minutes, wherever they start."""
     return intervals.peak_failure_window(Dataset(spark, data_dir).valid_purchases())

@@ -1,16 +1,15 @@
 """Reading, auditing and converting the different forms in which purchases arrive."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.stats import finite_sum
-from tillwatch.operators import csv_audit, quality, reconcile
+from tillwatch.operators import csv_audit, drift, quality, reconcile
+from tillwatch.operators.joins import union_all
 from tillwatch.queries import sql_parts as sql
 from tillwatch.sources.dataset import Dataset
 from tillwatch.sources.readers import read_purchases
-from tillwatch.sources.sinks import store, write_slices
+from tillwatch.sources.sinks import store_shared, write_slices
 from tillwatch.workspace import new_run_folder
 
 PARQUET_INPUTS = ("purchases", "purchases_reseller", "purchases_legacy")
@@ -32,7 +31,7 @@ def type_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
         quality.type_report(dataset.as_stored(table)).select(F.lit(table).alias("source_table"), "*")
         for table in PARQUET_INPUTS
     )
-    return reduce(DataFrame.unionByName, reports)
+    return union_all(*reports)
 
 
 TYPE_CONFORMANCE_SQL = f"""
@@ -44,8 +43,7 @@ LEFT JOIN {sql.STORED_TYPES} USING (source_table, column_name)
 
 def legacy_conform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert the archive to Parquet that the batch job accepts, counting the cells lost on the way."""
-    archive = Dataset(spark, data_dir).as_stored("purchases_legacy")
-    return store(quality.conform(archive), new_run_folder(spark, "conformed"))
+    return store_shared(quality.conform(Dataset(spark, data_dir).as_stored("purchases_legacy")), "conformed")
 
 
 LEGACY_CONFORM_SQL = f"""
@@ -72,7 +70,7 @@ def rebalanced_copy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the CSV lines that the tolerant read would alter, with their place and their fault."""
-    return store(csv_audit.malformed_lines(Dataset(spark, data_dir).csv_lines()), new_run_folder(spark, "quarantine"))
+    return store_shared(csv_audit.malformed_lines(Dataset(spark, data_dir).csv_lines()), "quarantine")
 
 
 CSV_MALFORMED_LINES_SQL = f"""
@@ -112,7 +110,8 @@ FROM headers
 def csv_parquet_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, how many rows the CSV and Parquet forms of the purchases share, and how many they don't."""
     dataset = Dataset(spark, data_dir)
-    return reconcile.compare_sources(csv_audit.parse_lines(dataset.csv_lines()), dataset.purchases())
+    exported = store_shared(csv_audit.parse_lines(dataset.csv_lines()), "exported")
+    return reconcile.compare_sources(exported, dataset.purchases())
 
 
 CSV_PARQUET_RECONCILE_SQL = f"""
@@ -132,3 +131,51 @@ SELECT transaction_datetime::DATE AS purchase_date, count(*) FILTER (side = 'csv
        csv_rows - matched_rows AS csv_only_rows, parquet_rows - matched_rows AS parquet_only_rows
 FROM tagged GROUP BY 1
 """
+
+
+def source_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the mix of places, categories, statuses, amounts and hours in each other input is from the purchases'."""
+    dataset = Dataset(spark, data_dir)
+    sources = {
+        "purchase_feed": dataset.feed(),
+        "purchase_csv_lines": csv_audit.parse_lines(dataset.csv_lines()),
+        "purchases_reseller": parquet_read_by_name(spark, data_dir),
+        "purchases_legacy": quality.conform(dataset.as_stored("purchases_legacy")),
+    }
+    return drift.source_drift(dataset.purchases(), sources)
+
+
+SOURCE_DRIFT_SQL = f"""
+WITH inputs AS (
+    SELECT 'purchases' AS source, {sql.COLUMNS} FROM purchases
+    UNION ALL SELECT 'purchase_feed', {sql.COLUMNS} FROM purchase_feed
+    UNION ALL SELECT 'purchase_csv_lines', {sql.COLUMNS} FROM {sql.CSV_PURCHASES}
+    UNION ALL SELECT 'purchases_reseller', {sql.COLUMNS} FROM ({PARQUET_READ_BY_NAME_SQL})
+    UNION ALL SELECT 'purchases_legacy', {sql.COLUMNS} FROM ({LEGACY_CONFORM_SQL})
+), cells AS (
+    SELECT source,
+           unnest(['product_category', 'region', 'city', 'transaction_status', 'amount_band', 'hour_of_day'])
+           AS feature,
+           unnest([
+               product_category, region, city, transaction_status,
+               CASE WHEN purchase_amount > 0 AND isfinite(purchase_amount)
+                    THEN floor(ln(purchase_amount) / ln(2))::INT::VARCHAR END,
+               hour(transaction_datetime)::VARCHAR
+           ]) AS cell
+    FROM inputs
+), shares AS (
+    SELECT *, (sum(count(*)) OVER (PARTITION BY source, feature))::BIGINT AS total, count(*) / total AS share
+    FROM cells GROUP BY source, feature, cell
+), compared AS (
+    SELECT other.source, feature, other.total AS source_rows, cell,
+           coalesce(max(share) FILTER (shares.source = 'purchases'), 0) AS baseline_share,
+           coalesce(max(share) FILTER (shares.source = other.source), 0) AS source_share
+    FROM (SELECT DISTINCT source, total FROM shares WHERE source <> 'purchases') AS other
+    JOIN shares ON shares.source IN (other.source, 'purchases')
+    WHERE EXISTS (FROM purchases) GROUP BY 1, 2, 3, 4
+)
+SELECT source, feature, source_rows, sum(abs(source_share - baseline_share)) OVER mix / 2 AS distance,
+       cell AS most_shifted_value, baseline_share, source_share
+FROM compared WINDOW mix AS (PARTITION BY source, feature)
+QUALIFY row_number() OVER (mix ORDER BY abs(source_share - baseline_share) DESC, cell NULLS FIRST) = 1
+"""

@@ -3,10 +3,12 @@
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillwatch.models import forecast
 from tillwatch.models.anomaly import rank_anomalous_hours
-from tillwatch.models.forecast import forecast_hourly_load
 from tillwatch.models.risk import RiskModel
+from tillwatch.schema import TIME
 from tillwatch.sources.dataset import Dataset
 from tillwatch.workspace import new_run_folder
 
@@ -22,7 +24,14 @@ def failure_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_load_forecast(spark: SparkSession, data_dir: str, start: datetime = FORECAST_START) -> DataFrame:
     """Each region's expected transactions and failures per hour for a week, learnt from the weeks before."""
-    return forecast_hourly_load(Dataset(spark, data_dir).valid_purchases(), start)
+    return forecast.forecast_hourly_load(Dataset(spark, data_dir).valid_purchases(), start)
+
+
+def forecast_breaches(spark: SparkSession, data_dir: str, start: datetime = FORECAST_START) -> DataFrame:
+    """The hours of the forecast week with far more failures, or far more or less traffic, than expected."""
+    valid = Dataset(spark, data_dir).valid_purchases()
+    week = valid.filter(F.col(TIME) >= F.lit(start))
+    return forecast.forecast_breaches(forecast.forecast_hourly_load(valid, start), week)
 
 
 def interval_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:

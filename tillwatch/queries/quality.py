@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.operators import quality, reconcile, sampling, validation
+from tillwatch.operators import labels, quality, reconcile, sampling, validation
 from tillwatch.queries import sql_parts as sql
 from tillwatch.schema import PURCHASE_COLUMNS
 from tillwatch.sources.dataset import Dataset
-from tillwatch.sources.sinks import overwrite, store
+from tillwatch.sources.sinks import overwrite, store, store_shared
 from tillwatch.workspace import new_run_folder
 
 ROWS_PER_STRATUM = 25
@@ -25,7 +25,8 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 QUALITY_REPORT_SQL = f"""
 SELECT column_name, total_rows, total_rows - filled AS null_count,
        expected_type, actual_type, expected_type = actual_type AS matches
-FROM (SELECT count(*) AS total_rows, count(COLUMNS(*)) FROM purchases) UNPIVOT (filled FOR column_name IN ({sql.COLUMNS}))
+FROM (SELECT count(*) AS total_rows, count(COLUMNS(*)) FROM purchases)
+UNPIVOT (filled FOR column_name IN ({sql.COLUMNS}))
 JOIN {sql.EXPECTED_TYPES} USING (column_name)
 JOIN {sql.STORED_TYPES} USING (column_name)
 WHERE source_table = 'purchases'
@@ -42,7 +43,7 @@ SPLIT_ROW_COUNTS_SQL = f"SELECT {OUTCOME_COUNTS} FROM purchases"
 
 def curated_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the rows that pass the status and amount rules as the curated data."""
-    return store(validation.split(Dataset(spark, data_dir).purchases()).valid, new_run_folder(spark, "curated"))
+    return store_shared(validation.split(Dataset(spark, data_dir).purchases()).valid, "curated")
 
 
 CURATED_PURCHASES_SQL = f"SELECT {sql.COLUMNS} FROM purchases WHERE {sql.IS_VALID}"
@@ -50,7 +51,7 @@ CURATED_PURCHASES_SQL = f"SELECT {sql.COLUMNS} FROM purchases WHERE {sql.IS_VALI
 
 def rejected_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the rows that break the status rule or the amount rule."""
-    return store(validation.split(Dataset(spark, data_dir).purchases()).rejected, new_run_folder(spark, "rejected"))
+    return store_shared(validation.split(Dataset(spark, data_dir).purchases()).rejected, "rejected")
 
 
 REJECTED_PURCHASES_SQL = f"SELECT {sql.COLUMNS} FROM purchases WHERE {sql.IS_REJECTED}"
@@ -128,12 +129,30 @@ def product_category_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 PRODUCT_CATEGORY_CONFLICTS_SQL = f"""
 SELECT product_id, count(*) OVER product AS category_count, (sum(units) OVER product)::BIGINT AS units_sold,
        product_category AS main_category, units AS main_units
-FROM (SELECT product_id, product_category, count(*) AS units FROM {sql.VALID} WHERE product_id IS NOT NULL GROUP BY 1, 2)
+FROM (
+    SELECT product_id, product_category, count(*) AS units FROM {sql.VALID} WHERE product_id IS NOT NULL GROUP BY 1, 2
+)
 WINDOW product AS (PARTITION BY product_id)
 QUALIFY category_count >= 2 AND row_number() OVER (product ORDER BY units DESC, product_category NULLS FIRST) = 1
 """
 
 
+def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The regions, cities and categories that are only another spelling of a more common one."""
+    return labels.label_variants(Dataset(spark, data_dir).valid_purchases())
+
+
+LABEL_VARIANTS_SQL = f"""
+SELECT *, first(label) OVER spellings AS main_label, first(label_rows) OVER spellings AS main_rows
+FROM (
+    SELECT column_name, label, count(*) AS label_rows
+    FROM {sql.VALID} UNPIVOT (label FOR column_name IN (product_category, region, city)) GROUP BY 1, 2
+)
+WINDOW spellings AS (PARTITION BY column_name, lower(nfc_normalize(trim(label, ' '))) ORDER BY label_rows DESC, label)
+QUALIFY label <> main_label
+"""
+
+
 def totals_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every region's floating total against an exact total in cents."""
     return reconcile.totals_reconcile(Dataset(spark, data_dir).valid_purchases())

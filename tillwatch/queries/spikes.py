@@ -15,6 +15,10 @@ def _region_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     return failed_ratio_by_region(Dataset(spark, data_dir).valid_purchases())
 
 
+def _city_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
+    return failed_ratio_by(Dataset(spark, data_dir).valid_purchases(), ["region", "city"])
+
+
 def _hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return interval_counts(Dataset(spark, data_dir).valid_purchases())
 
@@ -49,18 +53,27 @@ SELECT * FROM {sql.REGION_RATIOS} QUALIFY failed_ratio >= quantile_disc(failed_r
 
 def city_spike_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every city's failure ratio, with the bounds and verdicts of the three detectors side by side."""
-    ratios = failed_ratio_by(Dataset(spark, data_dir).valid_purchases(), ["region", "city"])
-    return spikes.compare_detectors(ratios, STANDARD)
+    return spikes.compare_detectors(_city_ratios(spark, data_dir), STANDARD)
 
 
 CITY_SPIKE_COMPARISON_SQL = f"""
 SELECT *, {sql.stddev_bound("failed_ratio", "OVER ()")} AS stddev_bound,
        quantile_disc(failed_ratio, 0.95) OVER () AS percentile_bound, failed_ratio >= 0.85 AS by_threshold,
        failed_ratio >= stddev_bound - 1e-9 AS by_stddev, failed_ratio >= percentile_bound AS by_percentile
-FROM (
-    SELECT region, city, {sql.FAILURE_FIGURES}
-    FROM {sql.VALID} WHERE region IS NOT NULL AND city IS NOT NULL GROUP BY 1, 2
-)
+FROM {sql.CITY_RATIOS}
+"""
+
+
+def city_spikes_significant(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cities that fail over one and a half times as often as all cities, with too many rows for it to be chance."""
+    return spikes.significant_spikes(_city_ratios(spark, data_dir))
+
+
+CITY_SPIKES_SIGNIFICANT_SQL = f"""
+SELECT * EXCLUDE (n, p), (p + 4.5 / n - 3 * sqrt(p * (1 - p) / n + 2.25 / n / n)) / (1 + 9 / n) AS ratio_floor,
+       sum(failed_transactions) OVER () / sum(n) OVER () AS overall_ratio
+FROM (SELECT *, total_transactions AS n, failed_transactions / n AS p FROM {sql.CITY_RATIOS})
+QUALIFY ratio_floor > 1.5 * overall_ratio + 1e-9
 """
 
 

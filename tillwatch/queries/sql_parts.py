@@ -1,6 +1,8 @@
 """Pieces that several SQL statements share. The statements expect the time zone to be UTC."""
 
-COLUMNS = "user_id, product_id, product_category, transaction_datetime, purchase_amount, region, city, transaction_status"
+COLUMNS = (
+    "user_id, product_id, product_category, transaction_datetime, purchase_amount, region, city, transaction_status"
+)
 
 # DuckDB orders NaN above every number.
 IS_VALID = "(transaction_status IN ('Success', 'Failed', 'Pending') AND purchase_amount > 0)"
@@ -62,7 +64,9 @@ def region_ratios(valid: str) -> str:
     return f"""(
         SELECT region, total_sales, total_transactions, coalesce(failed, 0) AS failed_transactions,
                {ratio("failed_transactions", "total_transactions")} AS failed_ratio
-        FROM (SELECT region, sum(purchase_amount) AS total_sales, count(*) AS total_transactions FROM {valid} GROUP BY 1)
+        FROM (
+            SELECT region, sum(purchase_amount) AS total_sales, count(*) AS total_transactions FROM {valid} GROUP BY 1
+        )
         LEFT JOIN (SELECT region, {FAILED_ROWS} AS failed FROM {valid} GROUP BY 1) USING (region)
     )"""
 
@@ -72,6 +76,9 @@ FAILURE_FIGURES = f"""
     {ratio(FAILED_ROWS, "count(*)")} AS failed_ratio
 """
 REGION_RATIOS = f"(SELECT * EXCLUDE (total_sales) FROM {region_ratios(VALID)})"
+CITY_RATIOS = f"""(
+    SELECT region, city, {FAILURE_FIGURES} FROM {VALID} WHERE region IS NOT NULL AND city IS NOT NULL GROUP BY 1, 2
+)"""
 HOURLY_COUNTS = f"(SELECT region, bucket_start, failed_count FROM {hourly_failures(VALID)})"
 
 

@@ -84,7 +84,8 @@ def stream_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_SPIKE_ALERTS_SQL = f"""
 SELECT region, window_start, {sql.FAILURE_FIGURES}
 FROM (
-    SELECT *, time_bucket(INTERVAL 15 MINUTE, transaction_datetime) - to_minutes(unnest([0, 15, 30, 45])) AS window_start
+    SELECT region, transaction_status,
+           time_bucket(INTERVAL 15 MINUTE, transaction_datetime) - to_minutes(unnest([0, 15, 30, 45])) AS window_start
     FROM {sql.VALID_FEED} WHERE region IS NOT NULL AND transaction_datetime IS NOT NULL
 )
 GROUP BY 1, 2 HAVING count(*) >= 5 AND failed_ratio >= 0.85

@@ -25,8 +25,11 @@ PURCHASE_SCHEMA = (
 PURCHASE_COLUMNS = tuple(PURCHASE_SCHEMA.fieldNames())
 PURCHASE_DDL = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in PURCHASE_SCHEMA)
 
+# When the attempt was made.
+TIME = "transaction_datetime"
+
 # What ties a later status message to the purchase it is about.
-IDENTITY = ("user_id", "product_id", "transaction_datetime")
+IDENTITY = ("user_id", "product_id", TIME)
 
 # A product is ranked once for each category it is filed under.
 PRODUCT = ("product_id", "product_category")

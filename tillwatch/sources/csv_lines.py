@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwatch.sources.readers import read_text, source_file
-from tillwatch.sources.sinks import store
-from tillwatch.workspace import broadcast_if_small, new_run_folder
+from tillwatch.sources.sinks import store_shared
+from tillwatch.workspace import broadcast_if_small
 
 
 def read_csv_lines(spark: SparkSession, path: str | None) -> DataFrame:
@@ -21,7 +21,7 @@ def read_csv_lines(spark: SparkSession, path: str | None) -> DataFrame:
         F.monotonically_increasing_id().alias("position"),
         F.col("value").alias("line_text"),
     )
-    lines = store(as_read, new_run_folder(spark, "csv-lines"))
+    lines = store_shared(as_read, "csv-lines")
     up_to_here = Window.partitionBy("file_name").orderBy("block")
     blocks = (
         lines.groupBy("file_name", "block")

@@ -36,6 +36,10 @@ class Dataset:
         """The feed's messages as a table."""
         return read_parquet(self.spark, self.path("purchase_feed"), FEED_SCHEMA)
 
+    def valid_messages(self) -> DataFrame:
+        """The feed's messages that pass the status and amount rules."""
+        return self.feed().filter(is_valid())
+
     def feed_stream(self) -> DataFrame:
         """The feed's messages as a stream."""
         return stream_feed(self.spark, self.path("purchase_feed"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillwatch.settings import require_positive_int
 from tillwatch.sources.readers import read_parquet
 from tillwatch.sources.storage import Location
+from tillwatch.workspace import new_run_folder
 
 
 def _overlap(first: str, second: str) -> bool:
@@ -47,6 +48,14 @@ def store(rows: DataFrame, path: str | None, partition_by: Sequence[str] = ()) -
     return read_parquet(rows.sparkSession, path, rows.schema)
 
 
+def store_shared(rows: DataFrame, label: str) -> DataFrame:
+    """:func:`store` rows in a new folder of the cluster's shared one.
+
+    For a large intermediate result this beats a checkpoint: it is compressed, and read by column.
+    """
+    return store(rows, new_run_folder(rows.sparkSession, label))
+
+
 def overwrite_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace the partitions that ``rows`` fall into, and leave all others as they are."""
     rows.write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", list(partition_by))

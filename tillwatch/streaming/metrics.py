@@ -7,11 +7,11 @@ from pyspark.sql.types import StructType
 from tillwatch.functions.clock import MINUTES_PER_HOUR, bucket_start, plus_minutes, purchase_date, utc_date
 from tillwatch.functions.rules import is_failed, is_valid
 from tillwatch.operators.failures import region_metrics
-from tillwatch.operators.intervals import MIN_ROWS_FOR_OUTAGE, TIME, outages, timed_failures
+from tillwatch.operators.intervals import MIN_ROWS_FOR_OUTAGE, outages, timed_failures
 from tillwatch.operators.sales import TOP_PRODUCTS, rank_products
-from tillwatch.schema import PRODUCT
+from tillwatch.schema import PRODUCT, TIME
 from tillwatch.settings import STANDARD
-from tillwatch.sources.tables import DAY, MergeTable, Table, days_of
+from tillwatch.sources.tables import DAY, MergeTable, Table, by_day, days_of
 from tillwatch.streaming.job import StreamJob, cached
 
 
@@ -62,7 +62,7 @@ class DailyTotalsStream(StreamJob):
         with cached(self._summed(batch)) as increments:
             days = days_of(increments)
             self._totals.merge(
-                str(batch_id), lambda: self._summed(self._totals.read_days(days).unionByName(increments))
+                str(batch_id), lambda: by_day(self._summed(self._totals.read_days(days).unionByName(increments)))
             )
         self.refresh(days)
 

@@ -44,6 +44,14 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def fits_broadcast(lookup: DataFrame) -> bool:
+    """Measure a flat table, which should be stored or materialized, and say if every executor can hold it."""
+    text_bytes = (F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in lookup.dtypes if kind == "string")
+    row_bytes = sum(text_bytes, F.lit(BYTES_PER_CELL * len(lookup.columns)))
+    (size,) = lookup.agg(F.sum(row_bytes)).first()
+    return (size or 0) <= MAX_BROADCAST_BYTES
+
+
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Compute a flat lookup table now, and mark it for broadcast if its measured size allows.
 
@@ -51,10 +59,7 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     one. A lookup that is too large is joined by shuffle, where adaptive execution splits hot keys.
     """
     lookup = materialize(lookup)
-    text_bytes = (F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in lookup.dtypes if kind == "string")
-    row_bytes = sum(text_bytes, F.lit(BYTES_PER_CELL * len(lookup.columns)))
-    (size,) = lookup.agg(F.sum(row_bytes)).first()
-    return F.broadcast(lookup) if (size or 0) <= MAX_BROADCAST_BYTES else lookup
+    return F.broadcast(lookup) if fits_broadcast(lookup) else lookup
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
