@@ -122,7 +122,9 @@ def awkward_purchases(rows: int, seed: int) -> list[dict]:
             time=weighted({time: 30, None: 1}),
             user=weighted({7: 10, None: 1, -(2**63): 1, pick.randrange(60): 18}),
             product=weighted({7: 10, None: 1, 2**63 - 1: 1, pick.randrange(25): 18}),
-            category=weighted({"Books": 12, "books": 1, "Home, Garden": 4, "": 1, None: 2, "\U0001f4da": 1, "\uff21": 1}),
+            category=weighted(
+                {"Books": 12, "books": 1, "Home, Garden": 4, "": 1, None: 2, "\U0001f4da": 1, "\uff21": 1}
+            ),
             region=region,
             city=weighted({"A": 4, "B, Old Town": 2, "": 1, None: 1}),
         )
@@ -176,7 +178,10 @@ BROKEN_EXPORTS = {
         HEADER,
     ],
     "swapped.csv": [HEADER.replace("region,city", "city,region"), "1,10,Books,2024-03-09 00:10:00,5.5,A,N,Success"],
-    "upper.csv": [",".join(f'"{name.upper()}"' for name in PURCHASE_COLUMNS), "1,1,Books,2024-03-09 00:00:00,10,N,A,Success"],
+    "upper.csv": [
+        ",".join(f'"{name.upper()}"' for name in PURCHASE_COLUMNS),
+        "1,1,Books,2024-03-09 00:00:00,10,N,A,Success",
+    ],
     "wide.csv": [f"{HEADER},note", "1,10,Books,2024-03-10 00:10:00,5.5,N,A,Success,hello"],
     "headless.csv": ["1,10,Books,2024-03-09 00:10:00,1,N,A,Success", "2,10,Books,2024-03-09 00:10:00,2,N,A,Success"],
     "header only.csv": [HEADER],

@@ -57,7 +57,8 @@ def test_run_writes_six_tables_and_reports(spark, paths, caplog, source_format,
     assert [check.matches for check in report.profile.type_checks] == [True] * 8
     assert report.profile.total_amount == 40.0
     assert report.profile.status_shares == {"Success": 0.25, "Failed": 0.75}
-    assert tuples(report.spikes.select("region", "by_threshold", "by_stddev", "by_percentile")) == [("S", True, False, True)]
+    verdicts = report.spikes.select("region", "by_threshold", "by_stddev", "by_percentile")
+    assert tuples(verdicts) == [("S", True, False, True)]
     assert report.cross_check == {
         "sample_count": 4,
         "total_double": 40.0,
@@ -95,7 +96,11 @@ def test_bad_settings_are_refused_before_any_write(spark, paths, tmp_path, awkwa
         (replace(paths, analytics_output=paths.curated_output), "parquet", "curated overlaps sales_by_region"),
         (replace(paths, rejected_output=f"file://{tmp_path}/out/../parquet"), "parquet", "rejected overlaps the input"),
         (replace(paths, rejected_output=f"{paths.csv_input}/bad"), "csv", "rejected overlaps the input"),
-        (replace(paths, csv_input=f"{tmp_path}/c*/*.csv", rejected_output=paths.csv_input), "csv", "overlaps the input"),
+        (
+            replace(paths, csv_input=f"{tmp_path}/c*/*.csv", rejected_output=paths.csv_input),
+            "csv",
+            "overlaps the input",
+        ),
     ]
     before = set(tmp_path.rglob("*"))
     for bad_paths, source_format, reason in refusals:

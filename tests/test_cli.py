@@ -53,6 +53,7 @@ def test_batch_reads_parquet_unless_told_otherwise(spark, awkward_data, tmp_path
     config.write_text(json.dumps({"paths": vars(paths)}))
     main(["batch", "--config", str(config)])
     assert_matches_sql(spark.read.parquet(paths.curated_output), CATALOG["curated_purchases"].sql, awkward_data)
+    assert "lagged_failed_count" in capsys.readouterr().out
 
     with pytest.raises(SystemExit, match="2"):
         main(["batch", "--config", str(config), "--format", "csv"])
@@ -81,6 +82,29 @@ def test_audit_finds_malformed_lines_in_real_files(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "out" / "headers")).count() == len(BROKEN_EXPORTS)
 
 
+def test_an_archive_is_converted(spark, awkward_data, tmp_path):
+    main(["conform", "--input", f"{awkward_data}/purchases_legacy.parquet", "--output", str(tmp_path / "out")])
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "out")), CATALOG["legacy_conform"].sql, awkward_data)
+
+
+def test_a_model_is_trained_once_and_then_scores(spark, awkward_data, tmp_path):
+    model, scores = str(tmp_path / "model"), str(tmp_path / "scores")
+    score = ["score-risk", "--model", model, "--feed", f"{awkward_data}/purchase_feed.parquet", "--output", scores]
+    with pytest.raises(SystemExit, match="2"):
+        main(score)
+    main(["train-risk", "--input", f"{awkward_data}/purchases.parquet", "--model", model])
+    main(score)
+    risk = dict(spark.read.parquet(scores).groupBy("region").avg("failure_probability").collect())
+    assert risk["N"] < 0.5 < risk["Down"]
+
+
+def test_spark_options_reach_the_session_and_leave_its_others_alone(spark, configure, awkward_data):
+    configure({"spark.sql.shuffle.partitions": "8"})
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    main(["--conf", "spark.sql.shuffle.partitions=3", "query", "grand_total", "--data-dir", awkward_data])
+    assert (spark.conf.get("spark.sql.shuffle.partitions"), spark.conf.get("spark.sql.session.timeZone")) == ("3", zone)
+
+
 def test_queries_are_listed_shown_and_written(spark, awkward_data, tmp_path, capsys):
     main(["list"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(CATALOG)

@@ -7,7 +7,19 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import BROKEN_EXPORTS, HEADER, INF, LINES, NAN, at, frame, numbered, purchase, write_files, write_parquet
+from tests.builders import (
+    BROKEN_EXPORTS,
+    HEADER,
+    INF,
+    LINES,
+    NAN,
+    at,
+    frame,
+    numbered,
+    purchase,
+    write_files,
+    write_parquet,
+)
 from tests.compare import assert_rows, run_sql, tuples
 from tillwatch.functions.parsing import cell_count, parse_amount, parse_id, parse_time
 from tillwatch.operators import csv_audit
@@ -19,9 +31,8 @@ from tillwatch.sources.readers import read_csv, read_purchases, stream_csv, stre
 IDS = {"7": 7, "+007": 7, "-9223372036854775808": -(2**63)} | dict.fromkeys(
     ["9223372036854775808", "7301.0", "1e3", "NULL", "-", "", "7\n", "\u0667"]
 )
-AMOUNTS = {"18.40": 18.4, "-.5": -0.5, "5.": 5.0, "+1.5E-2": 0.015, " 3 ": 3.0, "NaN": NAN, "-Inf": -INF} | dict.fromkeys(
-    ["$18.40", "18,40", "12.5.0", "18f", "0x1p3", "nan", "1e", ".", ""]
-)
+AMOUNTS = {"18.40": 18.4, "-.5": -0.5, "5.": 5.0, "+1.5E-2": 0.015, " 3 ": 3.0, "NaN": NAN, "-Inf": -INF}
+AMOUNTS |= dict.fromkeys(["$18.40", "18,40", "12.5.0", "18f", "0x1p3", "nan", "1e", ".", ""])
 TIMES = {
     "2024-03-09 00:10:00": at(10),
     "2024-03-09T00:10:00.000001": at(10, microseconds=1),
@@ -30,7 +41,9 @@ TIMES = {
     "2024-03-09T05:40:00+0530": at(10),
     "2024-03-09T00:10": at(10),
     "2024-03-09": at(0),
-} | dict.fromkeys(["2023-02-29 00:00:00", "2024-03-09 24:00:00", "28/03/2024 14:05", "2024-3-9 0:1:0", "7301", "14:05", "now"])
+} | dict.fromkeys(
+    ["2023-02-29 00:00:00", "2024-03-09 24:00:00", "28/03/2024 14:05", "2024-3-9 0:1:0", "7301", "14:05", "now"]
+)
 
 
 def by_base_name(rows):
@@ -46,7 +59,15 @@ def test_spellings(spark, configure, ansi, parse, spellings):
 
 
 def test_cells_are_counted_outside_quotes(spark):
-    counts = {"a": 1, ",,": 3, '"a,b",c': 2, '"","a,b,c",': 3, 'a,"b,c': 2, '5" disk,3" disk': 2, f'"{"x," * 9000}",y': 2}
+    counts = {
+        "a": 1,
+        ",,": 3,
+        '"a,b",c': 2,
+        '"","a,b,c",': 3,
+        'a,"b,c': 2,
+        '5" disk,3" disk': 2,
+        f'"{"x," * 9000}",y': 2,
+    }
     lines = spark.createDataFrame(pa.table({"line": list(counts)}))
     assert_rows(lines.select("line", cell_count(F.col("line"))), counts.items())
 
@@ -102,7 +123,8 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_many_blocks(spark, conf
 
 
 def test_parquet_with_narrow_ids_and_zoneless_times_is_widened(spark, tmp_path):
-    narrow = {"transaction_datetime": [at(5).replace(tzinfo=None)], "user_id": pa.array([7], pa.int32()), "extra": ["x"]}
+    zoneless = at(5).replace(tzinfo=None)
+    narrow = {"transaction_datetime": [zoneless], "user_id": pa.array([7], pa.int32()), "extra": ["x"]}
     pq.write_table(pa.table(narrow), tmp_path / "narrow.parquet")
     purchases = read_purchases(spark, str(tmp_path))
     assert purchases.schema == PURCHASE_SCHEMA
@@ -110,7 +132,8 @@ def test_parquet_with_narrow_ids_and_zoneless_times_is_widened(spark, tmp_path):
 
 
 def test_partition_folders_neither_add_nor_move_columns(spark, tmp_path):
-    frame(spark, [purchase()]).withColumn("load", F.lit(1)).write.parquet(str(tmp_path / "in"), partitionBy=["region", "load"])
+    loaded = frame(spark, [purchase()]).withColumn("load", F.lit(1))
+    loaded.write.parquet(str(tmp_path / "in"), partitionBy=["region", "load"])
     assert_rows(read_purchases(spark, str(tmp_path / "in")), [purchase().values()])
 
 

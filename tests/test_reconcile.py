@@ -35,7 +35,14 @@ def test_cross_check_describes_exactly_the_rows_it_returns(spark, data_dir):
 
 @pytest.mark.parametrize(
     ("first", "second", "agree"),
-    [(1e9, 1e9 + 0.5, True), (1e9, 1e9 + 2, False), (NAN, NAN, True), (INF, INF, True), (NAN, 1.0, False), (1.0, INF, False)],
+    [
+        (1e9, 1e9 + 0.5, True),
+        (1e9, 1e9 + 2, False),
+        (NAN, NAN, True),
+        (INF, INF, True),
+        (NAN, 1.0, False),
+        (1.0, INF, False),
+    ],
 )
 def test_when_totals_agree(spark, first, second, agree):
     assert tuples(spark.range(1).select(reconcile.totals_agree(F.lit(first), F.lit(second)))) == [(agree,)]
@@ -67,7 +74,8 @@ def test_stratified_sample_covers_every_stratum_with_weights_that_add_up(spark,
 
 
 @pytest.mark.parametrize(
-    "draw", [lambda rows, seed: stratified_sample(rows, STRATA, 5, seed), lambda rows, seed: keyed_sample(rows, 50, seed)]
+    "draw",
+    [lambda rows, seed: stratified_sample(rows, STRATA, 5, seed), lambda rows, seed: keyed_sample(rows, 50, seed)],
 )
 def test_a_sample_depends_on_the_seed_and_not_on_the_order(spark, awkward_data, draw):
     valid = Dataset(spark, awkward_data).valid_purchases()

@@ -15,7 +15,8 @@ WITH visits AS (
     SELECT *, transaction_datetime::DATE AS visited FROM {VALID} WHERE user_id IS NOT NULL AND visited IS NOT NULL
 )
 SELECT days.region, today,
-       count(DISTINCT user_id) FILTER (visited = today), count(DISTINCT user_id) FILTER (visited = today AND {IS_FAILED}),
+       count(DISTINCT user_id) FILTER (visited = today),
+       count(DISTINCT user_id) FILTER (visited = today AND {IS_FAILED}),
        count(DISTINCT user_id), count(DISTINCT user_id) FILTER ({IS_FAILED})
 FROM (SELECT DISTINCT region, visited AS today FROM visits) AS days
 JOIN visits ON visits.region IS NOT DISTINCT FROM days.region AND visited BETWEEN today - 6 AND today

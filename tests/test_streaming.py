@@ -121,7 +121,8 @@ def test_timeouts_step_by_step(spark, inbox, tmp_path):
     ids = count()
 
     def timed_out_after(received_at, statuses):
-        inbox.deliver([message(next(ids), received_at, purchase(status, user=user)) for user, status in statuses.items()])
+        rows = [purchase(status, user=user) for user, status in statuses.items()]
+        inbox.deliver([message(next(ids), received_at, row) for row in rows])
         return sorted(tuples(job.catch_up(inbox.stream()).select("user_id", "pending_since")))
 
     assert timed_out_after(at(0), {1: "Pending", 2: "Pending", 3: "Success"}) == []

@@ -53,7 +53,12 @@ def test_rejection_reasons_name_both_faults(spark):
     rows = [purchase("oops", NAN), purchase("oops", -2.0), purchase(None, None), purchase(amount=0.0)]
     assert_rows(
         validation.rejection_reasons(frame(spark, [*rows, purchase(amount=-0.0), purchase()])),
-        [("oops", "none", True, 1), ("oops", "negative", True, 1), (None, "missing", False, 1), ("Success", "zero", False, 2)],
+        [
+            ("oops", "none", True, 1),
+            ("oops", "negative", True, 1),
+            (None, "missing", False, 1),
+            ("Success", "zero", False, 2),
+        ],
     )
 
 
@@ -63,7 +68,8 @@ def test_only_ascii_case_and_spaces_are_repaired(spark):
     rows = [*map(purchase, [" fAILED  ", "PENDING", "Success", None, *beyond_repair]), purchase("failed", 0.0)]
     repair = validation.repair_statuses(frame(spark, rows))
     assert_rows(
-        repair.repaired.select("transaction_status", "original_status"), [("Failed", " fAILED  "), ("Pending", "PENDING")]
+        repair.repaired.select("transaction_status", "original_status"),
+        [("Failed", " fAILED  "), ("Pending", "PENDING")],
     )
     assert_rows(repair.still_rejected.select("transaction_status"), [(text,) for text in [*beyond_repair, "failed"]])
 
@@ -81,7 +87,11 @@ def test_days_end_at_utc_midnight(spark):
     rows = [purchase(time=at(microseconds=-1), city=None, region=None), purchase("x"), purchase(None, time=None)]
     assert_rows(
         quality.daily_quality_trend(frame(spark, rows)),
-        [(date(2024, 3, 8), 1, 1, 0, 0, 1, 2, 0.0), (date(2024, 3, 9), 1, 0, 1, 0, 0, 0, 1.0), (None, 1, 0, 0, 1, 1, 2, 0.0)],
+        [
+            (date(2024, 3, 8), 1, 1, 0, 0, 1, 2, 0.0),
+            (date(2024, 3, 9), 1, 0, 1, 0, 0, 0, 1.0),
+            (None, 1, 0, 0, 1, 1, 2, 0.0),
+        ],
     )
 
 
@@ -94,11 +104,15 @@ def test_repeats_treat_nulls_and_nans_as_equal(spark):
 def test_main_category_ties_go_to_null_then_to_the_smallest_text(spark):
     filed = {1: ["b", None], 2: ["b", "B", "a"], 3: [None, "z", "z"], 4: ["only", "only"], None: ["a", "b"]}
     rows = [purchase(product=product, category=name) for product, names in filed.items() for name in names]
-    assert_rows(quality.category_conflicts(frame(spark, rows)), [(1, 2, 2, None, 1), (2, 3, 3, "B", 1), (3, 2, 3, "z", 2)])
+    assert_rows(
+        quality.category_conflicts(frame(spark, rows)), [(1, 2, 2, None, 1), (2, 3, 3, "B", 1), (3, 2, 3, "z", 2)]
+    )
 
 
 def test_conform_casts_other_types_and_fills_absent_columns(spark):
-    archive = pa.table({"user_id": ["007", "x", ""], "product_id": [3.0, 1e30, None], "purchase_amount": ["1e2", "$1", None]})
+    archive = pa.table(
+        {"user_id": ["007", "x", ""], "product_id": [3.0, 1e30, None], "purchase_amount": ["1e2", "$1", None]}
+    )
     conformed = quality.conform(spark.createDataFrame(archive))
     assert all(matches for *_, matches in tuples(quality.type_report(conformed)))
     assert_rows(

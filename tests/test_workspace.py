@@ -32,7 +32,9 @@ def test_a_local_session_gets_a_temporary_folder(monkeypatch, tmp_path):
     assert Path(workspace.shared_folder(session("local[2]", {}))).parent == tmp_path
 
 
-@pytest.mark.parametrize(("rows", "width", "is_broadcast"), [(0, 1, True), (10, 10, True), (1, 2000, False), (100, 0, False)])
+@pytest.mark.parametrize(
+    ("rows", "width", "is_broadcast"), [(0, 1, True), (10, 10, True), (1, 2000, False), (100, 0, False)]
+)
 def test_broadcast_goes_by_measured_bytes(spark, configure, monkeypatch, capsys, rows, width, is_broadcast):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(workspace, "MAX_BROADCAST_BYTES", 1000)

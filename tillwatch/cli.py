@@ -1,4 +1,4 @@
-"""Run the batch job, a merge, a stream, a CSV audit or a ready-made query on purchase records."""
+"""Run the batch job, a merge, a stream, an audit, a model or a ready-made query on purchase records."""
 
 import argparse
 import logging
@@ -6,7 +6,9 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import SparkSession
 
+from tillwatch.models.risk import RiskModel
 from tillwatch.operators.csv_audit import header_audit, malformed_lines
+from tillwatch.operators.quality import conform
 from tillwatch.plans.batch import run_batch
 from tillwatch.plans.hourly_failures import HourlyFailures
 from tillwatch.plans.product_totals import ProductTotals
@@ -15,12 +17,30 @@ from tillwatch.queries.catalog import CATALOG
 from tillwatch.schema import FEED_SCHEMA
 from tillwatch.settings import Settings
 from tillwatch.sources.csv_lines import read_csv_lines
-from tillwatch.sources.readers import SOURCE_FORMATS, read_parquet, read_purchases, stream_csv, stream_feed
+from tillwatch.sources.readers import (
+    SOURCE_FORMATS,
+    read_as_stored,
+    read_parquet,
+    read_purchases,
+    stream_csv,
+    stream_feed,
+)
 from tillwatch.sources.sinks import overwrite, require_safe_outputs
 from tillwatch.streaming.ingest import CsvIngestStream, DistinctStream, SplitStream
 from tillwatch.streaming.metrics import HourlyFailuresStream, RegionMetricsStream, SpikeAlertStream, TopProductsStream
 from tillwatch.streaming.timeouts import PendingTimeoutStream
 
+# What a session started from here gets, unless the settings file or --conf says otherwise.
+SESSION_DEFAULTS = {
+    "spark.app.name": "tillwatch",
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Unlike Spark's default type, this one has statistics by which readers can skip a time range.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A stream that runs for weeks would otherwise leave the checkpoints of all its micro-batches behind.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
 MERGES = {"product-totals": ProductTotals, "hourly-failures": HourlyFailures, "statuses": CuratedPurchases}
 
 STREAMS = {
@@ -35,18 +55,30 @@ STREAMS = {
 }
 
 
-def _session(options: Mapping[str, str] | None = None) -> SparkSession:
-    """The session as ``spark-submit`` or the cluster has set it up, with ``options`` on top."""
-    return SparkSession.builder.config(map={"spark.app.name": "tillwatch", **(options or {})}).getOrCreate()
+def _session(args: argparse.Namespace, options: Mapping[str, str] | None = None) -> SparkSession:
+    """The running session, or else a new one as ``spark-submit`` has set it up; with the given options on top."""
+    defaults = {} if SparkSession.getActiveSession() else SESSION_DEFAULTS
+    return SparkSession.builder.config(map={**defaults, **(options or {}), **dict(args.conf)}).getOrCreate()
+
+
+def _option(text: str) -> tuple[str, str]:
+    key, is_pair, value = text.partition("=")
+    if not is_pair:
+        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, got {text!r}")
+    return key, value
 
 
 def _batch(args: argparse.Namespace) -> None:
     settings = Settings.from_file(args.config)
-    run_batch(_session(settings.spark_options), settings, args.format)
+    report = run_batch(_session(args, settings.spark_options), settings, args.format)
+    if args.rows:
+        for name, table in report.tables.items():
+            print(name)
+            table.show(args.rows, truncate=40)
 
 
 def _merge(args: argparse.Namespace) -> None:
-    spark = _session()
+    spark = _session(args)
     require_safe_outputs(spark, {"--table": args.table}, filter(None, [args.feed, args.history]))
     feed = read_parquet(spark, args.feed, FEED_SCHEMA)
     table = MERGES[args.job](spark, args.table)
@@ -56,22 +88,40 @@ def _merge(args: argparse.Namespace) -> None:
 
 
 def _stream(args: argparse.Namespace) -> None:
-    spark = _session()
+    spark = _session(args)
     require_safe_outputs(spark, {"--output": args.output}, [args.input])
     job, source = STREAMS[args.job]
     job(spark, args.output).start(source(spark, args.input, args.max_files), args.every).awaitTermination()
 
 
 def _audit_csv(args: argparse.Namespace) -> None:
-    spark = _session()
+    spark = _session(args)
     require_safe_outputs(spark, {"--output": args.output}, [args.input])
     lines = read_csv_lines(spark, args.input)
     overwrite(header_audit(lines), f"{args.output}/headers")
     overwrite(malformed_lines(lines), f"{args.output}/malformed_lines")
 
 
+def _conform(args: argparse.Namespace) -> None:
+    spark = _session(args)
+    require_safe_outputs(spark, {"--output": args.output}, [args.input])
+    overwrite(conform(read_as_stored(spark, args.input)), args.output)
+
+
+def _train_risk(args: argparse.Namespace) -> None:
+    spark = _session(args)
+    require_safe_outputs(spark, {"--model": args.model}, [args.input])
+    RiskModel.train(read_purchases(spark, args.input), args.model)
+
+
+def _score_risk(args: argparse.Namespace) -> None:
+    spark = _session(args)
+    require_safe_outputs(spark, {"--output": args.output}, [args.feed, args.model])
+    overwrite(RiskModel.load(spark, args.model).score(read_parquet(spark, args.feed, FEED_SCHEMA)), args.output)
+
+
 def _query(args: argparse.Namespace) -> None:
-    spark = _session()
+    spark = _session(args)
     if args.output:
         require_safe_outputs(spark, {"--output": args.output}, [args.data_dir])
         overwrite(CATALOG[args.name].run(spark, args.data_dir), args.output)
@@ -87,11 +137,13 @@ def _list(args: argparse.Namespace) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillwatch", description=__doc__)
+    parser.add_argument("--conf", type=_option, action="append", default=[], metavar="KEY=VALUE", help="a Spark option")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     batch = commands.add_parser("batch", help="check, split and analyse one input, overwriting the outputs")
     batch.add_argument("--config", required=True, help="settings file, YAML or JSON")
     batch.add_argument("--format", default="parquet", choices=SOURCE_FORMATS, help="which configured input to read")
+    batch.add_argument("--rows", type=int, default=20, help="how many rows of each analytics table to show")
     batch.set_defaults(run=_batch)
 
     merge = commands.add_parser("merge", help="merge the feed's new daily loads into a stored table")
@@ -114,6 +166,22 @@ def _parser() -> argparse.ArgumentParser:
     audit.add_argument("--output", required=True, help="folder for the two result tables")
     audit.set_defaults(run=_audit_csv)
 
+    convert = commands.add_parser("conform", help="convert Parquet of other column types into input for the batch job")
+    convert.add_argument("--input", required=True, help="Parquet file or folder")
+    convert.add_argument("--output", required=True, help="folder for the converted rows")
+    convert.set_defaults(run=_conform)
+
+    train = commands.add_parser("train-risk", help="learn how likely a purchase is to fail, and store the model")
+    train.add_argument("--input", required=True, help="Parquet purchases to learn from")
+    train.add_argument("--model", required=True, help="folder for the model")
+    train.set_defaults(run=_train_risk)
+
+    score = commands.add_parser("score-risk", help="give feed messages their probability of failing")
+    score.add_argument("--model", required=True, help="folder of a stored model")
+    score.add_argument("--feed", required=True, help="Parquet messages to score")
+    score.add_argument("--output", required=True, help="folder for the scored messages")
+    score.set_defaults(run=_score_risk)
+
     query = commands.add_parser("query", help="run a ready-made query on a data folder")
     query.add_argument("name", choices=CATALOG, metavar="name", help="see the list command")
     query.add_argument("--data-dir", required=True, help="folder with purchases.parquet and the other tables")
