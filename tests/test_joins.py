@@ -40,7 +40,7 @@ def test_a_crowded_group_is_split_over_tasks_to_get_its_figures(configure, skewe
 def test_only_groups_that_are_large_in_themselves_and_in_the_whole_are_crowded(skewed, monkeypatch):
     assert [part.count() for part in joins.split_crowded(skewed, ["key"])] == [40_000, 20_000]
     assert joins.split_crowded(skewed.limit(9000), ["key"])[1].isEmpty()
-    monkeypatch.setattr(joins, "MAX_CROWDED_GROUPS", 2)
+    monkeypatch.setattr(joins, "HASH_BINS", 3)
     assert joins.split_crowded(skewed, ["key"])[1].isEmpty()
 
 

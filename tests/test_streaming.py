@@ -116,6 +116,33 @@ def test_an_alert_is_withdrawn_when_late_successes_undo_it(spark, inbox, tmp_pat
     assert tuples(job.catch_up(inbox.stream())) == []
 
 
+def test_a_product_that_left_the_ranking_returns_with_its_full_total(spark, inbox, tmp_path):
+    job = TopProductsStream(spark, str(tmp_path / "job"), limit=1)
+    ids = count()
+    for products, best in [([1], (1, 1)), ([2, 2], (2, 2)), ([3], (2, 2)), ([1, 1], (1, 3))]:
+        inbox.deliver([message(next(ids), at(1), purchase(product=product)) for product in products])
+        assert tuples(job.catch_up(inbox.stream()).select("product_id", "units_sold")) == [best]
+
+
+def test_product_totals_are_kept_on_disk_without_changing_the_session(spark, inbox, tmp_path):
+    inbox.deliver([message(1, at(1), purchase())])
+    query = TopProductsStream(spark, str(tmp_path / "job")).start(inbox.stream())
+    query.awaitTermination()
+    assert "rocksdbPutCount" in query.lastProgress.stateOperators[0].customMetrics
+    assert [spark.conf.get(key, None) for key in TopProductsStream.default_options] == [None, None]
+
+
+@pytest.mark.parametrize(("job", "windows"), [(TopProductsStream, 1), (HourlyFailuresStream, 1), (SpikeAlertStream, 4)])
+def test_a_horizon_frees_old_state_and_keeps_its_results(spark, inbox, tmp_path, job, windows):
+    for day in (0, 40):
+        inbox.deliver([message(day + copy, at(days=day), failure(at(days=day))) for copy in range(5)])
+    bounded = job(spark, str(tmp_path / "job"), horizon="30 days")
+    query = bounded.start(inbox.stream())
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numRowsTotal == windows
+    assert bounded.read().count() == 2 * windows
+
+
 def test_timeouts_step_by_step(spark, inbox, tmp_path):
     job = PendingTimeoutStream(spark, str(tmp_path / "job"))
     ids = count()

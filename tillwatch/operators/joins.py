@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from tillwatch.workspace import broadcast_if_small
 
-# A group is crowded if it has more rows than this, and more than one in MAX_CROWDED_GROUPS of all rows.
+# Groups are hashed into so many bins. A bin is crowded with over twice its share of the rows, and over CROWDED_ROWS.
+HASH_BINS = 2**16
 CROWDED_ROWS = 10_000
-MAX_CROWDED_GROUPS = 500_000
 
 
 def union_all(*frames: DataFrame) -> DataFrame:
@@ -35,15 +35,18 @@ def with_group_figures(rows: DataFrame, keys: Sequence[str], *figures: Column) -
     return null_safe_join(rows, rows.groupBy(*keys).agg(*figures), keys)
 
 
-def split_crowded(rows: DataFrame, ids: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The rows of ordinary groups, and those of groups too large for one task. ``ids`` are numbers, never null.
+def split_crowded(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of ordinary groups, and those of groups too large for one task. No group is in both.
 
-    There can't be more than ``MAX_CROWDED_GROUPS`` crowded groups, so their ids are safe to broadcast.
+    Counting every group would shuffle nearly every row. Hash bins are counted instead, so a few small
+    groups go along with each large one. The fixed number of bins also bounds the broadcast.
     """
-    sizes = rows.groupBy(*ids).count()
-    limit = F.greatest(F.lit(CROWDED_ROWS), sizes.agg(F.sum("count")).scalar() / MAX_CROWDED_GROUPS)
-    crowded = F.broadcast(sizes.filter(F.col("count") > limit).drop("count"))
-    return rows.join(crowded, list(ids), "left_anti"), rows.join(crowded, list(ids), "left_semi")
+    binned = rows.withColumn("_bin", F.pmod(F.xxhash64(*keys), F.lit(HASH_BINS)))
+    sizes = binned.groupBy("_bin").count()
+    limit = F.greatest(F.lit(CROWDED_ROWS), 2 * sizes.agg(F.sum("count")).scalar() / HASH_BINS)
+    full_bins = F.broadcast(sizes.filter(F.col("count") > limit).drop("count"))
+    ordinary, crowded = (binned.join(full_bins, "_bin", how).drop("_bin") for how in ("left_anti", "left_semi"))
+    return ordinary, crowded
 
 
 def not_in_history(rows: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.operators.joins import with_group_figures
-from tillwatch.workspace import broadcast_if_small
+from tillwatch.workspace import broadcast_if_small, materialize
 
 LABELS = ("product_category", "region", "city")
 
@@ -24,7 +24,7 @@ def label_variants(purchases: DataFrame, columns: Sequence[str] = LABELS) -> Dat
 
     The main label is the spelling with the most rows, the smallest text on ties.
     """
-    spellings = (
+    spellings = materialize(
         purchases.unpivot([], list(columns), "column_name", "label")
         .dropna(subset=["label"])
         .groupBy("column_name", "label")

@@ -27,7 +27,7 @@ from tillwatch.schema import PURCHASE_COLUMNS, STATUSES, TypeCheck, check_types
 from tillwatch.settings import Settings
 from tillwatch.sources.readers import read_parquet, read_purchases
 from tillwatch.sources.sinks import overwrite, require_safe_outputs, store
-from tillwatch.workspace import materialize, side_by_side
+from tillwatch.workspace import materialize, shared_folder, side_by_side
 
 log = logging.getLogger(__name__)
 
@@ -78,7 +78,7 @@ class RunReport:
 
 
 class BatchRun:
-    """One run of the job. Creating it refuses a bad format, input or output before anything is written."""
+    """One run of the job. Creating it refuses bad settings, or a cluster without a shared folder, before any write."""
 
     def __init__(self, spark: SparkSession, settings: Settings, source_format: str = "parquet"):
         self._spark = spark
@@ -87,6 +87,7 @@ class BatchRun:
         source = paths.csv_input if source_format == "csv" else paths.parquet_input
         self._purchases = read_purchases(spark, source, source_format, settings.input_partitions)
         require_safe_outputs(spark, paths.outputs(), [source])
+        shared_folder(spark)
 
     def write_curated(self) -> InputProfile:
         """Overwrite the curated folder with the valid rows, profiling all rows in the same pass."""

@@ -1,6 +1,10 @@
 """Structured Streaming jobs that keep Parquet outputs current, exactly once across restarts.
 
-Messages can be weeks late and must still count, which rules out watermarks: they would drop them.
-Without one, Spark's state store could never let go of a key. So whatever grows with time lives in
-tables partitioned by purchase day instead, and a micro-batch opens only the days that it touches.
+Messages can be weeks late and must still count, so no job has a watermark unless it is asked for.
+What a job must remember therefore never expires, and it is kept according to its size:
+
+* Totals per region, hour or product of a day are in Spark's state store. A micro-batch touches only
+  the totals that it changes.
+* The memory of single purchases would make the state as large as the feed. It is in tables partitioned
+  by purchase day, of which a micro-batch searches only the days that it touches.
 """

@@ -1,12 +1,33 @@
 """What all streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+# For state that can outgrow the executors' memory.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+@contextmanager
+def _unless_set(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
+    """Lend the session those options that it lacks. A stream started meanwhile keeps its own copy of them."""
+    lent = [key for key in options if spark.conf.get(key, None) is None]
+    for key in lent:
+        spark.conf.set(key, options[key])
+    try:
+        yield
+    finally:
+        for key in lent:
+            spark.conf.unset(key)
+
 
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
@@ -26,6 +47,7 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
+    default_options: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, root: str):
         if not root:
@@ -48,14 +70,15 @@ class StreamJob(ABC):
     def start(self, rows: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow the stream, looking for news ``every`` so often (``"1 minute"``), or else until it runs dry."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self.transform(rows)
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(self.write_batch)
             .option("checkpointLocation", f"{self.root}/checkpoint")
             .trigger(**trigger)
-            .start()
         )
+        with _unless_set(self.spark, self.default_options):
+            return writer.start()
 
     def catch_up(self, rows: DataFrame) -> DataFrame:
         """Process all that has arrived since the last run, stop, and return the result."""

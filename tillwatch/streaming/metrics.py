@@ -1,24 +1,29 @@
 """Streams that keep sales and failure figures current. Repeats and late messages all count."""
 
+from abc import abstractmethod
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tillwatch.functions.clock import MINUTES_PER_HOUR, bucket_start, plus_minutes, purchase_date, utc_date
+from tillwatch.functions.clock import MINUTES_PER_HOUR, bucket_start, plus_minutes, utc_date
 from tillwatch.functions.rules import is_failed, is_valid
-from tillwatch.operators.failures import region_metrics
-from tillwatch.operators.intervals import MIN_ROWS_FOR_OUTAGE, outages, timed_failures
-from tillwatch.operators.sales import TOP_PRODUCTS, rank_products
-from tillwatch.schema import PRODUCT, TIME
+from tillwatch.functions.stats import count_where
+from tillwatch.operators.failures import failure_counts, region_metrics
+from tillwatch.operators.intervals import MIN_ROWS_FOR_OUTAGE, outages
+from tillwatch.operators.joins import null_safe_join
+from tillwatch.operators.sales import TOP_PRODUCTS, product_totals, rank_products
+from tillwatch.schema import ANALYTICS_SCHEMAS, PRODUCT, TIME
 from tillwatch.settings import STANDARD
 from tillwatch.sources.tables import DAY, MergeTable, Table, by_day, days_of
-from tillwatch.streaming.job import StreamJob, cached
+from tillwatch.streaming.job import STATE_ON_DISK, StreamJob, cached
+
+FAILURE_FIGURES_DDL = "total_transactions bigint, failed_transactions bigint, failed_ratio double"
 
 
 class RegionMetricsStream(StreamJob):
     """Keeps ``regions``: each region's sales and failure ratio so far, and whether that is a spike.
 
-    There is one row of state per region, however long the stream runs, so Spark's own store holds it.
+    There is one row per region, however long the stream runs, so the table is simply replaced.
     """
 
     output_mode = "complete"
@@ -27,10 +32,7 @@ class RegionMetricsStream(StreamJob):
         super().__init__(spark, root)
         self._threshold = threshold
         self._regions = Table(
-            spark,
-            f"{root}/regions",
-            "region string, total_sales double, total_transactions bigint, failed_transactions bigint,"
-            " failed_ratio double, is_spike boolean",
+            spark, f"{root}/regions", f"region string, total_sales double, {FAILURE_FIGURES_DDL}, is_spike boolean"
         )
 
     def transform(self, rows: DataFrame) -> DataFrame:
@@ -43,97 +45,115 @@ class RegionMetricsStream(StreamJob):
         return self._regions.read()
 
 
-class DailyTotalsStream(StreamJob):
-    """Keeps ``totals``: running sums of the ``measures`` per day and ``keys``, each batch added once.
+class WindowedStream(StreamJob):
+    """An aggregation over windows of purchase time, whose changed rows are merged into the table ``name``.
 
-    ``transform`` gives each message's day, keys and contribution to the measures.
+    ``horizon``, such as ``"30 days"``, is a watermark that bounds the state: windows that far behind the
+    latest purchase time are forgotten, and further messages for them are dropped. One message stamped
+    far in the future would close all windows, so set it only for a feed whose clocks can be trusted.
     """
 
-    keys: str
-    measures: str
+    output_mode = "update"
 
-    def __init__(self, spark: SparkSession, root: str):
+    name: str
+    schema: str
+    keys: tuple[str, ...]
+
+    def __init__(self, spark: SparkSession, root: str, horizon: str | None = None):
         super().__init__(spark, root)
-        self._totals = MergeTable(spark, f"{root}/totals", f"{DAY} date, {self.keys}, {self.measures}")
-        self._keys = [DAY, *StructType.fromDDL(self.keys).fieldNames()]
-        self._measures = StructType.fromDDL(self.measures).fieldNames()
+        self._horizon = horizon
+        self._table = MergeTable(spark, f"{root}/{self.name}", self.schema)
+
+    @abstractmethod
+    def totals(self, messages: DataFrame) -> DataFrame:
+        """The aggregation of valid messages that have a time, with one row per ``keys``."""
+
+    @abstractmethod
+    def merged_rows(self, changed: DataFrame) -> DataFrame:
+        """The table's new content, given the totals that changed; for a table kept by day, that of their days."""
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        messages = rows.filter(is_valid() & F.col(TIME).isNotNull())
+        return self.totals(messages.withWatermark(TIME, self._horizon) if self._horizon else messages)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(self._summed(batch)) as increments:
-            days = days_of(increments)
-            self._totals.merge(
-                str(batch_id), lambda: by_day(self._summed(self._totals.read_days(days).unionByName(increments)))
-            )
-        self.refresh(days)
+        with cached(batch) as changed:
+            # Computing a batch is what saves its state, so a replay must do it even if the table is up to date.
+            changed.count()
+            self._table.merge(str(batch_id), lambda: self.merged_rows(changed))
 
-    def refresh(self, days: list[str]) -> None:
-        """Rebuild whatever is derived from the totals, now that those of ``days`` have changed."""
+    def read(self) -> DataFrame:
+        return self._table.read()
 
-    def _summed(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*self._keys).agg(*(F.sum(name).alias(name) for name in self._measures))
+    def _updated(self, stored: DataFrame, changed: DataFrame) -> DataFrame:
+        return null_safe_join(stored, changed, self.keys, "left_anti").select(*changed.columns).unionByName(changed)
 
 
-class TopProductsStream(DailyTotalsStream):
-    """Keeps ``ranking``: the best sellers of every UTC day. A late message counts towards its own day."""
+class TopProductsStream(WindowedStream):
+    """Keeps ``ranking``: the best sellers of every UTC day. A late message counts towards its own day.
 
-    keys = "product_id bigint, product_category string"
-    measures = "units_sold bigint, revenue double"
+    Totals only grow, so a new best seller is either an old one or has just sold. A micro-batch ranks
+    those two groups, never the day's whole catalogue.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, limit: int = TOP_PRODUCTS):
-        super().__init__(spark, root)
-        self._limit = limit
-        self._ranking = Table(spark, f"{root}/ranking", f"{DAY} date, sales_rank int, {self.keys}, {self.measures}")
+    name = "ranking"
+    schema = f"{DAY} date, sales_rank int, {ANALYTICS_SCHEMAS['top_products']}"
+    keys = (DAY, *PRODUCT)
+    default_options = STATE_ON_DISK
 
-    def transform(self, rows: DataFrame) -> DataFrame:
-        return rows.filter(is_valid() & F.col(TIME).isNotNull()).select(
-            purchase_date(), *PRODUCT, F.lit(1).alias("units_sold"), F.col("purchase_amount").alias("revenue")
-        )
+    def __init__(self, spark: SparkSession, root: str, limit: int = TOP_PRODUCTS, horizon: str | None = None):
+        super().__init__(spark, root, horizon)
+        self._limit = limit
 
-    def refresh(self, days: list[str]) -> None:
-        self._ranking.replace(rank_products(self._totals.read_days(days), DAY, self._limit))
+    def totals(self, messages: DataFrame) -> DataFrame:
+        daily = product_totals(messages, F.window(TIME, "1 day"))
+        return daily.withColumn(DAY, utc_date("window.start")).drop("window")
 
-    def read(self) -> DataFrame:
-        return self._ranking.read()
+    def merged_rows(self, changed: DataFrame) -> DataFrame:
+        return rank_products(self._updated(self._table.read_days(days_of(changed)), changed), DAY, self._limit)
 
 
-class HourlyFailuresStream(DailyTotalsStream):
-    """Keeps each region's failures per UTC hour, those that came after the hour had closed apart.
+class HourlyFailuresStream(WindowedStream):
+    """Keeps ``hours``: each region's failures per UTC hour, those that came after the hour had closed apart.
 
     An hour closes ``grace_minutes`` after its end. A message is judged by its own ``received_at``,
     not by how far the stream has got, so batch sizes and replays cannot change the counts.
     """
 
-    keys = "region string, bucket_start timestamp"
-    measures = "failed_count bigint, late_count bigint"
+    name = "hours"
+    schema = f"region string, bucket_start timestamp, failed_count bigint, late_count bigint, {DAY} date"
+    keys = ("region", "bucket_start")
 
-    def __init__(self, spark: SparkSession, root: str, grace_minutes: int = 120):
-        super().__init__(spark, root)
+    def __init__(self, spark: SparkSession, root: str, grace_minutes: int = 120, horizon: str | None = None):
+        super().__init__(spark, root, horizon)
         self._grace_minutes = grace_minutes
 
-    def transform(self, rows: DataFrame) -> DataFrame:
-        hour = bucket_start(TIME)
-        late = F.col("received_at") >= plus_minutes(hour, MINUTES_PER_HOUR + self._grace_minutes)
-        return timed_failures(rows.filter(is_valid())).select(
-            purchase_date(),
-            "region",
-            hour.alias("bucket_start"),
-            (~late).cast("int").alias("failed_count"),
-            late.cast("int").alias("late_count"),
+    def totals(self, messages: DataFrame) -> DataFrame:
+        late = F.col("received_at") >= plus_minutes(bucket_start(TIME), MINUTES_PER_HOUR + self._grace_minutes)
+        return (
+            messages.filter(is_failed())
+            .groupBy("region", F.window(TIME, "1 hour"))
+            .agg(count_where(~late).alias("failed_count"), count_where(late).alias("late_count"))
+            .withColumns({"bucket_start": F.col("window.start"), DAY: utc_date("window.start")})
+            .drop("window")
         )
 
+    def merged_rows(self, changed: DataFrame) -> DataFrame:
+        return by_day(self._updated(self._table.read_days(days_of(changed)), changed))
+
     def read(self) -> DataFrame:
-        return self._totals.read().drop(DAY)
+        return super().read().drop(DAY)
 
 
-class SpikeAlertStream(DailyTotalsStream):
+class SpikeAlertStream(WindowedStream):
     """Keeps ``alerts``: the sliding windows in which a known region's failure ratio reaches the threshold.
 
-    The alert table is replaced whole after each batch, so an alert that later messages undo is
-    withdrawn. It is drawn from the window totals, which grow with the calendar and not with traffic.
+    Every window that changes is judged again, so an alert that later messages undo is withdrawn.
     """
 
-    keys = "region string, window_start timestamp"
-    measures = "total_transactions bigint, failed_transactions bigint"
+    name = "alerts"
+    schema = f"region string, window_start timestamp, {FAILURE_FIGURES_DDL}"
+    keys = ("region", "window_start")
 
     def __init__(
         self,
@@ -143,28 +163,16 @@ class SpikeAlertStream(DailyTotalsStream):
         min_rows: int = MIN_ROWS_FOR_OUTAGE,
         window: str = "60 minutes",
         slide: str = "15 minutes",
+        horizon: str | None = None,
     ):
-        super().__init__(spark, root)
+        super().__init__(spark, root, horizon)
         self._threshold = threshold
         self._min_rows = min_rows
         self._windows = F.window(TIME, window, slide)
-        self._alerts = Table(spark, f"{root}/alerts", f"{self.keys}, {self.measures}, failed_ratio double")
-
-    def transform(self, rows: DataFrame) -> DataFrame:
-        return (
-            rows.filter(is_valid())
-            .dropna(subset=["region", TIME])
-            .select(
-                "region",
-                self._windows["start"].alias("window_start"),
-                F.lit(1).alias("total_transactions"),
-                is_failed().cast("int").alias("failed_transactions"),
-            )
-            .withColumn(DAY, utc_date("window_start"))
-        )
 
-    def refresh(self, days: list[str]) -> None:
-        self._alerts.replace(outages(self._totals.read(), self._threshold, self._min_rows))
+    def totals(self, messages: DataFrame) -> DataFrame:
+        windows = messages.dropna(subset=["region"]).groupBy("region", self._windows).agg(*failure_counts())
+        return windows.withColumn("window_start", F.col("window.start")).drop("window")
 
-    def read(self) -> DataFrame:
-        return self._alerts.read()
+    def merged_rows(self, changed: DataFrame) -> DataFrame:
+        return outages(self._updated(self._table.read(), changed), self._threshold, self._min_rows).hint("rebalance")
