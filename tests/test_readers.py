@@ -80,6 +80,12 @@ def test_a_bad_cell_never_affects_the_others(spark, tmp_path):
     )
 
 
+def test_an_export_that_lost_its_line_breaks_is_read_and_reported(spark, tmp_path):
+    files = {"a.csv": [HEADER, "1,1,Books,2024-03-09 00:00:00,10,N,A,Success," * 5000]}
+    assert_rows(read_purchases(spark, write_files(tmp_path, files), "csv"), [purchase().values()])
+    assert tuples(csv_audit.malformed_lines(frame(spark, numbered(files), LINES)).select("cell_count")) == [(40_001,)]
+
+
 def test_files_and_stored_lines_read_alike(spark, tmp_path, awkward_data):
     expected = tuples(run_sql(f"SELECT * FROM {CSV_PURCHASES}", awkward_data))
     assert_rows(by_base_name(read_csv(spark, write_files(tmp_path, BROKEN_EXPORTS))), expected)

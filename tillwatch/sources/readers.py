@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructField, StructType
 
-from tillwatch.functions.parsing import typed_purchase
+from tillwatch.functions.parsing import TOKENISER_OPTIONS, typed_purchase
 from tillwatch.schema import CSV_CELL_SCHEMA, FEED_SCHEMA, PURCHASE_SCHEMA, check_types
 from tillwatch.sources.storage import Location
 
 SOURCE_FORMATS = ("parquet", "csv")
 
-CSV_OPTIONS = {"header": "true", "mode": "PERMISSIVE"}
+CSV_OPTIONS = {"header": "true", **TOKENISER_OPTIONS}
 
 # Stored types that Spark's Parquet reader widens to the expected one without loss.
 WIDENS_TO = {
