@@ -75,6 +75,16 @@ def test_stream_runs_until_it_has_caught_up(spark, awkward_data, tmp_path):
     assert_matches_sql(spark.read.parquet(str(tmp_path / "alerts")), CATALOG["stream_spike_alerts"].sql, awkward_data)
 
 
+def test_a_stream_takes_its_own_settings_and_no_others(spark, awkward_data, tmp_path, capsys):
+    command = ["stream", "region-metrics", "--input", f"{awkward_data}/purchase_feed.parquet"]
+    command += ["--output", str(tmp_path)]
+    with pytest.raises(SystemExit, match="2"):
+        main([*command, "--limit", "3"])
+    assert "region-metrics has no setting limit" in capsys.readouterr().err
+    main([*command, "--threshold", "0"])
+    assert {region.is_spike for region in spark.read.parquet(str(tmp_path / "regions")).collect()} == {True}
+
+
 def test_audit_finds_malformed_lines_in_real_files(spark, tmp_path):
     main(["audit-csv", "--input", write_files(tmp_path / "in", BROKEN_EXPORTS), "--output", str(tmp_path / "out")])
     malformed = spark.read.parquet(str(tmp_path / "out" / "malformed_lines")).filter("file_name LIKE '%/mixed.csv'")

@@ -102,6 +102,14 @@ def test_delivering_the_feed_twice_adds_no_row(spark, awkward_data, messages, in
         assert_matches_sql(result, FINAL_RESULTS[DistinctStream], awkward_data)
 
 
+def test_files_of_a_write_that_was_killed_are_not_published_by_its_replay(spark, inbox, tmp_path):
+    # Where Hadoop keeps the file of a finished task until the whole write is committed.
+    task = tmp_path / "job" / "rows" / "_temporary" / "0" / "task_20240309000000_0001_m_000000"
+    write_parquet(task / "purchase_date=2024-03-09" / "part-0.parquet", [purchase()])
+    inbox.deliver([message(1, at(1), purchase())])
+    assert_rows(DistinctStream(spark, str(tmp_path / "job")).catch_up(inbox.stream()), [purchase().values()])
+
+
 def test_an_hour_closes_exactly_two_hours_after_its_end(spark, inbox, tmp_path):
     arrivals = [at(-5), at(180, microseconds=-1), at(180)]
     inbox.deliver([message(number, arrival, failure(at(59))) for number, arrival in enumerate(arrivals)])

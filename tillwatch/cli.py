@@ -1,6 +1,7 @@
 """Run the batch job, a merge, a stream, an audit, a model or a ready-made query on purchase records."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Mapping, Sequence
 
@@ -54,6 +55,15 @@ STREAMS = {
     "pending-timeouts": (PendingTimeoutStream, stream_feed),
 }
 
+# The settings that some of the streams take: their types, and what they mean.
+STREAM_SETTINGS = {
+    "threshold": (float, "failure ratio that counts as a spike"),
+    "limit": (int, "products in each day's ranking"),
+    "grace_minutes": (int, "how long after its end an hour closes"),
+    "minutes": (int, "how long a purchase may stay pending"),
+    "horizon": (str, "forget windows this old, e.g. '30 days', and drop further messages for them"),
+}
+
 
 def _session(args: argparse.Namespace, options: Mapping[str, str] | None = None) -> SparkSession:
     """The running session, or else a new one as ``spark-submit`` has set it up; with the given options on top."""
@@ -88,10 +98,14 @@ def _merge(args: argparse.Namespace) -> None:
 
 
 def _stream(args: argparse.Namespace) -> None:
+    job, source = STREAMS[args.job]
+    settings = {name: getattr(args, name) for name in STREAM_SETTINGS if getattr(args, name) is not None}
+    unknown = sorted(settings.keys() - inspect.signature(job).parameters.keys())
+    if unknown:
+        raise ValueError(f"{args.job} has no setting {', '.join(unknown)}")
     spark = _session(args)
     require_safe_outputs(spark, {"--output": args.output}, [args.input])
-    job, source = STREAMS[args.job]
-    job(spark, args.output).start(source(spark, args.input, args.max_files), args.every).awaitTermination()
+    job(spark, args.output, **settings).start(source(spark, args.input, args.max_files), args.every).awaitTermination()
 
 
 def _audit_csv(args: argparse.Namespace) -> None:
@@ -159,6 +173,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--output", required=True, help="folder for outputs and checkpoint; reuse it to resume")
     stream.add_argument("--every", help="keep running and look for files this often, e.g. '1 minute'")
     stream.add_argument("--max-files", type=int, help="most files per micro-batch")
+    for name, (kind, meaning) in STREAM_SETTINGS.items():
+        stream.add_argument(f"--{name.replace('_', '-')}", type=kind, help=meaning)
     stream.set_defaults(run=_stream)
 
     audit = commands.add_parser("audit-csv", help="list bad headers and malformed lines before loading CSV files")

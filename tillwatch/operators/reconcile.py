@@ -19,14 +19,13 @@ CENTS_LIMIT = 1e16
 HALF_A_CENT = 0.005
 
 
-def sample_cross_check(purchases: DataFrame, size: int = SAMPLE_ROWS, *, repeatable: bool = True) -> DataFrame:
+def sample_cross_check(purchases: DataFrame, size: int = SAMPLE_ROWS) -> DataFrame:
     """A sample of ``size`` rows, each with the sample's total worked out twice and whether the two agree.
 
     ``total_double`` is Spark's sum. ``total_check`` adds the very rows that are returned one by one,
-    smallest first. Both come from a single evaluation of the sample. A ``repeatable`` sample is the
-    same on every run but takes a full scan; otherwise it is whatever rows are read first.
+    smallest first. Both come from a single evaluation of the sample, which is the same on every run.
     """
-    sample = keyed_sample(purchases, size) if repeatable else purchases.limit(size)
+    sample = keyed_sample(purchases, size)
     rows = F.collect_list(F.struct(*purchases.columns))
     amounts = F.array_sort(F.array_compact(rows["purchase_amount"]))
     figures = {
@@ -41,6 +40,17 @@ def sample_cross_check(purchases: DataFrame, size: int = SAMPLE_ROWS, *, repeata
     )
 
 
+def quick_cross_check(purchases: DataFrame, size: int = SAMPLE_ROWS) -> dict[str, float]:
+    """The figures of :func:`sample_cross_check` for the first ``size`` rows read; empty without rows.
+
+    This opens only as many files as it needs, where a limit within a plan would start a task for each.
+    """
+    measured = purchases.select("purchase_amount", "transaction_status")
+    first_rows = purchases.sparkSession.createDataFrame(measured.take(size), measured.schema)
+    figures = sample_cross_check(first_rows, size).drop(*measured.columns).first()
+    return figures.asDict() if figures else {}
+
+
 def totals_agree(first: Column, second: Column) -> Column:
     """Two sums are equal but for floating-point error, or are the same NaN or infinity."""
     close = F.abs(first - second) <= TOLERANCE * F.least(F.abs(first), F.abs(second))

@@ -19,7 +19,7 @@ from tillwatch.functions.stats import count_where
 from tillwatch.operators.failures import region_metrics
 from tillwatch.operators.intervals import failed_by_interval
 from tillwatch.operators.quality import null_counts
-from tillwatch.operators.reconcile import sample_cross_check
+from tillwatch.operators.reconcile import quick_cross_check
 from tillwatch.operators.sales import top_products
 from tillwatch.operators.spikes import compare_detectors
 from tillwatch.operators.validation import outcome_counts, split
@@ -125,12 +125,12 @@ class BatchRun:
         curated = read_parquet(self._spark, self._paths.curated_output)
         intervals = failed_by_interval(curated, self._detection.interval_minutes, ordered=True)
         tables = {}
-        regions, tables["top_products"], tables["failed_by_interval"], sample = side_by_side(
+        regions, tables["top_products"], tables["failed_by_interval"], cross_check = side_by_side(
             self._spark,
             lambda: materialize(region_metrics(curated)),
             lambda: self._publish("top_products", top_products(curated)),
             lambda: self._publish("failed_by_interval", intervals),
-            lambda: sample_cross_check(curated, repeatable=False).drop(*PURCHASE_COLUMNS).first(),
+            lambda: quick_cross_check(curated),
         )
 
         ratios = regions.drop("total_sales")
@@ -142,7 +142,7 @@ class BatchRun:
             lambda: materialize(compare_detectors(ratios, self._detection).filter(flagged)),
         )
 
-        report = RunReport(profile, tables, spikes, sample.asDict() if sample else {})
+        report = RunReport(profile, tables, spikes, cross_check)
         if log.isEnabledFor(logging.INFO):
             for line in report.lines():
                 log.info("%s", line)

@@ -7,7 +7,7 @@ from tillwatch.functions.clock import plus_minutes, purchase_date
 from tillwatch.functions.rules import has_identity, is_settled, is_valid
 from tillwatch.operators.joins import not_in_history
 from tillwatch.schema import IDENTITY
-from tillwatch.sources.tables import DAY, MergeTable, Table, append_batch, days_of
+from tillwatch.sources.tables import DAY, AppendTable, MergeTable, days_of
 from tillwatch.streaming.job import StreamJob, cached
 
 IDENTITY_DDL = "user_id bigint, product_id bigint, transaction_datetime timestamp"
@@ -30,8 +30,8 @@ class PendingTimeoutStream(StreamJob):
         super().__init__(spark, root)
         self._minutes = minutes
         self._open = MergeTable(spark, f"{root}/open", WAITING_DDL)
-        self._seen = Table(spark, f"{root}/seen", f"{IDENTITY_DDL}, batch_id bigint, {DAY} date")
-        self._timeouts = Table(spark, f"{root}/timeouts", WAITING_DDL)
+        self._seen = AppendTable(spark, f"{root}/seen", f"{IDENTITY_DDL}, {DAY} date")
+        self._timeouts = AppendTable(spark, f"{root}/timeouts", WAITING_DDL)
 
     def transform(self, rows: DataFrame) -> DataFrame:
         # Messages that are of no use otherwise still move the clock.
@@ -44,9 +44,9 @@ class PendingTimeoutStream(StreamJob):
         (latest,) = batch.agg(F.max(F.unix_micros("received_at"))).first()
         overdue = F.coalesce(F.unix_micros("deadline") < F.lit(latest), F.lit(False))
         with cached(self._first_messages(batch)) as news, cached(self._unsettled(news, batch_id)) as unsettled:
-            self._seen.append(news.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-            append_batch(unsettled.filter(overdue).hint("rebalance"), self._timeouts.path, batch_id)
-            self._open.merge(str(batch_id), lambda: unsettled.filter(~overdue))
+            self._seen.append(news, batch_id)
+            self._timeouts.append(unsettled.filter(overdue).hint("rebalance"), batch_id)
+            self._open.merge(str(batch_id), lambda: unsettled.filter(~overdue).hint("rebalance"))
 
     def read(self) -> DataFrame:
         return self._timeouts.read()
@@ -73,7 +73,7 @@ class PendingTimeoutStream(StreamJob):
         """The purchases that were open or that this batch opens, less those that it settles in time."""
         pending = news.filter(F.col("pending_since").isNotNull())
         # Any earlier message has either settled the purchase or set its deadline already.
-        seen_before = self._seen.read_days(days_of(pending)).filter(F.col("batch_id") < batch_id)
+        seen_before = self._seen.read_before(batch_id, days_of(pending))
         opened = not_in_history(pending, seen_before, IDENTITY).select(
             *IDENTITY, "pending_since", plus_minutes("pending_since", self._minutes).alias("deadline")
         )
