@@ -1,8 +1,8 @@
-"""Different spellings of one label. The place names are made up for the tests."""
+"""Missing labels, and different spellings of one. The place names are made up for the tests."""
 
 from tests.builders import frame, purchase
 from tests.compare import assert_rows, tuples
-from tillwatch.operators.labels import label_variants, unify_labels
+from tillwatch.operators.labels import fill_missing_labels, label_variants, unify_labels
 
 MAIN = "B\u00e9lmar"
 VARIANTS = ["Be\u0301lmar", "B\u00c9LMAR", " B\u00e9lmar  "]
@@ -20,3 +20,21 @@ def test_unifying_changes_only_the_variants_and_leaves_none(spark):
     unified = unify_labels(rows, label_variants(rows))
     assert_rows(unified, [row.values() for row in untouched + [purchase(region=MAIN)] * len(VARIANTS)])
     assert tuples(label_variants(unified)) == []
+
+
+def test_a_label_is_filled_in_only_where_its_clue_is_clear(spark):
+    known = [purchase()] * 9 + [purchase(region="S", category="Toys")]
+    known += [purchase(product=2, city="Border", region=region, category=region) for region in "NS"]
+    gaps = [
+        purchase(user=1, region=None, category=None),
+        purchase(user=2, region=None, category=None, city="Border"),
+        purchase(user=3, region="S", category=None, product=2),
+        purchase(user=4, region=None, category=None, city=None, product=None),
+    ]
+    assert_rows(
+        fill_missing_labels(frame(spark, known + gaps), 0.8),
+        [
+            (*purchase(user=1).values(), True, True),
+            (*purchase(user=2, region=None, city="Border").values(), False, True),
+        ],
+    )

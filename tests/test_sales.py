@@ -60,3 +60,8 @@ def test_the_null_region_reports_no_failures_unless_asked_to(spark):
     rows = frame(spark, [failure(region=None), purchase(region=None), purchase()])
     assert_rows(failures.failed_ratio_by_region(rows), [(None, 2, 0, 0.0), ("N", 1, 0, 0.0)])
     assert_rows(failures.failed_ratio_by_region(rows, null_safe=True), [(None, 2, 1, 0.5), ("N", 1, 0, 0.0)])
+
+
+def test_net_sales_take_each_row_out_once(spark):
+    rows = [purchase(amount=1.0)] * 3 + [purchase("Failed", 10.0)] * 2 + [purchase("Pending", 100.0)]
+    assert tuples(sales.net_sales(frame(spark, [*rows, purchase(amount=NAN)]))) == [("N", 123, 12, 10, 100, 1)]

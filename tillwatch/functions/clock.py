@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillwatch.schema import TIME
+
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
 MINUTES_PER_HOUR = 60
@@ -73,4 +75,4 @@ def local_date(time: Column | str, zone: str) -> Column:
 
 def purchase_date() -> Column:
     """The UTC date of the purchase, as ``purchase_date``."""
-    return utc_date("transaction_datetime").alias("purchase_date")
+    return utc_date(TIME).alias("purchase_date")

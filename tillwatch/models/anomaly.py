@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.clock import HOURS_PER_DAY, day_of_week, hour_no, hour_of_day, hour_start
 from tillwatch.functions.rules import has_status, is_failed, is_rejected, is_valid
 from tillwatch.functions.stats import count_level, is_finite
-from tillwatch.schema import PENDING
+from tillwatch.schema import PENDING, TIME
 
 # The signals that are a mean over some of the hour's rows, and the output column of each mean.
 MEANS = {
@@ -52,9 +52,9 @@ def _hourly_sums(purchases: DataFrame) -> DataFrame:
     busy_hour = F.col("busy_hour")
     next_busy = F.lead(busy_hour).over(Window.partitionBy("region").orderBy(busy_hour))
     return (
-        purchases.filter(F.col("transaction_datetime").isNotNull())
+        purchases.filter(F.col(TIME).isNotNull())
         .withColumns(values)
-        .groupBy("region", hour_no("transaction_datetime").alias("busy_hour"))
+        .groupBy("region", hour_no(TIME).alias("busy_hour"))
         .agg(*(total.alias(name) for name, total in sums.items()))
         .withColumn("silent_until", F.when(next_busy - busy_hour <= HOURS_PER_DAY, next_busy - 1).otherwise(busy_hour))
         .withColumn("hour", F.explode(F.sequence(busy_hour, "silent_until")))

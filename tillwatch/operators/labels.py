@@ -1,8 +1,8 @@
-"""Regions, cities and categories that are spelled in more than one way.
+"""Regions, cities and categories that are missing, or spelled in more than one way.
 
-All reports compare text exactly, so ``Lakeside`` and ``LAKESIDE`` are two regions that
-each show a part of the sales. Finding such spellings and replacing them are separate steps, so that
-the list can be reviewed, or extended by hand, in between.
+All reports compare text exactly, so ``Lakeside`` and ``LAKESIDE`` are two regions that each show a
+part of the sales. Finding such spellings and replacing them are separate steps, so that the list can
+be reviewed, or extended by hand, in between.
 """
 
 from collections.abc import Sequence
@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.operators.joins import with_group_figures
+from tillwatch.operators.joins import null_safe_join, with_group_figures
 from tillwatch.workspace import broadcast_if_small, materialize
 
 LABELS = ("product_category", "region", "city")
@@ -18,6 +18,9 @@ LABELS = ("product_category", "region", "city")
 # Ignores case, in any script, and the Unicode form of a letter. Accents still tell labels apart.
 SAME_LABEL = "UNICODE_CI"
 
+# The labels that can be filled in, and the column that gives each away.
+CLUES = {"region": "city", "product_category": "product_id"}
+
 
 def label_variants(purchases: DataFrame, columns: Sequence[str] = LABELS) -> DataFrame:
     """The labels that differ from a ``main_label`` only in case, Unicode form or spaces around them.
@@ -51,3 +54,35 @@ def unify_labels(purchases: DataFrame, variants: DataFrame, columns: Sequence[st
             .drop(*lookup.columns)
         )
     return purchases
+
+
+def _usual_labels(purchases: DataFrame, name: str, min_share: float) -> DataFrame:
+    """The clues that come with one ``usual`` label on at least ``min_share`` of their labelled rows."""
+    is_clear = F.max("count") / F.sum("count") >= min_share
+    return (
+        purchases.dropna(subset=[CLUES[name], name])
+        .groupBy(CLUES[name], name)
+        .count()
+        .groupBy(CLUES[name])
+        .agg(F.when(is_clear, F.max_by(name, "count")).alias("usual"))
+        .dropna(subset=["usual"])
+    )
+
+
+def fill_missing_labels(purchases: DataFrame, min_share: float = 0.9) -> DataFrame:
+    """The rows whose null region follows from their city, or null category from their product, with it filled in.
+
+    ``region_filled`` and ``product_category_filled`` say which. A city that lies in two regions, or a product
+    that is filed under two categories, gives no answer unless one has ``min_share`` of its rows.
+    """
+    if not 0.5 < min_share <= 1:
+        raise ValueError(f"min_share must lie above 0.5 and at most at 1, got {min_share!r}")
+    gaps = purchases.filter(F.greatest(*map(F.isnull, CLUES)))
+    for name, clue in CLUES.items():
+        gaps = (
+            null_safe_join(gaps, _usual_labels(purchases, name, min_share), [clue], "left")
+            .withColumn(f"{name}_filled", F.isnull(name) & F.isnotnull("usual"))
+            .withColumn(name, F.coalesce(name, "usual"))
+            .drop("usual")
+        )
+    return gaps.filter(F.greatest(*(f"{name}_filled" for name in CLUES)))

@@ -7,6 +7,7 @@ from tillwatch.functions.clock import floor_div, interval_no
 from tillwatch.functions.stats import QUANTILE_ACCURACY, TOLERANCE
 from tillwatch.operators.failures import failed_ratio_by_region
 from tillwatch.operators.intervals import timed_failures
+from tillwatch.schema import TIME
 from tillwatch.settings import Detection
 
 
@@ -33,7 +34,7 @@ def _interval_rows(purchases: DataFrame, accepted: DataFrame) -> DataFrame:
     widths = accepted.agg(F.collect_set("interval_minutes")).scalar()
     return (
         timed_failures(purchases)
-        .select("region", interval_no("transaction_datetime", 1).alias("minute"))
+        .select("region", interval_no(TIME, 1).alias("minute"))
         .distinct()
         .withColumn("widths", widths)
         .select("region", "minute", F.explode("widths").alias("interval_minutes"))

@@ -8,7 +8,7 @@ from tillwatch.functions.rules import is_failed
 from tillwatch.functions.stats import TOLERANCE, count_where
 from tillwatch.operators.joins import null_safe_join
 from tillwatch.operators.sampling import keyed_sample
-from tillwatch.schema import PURCHASE_COLUMNS
+from tillwatch.schema import PURCHASE_COLUMNS, TIME
 from tillwatch.workspace import broadcast_if_small
 
 SAMPLE_ROWS = 1000
@@ -97,7 +97,7 @@ def compare_sources(from_csv: DataFrame, from_parquet: DataFrame) -> DataFrame:
     An export covers a small part of history. Parquet rows from a minute of which it has no row cannot
     match; their cells are blanked, so that they are merely counted. ``from_csv`` is read twice for this.
     """
-    minute = interval_no("transaction_datetime", 1).alias("minute")
+    minute = interval_no(TIME, 1).alias("minute")
     exported_minutes = broadcast_if_small(from_csv.select(minute, F.lit(True).alias("can_match")).distinct())
     history = null_safe_join(
         _comparable(from_parquet, in_csv=False).select("*", minute), exported_minutes, ["minute"], "left"

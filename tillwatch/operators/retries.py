@@ -1,18 +1,20 @@
-"""What users do after a failure: try again until it works, or keep failing.
+"""What users do after a failure: try again until it works, keep failing, or stay away.
 
-One user, such as the guest checkout or a bot, can own a large part of all rows. Neither operator
+One user, such as the guest checkout or a bot, can own a large part of all rows. No operator here
 sorts such a user's rows in one task: they cut time into slices and work on one slice at a time.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.functions.clock import MICROS_PER_MINUTE, MICROS_PER_SECOND, interval_no, plus_minutes
+from tillwatch.functions.clock import MICROS_PER_MINUTE, MICROS_PER_SECOND, interval_no, plus_minutes, purchase_date
 from tillwatch.functions.rules import has_identity, is_failed, is_settled
+from tillwatch.functions.stats import count_where, rounded_ratio
 from tillwatch.operators.intervals import timed_failures
 from tillwatch.operators.joins import split_crowded
 from tillwatch.schema import TIME
 from tillwatch.settings import require_positive_int
+from tillwatch.workspace import materialize
 
 PAIR = ("user_id", "product_id")
 
@@ -128,3 +130,27 @@ def failure_bursts(purchases: DataFrame, gap_minutes: int = 10, min_rows: int =
         .groupBy("user_id", "burst_start", "burst_end", "failed_count")
         .agg(F.count_distinct("product_id").alias("product_count"), F.max("failed_amount").alias("failed_amount"))
     )
+
+
+def return_after_failure(purchases: DataFrame, within_days: int = 7) -> DataFrame:
+    """Per UTC day, how many of its buyers came back on one of the next days, by how their attempts had gone.
+
+    ``experience`` is ``none_failed``, ``some_failed`` or ``all_failed``; pending attempts are ignored.
+    The last ``within_days`` of the data are left out, because their buyers may still come back.
+    """
+    require_positive_int(within_days, "within_days")
+    failed = is_failed()
+    experience = F.when(F.bool_and(failed), "all_failed").when(F.bool_or(failed), "some_failed")
+    next_visit = F.lead("purchase_date").over(Window.partitionBy("user_id").orderBy("purchase_date"))
+    cohorts = materialize(
+        purchases.filter(is_settled())
+        .dropna(subset=["user_id", TIME])
+        .groupBy("user_id", purchase_date())
+        .agg(experience.otherwise("none_failed").alias("experience"))
+        .withColumn("returned", F.datediff(next_visit, "purchase_date") <= within_days)
+        .groupBy("purchase_date", "experience")
+        .agg(F.count("*").alias("buyers"), count_where(F.col("returned")).alias("returned_buyers"))
+    )
+    last_day = cohorts.agg(F.max("purchase_date")).scalar()
+    observed = cohorts.filter(F.date_add("purchase_date", within_days) <= last_day)
+    return observed.withColumn("return_ratio", rounded_ratio(F.col("returned_buyers"), F.col("buyers")))

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.clock import local_date
 from tillwatch.functions.rules import has_status, is_failed
-from tillwatch.functions.stats import count_where
+from tillwatch.functions.stats import count_where, is_finite
 from tillwatch.operators.joins import null_safe_join
-from tillwatch.schema import PRODUCT, STATUSES
+from tillwatch.schema import FAILED, PENDING, PRODUCT, PURCHASE_COLUMNS, STATUSES, SUCCESS, TIME
 
 TOP_PRODUCTS = 10
 
@@ -37,6 +37,26 @@ def status_share(purchases: DataFrame) -> DataFrame:
     return counts.select("transaction_status", (F.col("count") / all_rows).alias("share"))
 
 
+def net_sales(purchases: DataFrame) -> DataFrame:
+    """Per region, the way from ``gross_sales`` to the money taken: less repeated, failed and pending rows.
+
+    Unlike the other figures, this one leaves out amounts that are not finite, so that its parts add up.
+    """
+    amount, copies = F.col("purchase_amount"), F.col("count")
+    parts = {"failed_amount": FAILED, "pending_amount": PENDING, "net_sales": SUCCESS}
+    return (
+        purchases.filter(is_finite("purchase_amount"))
+        .groupBy(*PURCHASE_COLUMNS)
+        .count()
+        .groupBy("region")
+        .agg(
+            F.sum(amount * copies).alias("gross_sales"),
+            F.sum(amount * (copies - 1)).alias("repeated_amount"),
+            *(F.sum(F.when(has_status(status), amount).otherwise(0.0)).alias(name) for name, status in parts.items()),
+        )
+    )
+
+
 def product_totals(purchases: DataFrame, *within: Column | str) -> DataFrame:
     """``units_sold`` and ``revenue`` per product and category, optionally within further groups."""
     units_sold = F.count("*").alias("units_sold")
@@ -105,8 +125,8 @@ def local_day_sales(purchases: DataFrame, zone: str) -> DataFrame:
     """
     day_before = Window.partitionBy("region").orderBy(F.unix_date("local_date")).rangeBetween(-1, -1)
     return (
-        purchases.filter(F.col("transaction_datetime").isNotNull())
-        .groupBy("region", local_date("transaction_datetime", zone).alias("local_date"))
+        purchases.filter(F.col(TIME).isNotNull())
+        .groupBy("region", local_date(TIME, zone).alias("local_date"))
         .agg(
             F.count("*").alias("total_transactions"),
             count_where(is_failed()).alias("failed_transactions"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.clock import purchase_date
 from tillwatch.functions.rules import is_failed
 from tillwatch.functions.stats import is_finite
+from tillwatch.schema import TIME
 
 AMOUNT_QUANTILES = {"amount_p05": 0.05, "amount_p50": 0.5, "amount_p95": 0.95}
 
@@ -42,7 +43,7 @@ def distinct_buyers(purchases: DataFrame, days: int = 7) -> DataFrame:
     users = {"buyers": F.col("user_id"), "failed_buyers": F.when(is_failed(), F.col("user_id"))}
     period = Window.partitionBy("region").orderBy(F.unix_date("purchase_date")).rangeBetween(1 - days, 0)
     daily = (
-        purchases.dropna(subset=["user_id", "transaction_datetime"])
+        purchases.dropna(subset=["user_id", TIME])
         .groupBy("region", purchase_date())
         .agg(*(F.hll_sketch_agg(user, LOG2_REGISTERS).alias(name) for name, user in users.items()))
     )

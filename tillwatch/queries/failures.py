@@ -176,6 +176,31 @@ FROM waits GROUP BY region
 """
 
 
+def return_after_failure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether buyers whose purchases failed come back within a week as often as the others do."""
+    return retries.return_after_failure(Dataset(spark, data_dir).valid_purchases())
+
+
+RETURN_AFTER_FAILURE_SQL = f"""
+WITH visits AS (
+    SELECT user_id, transaction_datetime::DATE AS purchase_date,
+           CASE {sql.FAILED_ROWS} WHEN 0 THEN 'none_failed' WHEN count(*) THEN 'all_failed'
+                ELSE 'some_failed' END AS experience
+    FROM {sql.VALID} WHERE transaction_status <> 'Pending' AND user_id IS NOT NULL GROUP BY 1, 2
+)
+SELECT purchase_date, experience, count(*) AS buyers, count(*) FILTER (returned) AS returned_buyers,
+       {sql.ratio("returned_buyers", "buyers")} AS return_ratio
+FROM (
+    SELECT *, EXISTS (
+        FROM visits later
+        WHERE later.user_id = visits.user_id AND later.purchase_date - visits.purchase_date BETWEEN 1 AND 7
+    ) AS returned
+    FROM visits
+)
+WHERE purchase_date + 7 <= (SELECT max(purchase_date) FROM visits) GROUP BY 1, 2
+"""
+
+
 def user_failure_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rapid runs of failures by one user, which can pass for a regional spike."""
     return retries.failure_bursts(Dataset(spark, data_dir).valid_purchases())

@@ -153,6 +153,28 @@ QUALIFY label <> main_label
 """
 
 
+def missing_label_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid rows whose missing region or category can be told from their city or product, filled in."""
+    return labels.fill_missing_labels(Dataset(spark, data_dir).valid_purchases())
+
+
+MISSING_LABEL_REPAIR_SQL = f"""
+WITH regions AS (
+    SELECT city, region AS usual_region FROM {sql.VALID} WHERE region IS NOT NULL
+    GROUP BY 1, 2 QUALIFY 10 * count(*) >= 9 * sum(count(*)) OVER (PARTITION BY city)
+), categories AS (
+    SELECT product_id, product_category AS usual_category FROM {sql.VALID} WHERE product_category IS NOT NULL
+    GROUP BY 1, 2 QUALIFY 10 * count(*) >= 9 * sum(count(*)) OVER (PARTITION BY product_id)
+)
+SELECT user_id, product_id, coalesce(product_category, usual_category) AS product_category, transaction_datetime,
+       purchase_amount, coalesce(region, usual_region) AS region, city, transaction_status,
+       raw.region IS NULL AND usual_region IS NOT NULL AS region_filled,
+       raw.product_category IS NULL AND usual_category IS NOT NULL AS product_category_filled
+FROM {sql.VALID} AS raw LEFT JOIN regions USING (city) LEFT JOIN categories USING (product_id)
+WHERE region_filled OR product_category_filled
+"""
+
+
 def totals_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every region's floating total against an exact total in cents."""
     return reconcile.totals_reconcile(Dataset(spark, data_dir).valid_purchases())

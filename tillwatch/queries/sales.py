@@ -35,6 +35,25 @@ SELECT transaction_status, count(*) / (SELECT count(*) FROM {sql.VALID}) AS shar
 """
 
 
+def net_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each region's sales is left without repeated, failed and pending purchases."""
+    return sales.net_sales(Dataset(spark, data_dir).valid_purchases())
+
+
+NET_SALES_SQL = f"""
+SELECT region, sum(purchase_amount) AS gross_sales,
+       coalesce(sum(purchase_amount) FILTER (kind = 'repeat'), 0) AS repeated_amount,
+       coalesce(sum(purchase_amount) FILTER (kind = 'Failed'), 0) AS failed_amount,
+       coalesce(sum(purchase_amount) FILTER (kind = 'Pending'), 0) AS pending_amount,
+       coalesce(sum(purchase_amount) FILTER (kind = 'Success'), 0) AS net_sales
+FROM (
+    SELECT *, if(row_number() OVER (PARTITION BY {sql.COLUMNS}) = 1, transaction_status, 'repeat') AS kind
+    FROM {sql.VALID} WHERE isfinite(purchase_amount)
+)
+GROUP BY region
+"""
+
+
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best-selling products, by units and then by revenue."""
     return sales.top_products(Dataset(spark, data_dir).valid_purchases())
