@@ -1,9 +1,10 @@
 """Joins on null and crowded keys."""
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import NAN, frame, purchase
+from tests.builders import NAN, awkward_purchases, frame, purchase
 from tests.compare import assert_rows, tuples
 from tillwatch.operators import joins
 from tillwatch.schema import PURCHASE_COLUMNS
@@ -44,6 +45,26 @@ def test_only_groups_that_are_large_in_themselves_and_in_the_whole_are_crowded(s
     assert joins.split_crowded(skewed, ["key"])[1].isEmpty()
 
 
+def test_copies_of_one_row_are_spread_over_tasks_without_adaptive_execution(spark, configure, skewed):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    configure({"spark.sql.shuffle.partitions": "64"})
+    copies = skewed.select("key").union(spark.range(80_000, numPartitions=32).select(F.lit(0)))
+    joined = joins.salted_join(copies, spark.range(60_000).toDF("key"), ["key"])
+    sizes = [rows for _, rows in tuples(joined.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 140_000 and max(sizes) < 25_000
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_changes_no_result(spark, monkeypatch, how):
+    monkeypatch.setattr(joins, "CROWDED_ROWS", 5)
+    rows = frame(spark, awkward_purchases(300, seed=2)).repartition(7)
+    lookup = spark.createDataFrame(
+        pa.table({"user_id": pa.array([7, 7, None, 3, 99], pa.int32()), "note": list("abcde")})
+    )
+    expected = tuples(joins.null_safe_join(rows, lookup, ["user_id"], how))
+    assert_rows(joins.salted_join(rows, lookup, ["user_id"], how), expected)
+
+
 def test_rows_with_equal_hashes_are_still_compared_in_full(spark):
     # Spark's hash passes over nulls, so these two rows have the same one.
     stored, look_alike = purchase(region="A", city=None), purchase(region=None, city="A")

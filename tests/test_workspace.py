@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql
 from tillwatch import workspace
+from tillwatch.operators import joins
 from tillwatch.queries.catalog import CATALOG
 
 
@@ -43,8 +44,19 @@ def test_broadcast_goes_by_measured_bytes(spark, configure, monkeypatch, capsys,
     assert ("BroadcastHashJoin" in capsys.readouterr().out) == is_broadcast
 
 
-@pytest.mark.parametrize("name", ["amount_outliers", "peak_failure_window", "status_upsert", "csv_parquet_reconcile"])
+@pytest.mark.parametrize(
+    "name",
+    [
+        "amount_outliers",
+        "peak_failure_window",
+        "status_upsert",
+        "csv_parquet_reconcile",
+        "episode_causes",
+        "missing_label_repair",
+    ],
+)
 def test_results_are_the_same_when_nothing_may_be_broadcast(spark, configure, monkeypatch, awkward_data, name):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(workspace, "MAX_BROADCAST_BYTES", -1)
+    monkeypatch.setattr(joins, "CROWDED_ROWS", 2)
     assert_matches_sql(CATALOG[name].run(spark, awkward_data), CATALOG[name].sql, awkward_data)

@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.rules import is_failed, is_settled, is_valid
 from tillwatch.functions.stats import amount_band, is_finite
-from tillwatch.operators.joins import null_safe_join
+from tillwatch.operators.joins import lookup_join
 from tillwatch.sources.readers import read_parquet
 from tillwatch.sources.sinks import store
-from tillwatch.workspace import broadcast_if_small, fits_broadcast, materialize
+from tillwatch.workspace import materialize
 
 CONTEXT = ("region", "place", "product_category", "amount_band")
 ENTITIES = ("product_id", "user_id")
@@ -105,8 +105,8 @@ class RiskModel:
         _fit_context(cells).write().overwrite().save(f"{path}/context")
         # The stored copy has no training summary, which holds the session and cannot be sent to tasks.
         context_model = PipelineModel.load(f"{path}/context")
-        contexts = broadcast_if_small(_with_log_odds(context_model, cells.select(*CONTEXT).distinct()))
-        return cls(context_model, store(_fit_offsets(null_safe_join(examples, contexts, CONTEXT)), f"{path}/offsets"))
+        contexts = materialize(_with_log_odds(context_model, cells.select(*CONTEXT).distinct()))
+        return cls(context_model, store(_fit_offsets(lookup_join(examples, contexts, CONTEXT)), f"{path}/offsets"))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "RiskModel":
@@ -120,7 +120,7 @@ class RiskModel:
         for entity in ENTITIES:
             offsets = self.offsets.filter(F.col("entity") == entity).select(F.col("id").alias(entity), "offset")
             scored = (
-                scored.join(F.broadcast(offsets) if fits_broadcast(offsets) else offsets, entity, "left")
+                lookup_join(scored, offsets, [entity], "left")
                 .withColumn("log_odds", F.col("log_odds") + F.coalesce("offset", F.lit(0.0)))
                 .drop("offset")
             )

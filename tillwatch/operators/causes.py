@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from tillwatch.functions.clock import hour_no, purchase_date
 from tillwatch.operators.failures import failure_counts
 from tillwatch.operators.intervals import timed_failures
-from tillwatch.operators.joins import with_group_figures
+from tillwatch.operators.joins import lookup_join, with_group_figures
 from tillwatch.schema import TIME
 from tillwatch.settings import require_positive_int
-from tillwatch.workspace import broadcast_if_small
+from tillwatch.workspace import materialize
 
 SUSPECTS = ("city", "product_category", "product_id", "user_id")
 
@@ -25,10 +25,9 @@ def episode_causes(purchases: DataFrame, episodes: DataFrame, suspects: Sequence
     """
     episode = ["region", "episode_start", "episode_end"]
     hours = F.explode(F.sequence(hour_no("episode_start"), hour_no("episode_end") - 1))
+    failures = timed_failures(purchases).withColumn("hour", hour_no(TIME))
     return (
-        timed_failures(purchases)
-        .withColumn("hour", hour_no(TIME))
-        .join(broadcast_if_small(episodes.select(*episode, hours.alias("hour"))), ["region", "hour"])
+        lookup_join(failures, materialize(episodes.select(*episode, hours.alias("hour"))), ["region", "hour"])
         .select(*episode, *(F.col(name).cast("string") for name in suspects))
         .unpivot(episode, list(suspects), "column_name", "value")
         .groupBy(*episode, "column_name", "value")

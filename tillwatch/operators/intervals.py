@@ -22,11 +22,11 @@ from tillwatch.functions.clock import (
 from tillwatch.functions.rules import is_failed
 from tillwatch.functions.stats import rounded_ratio
 from tillwatch.operators.failures import failure_counts, with_failed_ratio
-from tillwatch.operators.joins import null_safe_join
+from tillwatch.operators.joins import lookup_join
 from tillwatch.operators.spikes import above_threshold
 from tillwatch.schema import TIME
 from tillwatch.settings import require_positive_int
-from tillwatch.workspace import broadcast_if_small
+from tillwatch.workspace import materialize
 
 # An hour with fewer rows than this is too quiet to be called an outage.
 MIN_ROWS_FOR_OUTAGE = 5
@@ -169,7 +169,7 @@ def peak_failure_window(purchases: DataFrame, minutes: int = MINUTES_PER_HOUR) -
 
     leaving = F.col("minute") == F.col("start_minute")
     moves = (
-        null_safe_join(failures, broadcast_if_small(edges), ["region", "minute"])
+        lookup_join(failures, materialize(edges), ["region", "minute"])
         .groupBy(*starts.columns, "offset")
         .agg(F.sum(F.when(leaving, -1).otherwise(1)).alias("change"), F.max(leaving).alias("starts_window"))
     )

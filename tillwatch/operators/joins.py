@@ -6,9 +6,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.workspace import broadcast_if_small
+from tillwatch.workspace import broadcast_if_small, fits_broadcast, materialize
 
-# Groups are hashed into so many bins. A bin is crowded with over twice its share of the rows, and over CROWDED_ROWS.
+# Keys are hashed into so many bins. A bin is crowded with over twice its share of the rows, and over CROWDED_ROWS.
 HASH_BINS = 2**16
 CROWDED_ROWS = 10_000
 
@@ -25,30 +25,72 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), matching, how).drop(*renamed.values())
 
 
-def with_group_figures(rows: DataFrame, keys: Sequence[str], *figures: Column) -> DataFrame:
-    """Add to every row some aggregates of its group, without sending a whole group to one task as a window would.
-
-    Adaptive execution broadcasts the figures if they turn out small, and otherwise splits the large
-    groups. It can only split if both sides are shuffled for the join itself. A null-safe join sees
-    to that; a plain one would take the figures where the aggregation left them.
-    """
-    return null_safe_join(rows, rows.groupBy(*keys).agg(*figures), keys)
+def _binned(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.withColumn("_bin", F.pmod(F.xxhash64(*keys), F.lit(HASH_BINS)))
 
 
-def split_crowded(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The rows of ordinary groups, and those of groups too large for one task. No group is in both.
+def _crowded_bins(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The crowded bins, each with the number of ordinary ones that its rows would fill, as ``_parts``.
 
-    Counting every group would shuffle nearly every row. Hash bins are counted instead, so a few small
-    groups go along with each large one. The fixed number of bins also bounds the broadcast.
+    Counting every key would shuffle nearly every row. Bins are counted within each task, and their
+    fixed number also bounds the broadcast.
     """
-    binned = rows.withColumn("_bin", F.pmod(F.xxhash64(*keys), F.lit(HASH_BINS)))
-    sizes = binned.groupBy("_bin").count()
+    sizes = _binned(rows, keys).groupBy("_bin").count()
     limit = F.greatest(F.lit(CROWDED_ROWS), 2 * sizes.agg(F.sum("count")).scalar() / HASH_BINS)
-    full_bins = F.broadcast(sizes.filter(F.col("count") > limit).drop("count"))
+    parts = sizes.select("_bin", F.ceil(F.col("count") / limit).cast("int").alias("_parts"))
+    return F.broadcast(materialize(parts.filter(F.col("_parts") > 1)))
+
+
+def split_crowded(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of ordinary keys, and those of keys too large for one task along with the few that share their bin."""
+    binned, full_bins = _binned(rows, keys), _crowded_bins(rows, keys)
     ordinary, crowded = (binned.join(full_bins, "_bin", how).drop("_bin") for how in ("left_anti", "left_semi"))
     return ordinary, crowded
 
 
+def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left :func:`null_safe_join` that spreads the crowded keys of ``rows`` over many tasks.
+
+    Adaptive execution cannot be left to do this for raw purchases. It goes by compressed size, and
+    copies of one row compress to almost nothing. So the keys are counted in a pass of their own.
+
+    A row's salt is the number of the task that read it. That tells copies apart and, unlike a random
+    number, is the same when a lost task is run again. Only crowded bins of ``lookup`` are copied, which
+    makes it about half as large again at most.
+    """
+    crowded = _crowded_bins(rows, keys)
+    parts = F.coalesce("_parts", F.lit(1))
+
+    def salted(frame: DataFrame, salt: Column) -> DataFrame:
+        return _binned(frame, keys).join(crowded, "_bin", "left").select(*frame.columns, salt.alias("_salt"))
+
+    # Equal keys of different types would have different hashes.
+    lookup = lookup.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
+    spread = salted(rows, F.spark_partition_id() % parts)
+    copies = salted(lookup, F.explode(F.sequence(F.lit(0), parts - 1)))
+    return null_safe_join(spread, copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left :func:`null_safe_join`: by broadcast if ``lookup`` measures small enough, else salted.
+
+    ``lookup`` is read twice, so it should be stored or materialized.
+    """
+    if fits_broadcast(lookup):
+        return null_safe_join(rows, F.broadcast(lookup), keys, how)
+    return salted_join(rows, lookup, keys, how)
+
+
+def with_group_figures(rows: DataFrame, keys: Sequence[str], *figures: Column) -> DataFrame:
+    """Add to distinct rows some aggregates of their group, without sending a group to one task as a window would.
+
+    Adaptive execution broadcasts the figures if they turn out small, and otherwise splits the large
+    groups. It can only split if both sides are shuffled for the join itself. A null-safe join sees
+    to that; a plain one would take the figures where the aggregation left them.
+    """
+    return null_safe_join(rows, rows.groupBy(*keys).agg(*figures), keys)
+
+
 def not_in_history(rows: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``rows`` whose keys don't occur in a far larger ``history``, with null equal to null.
 

@@ -10,8 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.operators.joins import null_safe_join, with_group_figures
-from tillwatch.workspace import broadcast_if_small, materialize
+from tillwatch.operators.joins import lookup_join, with_group_figures
+from tillwatch.workspace import materialize
 
 LABELS = ("product_category", "region", "city")
 
@@ -46,12 +46,13 @@ def label_variants(purchases: DataFrame, columns: Sequence[str] = LABELS) -> Dat
 
 def unify_labels(purchases: DataFrame, variants: DataFrame, columns: Sequence[str] = LABELS) -> DataFrame:
     """The purchases with each of the :func:`label_variants` replaced by its main label. None may be listed twice."""
-    lookup = broadcast_if_small(variants.select("column_name", "label", "main_label"))
+    variants = materialize(variants)
     for name in columns:
+        replacements = variants.filter(F.col("column_name") == name).select(F.col("label").alias(name), "main_label")
         purchases = (
-            purchases.join(lookup.filter(F.col("column_name") == name), F.col(name) == F.col("label"), "left")
+            lookup_join(purchases, replacements, [name], "left")
             .withColumn(name, F.coalesce("main_label", name))
-            .drop(*lookup.columns)
+            .drop("main_label")
         )
     return purchases
 
@@ -77,10 +78,10 @@ def fill_missing_labels(purchases: DataFrame, min_share: float = 0.9) -> DataFra
     """
     if not 0.5 < min_share <= 1:
         raise ValueError(f"min_share must lie above 0.5 and at most at 1, got {min_share!r}")
-    gaps = purchases.filter(F.greatest(*map(F.isnull, CLUES)))
+    gaps = materialize(purchases.filter(F.greatest(*map(F.isnull, CLUES))))
     for name, clue in CLUES.items():
         gaps = (
-            null_safe_join(gaps, _usual_labels(purchases, name, min_share), [clue], "left")
+            lookup_join(gaps, materialize(_usual_labels(purchases, name, min_share)), [clue], "left")
             .withColumn(f"{name}_filled", F.isnull(name) & F.isnotnull("usual"))
             .withColumn(name, F.coalesce(name, "usual"))
             .drop("usual")

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from tillwatch.functions.clock import interval_no, purchase_date
 from tillwatch.functions.rules import is_failed
 from tillwatch.functions.stats import TOLERANCE, count_where
-from tillwatch.operators.joins import null_safe_join
+from tillwatch.operators.joins import lookup_join
 from tillwatch.operators.sampling import keyed_sample
 from tillwatch.schema import PURCHASE_COLUMNS, TIME
-from tillwatch.workspace import broadcast_if_small
+from tillwatch.workspace import materialize
 
 SAMPLE_ROWS = 1000
 
@@ -98,8 +98,8 @@ def compare_sources(from_csv: DataFrame, from_parquet: DataFrame) -> DataFrame:
     match; their cells are blanked, so that they are merely counted. ``from_csv`` is read twice for this.
     """
     minute = interval_no(TIME, 1).alias("minute")
-    exported_minutes = broadcast_if_small(from_csv.select(minute, F.lit(True).alias("can_match")).distinct())
-    history = null_safe_join(
+    exported_minutes = materialize(from_csv.select(minute, F.lit(True).alias("can_match")).distinct())
+    history = lookup_join(
         _comparable(from_parquet, in_csv=False).select("*", minute), exported_minutes, ["minute"], "left"
     ).withColumns({name: F.when(F.col("can_match"), F.col(name)) for name in PURCHASE_COLUMNS})
 

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.operators.joins import null_safe_join
+from tillwatch.operators.joins import lookup_join, null_safe_join
 from tillwatch.settings import require_positive_int
-from tillwatch.workspace import broadcast_if_small
+from tillwatch.workspace import materialize
 
 # A stratum is cut into this many lots per row drawn, so at most one row in as many is ever shuffled.
 LOTS_PER_DRAW = 40
@@ -62,9 +62,9 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], size: int, seed: i
     lots = in_lots.groupBy(*lot).count()
     stratum_rows = lots.groupBy(*strata).agg(F.sum("count").alias("stratum_rows"))
     quotas = _draw(lots, strata, ["_lot"], size, seed).groupBy(*lot).agg(F.count("*").alias("_quota"))
-    drawn_lots = broadcast_if_small(null_safe_join(quotas, stratum_rows, strata))
+    drawn_lots = materialize(null_safe_join(quotas, stratum_rows, strata))
 
-    copies = null_safe_join(in_lots, drawn_lots, lot).groupBy(*lot, *others)
+    copies = lookup_join(in_lots, drawn_lots, lot).groupBy(*lot, *others)
     counted = copies.agg(F.count("*").alias("count"), *(F.max(name).alias(name) for name in ("_quota", "stratum_rows")))
     sample_weight = F.col("stratum_rows") / F.least("stratum_rows", F.lit(size))
     return (

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.stats import TOLERANCE, is_finite, percentile_bound, ratio_floor, reaches, stddev_bound
 from tillwatch.operators.failures import failed_ratio_by
-from tillwatch.operators.joins import null_safe_join, with_group_figures
+from tillwatch.operators.joins import lookup_join, with_group_figures
 from tillwatch.settings import Detection, require_percentile
-from tillwatch.workspace import broadcast_if_small
+from tillwatch.workspace import materialize
 
 # Ratios of fewer rows than this say little about a product or a user.
 MIN_ROWS_TO_JUDGE = 10
@@ -95,5 +95,5 @@ def amount_outliers(purchases: DataFrame, multiplier: float) -> DataFrame:
     """
     priced = purchases.filter(is_finite("purchase_amount"))
     bounds = priced.groupBy("product_category").agg(stddev_bound("purchase_amount", multiplier).alias("upper_bound"))
-    bounded = null_safe_join(priced, broadcast_if_small(bounds), ["product_category"])
+    bounded = lookup_join(priced, materialize(bounds), ["product_category"])
     return bounded.filter(F.col("purchase_amount") >= F.col("upper_bound") - TOLERANCE * F.abs("upper_bound"))

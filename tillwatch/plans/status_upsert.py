@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.clock import purchase_date
 from tillwatch.functions.rules import has_identity, is_settled, is_valid
+from tillwatch.operators.joins import lookup_join, salted_join
 from tillwatch.plans.merge_job import MergeJob
 from tillwatch.schema import FEED_SCHEMA, IDENTITY, PURCHASE_COLUMNS, PURCHASE_DDL
 from tillwatch.sources.readers import read_parquet
@@ -43,20 +44,16 @@ def apply_winners(stored: DataFrame, winners: DataFrame) -> DataFrame:
     sides have. If these fit a broadcast, the stored rows pass from their old files to the new ones
     without a shuffle.
     """
-    identity = list(IDENTITY)
     contested = materialize(
-        stored.join(winners.select(*identity, _precedence().alias("challenge")), identity)
-        .select(F.struct(*identity).alias("purchase"), (_precedence() >= F.col("challenge")).alias("upheld"))
-        # Grouping on the join's own keys would forbid Spark to split a purchase with very many rows.
-        .groupBy("purchase")
-        .agg(F.bool_or("upheld").alias("upheld"))
-        .select("purchase.*", "upheld")
+        lookup_join(stored, winners.select(*IDENTITY, _precedence().alias("challenge")), IDENTITY)
+        .groupBy(*IDENTITY)
+        .agg(F.bool_or(_precedence() >= F.col("challenge")).alias("upheld"))
     )
-    are_few = fits_broadcast(contested)
-    verdicts = F.broadcast(contested) if are_few else contested
-    kept = stored.join(verdicts.filter(~F.col("upheld")), identity, "left_anti")
-    accepted = winners.join(verdicts.filter("upheld"), identity, "left_anti")
-    return kept.unionByName(by_day(accepted)) if are_few else by_day(kept.unionByName(accepted))
+    accepted = winners.join(contested.filter("upheld"), list(IDENTITY), "left_anti")
+    replaced = contested.filter(~F.col("upheld"))
+    if fits_broadcast(replaced):
+        return stored.join(F.broadcast(replaced), list(IDENTITY), "left_anti").unionByName(by_day(accepted))
+    return by_day(salted_join(stored, replaced, IDENTITY, "left_anti").unionByName(accepted))
 
 
 class CuratedPurchases(MergeJob):

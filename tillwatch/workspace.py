@@ -56,7 +56,8 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Compute a flat lookup table now, and mark it for broadcast if its measured size allows.
 
     Adaptive execution would find a small side too, but only after it had begun to shuffle the large
-    one. A lookup that is too large is joined by shuffle, where adaptive execution splits hot keys.
+    one. A lookup that is too large is joined by a plain shuffle, so if the other side can have hot keys,
+    use :func:`tillwatch.operators.joins.lookup_join` instead.
     """
     lookup = materialize(lookup)
     return F.broadcast(lookup) if fits_broadcast(lookup) else lookup
