@@ -61,7 +61,8 @@ def is_valid() -> Column:
 
 def is_rejected() -> Column:
     """The row breaks the status rule or the amount rule."""
-    return ~is_valid() | F.col("purchase_amount").isNull()
+    # The amount is named once, because a filter on CSV would parse it again for every mention.
+    return ~has_status(*STATUSES) | (F.coalesce("purchase_amount", F.lit(0.0)) <= 0)
 
 
 def is_indeterminate() -> Column:

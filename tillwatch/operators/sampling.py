@@ -35,16 +35,20 @@ def _draw(counted: DataFrame, urn: Sequence[str], item: Sequence[str], size: int
     exponential gaps whose rate is the number of its balls left, so even an item with billions of
     balls needs only ``size`` of them spelled out.
     """
-    ball = F.col("_ball")
-    bits = F.shiftrightunsigned(F.xxhash64(_fingerprint([*urn, *item], seed), ball), 64 - MANTISSA_BITS)
-    gap = -F.log((bits + 1) / 2**MANTISSA_BITS) / (F.col("count") - ball)
-    earliest_first = Window.partitionBy(*urn).orderBy("_time", *item)
-    return (
-        counted.withColumn("_ball", F.explode(F.sequence(F.lit(0), F.least("count", F.lit(size)) - 1)))
-        .withColumn("_time", F.sum(gap).over(Window.partitionBy(*urn, *item).orderBy(ball)))
-        .withColumn("_draw_no", F.row_number().over(earliest_first))
-        .filter(F.col("_draw_no") <= size)
-    )
+
+    def gap(ball: Column) -> Column:
+        bits = F.shiftrightunsigned(F.xxhash64(_fingerprint([*urn, *item], seed), ball), 64 - MANTISSA_BITS)
+        return -F.log((bits + 1) / 2**MANTISSA_BITS) / (F.col("count") - ball)
+
+    def earliest(rows: DataFrame, time: Column) -> DataFrame:
+        draw_no = F.row_number().over(Window.partitionBy(*urn).orderBy("_time", *item))
+        return rows.withColumn("_time", time).withColumn("_draw_no", draw_no).filter(F.col("_draw_no") <= size)
+
+    # An item can only be drawn if its first ball is among the earliest first balls.
+    contenders = earliest(counted, gap(F.lit(0)))
+    last_ball = F.least("count", F.lit(size)).cast("int") - 1
+    balls = contenders.withColumn("_ball", F.explode(F.sequence(F.lit(0), last_ball)))
+    return earliest(balls, F.sum(gap(F.col("_ball"))).over(Window.partitionBy(*urn, *item).orderBy("_ball")))
 
 
 def stratified_sample(rows: DataFrame, strata: Sequence[str], size: int, seed: int = 0) -> DataFrame:

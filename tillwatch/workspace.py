@@ -1,5 +1,7 @@
 """How jobs use the cluster: results that outlive an executor, measured broadcasts, and concurrent steps."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable
@@ -19,8 +21,8 @@ BYTES_PER_CELL = 16
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints, reachable from every executor.
 
-    A local session without one gets a temporary folder. On a cluster that would be a different
-    disk on every machine, so there the setting is required.
+    A local session without one gets a temporary folder until the process ends. On a cluster that
+    would be a different disk on every machine, so there the setting is required.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -28,6 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="tillwatch-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
