@@ -158,3 +158,8 @@ def test_unset_or_absent_input_is_refused(spark, tmp_path, read):
     for path in (None, "", str(tmp_path / "nowhere")):
         with pytest.raises(FileNotFoundError):
             read(spark, path)
+
+
+def test_a_folder_without_parquet_files_is_no_input(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no input at"):
+        read_purchases(spark, str(tmp_path))

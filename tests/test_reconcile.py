@@ -33,6 +33,13 @@ def test_cross_check_describes_exactly_the_rows_it_returns(spark, data_dir):
     assert_rows(result.select(range(8, 13)), [(len(sample), total, total, failed / len(sample), True) for _ in sample])
 
 
+@pytest.mark.parametrize("amount", [0.1, 5e-324, 1e300, INF, NAN])
+def test_quick_cross_check_takes_only_the_first_rows_and_alters_no_amount(spark, amount):
+    figures = reconcile.quick_cross_check(frame(spark, [purchase("Failed", amount)] * 5), size=2)
+    assert repr(list(figures.values())) == repr([2, 2 * amount, 2 * amount, 1.0, True])
+    assert reconcile.quick_cross_check(frame(spark, [])) == {}
+
+
 @pytest.mark.parametrize(
     ("first", "second", "agree"),
     [

@@ -1,7 +1,10 @@
 """Cross-checks that reach the same figure in two ways, or compare two forms of the same data."""
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tillwatch.functions.clock import interval_no, purchase_date
 from tillwatch.functions.rules import is_failed
@@ -46,8 +49,11 @@ def quick_cross_check(purchases: DataFrame, size: int = SAMPLE_ROWS) -> dict[str
     This opens only as many files as it needs, where a limit within a plan would start a task for each.
     """
     measured = purchases.select("purchase_amount", "transaction_status")
-    first_rows = purchases.sparkSession.createDataFrame(measured.take(size), measured.schema)
-    figures = sample_cross_check(first_rows, size).drop(*measured.columns).first()
+    # The rows go back as a literal, because createDataFrame would start a Python worker on every core.
+    first_rows = F.lit(json.dumps([row.asDict() for row in measured.take(size)]))
+    one_row = purchases.sparkSession.range(1, numPartitions=1)
+    sample = one_row.select(F.inline(F.from_json(first_rows, ArrayType(measured.schema))))
+    figures = sample_cross_check(sample, size).drop(*measured.columns).first()
     return figures.asDict() if figures else {}
 
 

@@ -36,7 +36,7 @@ def _existing_input(path: str | None) -> Iterator[None]:
     try:
         yield
     except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise FileNotFoundError(f"There is no input at {path}") from error
         raise
 
