@@ -38,6 +38,10 @@ class Location:
         entries = self._store.listStatusIterator(self._path)
         return entries.next().getPath().getName() if entries.hasNext() else None
 
+    def make_folder(self) -> None:
+        """Create an empty folder, and those above it."""
+        self._store.mkdirs(self._path)
+
     def touch(self) -> None:
         """Create an empty marker file, and the folders above it."""
         self._store.create(self._path).close()
