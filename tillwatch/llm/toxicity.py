@@ -8,6 +8,7 @@ a cue are toxic. Other tokens are harmless if a clean document has them too, and
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -18,9 +19,10 @@ from tillwatch.llm.tasks import text_portions, with_measures
 from tillwatch.llm.texts import Spans, Texts, leading_bytes
 from tillwatch.llm.training import SampleBound, draw_sample, labelled_texts
 
-FEATURE_BITS = 20
-BIAS_FEATURE = 2**FEATURE_BITS
-PREFIX_BYTES = (4, 5, 6, 7)
+# The beginning of length 0, which all tokens share, serves as the bias.
+PREFIX_BYTES = (0, 4, 5, 6, 7)
+# Features with smaller weights, which are most, are left out of the finished model.
+MIN_WEIGHT = 0.01
 
 # A cue is so many times as frequent in toxic documents as in clean ones, with this log-likelihood ratio.
 MIN_CUE_LIFT = 12.0
@@ -32,20 +34,24 @@ PASSAGE_TOKENS = 256
 COLUMNS = "score double, toxic_tokens double, toxic_spans array<struct<start: long, end: long>>"
 
 
-def _sequences(tokens: Spans) -> Sequences:
-    """The features of a token are its hashed word, its hashed beginnings and a constant."""
+def _feature_keys(tokens: Spans) -> tuple[np.ndarray, np.ndarray]:
+    """A row of keys for each distinct token, its word and then its beginnings, and the row of every token."""
     examples, places = tokens.distinct()
-    starts, lengths = tokens.starts[examples], (tokens.ends - tokens.starts)[examples]
-    beginnings = leading_bytes(tokens.data, starts, lengths)
+    beginnings = leading_bytes(tokens.data, tokens.starts[examples], (tokens.ends - tokens.starts)[examples])
     keys = [tokens.hashes[examples], *((beginnings & 256**size - 1) << 8 | size for size in PREFIX_BYTES)]
-    hashed = [(arrays.scramble(key) >> 64 - FEATURE_BITS).astype(np.int32) for key in keys]
-    features = np.column_stack([*hashed, np.full(len(examples), BIAS_FEATURE, np.int32)]).take(places, axis=0)
+    return np.column_stack(keys).view(np.int64), places
+
+
+def _sequences(tokens: Spans, known: arrays.KeyTable) -> Sequences:
+    """An unknown feature gets the number -1, which picks a last weight that stays 0."""
+    keys, places = _feature_keys(tokens)
+    features = known.find(keys.ravel()).reshape(keys.shape).take(places, axis=0)
     return Sequences(features, np.broadcast_to(1.0, features.shape), tokens.bounds)
 
 
-def _cues(features: np.ndarray, in_toxic: np.ndarray) -> np.ndarray:
+def _cues(features: np.ndarray, in_toxic: np.ndarray, n_features: int) -> np.ndarray:
     """For each feature number, whether it is a cue, given independent occurrences of tokens."""
-    toxic, clean = (np.bincount(features[side].ravel(), minlength=BIAS_FEATURE + 1) for side in (in_toxic, ~in_toxic))
+    toxic, clean = (np.bincount(features[side].ravel(), minlength=n_features) for side in (in_toxic, ~in_toxic))
     prior = (in_toxic.sum() + 1) / (len(in_toxic) + 2)
     cues = toxic / prior >= MIN_CUE_LIFT * (clean + 0.5) / (1 - prior)
     toxic, clean = toxic[cues], clean[cues]
@@ -60,14 +66,14 @@ def _token_labels(tokens: Spans, features: np.ndarray, toxic_texts: np.ndarray)
     # A token counts only between new neighbours, or every rare word of a much-copied text would be a cue.
     new_pair = ~arrays.duplicated(words * arrays.GOLDEN_RATIO + np.roll(words, -1))
     independent = new_pair & np.roll(new_pair, 1)
-    has_cue = _cues(features[independent], in_toxic[independent])[features].any(axis=1)
+    has_cue = _cues(features[independent], in_toxic[independent], features.max(initial=0) + 1)[features].any(axis=1)
     seen_clean = np.isin(features[:, 0], features[~in_toxic, 0], kind="table")
     return np.select([in_toxic & has_cue, seen_clean], [1, 0], UNLABELLED).astype(np.int8)
 
 
 def _worst_passage(marginals: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Per text, the highest expected number of toxic tokens in any passage."""
-    running = np.concatenate([[0], np.cumsum(marginals)])
+    """Per text, the highest sum of marginals in any passage; squared, so that many faint doubts don't add up."""
+    running = np.concatenate([[0], np.cumsum(marginals**2)])
     ends = np.minimum(np.arange(len(marginals)) + PASSAGE_TOKENS, np.repeat(bounds[1:], np.diff(bounds)))
     return arrays.per_item(running[ends] - running[:-1], bounds, np.maximum)
 
@@ -86,17 +92,34 @@ def _fit_link(passages: np.ndarray, toxic_texts: np.ndarray, penalty: float = 0.
     return link
 
 
-def _tag(crf: ChainCrf, strings: pa.StringArray) -> tuple[Texts, np.ndarray]:
-    """The texts in lower case, which moves no code point, and the marginal of each of their terms."""
-    texts = Texts(pc.utf8_lower(strings))
-    return texts, crf.marginals(_sequences(texts.terms))
+@dataclass(frozen=True)
+class Tagger:
+    """The random field and the features that it knows."""
+
+    known: arrays.KeyTable
+    crf: ChainCrf
+
+    @classmethod
+    def fit(cls, strings: pa.StringArray, toxic_texts: np.ndarray) -> "Tagger":
+        """Learn from texts that are each known to be toxic or not."""
+        tokens = Texts(pc.utf8_lower(strings)).terms
+        keys = pd.unique(_feature_keys(tokens)[0].ravel())
+        sequences = _sequences(tokens, arrays.KeyTable(keys))
+        crf = fit_crf(sequences, _token_labels(tokens, sequences.features, toxic_texts), len(keys))
+        weighty = np.abs(crf.weights) >= MIN_WEIGHT
+        return cls(arrays.KeyTable(keys[weighty]), ChainCrf(np.append(crf.weights[weighty], 0), crf.transitions))
+
+    def tag(self, strings: pa.StringArray) -> tuple[Texts, np.ndarray]:
+        """The texts in lower case, which moves no code point, and the marginal of each of their terms."""
+        texts = Texts(pc.utf8_lower(strings))
+        return texts, self.crf.marginals(_sequences(texts.terms, self.known))
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
     """The token tagger, and the logistic link from a document's worst passage to its score."""
 
-    crf: ChainCrf
+    tagger: Tagger
     intercept: float
     slope: float
 
@@ -110,7 +133,7 @@ class ToxicityModel:
         """
 
         def measure(strings: pa.StringArray) -> dict:
-            texts, marginals = _tag(self.crf, strings)
+            texts, marginals = self.tagger.tag(strings)
             bounds = texts.terms.bounds
             return {
                 "score": _probability(self.intercept, self.slope, _worst_passage(marginals, bounds)).round(8),
@@ -128,10 +151,7 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, bound: SampleBound =
     """
     sample = draw_sample(labelled_texts(docs, labels), bound)
     toxic_texts = sample["label"].to_numpy() == 1
-    tokens = Texts(pc.utf8_lower(sample["text"])).terms
-    sequences = _sequences(tokens)
-    crf = fit_crf(sequences, _token_labels(tokens, sequences.features, toxic_texts), BIAS_FEATURE + 1)
-
-    tagged = (_tag(crf, strings) for strings in text_portions(sample["text"]))
+    tagger = Tagger.fit(sample["text"], toxic_texts)
+    tagged = map(tagger.tag, text_portions(sample["text"]))
     passages = np.concatenate([[], *(_worst_passage(marginals, texts.terms.bounds) for texts, marginals in tagged)])
-    return ToxicityModel(crf, *_fit_link(passages, toxic_texts))
+    return ToxicityModel(tagger, *_fit_link(passages, toxic_texts))
