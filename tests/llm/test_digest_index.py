@@ -65,4 +65,5 @@ def test_one_unchanged_row_stays_of_null_ids_and_repeated_rows(spark, folder):
 def test_a_text_in_a_third_of_all_rows(spark, folder):
     docs = spark.range(90_000).selectExpr("id AS doc_id", "if(id % 3 = 0, 'same', string(id)) AS text")
     verdicts = DigestIndex(spark, str(folder), buckets=2).add(docs, "monday")
-    assert_rows(verdicts.groupBy("group_size", "kept").count(), [(1, True, 60_000), (30_000, True, 1), (30_000, False, 29_999)])
+    counts = verdicts.groupBy("group_size", "kept").count()
+    assert_rows(counts, [(1, True, 60_000), (30_000, True, 1), (30_000, False, 29_999)])

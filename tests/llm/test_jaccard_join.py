@@ -82,7 +82,8 @@ def test_one_document_of_each_group_stays_among_null_ids_repeats_and_clashing_co
     rng = random.Random(4)
     start, end, other_end = (" ".join(invent_words(rng, 40_000)) for _ in range(3))
     texts = [f"{start} {end}", f"{start} {end}", f"{start} x {end}", f"{start} {other_end}", f"{start} {end}", "", ""]
-    docs = with_clashes(documents(spark, texts, [-3, -3, 2**62, 4, None, 5, 6]), "size", "shingles", "component_id", "row")
+    docs = documents(spark, texts, [-3, -3, 2**62, 4, None, 5, 6])
+    docs = with_clashes(docs, "size", "shingles", "component_id", "row")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert_rows(kept.select("doc_id"), [(-3,), (-3,), (4,), (None,), (5,), (6,)])

@@ -59,7 +59,9 @@ def test_only_texts_without_a_letter_have_no_best_language(spark, model):
             assert (row.best_language, row.confidence, row.rejected) == ("und", 0, True)
 
 
-@pytest.mark.parametrize(("rows", "language"), [([], "und"), ([("", "aa"), ("do", None)], "und"), ([("do", "aa")], "aa")])
+@pytest.mark.parametrize(
+    ("rows", "language"), [([], "und"), ([("", "aa"), ("do", None)], "und"), ([("do", "aa")], "aa")]
+)
 def test_too_little_to_learn_from(spark, rows, language):
     model = fit_language_identifier(with_clashes(labelled(spark, rows), "label"), steps=5)
     assert model.identify(documents(spark, ["bado"])).first().language == language

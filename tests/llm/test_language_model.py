@@ -47,8 +47,10 @@ def plain_scores(training: list, texts: list) -> list[tuple]:
         after_one[previous][word] += 1
 
     def smoothed(followers: Counter, word: str | None, discounts: np.ndarray, lower: float) -> float:
+        if not followers:
+            return lower
         taken = {follower: discounts[min(count, 3) - 1] for follower, count in followers.items()}
-        return (followers[word] - taken.get(word, 0) + sum(taken.values()) * lower) / followers.total() if taken else lower
+        return (followers[word] - taken.get(word, 0) + sum(taken.values()) * lower) / followers.total()
 
     def probability(earlier: str | None, previous: str | None, word: str | None) -> float:
         bigram = smoothed(after_one[previous], word, ngram_trie.BIGRAM_DISCOUNTS, (unigrams[word] + 1) / mass)

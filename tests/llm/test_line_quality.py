@@ -42,7 +42,8 @@ def test_a_fifth_of_repeated_words_passes_and_more_fails(spark, model):
 def test_unseen_prose_is_kept_and_unseen_junk_is_not(spark, model):
     rng = random.Random(3)
     texts = [*(prose(rng) for _ in range(50)), *(junk(rng) for _ in range(50))]
-    assert [row.kept for row in by_id(apply_quality_rules(documents(spark, texts), model))] == [True] * 50 + [False] * 50
+    rows = by_id(apply_quality_rules(documents(spark, texts), model))
+    assert [row.kept for row in rows] == [True] * 50 + [False] * 50
 
 
 def test_boilerplate_is_located_and_its_share_decides(spark, model):

@@ -20,7 +20,8 @@ def sourced(spark, rows):
 def docs(spark):
     rng = random.Random(1)
     sources = ["huge"] * 7_000 + ["small"] * 2_500 + [None] * 1_000 + ["tiny"] * 3 + ["unwanted"] * 20
-    return sourced(spark, [(i, " ".join(invent_words(rng, rng.randint(0, 30))), name) for i, name in enumerate(sources)])
+    texts = [" ".join(invent_words(rng, rng.randint(0, 30))) for _ in sources]
+    return sourced(spark, zip(range(len(texts)), texts, sources, strict=True))
 
 
 @pytest.fixture(scope="module")

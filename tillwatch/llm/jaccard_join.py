@@ -126,9 +126,8 @@ def _candidates(entries: DataFrame) -> DataFrame:
     A list's members are first condensed into cells of one group and size. So a set passes over its own
     group, and over all sets that it cannot reach, in a few steps however many they are.
     """
-    members = entries.filter(F.col("reach") >= F.col("size")).select(
-        "key", F.col("doc_id").alias("partner"), *(F.col(name).alias(f"its_{name}") for name in ("group", "size", "reach"))
-    )
+    theirs = (F.col(name).alias(f"its_{name}") for name in ("group", "size", "reach"))
+    members = entries.filter(F.col("reach") >= F.col("size")).select("key", F.col("doc_id").alias("partner"), *theirs)
     cell = ["key", "its_group", "its_size"]
     cells = members.groupBy(*cell).agg(F.max("its_reach").alias("cell_reach"))
     met = null_safe_join(entries.filter("seeks"), cells, ["key"]).filter(
@@ -210,7 +209,7 @@ class JaccardJoin:
         anchored = materialize(self._verified(_anchor_candidates(entries)).drop("jaccard"))
         grouped = entries.join(anchored, "doc_id", "left").withColumn("group", F.coalesce("partner", "doc_id"))
         links = anchored.union(self._verified(_candidates(grouped.drop("partner"))).drop("jaccard"))
-        edges = links.select(F.greatest("doc_id", "partner").alias("node"), F.least("doc_id", "partner").alias("parent"))
+        edges = links.select(F.greatest("doc_id", "partner"), F.least("doc_id", "partner")).toDF("node", "parent")
         roots = connected_components(edges.distinct()).withColumnRenamed("node", "representative")
         rooted = null_safe_join(self.membership(), roots, ["representative"], "left")
         return rooted.select("doc_id", "n_shingles", F.coalesce("parent", "representative").alias("component_id"))

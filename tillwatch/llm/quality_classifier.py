@@ -167,7 +167,12 @@ def _calibration(
 
 
 def fit_quality_model(
-    docs: DataFrame, labels: DataFrame, n_features: int = 256, bandwidth: float = 4.0, ridge: float = 0.03, seed: int = 0
+    docs: DataFrame,
+    labels: DataFrame,
+    n_features: int = 256,
+    bandwidth: float = 4.0,
+    ridge: float = 0.03,
+    seed: int = 0,
 ) -> QualityModel:
     """Learn from all ``docs`` whose ``doc_id`` has a ``label``, 1 for good and 0 for bad, in ``labels``.
 

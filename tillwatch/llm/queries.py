@@ -29,7 +29,7 @@ TOXICITY_THRESHOLD = 0.7
 # The number of folds, and the one that a model does not learn from.
 LABEL_FOLD, LANGUAGE_FOLD, NGRAM_FOLD = (3, 1), (4, 2), (7, 2)
 
-_WORDS = r"regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+')"
+_WORD = r"[^\x20\x09-\x0D]+"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -64,8 +64,8 @@ def standard_tokenizer(folder: str | None = None) -> bpe.Tokenizer:
 
 QUALITY_MEASURES_SQL = rf"""
 WITH split AS (
-    SELECT doc_id, coalesce(text, '') AS text, {_WORDS} AS words,
-           list_filter(string_split(coalesce(text, ''), chr(10)), lambda l: regexp_matches(l, '[^\x20\x09-\x0D]')) AS lines
+    SELECT doc_id, coalesce(text, '') AS text, regexp_extract_all(coalesce(text, ''), '{_WORD}') AS words,
+           [line FOR line IN string_split(coalesce(text, ''), chr(10)) IF regexp_matches(line, '{_WORD}')] AS lines
     FROM documents
 ), placed AS (
     SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split
