@@ -195,6 +195,7 @@ def write_awkward_dataset(folder: Path, seed: int = 1) -> str:
     also_exported = [purchase(), purchase(), purchase("Failed", NAN, at(20, microseconds=1), 3, 10, "", "S", " ")]
     # One region can only stand out by 2.5 deviations among many.
     ordinary_regions = [purchase(status, region=f"R{number}") for number in range(20) for status in STATUSES]
+    returning_buyers = [purchase(time=at(days=day), user=user) for day in (8, 9) for user in range(day, 60, 2)]
     legacy_cells = [
         ("0000000007", "2024-03-09 01:02:03.5", Decimal("999999999999.99")),
         ("-9223372036854775808", "2024-03-08T20:00:00-05:00", Decimal("0.10")),
@@ -216,7 +217,7 @@ def write_awkward_dataset(folder: Path, seed: int = 1) -> str:
     ]
     return write_dataset(
         folder,
-        purchases=[*purchases, *also_exported, *ordinary_regions],
+        purchases=[*purchases, *also_exported, *ordinary_regions, *returning_buyers],
         purchase_feed=awkward_feed(purchases, seed + 1),
         purchase_csv_lines=numbered(BROKEN_EXPORTS)[::-1],
         purchases_reseller=awkward_purchases(100, seed + 2) + [purchase(region="Reseller only")],

@@ -17,14 +17,21 @@ def test_one_user_trying_many_products_is_named_as_the_cause(spark):
     assert_rows(
         causes.drop("region", "episode_start", "episode_end"),
         [
-            ("city", 2, None, 9, 9 / 11),
-            ("product_category", 1, "Books", 11, 1.0),
-            ("product_id", 9, "1", 3, 3 / 11),
-            ("user_id", 3, "7", 9, 9 / 11),
+            ("city", 2, None, 9, 9 / 11, 9 / 12, 12 / 11),
+            ("product_category", 1, "Books", 11, 1.0, 1.0, 1.0),
+            ("product_id", 9, "1", 3, 3 / 11, 4 / 12, 9 / 11),
+            ("user_id", 3, "7", 9, 9 / 11, 10 / 12, 54 / 55),
         ],
     )
 
 
+def test_lift_tells_a_culprit_from_a_user_who_is_always_there(spark):
+    usual = [purchase(time=at(days=-1), user=row % 2 * row, product=row + 100) for row in range(90)]
+    rows = frame(spark, usual + [failure(user=row % 2 * row, product=5) for row in range(10)])
+    causes = episode_causes(rows, failure_episodes(rows, 0.85), ["user_id", "product_id"])
+    assert_rows(causes.select("column_name", "top_value", "lift"), [("user_id", "0", 1.0), ("product_id", "5", 10.0)])
+
+
 def test_traffic_moving_to_a_bad_region_is_told_from_a_region_getting_worse(spark):
     def day(number, region, rows, failed):
         return [purchase("Failed" if row < failed else "Success", 1.0, at(days=number), region=region) for row in rows]

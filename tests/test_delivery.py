@@ -31,6 +31,15 @@ def test_each_pending_purchase_counts_once_under_its_last_settlement(spark):
     ]
     deliveries += [(at(0), purchase("Pending", user=None)), (at(0), purchase("Pending", NAN, user=9, region=None))]
     assert_rows(
-        settlement_outcomes(feed(spark, deliveries)),
-        [("N", 4, 2, 1, 1, 1, 600.0, 10.0), (None, 1, 0, 0, 1, 0, None, 0.0)],
+        settlement_outcomes(frame(spark, []), feed(spark, deliveries)),
+        [("N", "feed", 4, 2, 1, 1, 1, 600.0, 10.0), (None, "feed", 1, 0, 0, 1, 0, None, 0.0)],
+    )
+
+
+def test_past_purchases_are_settled_by_the_feed_and_settle_its_late_pending_messages(spark):
+    past = [purchase("Pending", user=1)] * 2 + [purchase("Pending", 7.0, user=2), purchase(user=3), purchase(user=4)]
+    deliveries = [(at(5), purchase("Pending", user=1)), (at(10), failure(user=1)), (at(9), purchase("Pending", user=3))]
+    assert_rows(
+        settlement_outcomes(frame(spark, past), feed(spark, deliveries)),
+        [("N", "purchases", 2, 0, 1, 1, 0, 600.0, 7.0), ("N", "feed", 1, 1, 0, 0, 0, 0.0, 0.0)],
     )

@@ -115,7 +115,65 @@ def test_forecast_learns_the_weekly_pattern_and_not_the_future_or_a_flood(spark)
 
     pattern = {at(days=28 + day, hours=9): 30 if day == 0 else 20 for day in range(7)}
     assert mornings([*regular, ancient, failure(start), failure(start, region="New")]) == pytest.approx(pattern)
-    assert mornings(regular + [regular[-1]] * 5000) == pytest.approx(pattern, rel=0.35)
+    assert mornings(regular + [regular[-1]] * 5000) == pytest.approx(pattern, rel=0.01)
+
+
+def steady_traffic(spark, hourly_rows: dict[str, str], days: int):
+    """Purchases from midnight on, a fifth of them failed, at rates given in SQL over ``day`` and ``hour``."""
+    hours = spark.range(24 * days).selectExpr("id AS hour", "id DIV 24 AS day")
+    rates = F.array(*(F.expr(f"struct('{name}' AS region, int({rate}) AS n)") for name, rate in hourly_rows.items()))
+    rows = hours.select("hour", F.inline(rates)).select("*", F.posexplode(F.array_repeat(F.lit(0), F.col("n"))))
+    return rows.select(
+        "region",
+        F.timestamp_seconds(int(at().timestamp()) + 3600 * F.col("hour")).alias("transaction_datetime"),
+        F.when(F.col("pos") % 5 == 0, "Failed").otherwise("Success").alias("transaction_status"),
+        F.lit(10.0).alias("purchase_amount"),
+    )
+
+
+def test_forecast_follows_lasting_changes_and_habits_but_no_accident(spark):
+    rates = {
+        "steady": "50",
+        "a week old": "if(day >= 21, 200, 0)",
+        "three days old": "if(day >= 25, 100, 0)",
+        "tripled": "if(day >= 18, 150, 50)",
+        "flooded": "if(hour = 24 * 27 + 9, 50000, 50)",
+        "blacked out": "if(day = 26, 0, 50)",
+        "market day": "if(day % 7 = 2, 200, 50)",
+        "shut down": "if(day < 20, 50, 0)",
+    }
+    purchases, start = steady_traffic(spark, rates, days=35), at(days=28)
+    actual = Counter(tuples(purchases.filter(F.col("transaction_datetime") >= start).select(purchases.columns[:2])))
+    forecast = tuples(forecast_hourly_load(purchases, start))
+    assert len(forecast) == 168 * len(rates)
+    for region, hour, transactions, failures in forecast:
+        expected = (actual[region, hour], actual[region, hour] / 5)
+        assert (transactions, failures) == pytest.approx(expected, rel=0.08, abs=0.01), region
+
+
+def test_history_older_than_four_weeks_still_counts(spark):
+    forecast = forecast_hourly_load(steady_traffic(spark, {"N": "20"}, days=14), at(days=70))
+    assert [row[2] for row in tuples(forecast)] == pytest.approx([20] * 168)
+
+
+def test_a_row_stamped_in_the_future_makes_no_hour_a_slump(spark):
+    purchases, start = steady_traffic(spark, {"N": "50"}, days=30), at(days=28)
+    forecast, week = forecast_hourly_load(purchases, start), purchases.filter(F.col("transaction_datetime") >= start)
+    strays = frame(spark, [purchase(time=at(days=days)) for days in (30.5, 33, 900)]).select(*week.columns)
+    assert tuples(forecast_breaches(forecast, week.union(strays))) == []
+    assert tuples(forecast_breaches(forecast, week, as_of=at(days=31)).select("breach")) == [("slump",)] * 24
+
+
+@pytest.mark.parametrize(
+    ("days", "others", "dark"), [(28, {"S": "100"}, (300, 329)), (28, {"S": "100"}, (662, 671)), (7, {}, (48, 77))]
+)
+def test_a_blackout_is_flagged_however_long_it_lasts(spark, days, others, dark):
+    purchases = steady_traffic(spark, {"N": f"if(hour BETWEEN {dark[0]} AND {dark[1]}, 0, 100)", **others}, days)
+    strays = frame(spark, [purchase(time=at(days=-8_800))] * 100 + [purchase(time=at(days=40), region="X")])
+    ranked = rank_anomalous_hours(purchases.union(strays.select(*purchases.columns))).toArrow().to_pandas()
+    flagged = ranked[ranked.is_anomaly & (ranked.bucket_start >= at())]
+    assert sorted(flagged.bucket_start) == [at(hours=hour) for hour in range(dark[0], dark[1] + 1)]
+    assert len(ranked) == 24 * days * (1 + len(others)) + 2
 
 
 @pytest.mark.parametrize("start", [datetime(2024, 3, 25), at(30)])

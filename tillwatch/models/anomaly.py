@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from tillwatch.functions.clock import HOURS_PER_DAY, day_of_week, hour_no, hour_of_day, hour_start
 from tillwatch.functions.rules import has_status, is_failed, is_rejected, is_valid
 from tillwatch.functions.stats import count_level, is_finite
+from tillwatch.operators.calendar import span_of_counts
 from tillwatch.schema import PENDING, TIME
+from tillwatch.workspace import materialize
 
 # The signals that are a mean over some of the hour's rows, and the output column of each mean.
 MEANS = {
@@ -36,7 +38,8 @@ MAD_TO_SIGMA = 1.4826
 def _hourly_sums(purchases: DataFrame) -> DataFrame:
     """Count, sum and sum of squares of each signal per region and hour.
 
-    Silences of less than a day are filled with empty hours, since going quiet is an anomaly too.
+    Going quiet is an anomaly too. So within the span that the data really covers, a region has every
+    hour from its first one on, however long it is silent. Rows outside that span only have their own hours.
     """
     values = {
         "amount": F.when(is_valid() & is_finite("purchase_amount"), F.log("purchase_amount")),
@@ -49,14 +52,17 @@ def _hourly_sums(purchases: DataFrame) -> DataFrame:
         value = F.col(name)
         sums |= {f"{name}_n": F.count(value), f"{name}_sum": F.sum(value), f"{name}_squares": F.sum(value * value)}
 
+    timed = purchases.filter(F.col(TIME).isNotNull()).withColumns(values)
+    by_hour = timed.groupBy("region", hour_no(TIME).alias("hour"))
+    busy = materialize(by_hour.agg(*(total.alias(name) for name, total in sums.items())))
+    span = span_of_counts(busy, "input_rows")
+
     busy_hour = F.col("busy_hour")
     next_busy = F.lead(busy_hour).over(Window.partitionBy("region").orderBy(busy_hour))
+    silent_until = F.when(busy_hour.between(*span), F.least(next_busy - 1, F.lit(span.last))).otherwise(busy_hour)
     return (
-        purchases.filter(F.col(TIME).isNotNull())
-        .withColumns(values)
-        .groupBy("region", hour_no(TIME).alias("busy_hour"))
-        .agg(*(total.alias(name) for name, total in sums.items()))
-        .withColumn("silent_until", F.when(next_busy - busy_hour <= HOURS_PER_DAY, next_busy - 1).otherwise(busy_hour))
+        busy.withColumnRenamed("hour", "busy_hour")
+        .withColumn("silent_until", silent_until)
         .withColumn("hour", F.explode(F.sequence(busy_hour, "silent_until")))
         .select("region", "hour", *(F.when(F.col("hour") == busy_hour, F.col(name)).alias(name) for name in sums))
         .fillna(0, list(sums))
@@ -74,7 +80,11 @@ def _with_volume_deviation(hours: DataFrame) -> DataFrame:
     """Compare the volume with the median of that hour of the day, adjusted for the weekday."""
     level = count_level(F.col("input_rows"))
     usual = F.median(level).over(Window.partitionBy("region", hour_of_day(F.col("hour"))))
-    weekday_factor = F.median(level / F.col("usual")).over(Window.partitionBy("region", day_of_week(F.col("hour"))))
+    weekday, ratio = Window.partitionBy("region", day_of_week(F.col("hour"))), level / F.col("usual")
+    # A weekday that has been seen less than three times must not pass its own blackout off as a habit.
+    without_blackouts = F.coalesce(F.median(F.when(ratio >= 0.5, ratio)).over(weekday), F.lit(1.0))
+    is_habit = F.count("*").over(weekday) >= 3 * HOURS_PER_DAY
+    weekday_factor = F.when(is_habit, F.median(ratio).over(weekday)).otherwise(without_blackouts)
     return _rescaled(hours.withColumn("usual", usual), {"volume_deviation": level - F.col("usual") * weekday_factor})
 
 

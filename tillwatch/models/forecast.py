@@ -1,9 +1,12 @@
 """A seasonal forecast of each region's hourly transactions and failures.
 
-An hour's expected traffic is the region's mean for that hour of the day, which follows its own
-time zone, times a weekday factor. The factor is learnt from all regions together, because a small
-region has too few rows to show it. Expected failures are that traffic times the region's failure
-rate, shrunk towards the overall rate.
+An hour's expected traffic is the region's daily level, times a factor for the weekday, times the share of
+that hour in the region's day, which follows its own time zone. Expected failures are that traffic times
+the region's failure rate, shrunk towards the overall rate.
+
+All history counts, by weight. A day weighs less the older it is, and the further it lies from the median
+of the region's latest days. So a flood or an outage of a day or two is not forecast to come back, while a
+new region or a lasting change of level is followed from its third day.
 
 The purchases are counted per region and hour in one pass; the model is fitted to those counts.
 """
@@ -13,8 +16,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.functions.clock import HOURS_PER_DAY, day_no, day_of_week, hour_no, hour_of_day, hour_start
+from tillwatch.functions.clock import DAYS_PER_WEEK, HOURS_PER_DAY, floor_div, hour_no, hour_of_day, hour_start
 from tillwatch.functions.stats import count_level
+from tillwatch.operators.calendar import span_of_counts
 from tillwatch.operators.failures import failure_counts
 from tillwatch.schema import TIME
 from tillwatch.settings import require_positive_int
@@ -22,110 +26,142 @@ from tillwatch.workspace import materialize
 
 SECONDS_PER_HOUR = 3600
 
-# An hour is cut down to this multiple of the upper quartile of its kind, plus a few rows of slack.
-SURGE_FACTOR = 2
-SURGE_SLACK = 5
+# After so many days a day counts half: for the level, which moves, and for the daily shape and failure rate.
+LEVEL_HALF_LIFE = 2
+SHAPE_HALF_LIFE = 28
+LATEST_DAYS = 5
+
+# A day counts half if it is off by so many deviations of chance plus this share of its level.
+CHANCE_TOLERANCE = 3.0
+LEVEL_TOLERANCE = 0.1
 
-# A region's failure rate is estimated as if it had this many more rows at the overall rate.
+# A region's failure rate and weekday factors are estimated as if it had so many more rows that behave like all.
 PRIOR_ROWS = 20
+PRIOR_WEEKDAY_ROWS = 500
+# A median over fewer weeks cannot tell a weekly habit from an accident.
+MIN_WEEKS = 3
 
 
-def _without_surges(history: DataFrame, active_days: Column) -> DataFrame:
-    """Scale down one-off surges, such as a flood of repeats, so that they are not forecast to come back."""
-    same_hour = Window.partitionBy("region", hour_of_day(F.col("hour")))
-    busiest_first = F.sort_array(F.collect_list("total_transactions").over(same_hour), asc=False)
-    upper_quartile = F.coalesce(F.get(busiest_first, F.floor(F.col("active_days") / 4).cast("int")), F.lit(0))
-    kept = F.least(F.lit(1.0), (SURGE_FACTOR * upper_quartile + SURGE_SLACK) / F.col("total_transactions"))
-    return history.withColumn("active_days", active_days).select(
-        "region",
-        "hour",
-        "active_days",
-        (kept * F.col("total_transactions")).alias("rows"),
-        (kept * F.col("failed_transactions")).alias("failures"),
-    )
+def _days(counts: DataFrame, newest: int, oldest: int) -> DataFrame:
+    """Each region's ``rows`` by ``age`` in days, with 0 for silent days from ``oldest`` to ``newest`` once it began."""
+    began = F.max(F.when(F.col("age") <= oldest, F.col("age"))).over(Window.partitionBy("region"))
+    busy = counts.repartition("region").groupBy("region", "age").agg(F.sum("total_transactions").alias("rows"))
+    ages = F.sequence(F.lit(newest).cast("bigint"), F.greatest(F.lit(newest), "began"))
+    silent = busy.select("region", began.alias("began")).distinct().select("region", F.explode(ages), F.lit(0))
+    return busy.union(silent).repartition("region").groupBy("region", "age").agg(F.sum("rows").alias("rows"))
 
 
-def _overall_pattern(history: DataFrame) -> Column:
-    """A struct of the ``failure_rate``, the ``daily_rows`` and a map of the daily rows ``by_weekday``."""
-    days = history.groupBy(day_no(F.col("hour")), day_of_week(F.col("hour")).alias("weekday")).agg(
-        F.sum("rows").alias("rows"), F.sum("failures").alias("failures")
-    )
-    weekdays = days.groupBy("weekday").agg(
-        F.count("*").alias("days"), F.sum("rows").alias("rows"), F.sum("failures").alias("failures")
-    )
-    pattern = F.struct(
-        (F.sum("failures") / F.sum("rows")).alias("failure_rate"),
-        (F.sum("rows") / F.sum("days")).alias("daily_rows"),
-        F.map_from_entries(F.collect_list(F.struct("weekday", F.col("rows") / F.col("days")))).alias("by_weekday"),
+def _with_weekday_ratios(days: DataFrame) -> DataFrame:
+    """Add each day's ``ratio`` to the median day of its week, where that week is whole and busy."""
+    week = Window.partitionBy("region", floor_div(F.col("age"), DAYS_PER_WEEK))
+    usual = F.when(F.count("*").over(week) == DAYS_PER_WEEK, F.median("rows").over(week))
+    days = days.withColumns({"weekday": F.col("age") % DAYS_PER_WEEK, "usual": usual})
+    return days.withColumn("ratio", F.try_divide("rows", "usual"))
+
+
+def _shared_weekday_factors(days: DataFrame) -> Column:
+    """An array of the median ratios of the weekdays over all regions and weeks, by their traffic."""
+    median = F.percentile("ratio", 0.5, F.ceil("usual"))
+    weekdays = days.dropna(subset=["ratio"]).groupBy("weekday").agg(median, F.count_distinct("age"))
+    # Over few weeks, a day far from the others is more likely a flood or an outage than a habit.
+    factors = {day: ratio for day, ratio, weeks in weekdays.collect() if weeks >= MIN_WEEKS or 0.5 <= ratio <= 2}
+    return F.lit([factors.get(weekday, 1.0) for weekday in range(DAYS_PER_WEEK)])
+
+
+def _weighted_days(days: DataFrame, shared_factors: Column, newest: int) -> DataFrame:
+    """Add each day's weekday ``factor``, and its weights for the level and for the daily shape."""
+    region, weekday = Window.partitionBy("region"), Window.partitionBy("region", "weekday")
+    shared, evidence = shared_factors[F.col("weekday")], F.sum("usual").over(weekday)
+    own = (evidence * F.median("ratio").over(weekday) + PRIOR_WEEKDAY_ROWS * shared) / (evidence + PRIOR_WEEKDAY_ROWS)
+    days = days.withColumn("factor", F.when(F.count("ratio").over(weekday) >= MIN_WEEKS, own).otherwise(shared))
+
+    days_before = F.abs(F.col("age") - newest)
+    latest = F.when(F.col("age").between(newest, newest + LATEST_DAYS - 1), F.try_divide("rows", "factor"))
+    expected = count_level(F.coalesce(F.median(latest).over(region), F.lit(0.0)) * F.col("factor"))
+    surprise = (count_level(F.col("rows")) - expected) / (CHANCE_TOLERANCE + LEVEL_TOLERANCE * expected)
+    trust = 1 / (1 + F.pow(surprise, 4))
+    half_lives = {"level_weight": LEVEL_HALF_LIFE, "shape_weight": SHAPE_HALF_LIFE}
+    return days.withColumns({name: trust * F.pow(0.5, days_before / life) for name, life in half_lives.items()})
+
+
+def _as_map(key: str, value: Column | str) -> Column:
+    return F.map_from_entries(F.collect_set(F.struct(key, value)))
+
+
+def _regional_models(counts: DataFrame, days: DataFrame) -> DataFrame:
+    """Per region its ``level``, its ``factors`` by weekday, and weighted ``rows`` in all, ``by_hour`` and failed."""
+    level = F.try_divide(F.sum(F.col("level_weight") * F.col("rows")), F.sum(F.col("level_weight") * F.col("factor")))
+    levels = days.groupBy("region").agg(level.alias("level"), _as_map("weekday", "factor").alias("factors"))
+    return (
+        counts.join(days, ["region", "age"])
+        .groupBy("region", hour_of_day(F.col("hour")).alias("hour_of_day"))
+        .agg(
+            F.sum(F.col("shape_weight") * F.col("total_transactions")).alias("rows"),
+            F.sum(F.col("shape_weight") * F.col("failed_transactions")).alias("failures"),
+        )
+        .groupBy("region")
+        .agg(_as_map("hour_of_day", "rows").alias("by_hour"), *(F.sum(n).alias(n) for n in ("rows", "failures")))
+        .join(levels, "region")
     )
-    return weekdays.agg(pattern).scalar()
 
 
-def forecast_hourly_load(purchases: DataFrame, start: datetime, hours: int = 168, history_days: int = 28) -> DataFrame:
+def _hour_number(time: datetime, name: str) -> int:
+    if time.tzinfo is None or time.timestamp() % SECONDS_PER_HOUR:
+        raise ValueError(f"{name} must be a whole UTC hour and name its zone, got {time}")
+    return int(time.timestamp()) // SECONDS_PER_HOUR
+
+
+def forecast_hourly_load(purchases: DataFrame, start: datetime, hours: int = 168) -> DataFrame:
     """``expected_transactions`` and ``expected_failures`` per known region for ``hours`` from ``start``.
 
-    ``start`` is a whole UTC hour with its zone given. Only the ``history_days`` before it are learnt
-    from, not counting days without any traffic. A region whose rows are all older is forecast as 0.
+    ``start`` is a whole UTC hour with its zone given, and all purchases before it are learnt from.
+    A region that has been silent for days is forecast as next to nothing.
     """
     require_positive_int(hours, "hours")
-    require_positive_int(history_days, "history_days")
-    if start.tzinfo is None or start.timestamp() % SECONDS_PER_HOUR:
-        raise ValueError(f"start must be a whole UTC hour and name its zone, got {start}")
-    first_hour = int(start.timestamp()) // SECONDS_PER_HOUR
-
-    hour = hour_no(TIME)
-    recent_hour = F.when(hour >= first_hour - history_days * HOURS_PER_DAY, hour)
+    first_hour = _hour_number(start, "start")
+    # Days are counted back from the start, so that the latest one is whole.
+    age = floor_div(first_hour - 1 - F.col("hour"), HOURS_PER_DAY)
     counts = materialize(
         purchases.filter(F.col("region").isNotNull() & (F.col(TIME) < F.lit(start)))
-        .groupBy("region", recent_hour.alias("hour"))
+        .groupBy("region", hour_no(TIME).alias("hour"))
         .agg(*failure_counts())
+        .withColumn("age", age)
     )
-    recent = counts.filter(F.col("hour").isNotNull())
-    history = materialize(_without_surges(recent, recent.agg(F.count_distinct(day_no(F.col("hour")))).scalar()))
-
-    regions = (
-        history.groupBy("region", hour_of_day(F.col("hour")).alias("hour_of_day"))
-        .agg(
-            F.sum(F.col("rows") / F.col("active_days")).alias("mean_rows"),
-            F.sum("rows").alias("rows"),
-            F.sum("failures").alias("failures"),
-        )
-        .groupBy("region")
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct("hour_of_day", "mean_rows"))).alias("by_hour"),
-            F.sum("rows").alias("rows"),
-            F.sum("failures").alias("failures"),
-        )
-    )
-
-    weekday_factor = F.try_element_at("overall.by_weekday", day_of_week(F.col("hour"))) / F.col("overall.daily_rows")
-    traffic = F.try_element_at("by_hour", hour_of_day(F.col("hour"))) * F.coalesce(weekday_factor, F.lit(1.0))
-    rate = (F.col("failures") + PRIOR_ROWS * F.col("overall.failure_rate")) / (F.col("rows") + PRIOR_ROWS)
+    oldest, newest = ((first_hour - 1 - hour) // HOURS_PER_DAY for hour in span_of_counts(counts, "total_transactions"))
+    days = materialize(_with_weekday_ratios(_days(counts, newest, oldest)))
+    shared_factors = _shared_weekday_factors(days)
+    regions = materialize(_regional_models(counts, _weighted_days(days, shared_factors, newest)))
+
+    weekday = F.pmod(age, F.lit(DAYS_PER_WEEK))
+    factor = F.coalesce(F.try_element_at("factors", weekday), shared_factors[weekday])
+    share = F.try_divide(F.try_element_at("by_hour", hour_of_day(F.col("hour"))), "rows")
+    traffic = F.round(F.col("level") * factor * share, 9)
+    overall_rate = regions.agg(F.try_divide(F.sum("failures"), F.sum("rows"))).scalar()
+    rate = (F.col("failures") + PRIOR_ROWS * overall_rate) / (F.col("rows") + PRIOR_ROWS)
     horizon = F.sequence(F.lit(first_hour).cast("bigint"), F.lit(first_hour + hours - 1).cast("bigint"))
-    return (
-        counts.select("region")
-        .distinct()
-        .join(regions, "region", "left")
-        .withColumn("overall", _overall_pattern(history))
-        .withColumn("hour", F.explode(horizon))
-        .select(
-            "region",
-            hour_start(F.col("hour")).alias("bucket_start"),
-            F.coalesce(traffic, F.lit(0.0)).alias("expected_transactions"),
-            F.coalesce(traffic * F.least(rate, F.lit(1.0)), F.lit(0.0)).alias("expected_failures"),
-        )
+    return regions.withColumn("hour", F.explode(horizon)).select(
+        "region",
+        hour_start(F.col("hour")).alias("bucket_start"),
+        F.coalesce(traffic, F.lit(0.0)).alias("expected_transactions"),
+        F.coalesce(traffic * F.least(rate, F.lit(1.0)), F.lit(0.0)).alias("expected_failures"),
     )
 
 
 def forecast_breaches(
-    forecast: DataFrame, purchases: DataFrame, factor: float = 2.0, deviations: float = 4.0
+    forecast: DataFrame,
+    purchases: DataFrame,
+    as_of: datetime | None = None,
+    factor: float = 2.0,
+    deviations: float = 4.0,
 ) -> DataFrame:
-    """The forecast hours that turned out very differently, with what came and the kind of ``breach``.
+    """The forecast hours before ``as_of`` that turned out very differently, with what came and the kind of ``breach``.
 
     That is ``failures`` if far more failed than expected, else ``surge`` or ``slump`` by the traffic.
     A slump is what no failure ratio shows: a region whose purchases don't arrive at all. Far means by
     ``factor``, which matters in busy hours, and by ``deviations`` of chance, which matters in quiet ones.
-    The latest hour with any purchase may be incomplete, so only the hours before it are judged.
+
+    By default ``as_of`` is the start of the last hour with ordinary overall traffic, which may be
+    incomplete. Give the time of day instead to have a stop of all regions reported too.
     """
 
     def far_above(more: str, less: str) -> Column:
@@ -137,11 +173,12 @@ def forecast_breaches(
         .when(far_above("total_transactions", "expected_transactions"), "surge")
         .when(far_above("expected_transactions", "total_transactions"), "slump")
     )
-    hours = purchases.groupBy("region", hour_start(hour_no(TIME)).alias("bucket_start"))
-    actual = materialize(hours.agg(*failure_counts()))
+    actual = materialize(purchases.groupBy("region", hour_no(TIME).alias("hour")).agg(*failure_counts()))
+    now = _hour_number(as_of, "as_of") if as_of else span_of_counts(actual, "total_transactions").last
     return (
-        forecast.filter(F.col("bucket_start") < actual.agg(F.max("bucket_start")).scalar())
-        .join(actual, ["region", "bucket_start"], "left")
+        forecast.filter(hour_no("bucket_start") < now)
+        .join(actual.withColumn("bucket_start", hour_start(F.col("hour"))), ["region", "bucket_start"], "left")
+        .drop("hour")
         .fillna(0, ["total_transactions", "failed_transactions"])
         .withColumn("breach", breach)
         .dropna(subset=["breach"])

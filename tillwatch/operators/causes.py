@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.clock import hour_no, purchase_date
 from tillwatch.operators.failures import failure_counts
 from tillwatch.operators.intervals import timed_failures
-from tillwatch.operators.joins import lookup_join, with_group_figures
+from tillwatch.operators.joins import lookup_join, null_safe_join, with_group_figures
 from tillwatch.schema import TIME
 from tillwatch.settings import require_positive_int
 from tillwatch.workspace import materialize
@@ -16,20 +16,41 @@ from tillwatch.workspace import materialize
 SUSPECTS = ("city", "product_category", "product_id", "user_id")
 
 
+def _cells(rows: DataFrame, keys: list[str], suspects: Sequence[str]) -> DataFrame:
+    """A row of the ``keys``, ``column_name`` and ``value`` for each suspect cell."""
+    as_text = rows.select(*keys, *(F.col(name).cast("string") for name in suspects))
+    return as_text.unpivot(keys, list(suspects), "column_name", "value")
+
+
+def _with_lift(causes: DataFrame, purchases: DataFrame, suspects: Sequence[str]) -> DataFrame:
+    """Add each top value's share of all its region's purchases. Other values are only counted together."""
+    keys = ["region", "column_name", "top_value"]
+    cells = _cells(purchases, ["region"], suspects).withColumnRenamed("value", "top_value")
+    named = materialize(causes.select(*keys, F.lit(True).alias("named")).distinct())
+    counts = (
+        lookup_join(cells, named, keys, "left")
+        .groupBy("region", "column_name", "named", F.when(F.col("named"), F.col("top_value")).alias("top_value"))
+        .count()
+    )
+    all_rows = F.sum("count").over(Window.partitionBy("region", "column_name"))
+    shares = counts.withColumn("usual_share", F.col("count") / all_rows).filter("named").select(*keys, "usual_share")
+    return null_safe_join(causes, shares, keys).withColumn("lift", F.col("top_share") / F.col("usual_share"))
+
+
 def episode_causes(purchases: DataFrame, episodes: DataFrame, suspects: Sequence[str] = SUSPECTS) -> DataFrame:
     """For each outage and suspect column, the value with the most failures, as text, and its share of them.
 
-    ``episodes`` come from :func:`tillwatch.operators.intervals.failure_episodes`. A ``top_share`` near 1
-    puts the outage down to one city, product or user; low shares throughout point to the region itself.
+    ``episodes`` come from :func:`tillwatch.operators.intervals.failure_episodes`. ``usual_share`` is the
+    value's share of all the region's purchases, and ``lift`` is ``top_share`` over that. A high share with
+    a high lift names a culprit. A lift near 1 only shows who is always there, and points to the region itself.
     Null is a value too. Ties go to null, then to the smallest text.
     """
     episode = ["region", "episode_start", "episode_end"]
     hours = F.explode(F.sequence(hour_no("episode_start"), hour_no("episode_end") - 1))
     failures = timed_failures(purchases).withColumn("hour", hour_no(TIME))
-    return (
-        lookup_join(failures, materialize(episodes.select(*episode, hours.alias("hour"))), ["region", "hour"])
-        .select(*episode, *(F.col(name).cast("string") for name in suspects))
-        .unpivot(episode, list(suspects), "column_name", "value")
+    during = lookup_join(failures, materialize(episodes.select(*episode, hours.alias("hour"))), ["region", "hour"])
+    causes = materialize(
+        _cells(during, episode, suspects)
         .groupBy(*episode, "column_name", "value")
         .count()
         .groupBy(*episode, "column_name")
@@ -40,6 +61,7 @@ def episode_causes(purchases: DataFrame, episodes: DataFrame, suspects: Sequence
             (F.max("count") / F.sum("count")).alias("top_share"),
         )
     )
+    return _with_lift(causes, purchases, suspects)
 
 
 def _day_pairs(purchases: DataFrame, days_back: int) -> DataFrame:

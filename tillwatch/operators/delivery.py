@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from tillwatch.functions.clock import MICROS_PER_SECOND, plus_minutes
 from tillwatch.functions.rules import has_identity, has_status, is_failed, is_settled
 from tillwatch.functions.stats import count_where, finite_sum
+from tillwatch.operators.joins import lookup_join, union_all
 from tillwatch.schema import IDENTITY, PENDING, SUCCESS, TIME
+from tillwatch.workspace import materialize
 
 # The delays, in minutes, at which arrivals are counted: from none at all to a week.
 DELAY_STEPS = (0, 1, 10, 60, 120, 360, 1440, 10080)
@@ -34,13 +36,21 @@ def arrival_delays(messages: DataFrame, steps: Sequence[int] = DELAY_STEPS) -> D
     )
 
 
-def _pending_purchases(messages: DataFrame) -> DataFrame:
-    """Each purchase's first pending message, with the status of its last settlement; null if it has none."""
-    arrival = ("received_at", "message_id")
+def _records(purchases: DataFrame, messages: DataFrame) -> DataFrame:
+    """The messages, after those past purchases that were ever pending, which count as received when they were made."""
+    history = purchases.withColumns({"from_feed": F.lit(False), "received_at": F.col(TIME)})
+    feed = messages.withColumn("from_feed", F.lit(True))
+    pending = union_all(history, feed).filter(has_status(PENDING) & has_identity()).select(*IDENTITY)
+    return union_all(lookup_join(history, materialize(pending.distinct()), IDENTITY, "left_semi"), feed)
+
+
+def _pending_purchases(records: DataFrame) -> DataFrame:
+    """Each purchase's first pending record, with the status of its last settlement; null if it has none."""
+    arrival = ("from_feed", "received_at", "message_id")
     first_pending = F.min(F.when(has_status(PENDING), F.struct(*arrival, "region", "purchase_amount")))
     last_settlement = F.max(F.when(is_settled(), F.struct(*arrival, "transaction_status")))
     return (
-        messages.filter(has_identity())
+        records.filter(has_identity())
         .groupBy(*IDENTITY)
         .agg(
             first_pending.alias("pending"),
@@ -53,18 +63,20 @@ def _pending_purchases(messages: DataFrame) -> DataFrame:
     )
 
 
-def settlement_outcomes(messages: DataFrame) -> DataFrame:
+def settlement_outcomes(purchases: DataFrame, messages: DataFrame) -> DataFrame:
     """Per region, how the purchases that were ever pending ended, how long that took, and what is still open.
 
+    ``origin`` says where a purchase was first pending: in the past ``purchases`` or on the ``feed``. Rows
+    that lack a user, product or time are left out, since nothing can ever settle them.
     The last settlement decides; a purchase that was settled both ways also counts as ``overturned``.
     The wait runs to the first settlement, and is 0 if that overtook the pending message.
     """
     is_open = F.col("settled_at").isNull()
     wait = F.greatest(F.unix_micros("settled_at") - F.unix_micros("received_at"), F.lit(0)) / MICROS_PER_SECOND
     return (
-        _pending_purchases(messages)
+        _pending_purchases(_records(purchases, messages))
         .withColumn("open_amount", F.when(is_open, F.col("purchase_amount")))
-        .groupBy("region")
+        .groupBy("region", F.when(F.col("from_feed"), "feed").otherwise("purchases").alias("origin"))
         .agg(
             F.count("*").alias("pending_purchases"),
             count_where(has_status(SUCCESS)).alias("succeeded"),

@@ -4,17 +4,27 @@ One user, such as the guest checkout or a bot, can own a large part of all rows.
 sorts such a user's rows in one task: they cut time into slices and work on one slice at a time.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.functions.clock import MICROS_PER_MINUTE, MICROS_PER_SECOND, interval_no, plus_minutes, purchase_date
-from tillwatch.functions.rules import has_identity, is_failed, is_settled
+from tillwatch.functions.clock import (
+    HOURS_PER_DAY,
+    MICROS_PER_MINUTE,
+    MICROS_PER_SECOND,
+    interval_no,
+    plus_minutes,
+    purchase_date,
+)
+from tillwatch.functions.rules import has_identity, has_status, is_failed, is_settled
 from tillwatch.functions.stats import count_where, rounded_ratio
+from tillwatch.operators.calendar import operating_span
 from tillwatch.operators.intervals import timed_failures
-from tillwatch.operators.joins import split_crowded
-from tillwatch.schema import TIME
+from tillwatch.operators.joins import split_crowded, union_all
+from tillwatch.schema import SUCCESS, TIME
 from tillwatch.settings import require_positive_int
-from tillwatch.workspace import materialize
+from tillwatch.workspace import fits_broadcast, materialize
 
 PAIR = ("user_id", "product_id")
 
@@ -39,17 +49,29 @@ def _minute_slices(attempts: DataFrame) -> DataFrame:
     return instants.unionByName(first_later_success, allowMissingColumns=True)
 
 
-def _waits_for_success(purchases: DataFrame) -> DataFrame:
+def _relevant_attempts(purchases: DataFrame, within_minutes: int) -> DataFrame:
+    """The failures, and the few successes that can follow one closely enough, each kind from one scan.
+
+    Such a success lies in the same period of that length as a failure of its pair, or in the next.
+    """
+    identified, period = purchases.filter(has_identity()), interval_no(TIME, within_minutes)
+    amount = F.col("purchase_amount").alias("amount")
+    failures = materialize(identified.filter(is_failed()).select(*PAIR, TIME, "region", amount))
+    watched = failures.select(F.explode(F.array(F.xxhash64(*PAIR, period), F.xxhash64(*PAIR, period + 1))).alias("key"))
+    if fits_broadcast(watched):
+        watched = F.broadcast(watched)
+    else:
+        # Adaptive execution can split a crowded key only if this side is shuffled anew for the join.
+        watched = watched.distinct().hint("rebalance")
+    successes = identified.filter(has_status(SUCCESS)).select(*PAIR, TIME)
+    retries = materialize(successes.join(watched, F.xxhash64(*PAIR, period) == F.col("key"), "left_semi"))
+    attempts = union_all(failures.withColumn("failed", F.lit(True)), retries.withColumn("failed", F.lit(False)))
+    return attempts.withColumn("rows", F.lit(1))
+
+
+def _waits_for_success(attempts: DataFrame) -> DataFrame:
     """Failures as ``region``, ``rows`` and ``amount``, with the microseconds to ``wait`` for the next success."""
     failed = F.col("failed")
-    attempts = purchases.filter(is_settled() & has_identity()).select(
-        *PAIR,
-        TIME,
-        is_failed().alias("failed"),
-        F.when(is_failed(), F.col("region")).alias("region"),
-        F.lit(1).alias("rows"),
-        F.when(is_failed(), F.col("purchase_amount")).alias("amount"),
-    )
     ordinary, crowded = split_crowded(attempts, PAIR)
     # Latest first, and failures first on ties: all successes before a failure are strictly later.
     later = (
@@ -76,7 +98,7 @@ def retry_recovery(purchases: DataFrame, within_minutes: int = 60) -> DataFrame:
     recovered_rows = F.sum(F.when(recovered, F.col("rows")).otherwise(0))
     seconds_waited = F.sum(F.when(recovered, F.col("wait") / MICROS_PER_SECOND * F.col("rows")))
     return (
-        _waits_for_success(purchases)
+        _waits_for_success(_relevant_attempts(purchases, within_minutes))
         .groupBy("region")
         .agg(
             F.sum("rows").alias("failed_transactions"),
@@ -132,11 +154,13 @@ def failure_bursts(purchases: DataFrame, gap_minutes: int = 10, min_rows: int =
     )
 
 
-def return_after_failure(purchases: DataFrame, within_days: int = 7) -> DataFrame:
+def return_after_failure(purchases: DataFrame, within_days: int = 7, as_of: date | None = None) -> DataFrame:
     """Per UTC day, how many of its buyers came back on one of the next days, by how their attempts had gone.
 
     ``experience`` is ``none_failed``, ``some_failed`` or ``all_failed``; pending attempts are ignored.
-    The last ``within_days`` of the data are left out, because their buyers may still come back.
+    The last ``within_days`` up to ``as_of`` are left out, because their buyers may still come back. That is
+    by default the last day with ordinary traffic. Days before the first such day, which only wrong clocks
+    reach, are left out too.
     """
     require_positive_int(within_days, "within_days")
     failed = is_failed()
@@ -151,6 +175,7 @@ def return_after_failure(purchases: DataFrame, within_days: int = 7) -> DataFram
         .groupBy("purchase_date", "experience")
         .agg(F.count("*").alias("buyers"), count_where(F.col("returned")).alias("returned_buyers"))
     )
-    last_day = cohorts.agg(F.max("purchase_date")).scalar()
-    observed = cohorts.filter(F.date_add("purchase_date", within_days) <= last_day)
+    first_day, last_day = (F.date_from_unix_date(F.lit(hour // HOURS_PER_DAY)) for hour in operating_span(purchases))
+    last_judged = F.date_sub(F.lit(as_of) if as_of else last_day, within_days)
+    observed = cohorts.filter(F.col("purchase_date").between(first_day, last_judged))
     return observed.withColumn("return_ratio", rounded_ratio(F.col("returned_buyers"), F.col("buyers")))

@@ -113,21 +113,27 @@ FROM bad ASOF JOIN starts ON bad.region = starts.region AND began >= episode_sta
 
 
 def episode_causes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each outage, the city, category, product and user with the most failures, and their share of them."""
+    """For each outage, the city, category, product and user with the most failures, against their usual share."""
     return causes.episode_causes(Dataset(spark, data_dir).valid_purchases(), failure_episodes(spark, data_dir))
 
 
 EPISODE_CAUSES_SQL = f"""
-SELECT region, episode_start, episode_end, column_name, count(*) OVER suspect AS distinct_values,
-       cell AS top_value, count(*) AS top_failures, top_failures / sum(top_failures) OVER suspect AS top_share
-FROM (
-    SELECT region, episode_start, episode_end,
+WITH cells AS (
+    SELECT region, transaction_datetime, transaction_status,
            unnest(['city', 'product_category', 'product_id', 'user_id']) AS column_name,
            unnest([city, product_category, product_id::VARCHAR, user_id::VARCHAR]) AS cell
-    FROM ({FAILURE_EPISODES_SQL}) JOIN {sql.FAILURES} USING (region)
-    WHERE transaction_datetime >= episode_start AND transaction_datetime < episode_end
+    FROM {sql.VALID}
+), shared AS (
+    SELECT *, count(*) OVER (PARTITION BY region, column_name, cell)
+              / count(*) OVER (PARTITION BY region, column_name) AS usual_share
+    FROM cells
 )
-GROUP BY region, episode_start, episode_end, column_name, cell
+SELECT region, episode_start, episode_end, column_name, count(*) OVER suspect AS distinct_values,
+       cell AS top_value, count(*) AS top_failures, top_failures / sum(top_failures) OVER suspect AS top_share,
+       usual_share, top_share / usual_share AS lift
+FROM ({FAILURE_EPISODES_SQL}) JOIN shared USING (region)
+WHERE {sql.IS_FAILED} AND transaction_datetime >= episode_start AND transaction_datetime < episode_end
+GROUP BY region, episode_start, episode_end, column_name, cell, usual_share
 WINDOW suspect AS (PARTITION BY region, episode_start, column_name)
 QUALIFY row_number() OVER (suspect ORDER BY top_failures DESC, cell NULLS FIRST) = 1
 """
@@ -196,8 +202,8 @@ FROM (
         WHERE later.user_id = visits.user_id AND later.purchase_date - visits.purchase_date BETWEEN 1 AND 7
     ) AS returned
     FROM visits
-)
-WHERE purchase_date + 7 <= (SELECT max(purchase_date) FROM visits) GROUP BY 1, 2
+), {sql.OPERATING_SPAN}
+WHERE purchase_date BETWEEN first_hour::DATE AND last_hour::DATE - 7 GROUP BY 1, 2
 """
 
 

@@ -26,28 +26,33 @@ GROUP BY 1, 2
 
 
 def settlement_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per region, how the pending purchases ended, how long they waited, and the money that is still open."""
-    return delivery.settlement_outcomes(Dataset(spark, data_dir).valid_messages())
+    """Per region, how past and new pending purchases ended, how long they waited, and the money still open."""
+    dataset = Dataset(spark, data_dir)
+    return delivery.settlement_outcomes(dataset.valid_purchases(), dataset.valid_messages())
 
 
 SETTLEMENT_OUTCOMES_SQL = f"""
-WITH pending AS (
-    SELECT * FROM {sql.VALID_FEED}
+WITH records AS (
+    SELECT *, 'purchases' AS origin, transaction_datetime AS received_at FROM {sql.VALID}
+    UNION ALL BY NAME SELECT *, 'feed' AS origin FROM {sql.VALID_FEED}
+), pending AS (
+    SELECT * FROM records
     WHERE transaction_status = 'Pending'
       AND user_id IS NOT NULL AND product_id IS NOT NULL AND transaction_datetime IS NOT NULL
     QUALIFY row_number() OVER (
-        PARTITION BY user_id, product_id, transaction_datetime ORDER BY received_at, message_id
+        PARTITION BY user_id, product_id, transaction_datetime
+        ORDER BY origin DESC, received_at, message_id, region NULLS FIRST, purchase_amount
     ) = 1
 ), settlements AS (
     SELECT user_id, product_id, transaction_datetime, min(received_at) AS settled_at,
-           list(transaction_status ORDER BY received_at, message_id) AS verdicts
-    FROM {sql.VALID_FEED} WHERE transaction_status <> 'Pending' GROUP BY 1, 2, 3
+           list(transaction_status ORDER BY origin DESC, received_at, message_id, transaction_status) AS verdicts
+    FROM records WHERE transaction_status <> 'Pending' GROUP BY 1, 2, 3
 )
-SELECT region, count(*) AS pending_purchases, count(*) FILTER (verdicts[-1] = 'Success') AS succeeded,
+SELECT region, origin, count(*) AS pending_purchases, count(*) FILTER (verdicts[-1] = 'Success') AS succeeded,
        count(*) FILTER (verdicts[-1] = 'Failed') AS failed, count(*) - count(verdicts) AS still_open,
        count(*) FILTER (list_unique(verdicts) = 2) AS overturned,
        avg(greatest(epoch_us(settled_at) - epoch_us(received_at), 0) / 1e6) FILTER (verdicts IS NOT NULL)
        AS mean_wait_seconds,
        {sql.finite_sum("(CASE WHEN verdicts IS NULL THEN purchase_amount END)")} AS open_amount
-FROM pending LEFT JOIN settlements USING (user_id, product_id, transaction_datetime) GROUP BY region
+FROM pending LEFT JOIN settlements USING (user_id, product_id, transaction_datetime) GROUP BY region, origin
 """

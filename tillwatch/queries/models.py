@@ -1,6 +1,6 @@
 """The models, trained on the purchases."""
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +30,8 @@ def hourly_load_forecast(spark: SparkSession, data_dir: str, start: datetime = F
 def forecast_breaches(spark: SparkSession, data_dir: str, start: datetime = FORECAST_START) -> DataFrame:
     """The hours of the forecast week with far more failures, or far more or less traffic, than expected."""
     valid = Dataset(spark, data_dir).valid_purchases()
-    week = valid.filter(F.col(TIME) >= F.lit(start))
+    # One more hour is read, whose traffic shows that the last hour of the week is complete.
+    week = valid.filter((F.col(TIME) >= F.lit(start)) & (F.col(TIME) < F.lit(start + timedelta(weeks=1, hours=1))))
     return forecast.forecast_breaches(forecast.forecast_hourly_load(valid, start), week)
 
 

@@ -81,6 +81,18 @@ CITY_RATIOS = f"""(
 )"""
 HOURLY_COUNTS = f"(SELECT region, bucket_start, failed_count FROM {hourly_failures(VALID)})"
 
+OPERATING_SPAN = f"""(
+    WITH hours AS (
+        SELECT {HOUR} AS hour, count(*) AS n FROM {VALID} WHERE transaction_datetime IS NOT NULL GROUP BY 1
+    ), regular AS (
+        SELECT hour, hour > lag(hour) OVER (ORDER BY hour) + to_hours(greatest(168, count(*) OVER ())) AS after_break
+        FROM hours WHERE 10 * n >= (SELECT median(n) FROM (SELECT n, unnest(range(ceil(sqrt(n))::INT)) FROM hours))
+    )
+    SELECT min(hour) AS first_hour, max(hour) AS last_hour
+    FROM (SELECT hour, count(*) FILTER (after_break) OVER (ORDER BY hour) AS run FROM regular)
+    GROUP BY run ORDER BY count(*) DESC, run DESC LIMIT 1
+)"""
+
 
 def parsed_id(text: str) -> str:
     """Optionally signed digits within 64 bits, else null."""
