@@ -9,12 +9,13 @@ from tests.builders import write_awkward_dataset, write_dataset
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory) -> Iterator[SparkSession]:
     """A session whose zone is half an hour off the UTC hours, so that any reliance on it shows."""
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Asia/Kolkata")
+        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         # On tiny inputs nearly all time goes into compiling plans, which these settings cut.
@@ -50,6 +51,8 @@ def configure(spark):
 @pytest.fixture(scope="session")
 def sample_data() -> str:
     """A data folder with some 36,000 realistic purchases."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

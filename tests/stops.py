@@ -16,7 +16,7 @@ class Stopped(Exception):
 
 @contextmanager
 def stop_after_write(number: int) -> Iterator[list[str]]:
-    """Abort the block right after its ``number``-th Parquet write or marker file; yield the writes made."""
+    """Abort the block right after its ``number``-th Parquet write or version file; yield the writes made."""
     writes, numbers = [], count(1)
 
     def counted(write):
@@ -30,7 +30,8 @@ def stop_after_write(number: int) -> Iterator[list[str]]:
 
     with (
         patch.object(DataFrameWriter, "parquet", counted(DataFrameWriter.parquet)),
-        patch.object(Location, "touch", counted(Location.touch)),
+        patch.object(DataFrameWriter, "insertInto", counted(DataFrameWriter.insertInto)),
+        patch.object(Location, "write_text", counted(Location.write_text)),
     ):
         try:
             yield writes

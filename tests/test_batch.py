@@ -10,6 +10,8 @@ import pytest
 from tests.builders import HEADER, at, failure, purchase, write_files, write_parquet
 from tests.compare import assert_rows, tuples
 from tests.stops import stop_after_write
+from tillwatch.operators.reconcile import ReconciliationError
+from tillwatch.plans import batch
 from tillwatch.plans.batch import run_batch
 from tillwatch.plans.published import read_output
 from tillwatch.queries.inputs import legacy_conform
@@ -128,3 +130,39 @@ def test_a_conformed_archive_is_accepted_as_input(spark, paths, awkward_data):
     converted = legacy_conform(spark, awkward_data).inputFiles()[0].rpartition("/")[0]
     report = run_batch(spark, Settings(replace(paths, parquet_input=converted)))
     assert report.profile.row_counts == {"input_rows": 6, "valid_rows": 3, "rejected_rows": 3, "indeterminate_rows": 0}
+
+
+def test_the_report_gives_the_stored_types(spark, paths, awkward_data):
+    report = run_batch(spark, Settings(replace(paths, parquet_input=f"{awkward_data}/purchases_reseller.parquet")))
+    assert [check.column_name for check in report.profile.type_checks if not check.matches] == ["city"]
+    assert any(line.startswith("column city: absent (expected string)") for line in report.lines())
+
+
+def test_a_run_that_fails_in_mid_read_leaves_the_last_outputs_whole(spark, paths, tmp_path):
+    run_batch(spark, Settings(paths), "csv")
+    # Made up for the test: an archive that is none.
+    Path(paths.csv_input, "broken.csv.gz").write_bytes(b"not compressed at all")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        run_batch(spark, Settings(paths), "csv")
+    assert_published(spark, paths)
+    assert {entry.name for entry in (tmp_path / "out").iterdir()} == {"curated", "rejected", "analytics"}
+
+
+def test_curated_rows_that_differ_from_the_input_fail_the_run_before_the_analytics(spark, paths, monkeypatch):
+    read_parquet = batch.read_parquet
+    monkeypatch.setattr(batch, "read_parquet", lambda *args: read_parquet(*args).filter("region = 'N'"))
+    with pytest.raises(ReconciliationError, match="has 3 rows"):
+        run_batch(spark, Settings(paths))
+    assert not Path(paths.analytics_output).exists()
+
+
+def test_a_run_without_valid_rows_replaces_all_earlier_rows_and_findings(spark, paths, tmp_path):
+    paths = replace(paths, findings_output=str(tmp_path / "findings"))
+    run_batch(spark, Settings(paths, STANDARD))
+    assert ("spike_threshold", "S", 1.0) in tuples(read_output(spark, paths, "findings"))
+
+    write_parquet(Path(paths.parquet_input), REJECTED)
+    run_batch(spark, Settings(paths, STANDARD))
+    findings = read_output(spark, paths, "findings").filter("finding NOT IN ('null_count', 'type_matches')")
+    assert tuples(findings) == [("grand_total", None, None)]
+    assert tuples(spark.read.parquet(paths.curated_output)) == []

@@ -10,6 +10,7 @@ from tests.compare import assert_matches_sql
 from tillwatch.cli import main
 from tillwatch.queries.catalog import CATALOG
 from tillwatch.settings import STANDARD, Detection, Paths, Settings
+from tillwatch.sources.versioned import VersionedTables
 
 
 def test_the_example_settings_are_the_standard_ones():
@@ -64,14 +65,31 @@ def test_merge_takes_only_new_loads(spark, awkward_data, tmp_path, capsys):
     command = ["merge", "product-totals", "--table", str(tmp_path / "totals")]
     command += ["--history", f"{awkward_data}/purchases.parquet", "--feed", f"{awkward_data}/purchase_feed.parquet"]
     main(command)
-    main(command)
+    main([*command, "--export", str(tmp_path / "plain")])
     assert capsys.readouterr().out.splitlines() == ["merged loads: [1, 2, 3]", "merged loads: []"]
-    stored = spark.read.parquet(str(tmp_path / "totals"))
+    stored = spark.read.parquet(str(tmp_path / "plain"))
     assert_matches_sql(stored, CATALOG["incremental_product_merge"].sql, awkward_data)
 
+    small_files = {str(file) for file in (tmp_path / "totals").rglob("*.parquet")}
+    main(["compact", "--table", str(tmp_path / "totals")])
+    main(["obsolete-files", "--table", str(tmp_path / "totals")])
+    assert set(capsys.readouterr().out.splitlines()) == small_files
+
+
+def test_sources_are_consolidated_under_their_names(spark, awkward_data, tmp_path):
+    main(["consolidate", "--source", f"archive={awkward_data}/purchases_legacy.parquet", "--table", str(tmp_path)])
+    curated = VersionedTables.open(spark, str(tmp_path)).read("curated")
+    assert [row.source_table for row in curated.collect()] == ["archive"] * 3
+
+
+def test_the_home_folder_is_expanded_in_the_temporary_folder():
+    settings = Settings.from_mapping({"spark": {"local_temp_dir": "~/spill"}})
+    assert settings.spark_options == {"spark.local.dir": str(Path.home() / "spill")}
+
 
 def test_stream_runs_until_it_has_caught_up(spark, awkward_data, tmp_path):
-    main(["stream", "spike-alerts", "--input", f"{awkward_data}/purchase_feed.parquet", "--output", str(tmp_path)])
+    folders = ["--output", str(tmp_path / "job"), "--export", str(tmp_path / "alerts")]
+    main(["stream", "spike-alerts", "--input", f"{awkward_data}/purchase_feed.parquet", *folders])
     assert_matches_sql(spark.read.parquet(str(tmp_path / "alerts")), CATALOG["stream_spike_alerts"].sql, awkward_data)
 
 

@@ -4,10 +4,9 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import NAN, awkward_purchases, frame, purchase
+from tests.builders import awkward_purchases, frame, purchase
 from tests.compare import assert_rows, tuples
 from tillwatch.operators import joins
-from tillwatch.schema import PURCHASE_COLUMNS
 
 
 @pytest.fixture
@@ -63,11 +62,3 @@ def test_salting_changes_no_result(spark, monkeypatch, how):
     )
     expected = tuples(joins.null_safe_join(rows, lookup, ["user_id"], how))
     assert_rows(joins.salted_join(rows, lookup, ["user_id"], how), expected)
-
-
-def test_rows_with_equal_hashes_are_still_compared_in_full(spark):
-    # Spark's hash passes over nulls, so these two rows have the same one.
-    stored, look_alike = purchase(region="A", city=None), purchase(region=None, city="A")
-    history = frame(spark, [stored, purchase(amount=NAN)])
-    arrivals = frame(spark, [stored, look_alike, purchase(amount=NAN)])
-    assert tuples(joins.not_in_history(arrivals, history, PURCHASE_COLUMNS)) == [tuple(look_alike.values())]

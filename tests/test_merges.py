@@ -5,14 +5,19 @@ from itertools import count
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import FEED, at, failure, frame, message, purchase
-from tests.compare import assert_matches_sql, assert_rows, tuples
+from tests.builders import FEED, INF, NAN, at, failure, frame, message, purchase
+from tests.compare import assert_matches_sql, assert_rows, run_sql, tuples
 from tests.stops import stop_after_write
+from tillwatch.plans.daily_close import DailyClose
 from tillwatch.plans.hourly_failures import HourlyFailures
 from tillwatch.plans.product_totals import ProductTotals
 from tillwatch.plans.status_upsert import CuratedPurchases
 from tillwatch.queries import runs
+from tillwatch.queries.sql_parts import VALID, VALID_FEED, finite_sum
+from tillwatch.sources import versioned
 from tillwatch.sources.dataset import Dataset
+from tillwatch.sources.storage import Location
+from tillwatch.workspace import shared_folder
 
 FINAL_TABLES = {
     ProductTotals: runs.INCREMENTAL_PRODUCT_MERGE_SQL,
@@ -38,7 +43,7 @@ def test_restart_after_a_stop_at_any_write(spark, awkward_data, tmp_path, job):
         assert_matches_sql(run(path), FINAL_TABLES[job], awkward_data)
         if len(writes) < stop:
             break
-    assert len(writes) >= 6
+    assert writes.count("write_text") == 2 <= writes.count("parquet")
 
 
 def test_catch_up_resumes_with_the_first_unfinished_load(spark, awkward_data, tmp_path):
@@ -78,7 +83,7 @@ def test_upsert_rules(spark, tmp_path):
     ]
     curated = CuratedPurchases(spark, str(tmp_path / "curated"))
     curated.start_from(frame(spark, stored))
-    other_day = set((tmp_path / "curated").glob("*2024-03-10/*"))
+    other_day = curated.tables.files("curated", ["2024-03-10"])
     curated.merge("feed", frame(spark, messages, FEED))
 
     assert_rows(
@@ -93,7 +98,7 @@ def test_upsert_rules(spark, tmp_path):
         ],
     )
     assert_rows(curated.read_set_aside().select("message_id"), [(15,), (16,), (17,)])
-    assert other_day and other_day == set((tmp_path / "curated").glob("*2024-03-10/*"))
+    assert other_day and other_day == curated.tables.files("curated", ["2024-03-10"])
 
 
 def test_backfill_marks_what_it_changed(spark, tmp_path):
@@ -116,3 +121,72 @@ def test_history_cannot_follow_messages(spark, tmp_path):
     with pytest.raises(ValueError, match="cannot start from history"):
         curated.start_from(frame(spark, [purchase()]))
     assert curated.read().filter(F.col("message_id") == 1).count() == 1
+
+
+def load(spark, *rows):
+    return frame(spark, [message(number, at(90), row) for number, row in enumerate(rows)], FEED)
+
+
+def test_a_load_that_has_changed_since_it_was_merged_is_refused(spark, tmp_path):
+    totals = ProductTotals(spark, str(tmp_path / "totals"))
+    totals.catch_up(load(spark, purchase()))
+    with pytest.raises(ValueError, match="merged with 1 rows and now has 2"):
+        totals.catch_up(load(spark, purchase(), purchase()))
+
+
+def test_an_upsert_rewrites_only_the_files_with_a_replaced_row_and_leaves_nothing_behind(spark, tmp_path):
+    curated = CuratedPurchases(spark, str(tmp_path / "curated"))
+    curated.start_from(frame(spark, [purchase(user=user) for user in range(50)]))
+    history = set(curated.tables.files("curated"))
+
+    curated.merge("inserts", load(spark, purchase("Pending", user=70), purchase(user=71)))
+    inserted = set(curated.tables.files("curated")) - history
+    assert curated.tables.read("curated", list(inserted)).count() == 2
+    curated.merge("settlement", load(spark, failure(user=70)))
+
+    files = set(curated.tables.files("curated"))
+    assert history < files and not inserted & files and curated.read().count() == 52
+    assert curated.tables.obsolete_files() == Location(spark, f"{shared_folder(spark)}/upsert-*").matches() == []
+
+
+def test_product_totals_store_each_load_alone_until_they_are_folded(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "SPARE_PIECES", 2)
+    totals = ProductTotals(spark, str(tmp_path / "totals"))
+    totals.start_from(frame(spark, [purchase(product=product) for product in range(50)]))
+    stored_rows = []
+    for name in "abcd":
+        totals.merge(name, load(spark, purchase(), purchase()))
+        stored_rows.append(totals.tables.read("totals").count())
+    assert stored_rows == [51, 52, 50, 51]
+    assert tuples(totals.read().filter("product_id = 1")) == [(1, "Books", 9, 90.0, 1)]
+
+
+def test_the_daily_close_takes_back_nan_infinite_and_huge_amounts_and_emptied_groups(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "SPARE_PIECES", 0)
+    close = DailyClose(spark, str(tmp_path / "close"))
+    past = [purchase("Pending", amount, user=user) for user, amount in enumerate([NAN, INF, 1e300])]
+    past += [failure(user=3, region="Gone", category="Gone"), purchase(amount=0.25, user=9)]
+    close.start_from(frame(spark, past))
+    settlements = load(spark, *(purchase(amount=1.0, user=user) for user in range(4)))
+    before = tuples(close.read_analytics())
+
+    with stop_after_write(8):
+        close.merge("settlements", settlements)
+    assert_rows(close.read_analytics(), before)
+    assert close.merge("settlements", settlements) and not close.merge("settlements", settlements)
+    assert_rows(
+        close.read_analytics(),
+        [
+            ("sales_by_region", "N", None, None, None, None, 4.25),
+            ("failed_ratio", "N", None, None, None, 5, 0.0),
+            ("top_products", None, 1, "Books", None, 5, 4.25),
+        ],
+    )
+
+
+def test_compaction_keeps_every_row_and_leaves_one_file_for_a_small_day(spark, data_dir):
+    statement = f"""
+        SELECT transaction_datetime::DATE, count(*), {finite_sum("purchase_amount")}, count(DISTINCT [batch_no]), 1
+        FROM ({VALID} UNION ALL BY NAME {VALID_FEED}) GROUP BY 1
+    """
+    assert_rows(runs.curated_compaction(spark, data_dir).drop("bytes_after"), tuples(run_sql(statement, data_dir)))

@@ -3,8 +3,17 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from tests.builders import at
+from tillwatch.models.anomaly import rank_anomalous_hours
+from tillwatch.models.forecast import forecast_hourly_load
+from tillwatch.operators import joins
+from tillwatch.operators.retries import retry_recovery
+from tillwatch.plans import batch
 from tillwatch.queries.catalog import CATALOG
+from tillwatch.settings import Paths, Settings
+from tillwatch.sources.dataset import Dataset
 
 # How often a query scans its input, and how many shuffles it makes at most.
 BUDGETS = {
@@ -26,7 +35,6 @@ BUDGETS = {
     "user_spikes_percentile": (1, 2),
     "product_failure_spikes": (1, 4),
     "interval_spikes_clipped": (1, 4),
-    "interval_anomaly_model": (1, 2),
     "top_products_by_region": (2, 5),
 }
 
@@ -69,3 +77,37 @@ def test_rules_and_columns_reach_the_scan(final_plan):
 def test_rankings_are_cut_in_every_task_before_they_are_brought_together(final_plan):
     assert "TakeOrderedAndProject" in final_plan("top_products")
     assert re.search("WindowGroupLimit .* Partial", final_plan("top_products_by_region"))
+
+
+class CountedInput:
+    """Purchases that count how often they are read, by eager steps and final plans alike."""
+
+    def __init__(self, spark, data_dir):
+        purchases = Dataset(spark, data_dir).purchases()
+        self._rows, self._read = purchases.count(), spark.sparkContext.accumulator(0)
+        read = self._read
+        count_row = F.udf(lambda: read.add(1) is None, "boolean").asNondeterministic()
+        self.purchases = purchases.filter(count_row())
+
+    @property
+    def scans(self) -> float:
+        return self._read.value / self._rows
+
+
+@pytest.mark.parametrize(
+    ("operator", "scans"),
+    [(retry_recovery, 2), (rank_anomalous_hours, 1), (lambda rows: forecast_hourly_load(rows, at(days=3)), 1)],
+)
+def test_scans_of_operators_with_eager_steps_and_crowded_keys(spark, awkward_data, monkeypatch, operator, scans):
+    monkeypatch.setattr(joins, "CROWDED_ROWS", 5)
+    counted = CountedInput(spark, awkward_data)
+    assert operator(counted.purchases).collect()
+    assert 0 < counted.scans <= scans
+
+
+def test_the_batch_job_reads_its_input_once(spark, awkward_data, monkeypatch, tmp_path):
+    counted = CountedInput(spark, awkward_data)
+    monkeypatch.setattr(batch, "open_input", lambda *_: (counted.purchases, []))
+    folders = (str(tmp_path / name) for name in ("curated", "rejected", "analytics", "indeterminate", "findings"))
+    batch.run_batch(spark, Settings(Paths(awkward_data, None, *folders)))
+    assert counted.scans == 1

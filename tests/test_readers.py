@@ -23,10 +23,12 @@ from tests.builders import (
 from tests.compare import assert_rows, run_sql, tuples
 from tillwatch.functions.parsing import cell_count, parse_amount, parse_id, parse_time
 from tillwatch.operators import csv_audit
+from tillwatch.operators.quality import conform_layouts
 from tillwatch.queries.sql_parts import CSV_PURCHASES
 from tillwatch.schema import PURCHASE_SCHEMA
 from tillwatch.sources.csv_lines import read_csv_lines
-from tillwatch.sources.readers import read_csv, read_purchases, stream_csv, stream_feed
+from tillwatch.sources.layouts import check_layouts
+from tillwatch.sources.readers import read_csv, read_layouts, read_purchases, stream_csv, stream_feed
 
 IDS = {"7": 7, "+007": 7, "-9223372036854775808": -(2**63)} | dict.fromkeys(
     ["9223372036854775808", "7301.0", "1e3", "NULL", "-", "", "7\n", "\u0667"]
@@ -80,10 +82,20 @@ def test_a_bad_cell_never_affects_the_others(spark, tmp_path):
     )
 
 
-def test_an_export_that_lost_its_line_breaks_is_read_and_reported(spark, tmp_path):
-    files = {"a.csv": [HEADER, "1,1,Books,2024-03-09 00:00:00,10,N,A,Success," * 5000]}
+@pytest.mark.parametrize("category", ["Books", '"Books"'])
+def test_an_export_that_lost_its_line_breaks_is_read_and_reported(spark, tmp_path, category):
+    files = {"a.csv": [HEADER, f"1,1,{category},2024-03-09 00:00:00,10,N,A,Success," * 250_000]}
     assert_rows(read_purchases(spark, write_files(tmp_path, files), "csv"), [purchase().values()])
-    assert tuples(csv_audit.malformed_lines(frame(spark, numbered(files), LINES)).select("cell_count")) == [(40_001,)]
+    malformed = csv_audit.malformed_lines(read_csv_lines(spark, str(tmp_path)))
+    assert tuples(malformed.select("cell_count")) == [(2_000_001,)]
+
+
+def test_lines_without_a_visible_character_are_skipped_and_inner_quotes_are_kept(spark, tmp_path):
+    lines = ["\t", HEADER, " \t\x01", '"1",,"5"" disk, blue",,,3" disk,"""A""","cut, off']
+    assert_rows(
+        read_purchases(spark, write_files(tmp_path, {"a.csv": lines}), "csv"),
+        [(1, None, '5" disk, blue', None, None, '3" disk', '"A"', "cut, off")],
+    )
 
 
 def test_files_and_stored_lines_read_alike(spark, tmp_path, awkward_data):
@@ -106,6 +118,8 @@ def test_a_reordered_header_swaps_values_unless_it_is_enforced(spark, tmp_path):
     assert tuples(read_csv(spark, path).select("region", "city")) == [("A", "N")]
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         read_csv(spark, path, enforce_header=True).collect()
+    sound = write_files(tmp_path / "sound", {"a.csv": [HEADER, "1,10"]})
+    assert tuples(read_csv(spark, sound, enforce_header=True).select("product_id")) == [(10,)]
 
 
 def test_header_states(spark):
@@ -148,6 +162,18 @@ def test_incompatible_parquet_types_are_refused_at_once(spark, awkward_data):
         read_purchases(spark, f"{awkward_data}/purchases_legacy.parquet")
 
 
+def test_one_drifted_file_among_many_shows_and_is_refused(spark, tmp_path):
+    for number in range(12):
+        write_parquet(tmp_path / f"{number}.parquet", [purchase()])
+    pq.write_table(pa.table({"user_id": ["007"]}), tmp_path / "5 [old] 100%.parquet")
+    layouts = read_layouts(spark, str(tmp_path))
+    assert [len(layout.files) for layout in layouts] == [12, 1]
+    assert check_layouts(layouts)[:2] == [("user_id", "bigint", "string"), ("product_id", "bigint", None)]
+    assert_rows(conform_layouts(spark, layouts).select("user_id"), [(1,)] * 12 + [(7,)])
+    with pytest.raises(ValueError, match="old.*user_id is string, not bigint"):
+        read_purchases(spark, str(tmp_path))
+
+
 def test_unknown_format_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="Unknown source format"):
         read_purchases(spark, write_parquet(tmp_path / "in.parquet", []), "json")

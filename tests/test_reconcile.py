@@ -34,10 +34,9 @@ def test_cross_check_describes_exactly_the_rows_it_returns(spark, data_dir):
 
 
 @pytest.mark.parametrize("amount", [0.1, 5e-324, 1e300, INF, NAN])
-def test_quick_cross_check_takes_only_the_first_rows_and_alters_no_amount(spark, amount):
-    figures = reconcile.quick_cross_check(frame(spark, [purchase("Failed", amount)] * 5), size=2)
-    assert repr(list(figures.values())) == repr([2, 2 * amount, 2 * amount, 1.0, True])
-    assert reconcile.quick_cross_check(frame(spark, [])) == {}
+def test_the_totals_of_a_sample_match_for_extreme_amounts(spark, amount):
+    sample = reconcile.sample_cross_check(frame(spark, [purchase("Failed", amount)] * 5), size=2)
+    assert repr(sample.first()[8:]) == repr((2, 2 * amount, 2 * amount, 1.0, True))
 
 
 @pytest.mark.parametrize(

@@ -3,6 +3,7 @@
 import os
 import shutil
 from itertools import count
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,6 +13,7 @@ from tests.builders import FEED, HEADER, at, failure, message, purchase, write_f
 from tests.compare import assert_matches_sql, assert_rows, tuples
 from tests.stops import stop_after_write
 from tillwatch.queries import streams
+from tillwatch.sources import versioned
 from tillwatch.sources.readers import stream_csv, stream_feed
 from tillwatch.streaming.ingest import CsvIngestStream, DistinctStream, SplitStream
 from tillwatch.streaming.metrics import HourlyFailuresStream, RegionMetricsStream, SpikeAlertStream, TopProductsStream
@@ -105,9 +107,9 @@ def test_delivering_the_feed_twice_adds_no_row(spark, awkward_data, messages, in
 def test_files_of_a_write_that_was_killed_are_not_published_by_its_replay(spark, inbox, tmp_path):
     # Where Hadoop keeps the file of a finished task until the whole write is committed.
     task = tmp_path / "job" / "rows" / "_temporary" / "0" / "task_20240309000000_0001_m_000000"
-    write_parquet(task / "purchase_date=2024-03-09" / "part-0.parquet", [purchase()])
+    write_parquet(task / "outcome=curated" / "micro_batch=0" / "part-0.parquet", [purchase()])
     inbox.deliver([message(1, at(1), purchase())])
-    assert_rows(DistinctStream(spark, str(tmp_path / "job")).catch_up(inbox.stream()), [purchase().values()])
+    assert tuples(SplitStream(spark, str(tmp_path / "job")).catch_up(inbox.stream()).select("message_id")) == [(1,)]
 
 
 def test_an_hour_closes_exactly_two_hours_after_its_end(spark, inbox, tmp_path):
@@ -132,23 +134,43 @@ def test_a_product_that_left_the_ranking_returns_with_its_full_total(spark, inbo
         assert tuples(job.catch_up(inbox.stream()).select("product_id", "units_sold")) == [best]
 
 
-def test_product_totals_are_kept_on_disk_without_changing_the_session(spark, inbox, tmp_path):
+@pytest.mark.parametrize("job", [DistinctStream, PendingTimeoutStream])
+def test_single_purchases_are_remembered_on_disk_without_changing_the_session(spark, inbox, tmp_path, job):
     inbox.deliver([message(1, at(1), purchase())])
-    query = TopProductsStream(spark, str(tmp_path / "job")).start(inbox.stream())
+    query = job(spark, str(tmp_path / "job")).start(inbox.stream())
     query.awaitTermination()
     assert "rocksdbPutCount" in query.lastProgress.stateOperators[0].customMetrics
-    assert [spark.conf.get(key, None) for key in TopProductsStream.default_options] == [None, None]
-
-
-@pytest.mark.parametrize(("job", "windows"), [(TopProductsStream, 1), (HourlyFailuresStream, 1), (SpikeAlertStream, 4)])
-def test_a_horizon_frees_old_state_and_keeps_its_results(spark, inbox, tmp_path, job, windows):
-    for day in (0, 40):
-        inbox.deliver([message(day + copy, at(days=day), failure(at(days=day))) for copy in range(5)])
-    bounded = job(spark, str(tmp_path / "job"), horizon="30 days")
-    query = bounded.start(inbox.stream())
-    query.awaitTermination()
-    assert query.lastProgress.stateOperators[0].numRowsTotal == windows
-    assert bounded.read().count() == 2 * windows
+    assert [spark.conf.get(key, None) for key in job.default_options] == [None, None]
+
+
+@pytest.mark.parametrize(
+    ("job", "result_rows"), [(DistinctStream, 100), (PendingTimeoutStream, 95), (TopProductsStream, 5)]
+)
+def test_late_rows_in_every_batch_neither_reread_history_nor_pile_up_files(
+    spark, configure, inbox, tmp_path, monkeypatch, job, result_rows
+):
+    configure({"spark.sql.shuffle.partitions": "1"})
+    for batch in range(20):
+        late = [purchase("Pending", user=batch, product=product) for product in range(5)]
+        inbox.deliver([message(5 * batch + place, at(days=batch), row) for place, row in enumerate(late)])
+    stream, rows_read = job(spark, str(tmp_path / "job")), []
+    read, write_change = stream.tables.read, stream.write_change
+
+    def counted_read(*args):
+        rows = read(*args)
+        rows_read[-1] += sum(pq.read_metadata(file).num_rows for file in rows.inputFiles())
+        return rows
+
+    def counted_change(batch):
+        rows_read.append(0)
+        with patch.object(stream.tables, "read", counted_read):
+            return write_change(batch)
+
+    monkeypatch.setattr(stream, "write_change", counted_change)
+    assert stream.catch_up(inbox.stream()).count() == result_rows
+    assert len(rows_read) == 20 and max(rows_read[10:]) <= max(rows_read[:10])
+    assert all(len(stream.tables.files(table)) <= 1 + versioned.SPARE_PIECES for table in job.schemas)
+    assert stream.tables.obsolete_files() == []
 
 
 def test_timeouts_step_by_step(spark, inbox, tmp_path):

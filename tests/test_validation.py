@@ -8,6 +8,7 @@ from tests.builders import INF, NAN, at, frame, purchase, write_parquet
 from tests.compare import assert_rows, tuples
 from tillwatch.functions.rules import outcome
 from tillwatch.operators import quality, validation
+from tillwatch.schema import check_types
 from tillwatch.sources.readers import read_parquet
 
 OUTCOMES = [
@@ -114,7 +115,7 @@ def test_conform_casts_other_types_and_fills_absent_columns(spark):
         {"user_id": ["007", "x", ""], "product_id": [3.0, 1e30, None], "purchase_amount": ["1e2", "$1", None]}
     )
     conformed = quality.conform(spark.createDataFrame(archive))
-    assert all(matches for *_, matches in tuples(quality.type_report(conformed)))
+    assert all(matches for *_, matches in tuples(quality.type_report(spark, check_types(conformed.schema))))
     assert_rows(
         conformed.select("user_id", "product_id", "purchase_amount", "city", "lost_cells"),
         [(7, 3, 100.0, None, 0), (None, None, None, None, 3), (None, None, None, None, 0)],

@@ -53,6 +53,9 @@ def test_broadcast_goes_by_measured_bytes(spark, configure, monkeypatch, capsys,
         "csv_parquet_reconcile",
         "episode_causes",
         "missing_label_repair",
+        "failed_retry_recovery",
+        "settlement_outcomes",
+        "daily_close_run",
     ],
 )
 def test_results_are_the_same_when_nothing_may_be_broadcast(spark, configure, monkeypatch, awkward_data, name):

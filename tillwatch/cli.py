@@ -9,8 +9,11 @@ from pyspark.sql import SparkSession
 
 from tillwatch.models.risk import RiskModel
 from tillwatch.operators.csv_audit import header_audit, malformed_lines
-from tillwatch.operators.quality import conform
+from tillwatch.operators.quality import conform_layouts
 from tillwatch.plans.batch import run_batch
+from tillwatch.plans.consolidation import ConsolidatedHistory
+from tillwatch.plans.curated_log import CuratedLog
+from tillwatch.plans.daily_close import DailyClose
 from tillwatch.plans.hourly_failures import HourlyFailures
 from tillwatch.plans.product_totals import ProductTotals
 from tillwatch.plans.status_upsert import CuratedPurchases
@@ -20,16 +23,18 @@ from tillwatch.settings import Settings
 from tillwatch.sources.csv_lines import read_csv_lines
 from tillwatch.sources.readers import (
     SOURCE_FORMATS,
-    read_as_stored,
+    read_layouts,
     read_parquet,
     read_purchases,
     stream_csv,
     stream_feed,
 )
 from tillwatch.sources.sinks import overwrite, require_safe_outputs
+from tillwatch.sources.versioned import VersionedTables
 from tillwatch.streaming.ingest import CsvIngestStream, DistinctStream, SplitStream
 from tillwatch.streaming.metrics import HourlyFailuresStream, RegionMetricsStream, SpikeAlertStream, TopProductsStream
 from tillwatch.streaming.timeouts import PendingTimeoutStream
+from tillwatch.workspace import scratch_folder
 
 # What a session started from here gets, unless the settings file or --conf says otherwise.
 SESSION_DEFAULTS = {
@@ -42,7 +47,13 @@ SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
-MERGES = {"product-totals": ProductTotals, "hourly-failures": HourlyFailures, "statuses": CuratedPurchases}
+MERGES = {
+    "product-totals": ProductTotals,
+    "hourly-failures": HourlyFailures,
+    "statuses": CuratedPurchases,
+    "daily-close": DailyClose,
+    "append": CuratedLog,
+}
 
 STREAMS = {
     "split": (SplitStream, stream_feed),
@@ -61,7 +72,6 @@ STREAM_SETTINGS = {
     "limit": (int, "products in each day's ranking"),
     "grace_minutes": (int, "how long after its end an hour closes"),
     "minutes": (int, "how long a purchase may stay pending"),
-    "horizon": (str, "forget windows this old, e.g. '30 days', and drop further messages for them"),
 }
 
 
@@ -78,6 +88,10 @@ def _option(text: str) -> tuple[str, str]:
     return key, value
 
 
+def _export_folder(args: argparse.Namespace) -> dict[str, str]:
+    return {"--export": args.export} if args.export else {}
+
+
 def _batch(args: argparse.Namespace) -> None:
     settings = Settings.from_file(args.config)
     report = run_batch(_session(args, settings.spark_options), settings, args.format)
@@ -89,12 +103,29 @@ def _batch(args: argparse.Namespace) -> None:
 
 def _merge(args: argparse.Namespace) -> None:
     spark = _session(args)
-    require_safe_outputs(spark, {"--table": args.table}, filter(None, [args.feed, args.history]))
+    require_safe_outputs(spark, {"--table": args.table} | _export_folder(args), filter(None, [args.feed, args.history]))
     feed = read_parquet(spark, args.feed, FEED_SCHEMA)
     table = MERGES[args.job](spark, args.table)
     if args.history:
         table.start_from(read_purchases(spark, args.history))
     print(f"merged loads: {table.catch_up(feed)}")
+    if args.export:
+        overwrite(table.read_analytics() if isinstance(table, DailyClose) else table.read(), args.export)
+
+
+def _compact(args: argparse.Namespace) -> None:
+    tables = VersionedTables.open(_session(args), args.table)
+    for name in tables.schemas:
+        tables.compact(name)
+
+
+def _obsolete_files(args: argparse.Namespace) -> None:
+    for path in VersionedTables.open(_session(args), args.table).obsolete_files():
+        print(path)
+
+
+def _consolidate(args: argparse.Namespace) -> None:
+    ConsolidatedHistory(_session(args), args.table).build(dict(args.source))
 
 
 def _stream(args: argparse.Namespace) -> None:
@@ -104,22 +135,26 @@ def _stream(args: argparse.Namespace) -> None:
     if unknown:
         raise ValueError(f"{args.job} has no setting {', '.join(unknown)}")
     spark = _session(args)
-    require_safe_outputs(spark, {"--output": args.output}, [args.input])
-    job(spark, args.output, **settings).start(source(spark, args.input, args.max_files), args.every).awaitTermination()
+    require_safe_outputs(spark, {"--output": args.output} | _export_folder(args), [args.input])
+    stream = job(spark, args.output, **settings)
+    stream.start(source(spark, args.input, args.max_files), args.every).awaitTermination()
+    if args.export:
+        overwrite(stream.read(), args.export)
 
 
 def _audit_csv(args: argparse.Namespace) -> None:
     spark = _session(args)
     require_safe_outputs(spark, {"--output": args.output}, [args.input])
-    lines = read_csv_lines(spark, args.input)
-    overwrite(header_audit(lines), f"{args.output}/headers")
-    overwrite(malformed_lines(lines), f"{args.output}/malformed_lines")
+    with scratch_folder(spark, "csv-lines") as scratch:
+        lines = read_csv_lines(spark, args.input, scratch)
+        overwrite(header_audit(lines), f"{args.output}/headers")
+        overwrite(malformed_lines(lines), f"{args.output}/malformed_lines")
 
 
 def _conform(args: argparse.Namespace) -> None:
     spark = _session(args)
     require_safe_outputs(spark, {"--output": args.output}, [args.input])
-    overwrite(conform(read_as_stored(spark, args.input)), args.output)
+    overwrite(conform_layouts(spark, read_layouts(spark, args.input)), args.output)
 
 
 def _train_risk(args: argparse.Namespace) -> None:
@@ -165,14 +200,29 @@ def _parser() -> argparse.ArgumentParser:
     merge.add_argument("--table", required=True, help="folder of the stored table")
     merge.add_argument("--feed", required=True, help="Parquet messages of complete daily loads")
     merge.add_argument("--history", help="Parquet purchases to start the table from; loaded only once")
+    merge.add_argument("--export", help="also write the result here as a plain Parquet folder")
     merge.set_defaults(run=_merge)
 
+    consolidate = commands.add_parser("consolidate", help="build one history from Parquet sources of differing layouts")
+    consolidate.add_argument("--source", type=_option, action="append", required=True, metavar="NAME=PATH")
+    consolidate.add_argument("--table", required=True, help="folder of the stored history")
+    consolidate.set_defaults(run=_consolidate)
+
+    compact = commands.add_parser("compact", help="merge the small files of stored tables")
+    compact.add_argument("--table", required=True, help="folder of the stored tables")
+    compact.set_defaults(run=_compact)
+
+    obsolete = commands.add_parser("obsolete-files", help="list the files that stored tables no longer need")
+    obsolete.add_argument("--table", required=True, help="folder of the stored tables")
+    obsolete.set_defaults(run=_obsolete_files)
+
     stream = commands.add_parser("stream", help="keep outputs current as files arrive")
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--input", required=True, help="folder to watch")
     stream.add_argument("--output", required=True, help="folder for outputs and checkpoint; reuse it to resume")
     stream.add_argument("--every", help="keep running and look for files this often, e.g. '1 minute'")
     stream.add_argument("--max-files", type=int, help="most files per micro-batch")
+    stream.add_argument("--export", help="once caught up, also write the result here as a plain Parquet folder")
     for name, (kind, meaning) in STREAM_SETTINGS.items():
         stream.add_argument(f"--{name.replace('_', '-')}", type=kind, help=meaning)
     stream.set_defaults(run=_stream)

@@ -4,14 +4,13 @@ One product, user or cluster can have a large part of all links. Every join on s
 null-safe one, which lets Spark split it (see :func:`tillwatch.operators.joins.with_group_figures`).
 """
 
-from itertools import cycle
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.rules import is_failed, is_settled
 from tillwatch.operators.joins import null_safe_join, with_group_figures
 from tillwatch.sources.sinks import store, store_shared
+from tillwatch.sources.storage import Location
 from tillwatch.workspace import new_run_folder
 
 
@@ -44,11 +43,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     number, and a hub's neighbours are reduced by ``min`` rather than gathered. Each pass is written
     to the shared folder, which cuts the lineage and tells the optimiser the true size of the next.
     """
-    folder = new_run_folder(edges.sparkSession, "components")
-    targets = cycle([f"{folder}/even", f"{folder}/odd"])
-    edges = store(edges, next(targets))
+    spark = edges.sparkSession
+    folder = new_run_folder(spark, "components")
+    edges = store(edges, folder)
     while not _only_stars(edges):
-        edges = store(_small_star(_large_star(edges)), next(targets))
+        previous, folder = folder, new_run_folder(spark, "components")
+        edges = store(_small_star(_large_star(edges)), folder)
+        Location(spark, previous).remove()
     return edges
 
 

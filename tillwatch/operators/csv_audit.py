@@ -8,7 +8,15 @@ aggregation, so no file is ever sorted or handled by a single task.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.parsing import PARSERS, ascii_lower, cell_count, is_unparseable, split_cells, typed_purchase
+from tillwatch.functions.parsing import (
+    PARSERS,
+    ascii_lower,
+    cell_count,
+    is_unparseable,
+    split_cells,
+    typed_purchase,
+    with_cells,
+)
 from tillwatch.functions.stats import count_where
 from tillwatch.schema import PURCHASE_COLUMNS
 from tillwatch.workspace import broadcast_if_small
@@ -22,9 +30,7 @@ def _data_cells(lines: DataFrame) -> DataFrame:
     """The lines after each file's header that are not blank, with their cells as text columns."""
     filled = lines.filter(_has_content())
     headers = filled.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
-    data = filled.join(broadcast_if_small(headers), ["file_name", "line_no"], "left_anti")
-    # Later filters cannot be pushed through a generator, so each line is split once, not once per use.
-    return data.select("*", F.inline(F.array(split_cells(F.col("line_text")))))
+    return with_cells(filled.join(broadcast_if_small(headers), ["file_name", "line_no"], "left_anti"))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -52,8 +58,7 @@ def header_audit(lines: DataFrame) -> DataFrame:
     values, and a missing one loses a row. ASCII case doesn't matter.
     """
     header = ascii_lower(F.col("header_text"))
-    cells = split_cells(header)
-    found = F.array(*(cells[name] for name in PURCHASE_COLUMNS))
+    found = split_cells(header)
     expected = F.lit(list(PURCHASE_COLUMNS))
     header_state = (
         F.when(cell_count(header) != len(PURCHASE_COLUMNS), "missing")

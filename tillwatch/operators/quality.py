@@ -2,15 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwatch.functions.clock import purchase_date
 from tillwatch.functions.parsing import PARSERS, is_unparseable
 from tillwatch.functions.stats import count_where, rounded_ratio
+from tillwatch.operators.joins import union_all
 from tillwatch.operators.validation import outcome_counts
 from tillwatch.schema import PRODUCT, PURCHASE_COLUMNS, PURCHASE_SCHEMA, TypeCheck, check_types
+from tillwatch.sources.layouts import Layout
 
 
 def null_counts(names: Sequence[str]) -> Column:
@@ -26,11 +28,10 @@ def _type_columns(check: TypeCheck) -> list[Column]:
     ]
 
 
-def type_report(frame: DataFrame, expected: StructType = PURCHASE_SCHEMA) -> DataFrame:
-    """One row per expected column: does ``frame`` have it in exactly that type? No data is read."""
-    checks = check_types(frame.schema, expected)
+def type_report(spark: SparkSession, checks: Sequence[TypeCheck]) -> DataFrame:
+    """One row per expected column: is it stored in exactly that type?"""
     rows = (F.struct(F.lit(check.column_name).alias("column_name"), *_type_columns(check)) for check in checks)
-    return frame.sparkSession.range(1, numPartitions=1).select(F.inline(F.array(*rows)))
+    return spark.range(1, numPartitions=1).select(F.inline(F.array(*rows)))
 
 
 def quality_report(frame: DataFrame, expected: StructType = PURCHASE_SCHEMA) -> DataFrame:
@@ -103,8 +104,8 @@ def category_conflicts(purchases: DataFrame) -> DataFrame:
 def conform(archive: DataFrame) -> DataFrame:
     """Convert a table that fails the type check to the purchase schema, row for row.
 
-    Ids, times and amounts held as text are parsed like CSV cells, other types are cast, and absent
-    columns are null. ``lost_cells`` counts the cells of a row that held a value and ended up null.
+    Ids, times and amounts held as text are parsed like CSV cells, times without a zone are UTC, other types
+    are cast, and absent columns are null. ``lost_cells`` counts the cells that held a value and ended up null.
     """
     columns, losses = [], []
     for name, expected_type, actual_type in check_types(archive.schema):
@@ -115,9 +116,16 @@ def conform(archive: DataFrame) -> DataFrame:
         elif actual_type == "string":
             value = PARSERS[name](F.col(name))
             losses.append(is_unparseable(name))
+        elif actual_type == "timestamp_ntz":
+            value = F.concat(F.col(name).cast("string"), F.lit("Z")).try_cast(expected_type)
         else:
             value = F.col(name).try_cast(expected_type)
             losses.append(F.col(name).isNotNull() & value.isNull())
         columns.append(value.alias(name))
     lost_cells = sum((loss.cast("int") for loss in losses), F.lit(0))
     return archive.select(*columns, lost_cells.alias("lost_cells"))
+
+
+def conform_layouts(spark: SparkSession, layouts: Sequence[Layout]) -> DataFrame:
+    """:func:`conform` the files of an input, each from its own types."""
+    return union_all(*(conform(layout.read(spark)) for layout in layouts))

@@ -1,10 +1,7 @@
 """Cross-checks that reach the same figure in two ways, or compare two forms of the same data."""
 
-import json
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from tillwatch.functions.clock import interval_no, purchase_date
 from tillwatch.functions.rules import is_failed
@@ -22,6 +19,10 @@ CENTS_LIMIT = 1e16
 HALF_A_CENT = 0.005
 
 
+class ReconciliationError(RuntimeError):
+    """Two ways to the same figure disagree, so the output cannot be trusted."""
+
+
 def sample_cross_check(purchases: DataFrame, size: int = SAMPLE_ROWS) -> DataFrame:
     """A sample of ``size`` rows, each with the sample's total worked out twice and whether the two agree.
 
@@ -43,20 +44,6 @@ def sample_cross_check(purchases: DataFrame, size: int = SAMPLE_ROWS) -> DataFra
     )
 
 
-def quick_cross_check(purchases: DataFrame, size: int = SAMPLE_ROWS) -> dict[str, float]:
-    """The figures of :func:`sample_cross_check` for the first ``size`` rows read; empty without rows.
-
-    This opens only as many files as it needs, where a limit within a plan would start a task for each.
-    """
-    measured = purchases.select("purchase_amount", "transaction_status")
-    # The rows go back as a literal, because createDataFrame would start a Python worker on every core.
-    first_rows = F.lit(json.dumps([row.asDict() for row in measured.take(size)]))
-    one_row = purchases.sparkSession.range(1, numPartitions=1)
-    sample = one_row.select(F.inline(F.from_json(first_rows, ArrayType(measured.schema))))
-    figures = sample_cross_check(sample, size).drop(*measured.columns).first()
-    return figures.asDict() if figures else {}
-
-
 def totals_agree(first: Column, second: Column) -> Column:
     """Two sums are equal but for floating-point error, or are the same NaN or infinity."""
     close = F.abs(first - second) <= TOLERANCE * F.least(F.abs(first), F.abs(second))

@@ -68,9 +68,14 @@ def _best_sellers_first() -> list[Column]:
     return [F.desc("units_sold"), F.desc("revenue"), *map(F.asc_nulls_first, PRODUCT)]
 
 
+def best_sellers(totals: DataFrame, limit: int = TOP_PRODUCTS) -> DataFrame:
+    """The best rows of :func:`product_totals`. Each task keeps only its own best, so nothing is fully sorted."""
+    return totals.orderBy(_best_sellers_first()).limit(limit)
+
+
 def top_products(purchases: DataFrame, limit: int = TOP_PRODUCTS) -> DataFrame:
-    """The best-selling products, best first. Each task keeps only its own best, so nothing is fully sorted."""
-    return product_totals(purchases).orderBy(_best_sellers_first()).limit(limit)
+    """The best-selling products, best first."""
+    return best_sellers(product_totals(purchases), limit)
 
 
 def rank_products(totals: DataFrame, within: str, limit: int = TOP_PRODUCTS) -> DataFrame:

@@ -1,32 +1,35 @@
 """The main job: check the input, split it, publish the analytics tables and look for failure spikes.
 
-Nothing is cached. The input is read twice, for the valid rows and for the rest, and all overall figures
-are gathered on the way to the curated folder. The analytics then read just the columns they need from
-that folder, so CSV is not parsed for them again. Steps that don't depend on each other run at once.
+Nothing is cached. The input is read once: that pass writes the valid rows, sets the others apart and
+gathers all overall figures. The analytics then read just the columns they need from the curated folder,
+which is first held against those figures. Steps that don't depend on each other run at once.
 
 Every output is overwritten from the input alone. A run that stopped anywhere is simply run again.
 """
 
 import logging
+import math
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.functions.rules import CURATED, has_status, is_valid, outcome
-from tillwatch.functions.stats import count_where
+from tillwatch.functions.rules import has_status, is_valid
+from tillwatch.functions.stats import TOLERANCE, count_where
 from tillwatch.operators.failures import region_metrics
 from tillwatch.operators.intervals import failed_by_interval
 from tillwatch.operators.quality import null_counts
-from tillwatch.operators.reconcile import quick_cross_check
+from tillwatch.operators.reconcile import ReconciliationError, sample_cross_check
 from tillwatch.operators.sales import top_products
 from tillwatch.operators.spikes import compare_detectors
 from tillwatch.operators.validation import outcome_counts, split
-from tillwatch.schema import PURCHASE_COLUMNS, STATUSES, TypeCheck, check_types
+from tillwatch.schema import FINDINGS_SCHEMA, PURCHASE_COLUMNS, STATUSES, TypeCheck
 from tillwatch.settings import Settings
-from tillwatch.sources.readers import read_parquet, read_purchases
-from tillwatch.sources.sinks import overwrite, require_safe_outputs, store
+from tillwatch.sources.readers import open_input, read_parquet
+from tillwatch.sources.sinks import overwrite, overwrite_where, require_safe_outputs, store
 from tillwatch.workspace import materialize, shared_folder, side_by_side
 
 log = logging.getLogger(__name__)
@@ -66,7 +69,7 @@ class RunReport:
         for check in self.profile.type_checks:
             verdict = "as expected" if check.matches else f"expected {check.expected_type}"
             nulls = self.profile.null_counts[check.column_name]
-            yield f"column {check.column_name}: {check.actual_type} ({verdict}), {nulls} nulls"
+            yield f"column {check.column_name}: {check.actual_type or 'absent'} ({verdict}), {nulls} nulls"
         yield f"total_amount: {self.profile.total_amount}"
         for status, share in self.profile.status_shares.items():
             yield f"share of {status}: {share:.4f}"
@@ -76,6 +79,33 @@ class RunReport:
         for name, value in self.cross_check.items():
             yield f"cross-check {name}: {value}"
 
+    def findings(self) -> DataFrame:
+        """The quality report, total, status shares and spikes as rows of ``finding``, ``subject`` and ``figure``."""
+        profile = self.profile
+        overall = [
+            *(("null_count", name, nulls) for name, nulls in profile.null_counts.items()),
+            *(("type_matches", check.column_name, check.matches) for check in profile.type_checks),
+            ("grand_total", None, profile.total_amount),
+            *(("status_share", status, share) for status, share in profile.status_shares.items()),
+        ]
+        rows = (F.struct(*map(F.lit, row)).cast(f"struct<{FINDINGS_SCHEMA}>") for row in overall)
+        figures = self.spikes.sparkSession.range(1, numPartitions=1).select(F.inline(F.array(*rows)))
+        for name in DETECTORS:
+            flagged = self.spikes.filter(f"by_{name}")
+            figures = figures.union(flagged.select(F.lit(f"spike_{name}"), "region", "failed_ratio"))
+        return figures
+
+
+def _require_agreement(profile: InputProfile, regions: DataFrame, cross_check: dict[str, float]) -> None:
+    """Fail unless the curated rows, as read back, are those that the input had, and the sample adds up."""
+    rows, total = regions.agg(F.sum("total_transactions"), F.sum("total_sales")).first()
+    written, given = total or 0.0, profile.total_amount or 0.0
+    same_total = math.isclose(written, given, rel_tol=TOLERANCE) or (math.isnan(written) and math.isnan(given))
+    if (rows or 0) != profile.row_counts["valid_rows"] or not same_total:
+        raise ReconciliationError(f"The curated folder has {rows} rows worth {total}, but the input showed {profile}")
+    if cross_check and not cross_check["matches"]:
+        raise ReconciliationError(f"The two totals of the sample differ: {cross_check}")
+
 
 class BatchRun:
     """One run of the job. Creating it refuses bad settings, or a cluster without a shared folder, before any write."""
@@ -85,12 +115,13 @@ class BatchRun:
         self._paths = paths = settings.paths
         self._detection = settings.detection
         source = paths.csv_input if source_format == "csv" else paths.parquet_input
-        self._purchases = read_purchases(spark, source, source_format, settings.input_partitions)
+        self._purchases, self._type_checks = open_input(spark, source, source_format, settings.input_partitions)
         require_safe_outputs(spark, paths.outputs(), [source])
         shared_folder(spark)
 
-    def write_curated(self) -> InputProfile:
-        """Overwrite the curated folder with the valid rows, profiling all rows in the same pass."""
+    @contextmanager
+    def write_curated(self) -> Iterator[tuple[InputProfile, DataFrame]]:
+        """Overwrite the curated folder with the valid rows, and lend the profile and the other rows to the block."""
         seen = Observation()
         observed = self._purchases.observe(
             seen,
@@ -99,50 +130,54 @@ class BatchRun:
             F.sum(F.when(is_valid(), F.col("purchase_amount"))).alias("total_amount"),
             *(count_where(is_valid() & has_status(status)).alias(status) for status in STATUSES),
         )
-        overwrite(split(observed).valid, self._paths.curated_output)
-        figures = seen.get
+        with overwrite_where(observed, is_valid(), self._paths.curated_output) as others:
+            yield self._profile(seen.get), others
+
+    def _profile(self, figures: dict) -> InputProfile:
         return InputProfile(
             row_counts={name: rows for name, rows in figures.items() if name.endswith("_rows")},
             null_counts=dict(zip(PURCHASE_COLUMNS, figures["nulls"], strict=True)),
-            type_checks=check_types(self._purchases.schema),
+            type_checks=self._type_checks,
             total_amount=figures["total_amount"],
             status_shares={status: figures[status] / figures["valid_rows"] for status in STATUSES if figures[status]},
         )
 
-    def write_rejected(self) -> None:
+    def _write_rejected(self, others: DataFrame) -> None:
         """Overwrite the rejected folder, and the one for indeterminate rows if it is set."""
-        rows = self._purchases
+        overwrite(split(others).rejected, self._paths.rejected_output)
         if self._paths.indeterminate_output:
-            # Both outputs are small beside the input, so they share one scan of it.
-            rows = materialize(rows.filter(outcome() != CURATED))
-            overwrite(split(rows).indeterminate, self._paths.indeterminate_output)
-        overwrite(split(rows).rejected, self._paths.rejected_output)
+            overwrite(split(others).indeterminate, self._paths.indeterminate_output)
 
     def run(self) -> RunReport:
-        """Do all steps, log the report and return it."""
-        profile, _ = side_by_side(self._spark, self.write_curated, self.write_rejected)
-
-        curated = read_parquet(self._spark, self._paths.curated_output)
-        intervals = failed_by_interval(curated, self._detection.interval_minutes, ordered=True)
-        tables = {}
-        regions, tables["top_products"], tables["failed_by_interval"], cross_check = side_by_side(
-            self._spark,
-            lambda: materialize(region_metrics(curated)),
-            lambda: self._publish("top_products", top_products(curated)),
-            lambda: self._publish("failed_by_interval", intervals),
-            lambda: quick_cross_check(curated),
-        )
+        """Do all steps, log the report and return it. Figures that disagree end the run before the analytics."""
+        with self.write_curated() as (profile, others):
+            curated = read_parquet(self._spark, self._paths.curated_output)
+            regions, sample, _ = side_by_side(
+                self._spark,
+                lambda: materialize(region_metrics(curated)),
+                lambda: sample_cross_check(curated).drop(*PURCHASE_COLUMNS).first(),
+                lambda: self._write_rejected(others),
+            )
+        cross_check = sample.asDict() if sample else {}
+        _require_agreement(profile, regions, cross_check)
 
         ratios = regions.drop("total_sales")
+        analytics = {
+            "sales_by_region": regions.select("region", "total_sales"),
+            "top_products": top_products(curated),
+            "failed_ratio": ratios,
+            "failed_by_interval": failed_by_interval(curated, self._detection.interval_minutes),
+        }
         flagged = F.greatest(*(f"by_{name}" for name in DETECTORS))
-        tables["sales_by_region"], tables["failed_ratio"], spikes = side_by_side(
+        spikes, *tables = side_by_side(
             self._spark,
-            lambda: self._publish("sales_by_region", regions.select("region", "total_sales")),
-            lambda: self._publish("failed_ratio", ratios),
             lambda: materialize(compare_detectors(ratios, self._detection).filter(flagged)),
+            *(partial(self._publish, name, table) for name, table in analytics.items()),
         )
 
-        report = RunReport(profile, tables, spikes, cross_check)
+        report = RunReport(profile, dict(zip(analytics, tables, strict=True)), spikes, cross_check)
+        if self._paths.findings_output:
+            overwrite(report.findings().hint("rebalance"), self._paths.findings_output)
         if log.isEnabledFor(logging.INFO):
             for line in report.lines():
                 log.info("%s", line)

@@ -7,6 +7,7 @@ from tillwatch.functions.rules import is_valid
 from tillwatch.operators.intervals import failed_by_interval, interval_counts, lagged_count
 from tillwatch.plans.merge_job import MergeJob
 from tillwatch.schema import ANALYTICS_SCHEMAS
+from tillwatch.sources.versioned import Change, DataFile
 
 
 def add_counts(published: DataFrame, increments: DataFrame) -> DataFrame:
@@ -42,10 +43,15 @@ class HourlyFailures(MergeJob):
     calendar and not with traffic, so each load rewrites it whole. Purchases are never read twice.
     """
 
-    schema = f"{ANALYTICS_SCHEMAS['failed_by_interval']}, change_kind string"
+    schemas = {"hours": f"{ANALYTICS_SCHEMAS['failed_by_interval']}, change_kind string"}
 
-    def initial_rows(self, purchases: DataFrame) -> DataFrame:
-        return failed_by_interval(purchases.filter(is_valid())).withColumn("change_kind", F.lit("inserted"))
+    def write_history(self, purchases: DataFrame) -> list[DataFile]:
+        hours = failed_by_interval(purchases.filter(is_valid()))
+        return self.tables.write(hours=hours.withColumn("change_kind", F.lit("inserted")))
 
-    def merged_rows(self, load: str, messages: DataFrame) -> DataFrame:
-        return add_counts(self.read(), interval_counts(messages.filter(is_valid())))
+    def write_load(self, messages: DataFrame) -> Change:
+        hours = add_counts(self.read(), interval_counts(messages.filter(is_valid())))
+        return Change(self.tables.write(hours=hours), self.tables.files("hours"))
+
+    def read(self) -> DataFrame:
+        return self.tables.read("hours")

@@ -1,50 +1,70 @@
-"""What the jobs that merge the feed into a stored table have in common."""
+"""What the jobs that merge the feed into stored tables have in common."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.sources.tables import MergeTable
+from tillwatch.sources.versioned import Change, DataFile, VersionedTables
 
 HISTORY = "history"
 
 
 class MergeJob(ABC):
-    """A stored table that starts from past purchases and then takes in loads of feed messages.
+    """Stored tables that start from past purchases and then take in loads of feed messages.
 
     A load is known by its name and goes in exactly once, so after a stop any call can simply be
-    made again. A load must be complete when it is merged: later rows under the same name are ignored.
+    made again. A load must be complete when it is merged: one that comes again with another number
+    of rows is refused.
     """
 
-    schema: str
+    schemas: Mapping[str, str]
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = MergeTable(spark, path, self.schema)
+        self.tables = VersionedTables(spark, path, self.schemas)
 
     @abstractmethod
-    def initial_rows(self, purchases: DataFrame) -> DataFrame:
-        """The table's content for the purchases alone."""
+    def write_history(self, purchases: DataFrame) -> Sequence[DataFile]:
+        """Write the tables' content for the purchases alone."""
 
     @abstractmethod
-    def merged_rows(self, load: str, messages: DataFrame) -> DataFrame:
-        """The table's new content after a load; for a table kept by day, that of the days which change."""
+    def write_load(self, messages: DataFrame) -> Change:
+        """Write what a load changes."""
 
+    @abstractmethod
     def read(self) -> DataFrame:
-        """The table as it stands."""
-        return self.table.read()
+        """The job's result as it stands."""
+
+    def tidy(self) -> None:
+        """Rearrange files after a load without changing the result. Most jobs need not."""
 
     def start_from(self, purchases: DataFrame) -> None:
-        """Fill the table from the purchases made before the feed began. This cannot follow other loads."""
-        if self.table.is_started() and not self.table.has(HISTORY):
-            raise ValueError(f"{self.table.path} holds feed messages already, so it cannot start from history")
-        self.table.merge(HISTORY, lambda: self.initial_rows(purchases))
+        """Fill the tables from the purchases made before the feed began. This cannot follow other loads."""
+        marks = self.tables.version().marks
+        if not marks:
+            self.tables.publish(self.write_history(purchases), marks={HISTORY: 1})
+        elif HISTORY not in marks:
+            raise ValueError(f"{self.tables.path} holds feed messages already, so it cannot start from history")
 
     def merge(self, load: str, messages: DataFrame) -> bool:
         """Merge one named load. Return false, having changed nothing, if it was merged before."""
-        return self.table.merge(load, lambda: self.merged_rows(load, messages))
+        return self._merge_counted(load, messages, messages.count())
 
     def catch_up(self, feed: DataFrame) -> list[int]:
         """Merge the feed's daily loads that are still missing, by ascending ``batch_no``; return their numbers."""
-        numbers = sorted(batch_no for (batch_no,) in feed.select("batch_no").distinct().collect())
-        return [number for number in numbers if self.merge(str(number), feed.filter(F.col("batch_no") == number))]
+        return [
+            number
+            for number, rows in sorted(feed.groupBy("batch_no").count().collect())
+            if self._merge_counted(str(number), feed.filter(F.col("batch_no") == number), rows)
+        ]
+
+    def _merge_counted(self, load: str, messages: DataFrame, rows: int) -> bool:
+        mark = f"rows of load {load}"
+        merged_rows = self.tables.version().marks.get(mark)
+        if merged_rows is None:
+            self.tables.publish(*self.write_load(messages), marks={mark: rows})
+            self.tidy()
+        elif merged_rows != rows:
+            raise ValueError(f"Load {load} was merged with {merged_rows} rows and now has {rows}; send a new load")
+        return merged_rows is None

@@ -7,6 +7,15 @@ from tillwatch.functions.rules import is_valid
 from tillwatch.operators.sales import product_totals
 from tillwatch.plans.merge_job import MergeJob
 from tillwatch.schema import ANALYTICS_SCHEMAS, PRODUCT
+from tillwatch.sources.versioned import Change, DataFile
+
+
+def _added_up(totals: DataFrame) -> DataFrame:
+    return totals.groupBy(*PRODUCT).agg(
+        F.sum("units_sold").alias("units_sold"),
+        F.sum("revenue").alias("revenue"),
+        F.max("last_batch_no").alias("last_batch_no"),
+    )
 
 
 class ProductTotals(MergeJob):
@@ -14,27 +23,23 @@ class ProductTotals(MergeJob):
 
     Every valid message is one more unit, even a repeat or a settlement. ``last_batch_no`` is the
     highest daily load that added to a row, and null if none did.
+
+    A load stores only its own totals and reads nothing. They are added up on reading, and folded into
+    one set of files now and then.
     """
 
-    schema = f"{ANALYTICS_SCHEMAS['top_products']}, last_batch_no int"
-
-    def initial_rows(self, purchases: DataFrame) -> DataFrame:
-        return product_totals(purchases.filter(is_valid())).withColumn("last_batch_no", F.lit(None).cast("int"))
-
-    def merged_rows(self, load: str, messages: DataFrame) -> DataFrame:
-        sold = messages.filter(is_valid()).select(
-            *PRODUCT,
-            F.lit(1).alias("units_sold"),
-            F.col("purchase_amount").alias("revenue"),
-            F.col("batch_no").alias("last_batch_no"),
-        )
-        return (
-            self.read()
-            .unionByName(sold)
-            .groupBy(*PRODUCT)
-            .agg(
-                F.sum("units_sold").alias("units_sold"),
-                F.sum("revenue").alias("revenue"),
-                F.max("last_batch_no").alias("last_batch_no"),
-            )
-        )
+    schemas = {"totals": f"{ANALYTICS_SCHEMAS['top_products']}, last_batch_no int"}
+
+    def write_history(self, purchases: DataFrame) -> list[DataFile]:
+        totals = product_totals(purchases.filter(is_valid()))
+        return self.tables.write(totals=totals.withColumn("last_batch_no", F.lit(None).cast("int")))
+
+    def write_load(self, messages: DataFrame) -> Change:
+        totals = product_totals(messages.filter(is_valid()), F.col("batch_no").alias("last_batch_no"))
+        return Change(self.tables.write(totals=totals))
+
+    def tidy(self) -> None:
+        self.tables.fold("totals", _added_up)
+
+    def read(self) -> DataFrame:
+        return _added_up(self.tables.read("totals"))

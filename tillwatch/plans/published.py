@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.stats import finite_sum
 from tillwatch.operators.joins import union_all
-from tillwatch.schema import ANALYTICS_SCHEMAS, PURCHASE_SCHEMA
+from tillwatch.schema import ANALYTICS_SCHEMAS, FINDINGS_SCHEMA, PURCHASE_SCHEMA
 from tillwatch.settings import Paths
 from tillwatch.sources.readers import read_parquet
 
@@ -24,7 +24,8 @@ CONTROL_MEASURES = {
 
 def read_output(spark: SparkSession, paths: Paths, name: str) -> DataFrame:
     """One of the run's tables, by its name in :meth:`Paths.outputs`."""
-    return read_parquet(spark, paths.outputs().get(name), ANALYTICS_SCHEMAS.get(name, PURCHASE_SCHEMA))
+    schema = (ANALYTICS_SCHEMAS | {"findings": FINDINGS_SCHEMA}).get(name, PURCHASE_SCHEMA)
+    return read_parquet(spark, paths.outputs().get(name), schema)
 
 
 def control_totals(spark: SparkSession, paths: Paths) -> DataFrame:

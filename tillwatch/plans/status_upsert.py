@@ -1,5 +1,7 @@
 """Curated purchases in which feed messages replace the rows they settle."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,10 +10,10 @@ from tillwatch.functions.rules import has_identity, is_settled, is_valid
 from tillwatch.operators.joins import lookup_join, salted_join
 from tillwatch.plans.merge_job import MergeJob
 from tillwatch.schema import FEED_SCHEMA, IDENTITY, PURCHASE_COLUMNS, PURCHASE_DDL
-from tillwatch.sources.readers import read_parquet
-from tillwatch.sources.sinks import overwrite, store_shared
-from tillwatch.sources.tables import DAY, by_day, days_of, load_folder
-from tillwatch.workspace import fits_broadcast, materialize
+from tillwatch.sources.sinks import store
+from tillwatch.sources.tables import DAY, by_day, days_of
+from tillwatch.sources.versioned import SPARE_PIECES, Change, DataFile, source_file_name
+from tillwatch.workspace import fits_broadcast, scratch_folder
 
 # A row remembers the message it came from, so that messages of later loads can be weighed against it.
 ORIGIN = ("message_id", "received_at")
@@ -37,50 +39,82 @@ def winning_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def apply_winners(stored: DataFrame, winners: DataFrame) -> DataFrame:
-    """Let each winner replace all stored rows of its purchase, unless one of them has precedence.
+class Upsert(NamedTuple):
+    """What a load does: it inserts rows, and of the rows in the ``touched`` files, removes some and keeps the rest."""
 
-    Most messages are about new purchases, so a join of the keys alone first finds the few that both
-    sides have. If these fit a broadcast, the stored rows pass from their old files to the new ones
-    without a shuffle.
-    """
-    contested = materialize(
-        lookup_join(stored, winners.select(*IDENTITY, _precedence().alias("challenge")), IDENTITY)
-        .groupBy(*IDENTITY)
-        .agg(F.bool_or(_precedence() >= F.col("challenge")).alias("upheld"))
-    )
-    accepted = winners.join(contested.filter("upheld"), list(IDENTITY), "left_anti")
-    replaced = contested.filter(~F.col("upheld"))
-    if fits_broadcast(replaced):
-        return stored.join(F.broadcast(replaced), list(IDENTITY), "left_anti").unionByName(by_day(accepted))
-    return by_day(salted_join(stored, replaced, IDENTITY, "left_anti").unionByName(accepted))
+    inserted: DataFrame
+    removed: DataFrame
+    kept: DataFrame
+    touched: list[DataFile]
+    set_aside: DataFrame
 
 
 class CuratedPurchases(MergeJob):
     """The valid purchases, stored by day, with each one's winning message merged in.
 
-    A purchase is identified by user, product and time, so a message can only affect the day of its
-    purchase, and a load rewrites just those days. Precedence is a total order: the result doesn't
+    A purchase is identified by user, product and time, so a load searches only the days of its messages,
+    and it rewrites only the files that hold a replaced row. Precedence is a total order: the result doesn't
     depend on how the feed is cut into loads, on their order, or on messages coming twice.
 
-    Messages that are not valid, or don't say which purchase they are about, go to ``<path>.set_aside``.
+    Messages that are not valid, or don't say which purchase they are about, are set aside.
     """
 
-    schema = f"{PURCHASE_DDL}, message_id bigint, received_at timestamp, {DAY} date"
+    schemas = {
+        "curated": f"{PURCHASE_DDL}, message_id bigint, received_at timestamp, {DAY} date",
+        "set_aside": FEED_SCHEMA.simpleString(),
+    }
 
-    def initial_rows(self, purchases: DataFrame) -> DataFrame:
+    def write_history(self, purchases: DataFrame) -> list[DataFile]:
         no_message = (F.lit(None).cast(FEED_SCHEMA[name].dataType).alias(name) for name in ORIGIN)
-        return by_day(purchases.filter(is_valid()).select(*PURCHASE_COLUMNS, *no_message, purchase_date()))
-
-    def merged_rows(self, load: str, messages: DataFrame) -> DataFrame:
-        overwrite(messages.filter(~_is_usable()), f"{self.table.path}.set_aside/{load_folder(load)}")
-        winners = store_shared(winning_messages(messages), "winners")
-        return apply_winners(self.table.read_days(days_of(winners)), winners)
+        rows = purchases.filter(is_valid()).select(*PURCHASE_COLUMNS, *no_message, purchase_date())
+        return self.tables.write(curated=by_day(rows))
+
+    def _plan(self, messages: DataFrame, scratch: str) -> Upsert:
+        """Let each winner replace all stored rows of its purchase, unless one of them has precedence.
+
+        Most messages are about new purchases, so a join of the keys alone first finds the few that both
+        sides have. If these fit a broadcast, the kept rows pass to their new files without a shuffle.
+        """
+        winners, set_aside = store(winning_messages(messages), f"{scratch}/winners"), messages.filter(~_is_usable())
+        searched, nothing = self.tables.files("curated", days_of(winners)), self.tables.read("curated", [])
+        if not searched:
+            return Upsert(winners, nothing, nothing, [], set_aside)
+
+        stored = self.tables.read("curated", searched).withColumn("file", source_file_name())
+        contested = store(
+            lookup_join(stored, winners.select(*IDENTITY, _precedence().alias("challenge")), IDENTITY)
+            .groupBy(*IDENTITY)
+            .agg(F.bool_or(_precedence() >= F.col("challenge")).alias("upheld"), F.collect_set("file").alias("files")),
+            f"{scratch}/contested",
+        )
+        inserted = winners.join(contested.filter("upheld"), list(IDENTITY), "left_anti")
+        lost = contested.filter(~F.col("upheld"))
+        names = {name for (name,) in lost.select(F.explode("files")).distinct().collect()}
+        touched, keys = [file for file in searched if file.name in names], lost.select(*IDENTITY)
+        rows = self.tables.read("curated", touched)
+        if fits_broadcast(keys):
+            removed, kept = (rows.join(F.broadcast(keys), list(IDENTITY), how) for how in ("left_semi", "left_anti"))
+            return Upsert(inserted, removed, kept, touched, set_aside)
+        removed, kept = (salted_join(rows, keys, IDENTITY, how) for how in ("left_semi", "left_anti"))
+        return Upsert(inserted, removed, by_day(kept), touched, set_aside)
+
+    def write_upsert(self, upsert: Upsert) -> Change:
+        """Write the files that carry out an upsert."""
+        curated = upsert.kept.unionByName(by_day(upsert.inserted))
+        return Change(self.tables.write(curated=curated, set_aside=upsert.set_aside.hint("rebalance")), upsert.touched)
+
+    def write_load(self, messages: DataFrame) -> Change:
+        with scratch_folder(self.tables.spark, "upsert") as scratch:
+            return self.write_upsert(self._plan(messages, scratch))
+
+    def tidy(self) -> None:
+        for table in CuratedPurchases.schemas:
+            self.tables.compact(table, SPARE_PIECES)
 
     def read(self) -> DataFrame:
         """The purchases, each with the ``message_id`` that put it there; null for original rows."""
-        return super().read().select(*PURCHASE_COLUMNS, "message_id")
+        return self.tables.read("curated").select(*PURCHASE_COLUMNS, "message_id")
 
     def read_set_aside(self) -> DataFrame:
         """The messages of all loads that could not be merged."""
-        return read_parquet(self.table.spark, f"{self.table.path}.set_aside", FEED_SCHEMA)
+        return self.tables.read("set_aside")

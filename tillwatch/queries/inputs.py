@@ -8,6 +8,7 @@ from tillwatch.operators import csv_audit, drift, quality, reconcile
 from tillwatch.operators.joins import union_all
 from tillwatch.queries import sql_parts as sql
 from tillwatch.sources.dataset import Dataset
+from tillwatch.sources.layouts import check_layouts
 from tillwatch.sources.readers import read_purchases
 from tillwatch.sources.sinks import store_shared, write_slices
 from tillwatch.workspace import new_run_folder
@@ -25,13 +26,10 @@ PARQUET_READ_BY_NAME_SQL = f"SELECT {sql.COLUMNS} FROM (SELECT *, NULL::VARCHAR
 
 
 def type_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored column types of each Parquet input against the purchase schema, from the footers alone."""
+    """The stored column types of each Parquet input against the purchase schema, from the footers of all its files."""
     dataset = Dataset(spark, data_dir)
-    reports = (
-        quality.type_report(dataset.as_stored(table)).select(F.lit(table).alias("source_table"), "*")
-        for table in PARQUET_INPUTS
-    )
-    return union_all(*reports)
+    reports = {table: quality.type_report(spark, check_layouts(dataset.layouts(table))) for table in PARQUET_INPUTS}
+    return union_all(*(report.select(F.lit(table).alias("source_table"), "*") for table, report in reports.items()))
 
 
 TYPE_CONFORMANCE_SQL = f"""
@@ -43,7 +41,8 @@ LEFT JOIN {sql.STORED_TYPES} USING (source_table, column_name)
 
 def legacy_conform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert the archive to Parquet that the batch job accepts, counting the cells lost on the way."""
-    return store_shared(quality.conform(Dataset(spark, data_dir).as_stored("purchases_legacy")), "conformed")
+    layouts = Dataset(spark, data_dir).layouts("purchases_legacy")
+    return store_shared(quality.conform_layouts(spark, layouts), "conformed")
 
 
 LEGACY_CONFORM_SQL = f"""
@@ -140,7 +139,7 @@ def source_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         "purchase_feed": dataset.feed(),
         "purchase_csv_lines": csv_audit.parse_lines(dataset.csv_lines()),
         "purchases_reseller": parquet_read_by_name(spark, data_dir),
-        "purchases_legacy": quality.conform(dataset.as_stored("purchases_legacy")),
+        "purchases_legacy": quality.conform_layouts(spark, dataset.layouts("purchases_legacy")),
     }
     return drift.source_drift(dataset.purchases(), sources)
 

@@ -5,12 +5,18 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.plans.batch import BatchRun, run_batch
+from tillwatch.plans.consolidation import ConsolidatedHistory
+from tillwatch.plans.curated_log import CuratedLog
+from tillwatch.plans.daily_close import DailyClose
 from tillwatch.plans.hourly_failures import HourlyFailures
 from tillwatch.plans.product_totals import ProductTotals
-from tillwatch.plans.published import control_totals, figures_by_region
+from tillwatch.plans.published import control_totals, figures_by_region, read_output
 from tillwatch.plans.status_upsert import CuratedPurchases
 from tillwatch.queries import sql_parts as sql
-from tillwatch.queries.sales import SALES_BY_REGION_SQL, TOP_PRODUCTS_SQL
+from tillwatch.queries.inputs import LEGACY_CONFORM_SQL, PARQUET_INPUTS, PARQUET_READ_BY_NAME_SQL
+from tillwatch.queries.quality import QUALITY_REPORT_SQL
+from tillwatch.queries.sales import SALES_BY_REGION_SQL, STATUS_SHARE_SQL, TOP_PRODUCTS_SQL
+from tillwatch.queries.spikes import SPIKES_PERCENTILE_SQL, SPIKES_STDDEV_SQL, SPIKES_THRESHOLD_SQL
 from tillwatch.settings import STANDARD, Paths, Settings
 from tillwatch.sources.dataset import Dataset
 from tillwatch.workspace import new_run_folder
@@ -34,6 +40,26 @@ UNION ALL SELECT 'failed_by_interval', count(*), {sql.finite_sum("failed_count")
 """
 
 
+def stored_run_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole batch job with a folder for its findings, and read back its report, total, shares and spikes."""
+    root = new_run_folder(spark, "batch")
+    paths = Paths.under(root, parquet_input=Dataset(spark, data_dir).path("purchases"))
+    paths = replace(paths, findings_output=f"{root}/findings")
+    run_batch(spark, Settings(paths, STANDARD))
+    return read_output(spark, paths, "findings")
+
+
+STORED_RUN_FINDINGS_SQL = f"""
+SELECT 'null_count' AS finding, column_name AS subject, null_count::DOUBLE AS figure FROM ({QUALITY_REPORT_SQL})
+UNION ALL SELECT 'type_matches', column_name, matches::INT FROM ({QUALITY_REPORT_SQL})
+UNION ALL SELECT 'grand_total', NULL, sum(purchase_amount) FROM {sql.VALID}
+UNION ALL SELECT 'status_share', transaction_status, share FROM ({STATUS_SHARE_SQL})
+UNION ALL SELECT 'spike_threshold', region, failed_ratio FROM ({SPIKES_THRESHOLD_SQL})
+UNION ALL SELECT 'spike_stddev', region, failed_ratio FROM ({SPIKES_STDDEV_SQL})
+UNION ALL SELECT 'spike_percentile', region, failed_ratio FROM ({SPIKES_PERCENTILE_SQL})
+"""
+
+
 def batch_rerun_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: restart a run that stopped over older results, and read back each region's figures.
 
@@ -45,7 +71,8 @@ def batch_rerun_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     run_batch(spark, Settings(replace(paths, parquet_input=dataset.path("purchases_reseller")), STANDARD))
 
     settings = Settings(paths, STANDARD)
-    BatchRun(spark, settings).write_curated()
+    with BatchRun(spark, settings).write_curated():
+        pass
     run_batch(spark, settings)
     return figures_by_region(spark, paths).drop("failed_ratio")
 
@@ -122,3 +149,63 @@ SELECT {sql.COLUMNS}, message_id FROM applied
 UNION ALL
 SELECT {sql.COLUMNS}, NULL FROM {sql.VALID} ANTI JOIN applied USING (user_id, product_id, transaction_datetime)
 """
+
+
+def daily_close_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry each daily load through the curated data to the four analytics tables, and read those back."""
+    dataset = Dataset(spark, data_dir)
+    close = DailyClose(spark, new_run_folder(spark, "daily-close"))
+    close.start_from(dataset.purchases())
+    close.catch_up(dataset.feed())
+    return close.read_analytics()
+
+
+DAILY_CLOSE_RUN_SQL = f"""
+WITH curated AS ({STATUS_UPSERT_SQL})
+SELECT output_name, region, product_id, product_category, bucket_start, row_count, figure FROM (
+    SELECT 'sales_by_region' AS output_name, region, total_sales AS figure FROM {sql.region_ratios("curated")}
+    UNION ALL BY NAME
+    SELECT 'failed_ratio' AS output_name, region, total_transactions AS row_count, failed_ratio AS figure
+    FROM {sql.region_ratios("curated")}
+    UNION ALL BY NAME
+    SELECT 'top_products' AS output_name, product_id, product_category, units_sold AS row_count, revenue AS figure
+    FROM (
+        SELECT product_id, product_category, count(*) AS units_sold, sum(purchase_amount) AS revenue
+        FROM curated GROUP BY 1, 2 ORDER BY {sql.BEST_SELLERS_FIRST} LIMIT 10
+    )
+    UNION ALL BY NAME
+    SELECT 'failed_by_interval' AS output_name, region, bucket_start, failed_count AS row_count,
+           lagged_failed_count AS figure
+    FROM {sql.hourly_failures("curated")}
+)
+"""
+
+
+def history_consolidation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build one history from the three Parquet inputs, and count what it holds of each source and day."""
+    history = ConsolidatedHistory(spark, new_run_folder(spark, "history"))
+    history.build({table: Dataset(spark, data_dir).path(table) for table in PARQUET_INPUTS})
+    return history.summary()
+
+
+HISTORY_CONSOLIDATION_SQL = f"""
+SELECT source_table, transaction_datetime::DATE AS purchase_date, count(*) FILTER ({sql.IS_VALID}) AS curated_rows,
+       count(*) FILTER ({sql.IS_REJECTED}) AS rejected_rows,
+       count(*) FILTER ({sql.IS_INDETERMINATE}) AS indeterminate_rows,
+       {sql.finite_sum(f"(CASE WHEN {sql.IS_VALID} THEN purchase_amount END)")} AS curated_amount
+FROM (
+    SELECT 'purchases' AS source_table, {sql.COLUMNS} FROM purchases
+    UNION ALL SELECT 'purchases_reseller', {sql.COLUMNS} FROM ({PARQUET_READ_BY_NAME_SQL})
+    UNION ALL SELECT 'purchases_legacy', {sql.COLUMNS} FROM ({LEGACY_CONFORM_SQL})
+)
+GROUP BY 1, 2
+"""
+
+
+def curated_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the purchases and each daily load to a table by day, merge its small files, and account for each day."""
+    dataset = Dataset(spark, data_dir)
+    curated = CuratedLog(spark, new_run_folder(spark, "curated-log"))
+    curated.start_from(dataset.purchases())
+    curated.catch_up(dataset.feed())
+    return curated.compact()

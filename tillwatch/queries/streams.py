@@ -10,9 +10,14 @@ from tillwatch.streaming.metrics import HourlyFailuresStream, RegionMetricsStrea
 from tillwatch.streaming.timeouts import PendingTimeoutStream
 from tillwatch.workspace import new_run_folder
 
+# A backlog is worked off in micro-batches of so many files.
+FILES_PER_BATCH = 256
 
-def _over_feed(job: type[StreamJob], spark: SparkSession, data_dir: str) -> DataFrame:
-    return job(spark, new_run_folder(spark, "stream")).catch_up(Dataset(spark, data_dir).feed_stream())
+
+def _over_feed(
+    job: type[StreamJob], spark: SparkSession, data_dir: str, max_files: int | None = FILES_PER_BATCH
+) -> DataFrame:
+    return job(spark, new_run_folder(spark, "stream")).catch_up(Dataset(spark, data_dir).feed_stream(max_files))
 
 
 def stream_validate_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +99,8 @@ GROUP BY 1, 2 HAVING count(*) >= 5 AND failed_ratio >= 0.85
 
 def stream_pending_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pending purchases that no message settled within an hour."""
-    return _over_feed(PendingTimeoutStream, spark, data_dir)
+    # The files of a table need not be in order of arrival, and within one micro-batch order is free.
+    return _over_feed(PendingTimeoutStream, spark, data_dir, max_files=None)
 
 
 STREAM_PENDING_TIMEOUTS_SQL = f"""

@@ -40,9 +40,6 @@ FEED_SCHEMA = StructType(
     + PURCHASE_SCHEMA.fields
 )
 
-# CSV cells are first bound to the purchase columns as text, then parsed one by one.
-CSV_CELL_SCHEMA = ", ".join(f"{name} string" for name in PURCHASE_COLUMNS)
-
 # One raw line of a CSV export, numbered from 1 within its file.
 CSV_LINE_SCHEMA = StructType().add("file_name", StringType()).add("line_no", LongType()).add("line_text", StringType())
 
@@ -64,6 +61,9 @@ ANALYTICS_SCHEMAS = {
     "failed_by_interval": "region string, failed_count bigint, bucket_start timestamp, lagged_failed_count bigint",
 }
 
+# What a batch run found, one figure per row.
+FINDINGS_SCHEMA = "finding string, subject string, figure double"
+
 
 class TypeCheck(NamedTuple):
     """One expected column against what a table has under exactly that name; ``None`` if nothing."""

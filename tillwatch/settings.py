@@ -2,6 +2,7 @@
 
 import json
 import math
+import os
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from pathlib import Path
@@ -56,7 +57,7 @@ STANDARD = Detection(spike_threshold=0.85, std_multiplier=2.5, percentile=95, in
 
 @dataclass(frozen=True)
 class Paths:
-    """Where the batch job reads and writes. The last two outputs are optional."""
+    """Where the batch job reads and writes. The last three outputs are optional."""
 
     parquet_input: str | None = None
     csv_input: str | None = None
@@ -64,6 +65,7 @@ class Paths:
     rejected_output: str | None = None
     analytics_output: str | None = None
     indeterminate_output: str | None = None
+    findings_output: str | None = None
 
     @classmethod
     def under(cls, root: str, *, parquet_input: str | None = None, csv_input: str | None = None) -> "Paths":
@@ -75,6 +77,8 @@ class Paths:
         folders = {"curated": self.curated_output, "rejected": self.rejected_output}
         if self.indeterminate_output:
             folders["indeterminate"] = self.indeterminate_output
+        if self.findings_output:
+            folders["findings"] = self.findings_output
         if self.analytics_output:
             folders |= {name: f"{self.analytics_output}/{name}" for name in ANALYTICS_SCHEMAS}
         return folders
@@ -112,6 +116,8 @@ class Settings:
             detection["interval_minutes"] = window.pop("failed_tx_interval_minutes")
         input_partitions = spark.pop("input_partitions", None)
         options = {SPARK_OPTION_NAMES.get(key, key): str(value) for key, value in spark.items()}
+        if "spark.local.dir" in options:
+            options["spark.local.dir"] = ",".join(map(os.path.expanduser, options["spark.local.dir"].split(",")))
 
         unknown = [
             *(key for key in paths if key not in Paths.__dataclass_fields__),

@@ -4,16 +4,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwatch.sources.readers import read_text, source_file
-from tillwatch.sources.sinks import store_shared
-from tillwatch.workspace import broadcast_if_small
+from tillwatch.sources.sinks import store
+from tillwatch.workspace import broadcast_if_small, new_run_folder
 
 
-def read_csv_lines(spark: SparkSession, path: str | None) -> DataFrame:
+def read_csv_lines(spark: SparkSession, path: str | None, scratch: str | None = None) -> DataFrame:
     """Every line as ``file_name``, ``line_no`` from 1, and ``line_text``.
 
     A large file is read in blocks by many tasks. Counting the lines of each block tells where
-    its numbering starts, so no file is brought together or sorted. The lines are stored in between:
-    a second read could cut the files elsewhere, if executors have come or gone.
+    its numbering starts, so no file is brought together or sorted. The lines are stored in between,
+    in ``scratch`` if given: a second read could cut the files elsewhere, if executors have come or gone.
     """
     as_read = read_text(spark, path).select(
         source_file(),
@@ -21,7 +21,7 @@ def read_csv_lines(spark: SparkSession, path: str | None) -> DataFrame:
         F.monotonically_increasing_id().alias("position"),
         F.col("value").alias("line_text"),
     )
-    lines = store_shared(as_read, "csv-lines")
+    lines = store(as_read, scratch or new_run_folder(spark, "csv-lines"))
     up_to_here = Window.partitionBy("file_name").orderBy("block")
     blocks = (
         lines.groupBy("file_name", "block")

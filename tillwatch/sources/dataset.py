@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.functions.rules import is_valid
 from tillwatch.schema import CSV_LINE_SCHEMA, FEED_SCHEMA, PROFILE_SCHEMA
-from tillwatch.sources.readers import read_as_stored, read_parquet, stream_feed
+from tillwatch.sources.layouts import Layout
+from tillwatch.sources.readers import read_layouts, read_parquet, stream_feed
 
 
 @dataclass(frozen=True)
@@ -20,9 +21,9 @@ class Dataset:
         """Where the named table lies."""
         return f"{self.folder}/{table}.parquet"
 
-    def as_stored(self, table: str) -> DataFrame:
-        """The named table in its own types."""
-        return read_as_stored(self.spark, self.path(table))
+    def layouts(self, table: str) -> list[Layout]:
+        """The files of the named table, by their stored types."""
+        return read_layouts(self.spark, self.path(table))
 
     def purchases(self) -> DataFrame:
         """Every purchase attempt, valid or not."""
@@ -40,9 +41,9 @@ class Dataset:
         """The feed's messages that pass the status and amount rules."""
         return self.feed().filter(is_valid())
 
-    def feed_stream(self) -> DataFrame:
+    def feed_stream(self, max_files: int | None = None) -> DataFrame:
         """The feed's messages as a stream."""
-        return stream_feed(self.spark, self.path("purchase_feed"))
+        return stream_feed(self.spark, self.path("purchase_feed"), max_files)
 
     def csv_lines(self) -> DataFrame:
         """The numbered lines of the CSV exports."""

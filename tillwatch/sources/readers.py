@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,13 +10,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructField, StructType
 
-from tillwatch.functions.parsing import TOKENISER_OPTIONS, typed_purchase
-from tillwatch.schema import CSV_CELL_SCHEMA, FEED_SCHEMA, PURCHASE_SCHEMA, check_types
+from tillwatch.functions.parsing import typed_purchase, with_cells
+from tillwatch.schema import FEED_SCHEMA, PURCHASE_COLUMNS, PURCHASE_SCHEMA, TypeCheck, check_types
+from tillwatch.sources.layouts import Layout, check_layouts, stored_layouts
 from tillwatch.sources.storage import Location
 
 SOURCE_FORMATS = ("parquet", "csv")
 
-CSV_OPTIONS = {"header": "true", **TOKENISER_OPTIONS}
+# Spark's CSV reader only finds the header and the blank lines. It is told to see each line as one cell, named
+# like the expected header, because its own tokeniser stops the job at a line with too many cells.
+CSV_OPTIONS = {"header": "true", "sep": "\r", "quote": ""}
+CSV_LINE = StructType().add(",".join(PURCHASE_COLUMNS), "string")
 
 # Stored types that Spark's Parquet reader widens to the expected one without loss.
 WIDENS_TO = {
@@ -53,10 +58,10 @@ def read_parquet(spark: SparkSession, path: str | None, schema: StructType | str
         return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
-def read_as_stored(spark: SparkSession, path: str | None) -> DataFrame:
-    """Parquet files in the types that their footer declares, to inspect or convert them."""
+def read_layouts(spark: SparkSession, path: str | None) -> list[Layout]:
+    """The layouts that the footers of all Parquet files at ``path`` declare."""
     with _existing_input(path):
-        return spark.read.parquet(path)
+        return stored_layouts(spark, path)
 
 
 def read_text(spark: SparkSession, path: str | None) -> DataFrame:
@@ -65,16 +70,16 @@ def read_text(spark: SparkSession, path: str | None) -> DataFrame:
         return spark.read.text(path)
 
 
-def require_compatible_types(stored: StructType) -> None:
+def require_compatible_types(layout: Layout) -> None:
     """Refuse a Parquet layout in which a purchase column cannot be read as its expected type."""
-    as_bound = StructType([StructField(field.name.lower(), field.dataType) for field in stored])
+    as_bound = StructType([StructField(field.name.lower(), field.dataType) for field in layout.schema])
     clashes = [
         f"{name} is {actual}, not {expected}"
         for name, expected, actual in check_types(as_bound)
         if actual not in (None, expected, *WIDENS_TO.get(expected, ()))
     ]
     if clashes:
-        raise ValueError(f"The input has incompatible column types: {'; '.join(clashes)}")
+        raise ValueError(f"{layout.files[0]} has incompatible column types: {'; '.join(clashes)}")
 
 
 def source_file() -> Column:
@@ -84,6 +89,11 @@ def source_file() -> Column:
     return F.when(address.contains("%"), unescaped).otherwise(address).alias("file_name")
 
 
+def _parsed(lines: DataFrame) -> DataFrame:
+    named = lines.select(source_file(), lines[0].alias("line_text"))
+    return with_cells(named).select("file_name", *typed_purchase())
+
+
 def read_csv(spark: SparkSession, path: str | None, *, enforce_header: bool = False) -> DataFrame:
     """CSV files as ``file_name`` and the purchase columns, keeping whatever is readable of each line.
 
@@ -92,14 +102,21 @@ def read_csv(spark: SparkSession, path: str | None, *, enforce_header: bool = Fa
     dropped; missing, empty and unparseable ones are null.
     """
     with _existing_input(path):
-        cells = spark.read.options(**CSV_OPTIONS).csv(path, CSV_CELL_SCHEMA, enforceSchema=not enforce_header)
-    return cells.select(source_file(), *typed_purchase())
+        lines = spark.read.options(**CSV_OPTIONS).csv(path, CSV_LINE, enforceSchema=not enforce_header)
+    return _parsed(lines)
 
 
-def read_purchases(
+class Input(NamedTuple):
+    """Purchases, and the types in which their files store them. CSV has none, so there they are those parsed to."""
+
+    purchases: DataFrame
+    type_checks: list[TypeCheck]
+
+
+def open_input(
     spark: SparkSession, path: str | None, source_format: str = "parquet", partitions: int | None = None
-) -> DataFrame:
-    """The input of a job that writes: everything that can be refused is refused before it starts.
+) -> Input:
+    """The input of a job that writes: everything that can be refused, in any file, is refused before it starts.
 
     ``partitions`` spreads the rows evenly over so many tasks, at the price of shuffling them all.
     """
@@ -107,10 +124,20 @@ def read_purchases(
         raise ValueError(f"Unknown source format {source_format!r}; choose from {', '.join(SOURCE_FORMATS)}")
     if source_format == "csv":
         purchases = read_csv(spark, path).drop("file_name")
+        type_checks = check_types(purchases.schema)
     else:
-        require_compatible_types(read_as_stored(spark, path).schema)
-        purchases = read_parquet(spark, path)
-    return purchases if partitions is None else purchases.repartition(partitions)
+        layouts = read_layouts(spark, path)
+        for layout in layouts:
+            require_compatible_types(layout)
+        purchases, type_checks = read_parquet(spark, path), check_layouts(layouts)
+    return Input(purchases if partitions is None else purchases.repartition(partitions), type_checks)
+
+
+def read_purchases(
+    spark: SparkSession, path: str | None, source_format: str = "parquet", partitions: int | None = None
+) -> DataFrame:
+    """The purchases of :func:`open_input`."""
+    return open_input(spark, path, source_format, partitions).purchases
 
 
 def _watch(reader: DataStreamReader, spark: SparkSession, path: str | None, max_files: int | None) -> DataFrame:
@@ -131,5 +158,5 @@ def stream_feed(spark: SparkSession, path: str | None, max_files: int | None = N
 
 def stream_csv(spark: SparkSession, path: str | None, max_files: int | None = None) -> DataFrame:
     """The rows of :func:`read_csv` as whole files arrive at ``path``."""
-    reader = spark.readStream.format("csv").options(**CSV_OPTIONS).schema(CSV_CELL_SCHEMA)
-    return _watch(reader, spark, path, max_files).select(source_file(), *typed_purchase())
+    reader = spark.readStream.format("csv").options(**CSV_OPTIONS).schema(CSV_LINE)
+    return _parsed(_watch(reader, spark, path, max_files))

@@ -1,15 +1,17 @@
 """Parquet outputs that can be written again without doubling a row."""
 
-from collections.abc import Iterable, Mapping, Sequence
+import uuid
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from itertools import combinations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.settings import require_positive_int
 from tillwatch.sources.readers import read_parquet
 from tillwatch.sources.storage import Location
-from tillwatch.workspace import new_run_folder
+from tillwatch.workspace import new_run_folder, scratch_folder
 
 
 def _overlap(first: str, second: str) -> bool:
@@ -42,6 +44,33 @@ def overwrite(rows: DataFrame, path: str | None, partition_by: Sequence[str] = (
     rows.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", list(partition_by))
 
 
+@contextmanager
+def overwrite_where(rows: DataFrame, wanted: Column, path: str) -> Iterator[DataFrame]:
+    """:func:`overwrite` a folder with the ``wanted`` rows, and lend the others to the block, all from one pass.
+
+    The folder is one partition of a passing table. Spark stages such a write, and replaces a partition
+    only when all tasks have succeeded, so a write that fails leaves the folder as it was.
+    """
+    spark, table, seen = rows.sparkSession, f"staging_{uuid.uuid4().hex}", Observation()
+    target = str(Location(spark, path))
+    with scratch_folder(spark, ".staging", parent=target.rpartition("/")[0]) as staging:
+        spark.sql(
+            f"CREATE TABLE {table} ({rows.schema.toNullable().toDDL()}, wanted BOOLEAN) USING parquet "
+            "OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY (wanted) LOCATION {staging}",
+            staging=staging,
+        )
+        try:
+            partitions = "PARTITION (wanted = false) PARTITION (wanted = true) LOCATION {target}"
+            spark.sql(f"ALTER TABLE {table} ADD {partitions}", target=target)
+            marked = rows.withColumn("wanted", F.coalesce(wanted, F.lit(False)))
+            marked.observe(seen, F.bool_or("wanted").alias("any")).write.insertInto(table, overwrite=True)
+        finally:
+            spark.sql(f"DROP TABLE {table}")
+        if not seen.get["any"]:
+            overwrite(rows.limit(0), target)
+        yield read_parquet(spark, f"{staging}/wanted=false", rows.schema)
+
+
 def store(rows: DataFrame, path: str | None, partition_by: Sequence[str] = ()) -> DataFrame:
     """:func:`overwrite` a folder with ``rows``, and return them as read back from it."""
     overwrite(rows, path, partition_by)

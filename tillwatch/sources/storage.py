@@ -1,5 +1,8 @@
 """The few file-system questions that jobs ask, put to the same Hadoop client that Spark reads with."""
 
+import uuid
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -23,6 +26,10 @@ class Location:
         """Whether this path is a single file."""
         return self._store.isFile(self._path)
 
+    def is_folder(self) -> bool:
+        """Whether this path is a folder."""
+        return self._store.isDirectory(self._path)
+
     def matches(self) -> list[str]:
         """The addresses of what exists at this path, read as a glob pattern."""
         return [status.getPath().toString() for status in self._store.globStatus(self._path) or []]
@@ -31,17 +38,45 @@ class Location:
         """The names of the entries in this folder; none if it is absent."""
         return [status.getPath().getName() for status in self._store.listStatus(self._path)] if self.exists() else []
 
-    def first_name(self) -> str | None:
-        """The name of any one entry in this folder, without fetching all of them."""
-        if not self.exists():
-            return None
-        entries = self._store.listStatusIterator(self._path)
-        return entries.next().getPath().getName() if entries.hasNext() else None
+    def data_files(self) -> Iterator[tuple[str, int]]:
+        """The relative path and the size of every file below this folder that is not hidden from Spark."""
+        folders = [("", self._path)] if self.exists() else []
+        while folders:
+            prefix, folder = folders.pop()
+            entries = self._store.listStatus(folder)
+            for status in map(entries.__getitem__, range(len(entries))):
+                path = status.getPath()
+                name = path.getName()
+                if name.startswith((".", "_")):
+                    continue
+                if status.isDirectory():
+                    folders.append((f"{prefix}{name}/", path))
+                else:
+                    yield prefix + name, status.getLen()
 
     def make_folder(self) -> None:
         """Create an empty folder, and those above it."""
         self._store.mkdirs(self._path)
 
-    def touch(self) -> None:
-        """Create an empty marker file, and the folders above it."""
-        self._store.create(self._path).close()
+    def read_text(self) -> str:
+        """The content of a small file."""
+        stream = self._store.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, text: str) -> None:
+        """Create a small file, which appears whole or not at all."""
+        draft = self._path.suffix(f".{uuid.uuid4().hex}")
+        stream = self._store.create(draft)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self.exists() or not self._store.rename(draft, self._path):
+            raise FileExistsError(f"{self} was written by another job")
+
+    def remove(self) -> None:
+        """Delete this file or folder. Callers do so only for what they have made themselves in this run."""
+        self._store.delete(self._path, True)

@@ -1,10 +1,9 @@
 """Structured Streaming jobs that keep Parquet outputs current, exactly once across restarts.
 
-Messages can be weeks late and must still count, so no job has a watermark unless it is asked for.
-What a job must remember therefore never expires, and it is kept according to its size:
+Messages can be weeks late and must still count, so no job has a watermark. What a job must remember
+therefore never expires, and it is kept so that a micro-batch costs no more as history grows:
 
-* Totals per region, hour or product of a day are in Spark's state store. A micro-batch touches only
-  the totals that it changes.
-* The memory of single purchases would make the state as large as the feed. It is in tables partitioned
-  by purchase day, of which a micro-batch searches only the days that it touches.
+* Totals per region and hour, which grow with the calendar only, are in Spark's state store.
+* The memory of single purchases is keyed state on disk, in which a micro-batch looks up only its own keys.
+* Totals per product and day are in a table by day, of which a micro-batch reads only the days it touches.
 """

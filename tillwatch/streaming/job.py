@@ -7,6 +7,9 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillwatch.sources.tables import MICRO_BATCH
+from tillwatch.sources.versioned import Change, VersionedTables
+
 # For state that can outgrow the executors' memory.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -88,3 +91,27 @@ class StreamJob(ABC):
         finally:
             query.stop()
         return self.read()
+
+
+class VersionedStream(StreamJob):
+    """A stream whose outputs are versioned tables. Each version names its micro-batch, so a replay adds nothing."""
+
+    schemas: Mapping[str, str]
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+        self.tables = VersionedTables(spark, f"{root}/tables", self.schemas)
+
+    @abstractmethod
+    def write_change(self, batch: DataFrame) -> Change:
+        """Write what a micro-batch with rows changes."""
+
+    def tidy(self) -> None:
+        """Rearrange files after a micro-batch without changing the result. Not every job needs to."""
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(batch) as rows:
+            # Computing a batch is what saves its state, so a replay must do it even if the tables are up to date.
+            if rows.count() and self.tables.version().marks.get(MICRO_BATCH, -1) < batch_id:
+                self.tables.publish(*self.write_change(rows), marks={MICRO_BATCH: batch_id})
+                self.tidy()

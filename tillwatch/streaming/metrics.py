@@ -5,7 +5,7 @@ from abc import abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.functions.clock import MINUTES_PER_HOUR, bucket_start, plus_minutes, utc_date
+from tillwatch.functions.clock import MINUTES_PER_HOUR, bucket_start, plus_minutes, purchase_date, utc_date
 from tillwatch.functions.rules import is_failed, is_valid
 from tillwatch.functions.stats import count_where
 from tillwatch.operators.failures import failure_counts, region_metrics
@@ -14,8 +14,10 @@ from tillwatch.operators.joins import null_safe_join
 from tillwatch.operators.sales import TOP_PRODUCTS, product_totals, rank_products
 from tillwatch.schema import ANALYTICS_SCHEMAS, PRODUCT, TIME
 from tillwatch.settings import STANDARD
-from tillwatch.sources.tables import DAY, MergeTable, Table, by_day, days_of
-from tillwatch.streaming.job import STATE_ON_DISK, StreamJob, cached
+from tillwatch.sources.tables import DAY, Table, by_day, days_of
+from tillwatch.sources.versioned import Change
+from tillwatch.streaming.job import StreamJob, VersionedStream
+from tillwatch.workspace import fits_broadcast
 
 FAILURE_FIGURES_DDL = "total_transactions bigint, failed_transactions bigint, failed_ratio double"
 
@@ -45,72 +47,74 @@ class RegionMetricsStream(StreamJob):
         return self._regions.read()
 
 
-class WindowedStream(StreamJob):
-    """An aggregation over windows of purchase time, whose changed rows are merged into the table ``name``.
+def _added_up(totals: DataFrame) -> DataFrame:
+    return totals.groupBy(DAY, *PRODUCT).agg(*(F.sum(name).alias(name) for name in ("units_sold", "revenue")))
 
-    ``horizon``, such as ``"30 days"``, is a watermark that bounds the state: windows that far behind the
-    latest purchase time are forgotten, and further messages for them are dropped. One message stamped
-    far in the future would close all windows, so set it only for a feed whose clocks can be trusted.
-    """
 
-    output_mode = "update"
+class TopProductsStream(VersionedStream):
+    """Keeps ``ranking``: the best sellers of every UTC day. A late message counts towards its own day.
 
-    name: str
-    schema: str
-    keys: tuple[str, ...]
+    The stream has no state. Each micro-batch adds its own sums to ``totals``, which are folded now and then.
+    Totals only grow, so a new best seller is either an old one or has just sold. A micro-batch ranks
+    those two groups, never the day's whole catalogue.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, horizon: str | None = None):
-        super().__init__(spark, root)
-        self._horizon = horizon
-        self._table = MergeTable(spark, f"{root}/{self.name}", self.schema)
+    schemas = {
+        "totals": f"{DAY} date, {ANALYTICS_SCHEMAS['top_products']}",
+        "ranking": f"{DAY} date, sales_rank int, {ANALYTICS_SCHEMAS['top_products']}",
+    }
 
-    @abstractmethod
-    def totals(self, messages: DataFrame) -> DataFrame:
-        """The aggregation of valid messages that have a time, with one row per ``keys``."""
-
-    @abstractmethod
-    def merged_rows(self, changed: DataFrame) -> DataFrame:
-        """The table's new content, given the totals that changed; for a table kept by day, that of their days."""
+    def __init__(self, spark: SparkSession, root: str, limit: int = TOP_PRODUCTS):
+        super().__init__(spark, root)
+        self._limit = limit
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        messages = rows.filter(is_valid() & F.col(TIME).isNotNull())
-        return self.totals(messages.withWatermark(TIME, self._horizon) if self._horizon else messages)
-
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as changed:
-            # Computing a batch is what saves its state, so a replay must do it even if the table is up to date.
-            changed.count()
-            self._table.merge(str(batch_id), lambda: self.merged_rows(changed))
+        return rows.filter(is_valid() & F.col(TIME).isNotNull()).select(purchase_date(), *PRODUCT, "purchase_amount")
+
+    def write_change(self, batch: DataFrame) -> Change:
+        tables, keys = self.tables, (DAY, *PRODUCT)
+        sums = tables.write(totals=by_day(product_totals(batch, DAY)))
+        days = {file.day for file in sums}
+        outdated = tables.files("ranking", days)
+        contenders = tables.read("totals", sums).select(*keys).union(tables.read("ranking", outdated).select(*keys))
+        contenders = F.broadcast(contenders) if fits_broadcast(contenders) else contenders
+        of_those_days = tables.read("totals", tables.files("totals", days) + sums)
+        totals = null_safe_join(of_those_days, contenders, keys, "left_semi")
+        return Change(sums + tables.write(ranking=rank_products(_added_up(totals), DAY, self._limit)), outdated)
+
+    def tidy(self) -> None:
+        self.tables.fold("totals", lambda totals: by_day(_added_up(totals)))
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self.tables.read("ranking")
 
-    def _updated(self, stored: DataFrame, changed: DataFrame) -> DataFrame:
-        return null_safe_join(stored, changed, self.keys, "left_anti").select(*changed.columns).unionByName(changed)
 
+class WindowedStream(VersionedStream):
+    """An aggregation by region and window of purchase time. A micro-batch rewrites the days that it changes."""
 
-class TopProductsStream(WindowedStream):
-    """Keeps ``ranking``: the best sellers of every UTC day. A late message counts towards its own day.
+    output_mode = "update"
+    keys: tuple[str, ...]
 
-    Totals only grow, so a new best seller is either an old one or has just sold. A micro-batch ranks
-    those two groups, never the day's whole catalogue.
-    """
+    @abstractmethod
+    def totals(self, messages: DataFrame) -> DataFrame:
+        """The aggregation of valid messages that have a time, by ``window`` and with one row per ``keys``."""
 
-    name = "ranking"
-    schema = f"{DAY} date, sales_rank int, {ANALYTICS_SCHEMAS['top_products']}"
-    keys = (DAY, *PRODUCT)
-    default_options = STATE_ON_DISK
+    def listed(self, changed: DataFrame) -> DataFrame:
+        """The rows that the table is to have for totals that changed."""
+        return changed
 
-    def __init__(self, spark: SparkSession, root: str, limit: int = TOP_PRODUCTS, horizon: str | None = None):
-        super().__init__(spark, root, horizon)
-        self._limit = limit
+    def transform(self, rows: DataFrame) -> DataFrame:
+        totals = self.totals(rows.filter(is_valid() & F.col(TIME).isNotNull()))
+        return totals.withColumn(DAY, utc_date("window.start")).drop("window")
 
-    def totals(self, messages: DataFrame) -> DataFrame:
-        daily = product_totals(messages, F.window(TIME, "1 day"))
-        return daily.withColumn(DAY, utc_date("window.start")).drop("window")
+    def write_change(self, batch: DataFrame) -> Change:
+        (name,) = self.schemas
+        outdated = self.tables.files(name, days_of(batch))
+        unchanged = null_safe_join(self.tables.read(name, outdated), batch, self.keys, "left_anti")
+        return Change(self.tables.write(**{name: by_day(unchanged.unionByName(self.listed(batch)))}), outdated)
 
-    def merged_rows(self, changed: DataFrame) -> DataFrame:
-        return rank_products(self._updated(self._table.read_days(days_of(changed)), changed), DAY, self._limit)
+    def read(self) -> DataFrame:
+        return self.tables.read(*self.schemas).drop(DAY)
 
 
 class HourlyFailuresStream(WindowedStream):
@@ -120,12 +124,11 @@ class HourlyFailuresStream(WindowedStream):
     not by how far the stream has got, so batch sizes and replays cannot change the counts.
     """
 
-    name = "hours"
-    schema = f"region string, bucket_start timestamp, failed_count bigint, late_count bigint, {DAY} date"
+    schemas = {"hours": f"region string, bucket_start timestamp, failed_count bigint, late_count bigint, {DAY} date"}
     keys = ("region", "bucket_start")
 
-    def __init__(self, spark: SparkSession, root: str, grace_minutes: int = 120, horizon: str | None = None):
-        super().__init__(spark, root, horizon)
+    def __init__(self, spark: SparkSession, root: str, grace_minutes: int = 120):
+        super().__init__(spark, root)
         self._grace_minutes = grace_minutes
 
     def totals(self, messages: DataFrame) -> DataFrame:
@@ -134,16 +137,9 @@ class HourlyFailuresStream(WindowedStream):
             messages.filter(is_failed())
             .groupBy("region", F.window(TIME, "1 hour"))
             .agg(count_where(~late).alias("failed_count"), count_where(late).alias("late_count"))
-            .withColumns({"bucket_start": F.col("window.start"), DAY: utc_date("window.start")})
-            .drop("window")
+            .withColumn("bucket_start", F.col("window.start"))
         )
 
-    def merged_rows(self, changed: DataFrame) -> DataFrame:
-        return by_day(self._updated(self._table.read_days(days_of(changed)), changed))
-
-    def read(self) -> DataFrame:
-        return super().read().drop(DAY)
-
 
 class SpikeAlertStream(WindowedStream):
     """Keeps ``alerts``: the sliding windows in which a known region's failure ratio reaches the threshold.
@@ -151,8 +147,7 @@ class SpikeAlertStream(WindowedStream):
     Every window that changes is judged again, so an alert that later messages undo is withdrawn.
     """
 
-    name = "alerts"
-    schema = f"region string, window_start timestamp, {FAILURE_FIGURES_DDL}"
+    schemas = {"alerts": f"region string, window_start timestamp, {FAILURE_FIGURES_DDL}, {DAY} date"}
     keys = ("region", "window_start")
 
     def __init__(
@@ -163,16 +158,15 @@ class SpikeAlertStream(WindowedStream):
         min_rows: int = MIN_ROWS_FOR_OUTAGE,
         window: str = "60 minutes",
         slide: str = "15 minutes",
-        horizon: str | None = None,
     ):
-        super().__init__(spark, root, horizon)
+        super().__init__(spark, root)
         self._threshold = threshold
         self._min_rows = min_rows
         self._windows = F.window(TIME, window, slide)
 
     def totals(self, messages: DataFrame) -> DataFrame:
         windows = messages.dropna(subset=["region"]).groupBy("region", self._windows).agg(*failure_counts())
-        return windows.withColumn("window_start", F.col("window.start")).drop("window")
+        return windows.withColumn("window_start", F.col("window.start"))
 
-    def merged_rows(self, changed: DataFrame) -> DataFrame:
-        return outages(self._updated(self._table.read(), changed), self._threshold, self._min_rows).hint("rebalance")
+    def listed(self, changed: DataFrame) -> DataFrame:
+        return outages(changed, self._threshold, self._min_rows)

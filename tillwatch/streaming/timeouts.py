@@ -3,18 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.functions.clock import plus_minutes, purchase_date
+from tillwatch.functions.clock import plus_minutes
 from tillwatch.functions.rules import has_identity, is_settled, is_valid
-from tillwatch.operators.joins import not_in_history
 from tillwatch.schema import IDENTITY
-from tillwatch.sources.tables import DAY, AppendTable, MergeTable, days_of
-from tillwatch.streaming.job import StreamJob, cached
+from tillwatch.sources.versioned import SPARE_PIECES, Change
+from tillwatch.streaming.job import STATE_ON_DISK, VersionedStream, cached
 
 IDENTITY_DDL = "user_id bigint, product_id bigint, transaction_datetime timestamp"
 WAITING_DDL = f"{IDENTITY_DDL}, pending_since timestamp, deadline timestamp"
 
 
-class PendingTimeoutStream(StreamJob):
+class PendingTimeoutStream(VersionedStream):
     """Appends to ``timeouts`` each purchase that is not settled within ``minutes`` of first being pending.
 
     Micro-batches must follow one another in ``received_at`` order; within one, order is free. The
@@ -22,64 +21,59 @@ class PendingTimeoutStream(StreamJob):
     run. A settlement counts even if it came before the pending message, a repeated pending message
     doesn't move the deadline, and a settlement after the deadline doesn't withdraw the timeout.
 
-    ``open`` holds the purchases whose deadline is still ahead. ``seen`` lists, by purchase day, all
-    that have had a message, because a pending message can be sent again any time later.
+    ``open`` holds the purchases whose deadline is still ahead. The state remembers all that have had a
+    message, because a pending message can be sent again any time later.
     """
 
+    schemas = {"open": WAITING_DDL, "timeouts": WAITING_DDL}
+    output_mode = "update"
+    default_options = STATE_ON_DISK
+
     def __init__(self, spark: SparkSession, root: str, minutes: int = 60):
         super().__init__(spark, root)
         self._minutes = minutes
-        self._open = MergeTable(spark, f"{root}/open", WAITING_DDL)
-        self._seen = AppendTable(spark, f"{root}/seen", f"{IDENTITY_DDL}, {DAY} date")
-        self._timeouts = AppendTable(spark, f"{root}/timeouts", WAITING_DDL)
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        # Messages that are of no use otherwise still move the clock.
-        return rows.select(*IDENTITY, "received_at", F.when(is_valid() & has_identity(), is_settled()).alias("settles"))
+        """Per purchase, when it was first pending and first settled, and whether this is its first micro-batch."""
+        usable, received_at = is_valid() & has_identity(), F.col("received_at")
+        # Messages that are of no use otherwise form a group without identity, and still move the clock.
+        identity = (F.when(usable, F.col(name)).alias(name) for name in IDENTITY)
+        return (
+            rows.withColumn("batch_time", F.current_timestamp())
+            .groupBy(*identity)
+            .agg(
+                F.min(F.when(usable & ~is_settled(), received_at)).alias("pending_since"),
+                F.min(F.when(usable & is_settled(), received_at)).alias("settled_at"),
+                F.max(received_at).alias("latest"),
+                (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+            )
+        )
 
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # The open purchases are written last, so they tell whether the whole batch is done.
-        if self._open.has(str(batch_id)):
-            return
-        (latest,) = batch.agg(F.max(F.unix_micros("received_at"))).first()
+    def write_change(self, batch: DataFrame) -> Change:
+        (latest,) = batch.agg(F.max(F.unix_micros("latest"))).first()
         overdue = F.coalesce(F.unix_micros("deadline") < F.lit(latest), F.lit(False))
-        with cached(self._first_messages(batch)) as news, cached(self._unsettled(news, batch_id)) as unsettled:
-            self._seen.append(news, batch_id)
-            self._timeouts.append(unsettled.filter(overdue).hint("rebalance"), batch_id)
-            self._open.merge(str(batch_id), lambda: unsettled.filter(~overdue).hint("rebalance"))
+        with cached(self._unsettled(batch)) as unsettled:
+            timed_out, waiting = (unsettled.filter(side).hint("rebalance") for side in (overdue, ~overdue))
+            return Change(self.tables.write(timeouts=timed_out, open=waiting), self.tables.files("open"))
+
+    def tidy(self) -> None:
+        self.tables.compact("timeouts", SPARE_PIECES)
 
     def read(self) -> DataFrame:
-        return self._timeouts.read()
+        return self.tables.read("timeouts")
 
     def read_open(self) -> DataFrame:
         """The pending purchases that can still be settled in time."""
-        return self._open.read()
-
-    @staticmethod
-    def _first_messages(batch: DataFrame) -> DataFrame:
-        """Per purchase in the batch, when it was first pending and first settled there."""
-        settles, received_at = F.col("settles"), F.col("received_at")
-        return (
-            batch.filter(settles.isNotNull())
-            .groupBy(*IDENTITY)
-            .agg(
-                F.min(F.when(~settles, received_at)).alias("pending_since"),
-                F.min(F.when(settles, received_at)).alias("settled_at"),
-                purchase_date(),
-            )
-        )
+        return self.tables.read("open")
 
-    def _unsettled(self, news: DataFrame, batch_id: int) -> DataFrame:
+    def _unsettled(self, news: DataFrame) -> DataFrame:
         """The purchases that were open or that this batch opens, less those that it settles in time."""
-        pending = news.filter(F.col("pending_since").isNotNull())
         # Any earlier message has either settled the purchase or set its deadline already.
-        seen_before = self._seen.read_before(batch_id, days_of(pending))
-        opened = not_in_history(pending, seen_before, IDENTITY).select(
+        opened = news.filter(F.col("is_new") & F.col("pending_since").isNotNull()).select(
             *IDENTITY, "pending_since", plus_minutes("pending_since", self._minutes).alias("deadline")
         )
         return (
-            self._open.read()
-            .unionByName(opened)
+            opened.unionByName(self.read_open())
             .join(news.select(*IDENTITY, "settled_at"), list(IDENTITY), "left")
             .filter(F.col("settled_at").isNull() | (F.col("settled_at") > F.col("deadline")))
             .drop("settled_at")

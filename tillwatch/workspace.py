@@ -4,14 +4,17 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.sources.storage import Location
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -41,6 +44,17 @@ def new_run_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, label: str, parent: str | None = None) -> Iterator[str]:
+    """Make a folder for intermediate results, by default in the shared one, and remove it after the block."""
+    folder = Location(spark, f"{parent or shared_folder(spark)}/{label}-{uuid.uuid4().hex}")
+    folder.make_folder()
+    try:
+        yield str(folder)
+    finally:
+        folder.remove()
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` now and keep it in the shared folder, so that several jobs can use it."""
     shared_folder(frame.sparkSession)
