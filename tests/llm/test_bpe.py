@@ -21,13 +21,20 @@ def peer(ranks: dict[bytes, int]) -> tiktoken.Encoding:
 
 
 @pytest.fixture(scope="module")
-def tokenizer():
-    return standard_tokenizer()
+def folder() -> str:
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR is not set")
+    return os.environ["TOKENIZER_DIR"]
 
 
 @pytest.fixture(scope="module")
-def expected():
-    lines = map(bytes.split, Path(os.environ["TOKENIZER_DIR"], RANKS_FILE).read_bytes().splitlines())
+def tokenizer(folder):
+    return standard_tokenizer(folder)
+
+
+@pytest.fixture(scope="module")
+def expected(folder):
+    lines = map(bytes.split, Path(folder, RANKS_FILE).read_bytes().splitlines())
     return peer({base64.b64decode(token): int(rank) for token, rank in lines}).encode_ordinary
 
 

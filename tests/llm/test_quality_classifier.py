@@ -54,9 +54,9 @@ def test_scores_are_calibrated_under_noisy_labels(spark):
     assert (scores[good].mean(), scores[~good].mean()) == pytest.approx((0.8, 0.2), abs=0.07)
 
 
-def test_odd_texts_get_a_probability_and_null_is_empty(spark, model):
+def test_odd_texts_get_a_probability_null_is_empty_and_very_long_prose_is_good(spark, model):
     scores = [row.score for row in by_id(model.score(documents(spark, [*ODD_TEXTS, prose(random.Random(6), 6_000)])))]
-    assert all(0 <= score <= 1 for score in scores) and scores[0] == scores[1]
+    assert all(0 <= score <= 1 for score in scores) and scores[0] == scores[1] and scores[-1] > 0.9
 
 
 def test_kept_rows_are_unchanged_with_null_ids_repeats_and_clashing_columns(spark, model):

@@ -15,14 +15,14 @@ from pyspark.sql import functions as F
 
 
 class Escaping(IntEnum):
-    """How much of a turn is written as character references such as ``&#60;``. The last level always parses back."""
+    """How much of a turn is written as numeric entities such as ``&#60;``. The last level always parses back."""
 
     NONE = 0
     CONTROLS = 1
-    CONTROLS_AND_REFERENCES = 2
+    CONTROLS_AND_ENTITIES = 2
 
 
-def _reference(character: str) -> str:
+def _entity(character: str) -> str:
     return f"&#{ord(character)};"
 
 
@@ -53,17 +53,17 @@ class ChatTemplate:
     def render(self, role: Column, text: Column, escaping: Escaping) -> Column:
         """One turn as it stands in a conversation."""
         replacements = []
-        if escaping >= Escaping.CONTROLS_AND_REFERENCES:
-            replacements.append(("&#", _reference("&") + "#"))
+        if escaping >= Escaping.CONTROLS_AND_ENTITIES:
+            replacements.append(("&#", _entity("&") + "#"))
         if escaping >= Escaping.CONTROLS:
-            replacements += [(control, _reference(control[0]) + control[1:]) for control in self.controls]
-            role = _replace_each(role, [*replacements, ("\n", _reference("\n"))])
+            replacements += [(control, _entity(control[0]) + control[1:]) for control in self.controls]
+            role = _replace_each(role, [*replacements, ("\n", _entity("\n"))])
         return F.concat(F.lit(self.start), role, F.lit("\n"), _replace_each(text, replacements), F.lit(self.end + "\n"))
 
     def unescape(self, text: Column) -> Column:
         """A role or text as it was before rendering."""
         characters = [*sorted({control[0] for control in self.controls}), "\n", "&"]
-        return _replace_each(text, [(_reference(character), character) for character in characters])
+        return _replace_each(text, [(_entity(character), character) for character in characters])
 
     def parse(self, formatted: Column) -> Column:
         """The turns of a rendered text, as an array of ``role`` and ``text``. Any control string ends a turn."""

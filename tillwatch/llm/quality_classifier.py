@@ -21,6 +21,8 @@ from tillwatch.llm.training import labelled_texts
 from tillwatch.workspace import materialize
 
 N_STATISTICS = 12
+# Length matters around so many words and levels off beyond, so that no text is strange just for being very long.
+SHORT_TEXT_WORDS = 50
 # A statistic that hardly varies among the labelled documents must not make all others look far away.
 MIN_SPREAD = 0.05
 # Ridge scores, cut to the range from -1 to 2, are counted in bins of this width for the calibration.
@@ -36,7 +38,7 @@ def document_statistics(strings: pa.StringArray) -> np.ndarray:
     char_kinds = (chars.upper, chars.non_ascii, chars.digits, chars.symbols, chars.stops, chars.other)
     return np.column_stack(
         [
-            np.log1p(words.counts),
+            words.counts / (words.counts + SHORT_TEXT_WORDS),
             np.log1p(share(chars.total, words.counts)),
             *(share(count, chars.total) for count in char_kinds),
             *(share(per_item(kind, words.bounds), words.counts) for kind in word_kinds),
