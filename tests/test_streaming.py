@@ -46,6 +46,11 @@ class Inbox:
         return stream_feed(self._spark, str(self._folder), max_files=1)
 
 
+@pytest.fixture(autouse=True)
+def few_state_stores(configure):
+    configure({"spark.sql.shuffle.partitions": "2"})
+
+
 @pytest.fixture
 def inbox(spark, tmp_path) -> Inbox:
     return Inbox(spark, tmp_path / "inbox")
@@ -147,9 +152,8 @@ def test_single_purchases_are_remembered_on_disk_without_changing_the_session(sp
     ("job", "result_rows"), [(DistinctStream, 100), (PendingTimeoutStream, 95), (TopProductsStream, 5)]
 )
 def test_late_rows_in_every_batch_neither_reread_history_nor_pile_up_files(
-    spark, configure, inbox, tmp_path, monkeypatch, job, result_rows
+    spark, inbox, tmp_path, monkeypatch, job, result_rows
 ):
-    configure({"spark.sql.shuffle.partitions": "1"})
     for batch in range(20):
         late = [purchase("Pending", user=batch, product=product) for product in range(5)]
         inbox.deliver([message(5 * batch + place, at(days=batch), row) for place, row in enumerate(late)])
