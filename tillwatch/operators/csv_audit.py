@@ -8,15 +8,7 @@ aggregation, so no file is ever sorted or handled by a single task.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.parsing import (
-    PARSERS,
-    ascii_lower,
-    cell_count,
-    is_unparseable,
-    split_cells,
-    typed_purchase,
-    with_cells,
-)
+from tillwatch.functions.parsing import PARSERS, ascii_lower, cell_count, is_unparseable, typed_purchase, with_cells
 from tillwatch.functions.stats import count_where
 from tillwatch.schema import PURCHASE_COLUMNS
 from tillwatch.workspace import broadcast_if_small
@@ -58,19 +50,16 @@ def header_audit(lines: DataFrame) -> DataFrame:
     values, and a missing one loses a row. ASCII case doesn't matter.
     """
     header = ascii_lower(F.col("header_text"))
-    found = split_cells(header)
-    expected = F.lit(list(PURCHASE_COLUMNS))
+    found, expected = F.array(*PURCHASE_COLUMNS), F.lit(list(PURCHASE_COLUMNS))
     header_state = (
         F.when(cell_count(header) != len(PURCHASE_COLUMNS), "missing")
         .when(found == expected, "ok")
         .when(F.sort_array(found) == F.sort_array(expected), "reordered")
         .otherwise("missing")
     )
-    return (
-        lines.groupBy("file_name")
-        .agg(
-            F.min_by("line_text", F.when(_has_content(), F.col("line_no"))).alias("header_text"),
-            F.greatest(count_where(_has_content()) - 1, F.lit(0)).alias("data_lines"),
-        )
-        .select("file_name", "header_text", header_state.alias("header_state"), "data_lines")
+    files = lines.groupBy("file_name").agg(
+        F.min_by("line_text", F.when(_has_content(), F.col("line_no"))).alias("header_text"),
+        F.greatest(count_where(_has_content()) - 1, F.lit(0)).alias("data_lines"),
     )
+    cells = with_cells(files.withColumn("line_text", header))
+    return cells.select("file_name", "header_text", header_state.alias("header_state"), "data_lines")

@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 from tillwatch.settings import require_positive_int
 from tillwatch.sources.readers import read_parquet
 from tillwatch.sources.storage import Location
-from tillwatch.workspace import new_run_folder, scratch_folder
+from tillwatch.workspace import lent_options, new_run_folder, scratch_folder
+
+# Without this, a task that writes to two partitions first sorts all of its rows.
+UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
 
 
 def _overlap(first: str, second: str) -> bool:
@@ -63,7 +66,8 @@ def overwrite_where(rows: DataFrame, wanted: Column, path: str) -> Iterator[Data
             partitions = "PARTITION (wanted = false) PARTITION (wanted = true) LOCATION {target}"
             spark.sql(f"ALTER TABLE {table} ADD {partitions}", target=target)
             marked = rows.withColumn("wanted", F.coalesce(wanted, F.lit(False)))
-            marked.observe(seen, F.bool_or("wanted").alias("any")).write.insertInto(table, overwrite=True)
+            with lent_options(spark, UNSORTED_WRITES):
+                marked.observe(seen, F.bool_or("wanted").alias("any")).write.insertInto(table, overwrite=True)
         finally:
             spark.sql(f"DROP TABLE {table}")
         if not seen.get["any"]:

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.sources.tables import MICRO_BATCH
 from tillwatch.sources.versioned import Change, VersionedTables
+from tillwatch.workspace import lent_options
 
 # For state that can outgrow the executors' memory.
 STATE_ON_DISK = {
@@ -19,19 +20,6 @@ STATE_ON_DISK = {
 }
 
 
-@contextmanager
-def _unless_set(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
-    """Lend the session those options that it lacks. A stream started meanwhile keeps its own copy of them."""
-    lent = [key for key in options if spark.conf.get(key, None) is None]
-    for key in lent:
-        spark.conf.set(key, options[key])
-    try:
-        yield
-    finally:
-        for key in lent:
-            spark.conf.unset(key)
-
-
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame for the several uses that one micro-batch makes of it. A lost part is recomputed."""
@@ -80,7 +68,7 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.root}/checkpoint")
             .trigger(**trigger)
         )
-        with _unless_set(self.spark, self.default_options):
+        with lent_options(self.spark, self.default_options):
             return writer.start()
 
     def catch_up(self, rows: DataFrame) -> DataFrame:

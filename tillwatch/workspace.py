@@ -4,7 +4,7 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
@@ -55,6 +55,19 @@ def scratch_folder(spark: SparkSession, label: str, parent: str | None = None) -
         folder.remove()
 
 
+@contextmanager
+def lent_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
+    """Lend the session those options that it lacks. A stream started meanwhile keeps its own copy of them."""
+    lent = [key for key in options if spark.conf.get(key, None) is None]
+    for key in lent:
+        spark.conf.set(key, options[key])
+    try:
+        yield
+    finally:
+        for key in lent:
+            spark.conf.unset(key)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` now and keep it in the shared folder, so that several jobs can use it."""
     shared_folder(frame.sparkSession)
