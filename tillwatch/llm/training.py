@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.llm.tasks import text_column
-from tillwatch.workspace import broadcast_if_small
+from tillwatch.workspace import broadcast_if_small, materialize
 
 
 @dataclass(frozen=True)
@@ -35,7 +35,7 @@ def draw_sample(examples: DataFrame, bound: SampleBound) -> pa.RecordBatch:
     made on hashes and sizes, so only the chosen texts are moved.
     """
     keyed = examples.select(text_column().alias("text"), "label").dropna().withColumn("key", F.xxhash64("text"))
-    sizes = keyed.select("key", "label", F.octet_length("text").alias("size")).distinct()
+    sizes = materialize(keyed.select("key", "label", F.octet_length("text").alias("size")).distinct())
     totals = sizes.groupBy("label").agg(F.sum("size").alias("total"))
     largest = totals.orderBy(F.desc("total"), "label").limit(bound.texts)
     place = F.pmod("key", F.lit(2**32)) / 2**32 * F.col("total")
