@@ -27,9 +27,9 @@ def test_fourier_features_approximate_the_gaussian_kernel():
     assert np.abs(mapped @ mapped.T - kernel).max() < 0.03
 
 
-def test_isotonic_regression_pools_violators_and_ties():
+def test_isotonic_regression_pools_violators_and_keeps_flat_stretches():
     scores, shares = isotonic_curve(np.arange(5.0), np.array([0, 2, 1, 2, 2]), np.array([2, 2, 4, 2, 2]))
-    assert scores == pytest.approx([0, 10 / 6, 3.5]) and shares == pytest.approx([0, 0.5, 1])
+    assert scores == pytest.approx([0, 10 / 6, 3, 4]) and shares == pytest.approx([0, 0.5, 1, 1])
 
 
 def test_summed_partitions_give_the_ridge_solution_of_all_rows(model):

@@ -103,7 +103,7 @@ def isotonic_curve(scores: np.ndarray, positives: np.ndarray, counts: np.ndarray
     """Pool adjacent violators among bins in order of score. Returns each pool's mean score and share of positives."""
     pools: list[np.ndarray] = []
     for pool in np.column_stack([scores * counts, positives, counts]):
-        while pools and pools[-1][1] * pool[2] >= pool[1] * pools[-1][2]:
+        while pools and pools[-1][1] * pool[2] > pool[1] * pools[-1][2]:
             pool = pool + pools.pop()
         pools.append(pool)
     score_sums, positives, counts = np.transpose(pools)
