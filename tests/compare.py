@@ -1,6 +1,7 @@
 """Comparing a query's result with what DuckDB, or plain Python, says it should be."""
 
 import math
+import re
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
@@ -8,18 +9,15 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-TABLES = ("purchases", "purchase_csv_lines", "purchase_feed", "purchases_reseller", "purchases_legacy", "run_settings")
-
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """The result of a statement over those tables that the folder has."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for table in TABLES:
-            path = Path(data_dir, f"{table}.parquet")
-            if table in statement and path.exists():
+        for path in Path(data_dir).glob("*.parquet"):
+            if re.search(rf"\b{path.stem}\b", statement):
                 files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE TABLE {table} AS SELECT * FROM read_parquet('{files}')")
+                connection.execute(f"CREATE TABLE {path.stem} AS SELECT * FROM read_parquet('{files}')")
         return connection.sql(statement).to_arrow_table()
 
 
