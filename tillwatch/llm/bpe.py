@@ -26,8 +26,8 @@ SPLIT_PATTERN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^
 # A matrix costs the square of its width for each row, so longer pieces are merged with a heap, to the same ids.
 BUCKET_WIDTHS = (4, 6, 8, 10, 12, 16, 24, 32, 64, 128, 256)
 NO_MERGE = np.iinfo(np.int32).max
-# The larger a batch, the more of its pieces are repeats.
-BATCH_BYTES = 2**22
+# The larger a batch, the more of its pieces are repeats; but its working arrays are some 25 times as large.
+BATCH_BYTES = 2**21
 
 _MAY_END_WHITE_SPACE = np.isin(np.arange(256), [c.encode()[-1] for c in map(chr, range(0x3001)) if c.isspace()])
 
