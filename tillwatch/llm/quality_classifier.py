@@ -194,6 +194,7 @@ def fit_quality_model(
         return QualityModel(features, np.zeros(features.width), np.zeros(1), np.full(1, 0.5))
 
     equations = _normal_equations(examples, features)
-    inverse = np.linalg.inv(equations[:, :-1] + ridge * np.eye(features.width))
+    # A plain inverse uses threaded LU, which can hang in OpenBLAS once the process has forked to start Spark.
+    inverse = np.linalg.pinv(equations[:, :-1] + ridge * np.eye(features.width), hermitian=True)
     weights = inverse @ equations[:, -1]
     return QualityModel(features, weights, *_calibration(examples, features, weights, inverse))
