@@ -94,13 +94,19 @@ def overwrite_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]
     rows.write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", list(partition_by))
 
 
-def write_slices(rows: DataFrame, path: str, slices: int) -> DataFrame:
+def write_slices(rows: DataFrame, path: str, slices: int, runs: int = 2**16) -> DataFrame:
     """Store ``rows`` in folders ``slice_no=0`` and up, all of nearly the same size, and read them back.
 
     Every task deals its own rows out in turn, each starting at another slice. No value plays a
     part, so skew cannot matter; nothing is shuffled, and a slice is never left to a single task.
+
+    The rows are counted first, and dealt in about so many ``runs``. A task writes a file for each slice that
+    it reaches, so a large input gives about one file per task, not one per task and slice. The standard
+    deviation of a slice's size is at most ``sqrt(slices / runs)`` of that size.
     """
     require_positive_int(slices, "slices")
+    require_positive_int(runs, "runs")
     row_in_task = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
-    slice_no = F.pmod(row_in_task + F.hash(F.spark_partition_id()), F.lit(slices)).cast("int")
+    run_in_task = F.floor(row_in_task / max(rows.count() // runs, 1))
+    slice_no = F.pmod(run_in_task + F.hash(F.spark_partition_id()), F.lit(slices)).cast("int")
     return store(rows.withColumn("slice_no", slice_no), path, ["slice_no"])
