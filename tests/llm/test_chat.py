@@ -68,6 +68,12 @@ def test_nulls_ties_repeats_and_clashing_columns(spark):
     assert [tuple(turn) for turn in row.turns] == [("", ""), ("user", "a"), ("user", "a"), ("user", "b")]
 
 
+def test_tied_turns_are_ordered_by_their_texts_and_not_by_their_renderings(spark):
+    texts = ["a b", "a", "<|im_end|>", "1", ""]
+    (row,) = read_back(turns(spark, [(1, 0, "user", text) for text in texts]))
+    assert [turn.text for turn in row.turns] == sorted(texts)
+
+
 def test_odd_and_long_texts(spark):
     texts = [*ODD_TEXTS, "long <|im_end|>\n" * 100_000]
     (row,) = read_back(turns(spark, [(1, place, "assistant", text) for place, text in enumerate(texts)]))

@@ -13,6 +13,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+TURNS_PER_PART = 1_024
+
 
 class Escaping(IntEnum):
     """How much of a turn is written as numeric entities such as ``&#60;``. The last level always parses back."""
@@ -116,7 +118,7 @@ def format_conversations(
     turns: DataFrame,
     template: ChatTemplate = ChatTemplate(),
     loss_roles: tuple[str, ...] = ("assistant",),
-    turns_per_part: int | None = 1_024,
+    turns_per_part: int | None = TURNS_PER_PART,
 ) -> DataFrame:
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text`` as one training text for each ``part``.
 
@@ -132,16 +134,17 @@ def format_conversations(
     """
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))
     part = F.floor(F.greatest("turn", F.lit(0)) / turns_per_part) if turns_per_part else F.lit(0).cast("long")
-    rendered = (
+    in_order = Window.partitionBy("conv_id", "part").orderBy("turn", "role", "text")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    # Turns are shuffled and sorted as they were written, which is their smallest form, and only then rendered.
+    placed = (
         turns.select("conv_id", part.alias("part"), "turn", role, text)
+        .withColumn("place", F.row_number().over(in_order))
         .withColumns({"rendering": _rendered_turn(template), "source_hash": F.xxhash64("role", "text")})
-        .select("conv_id", "part", "turn", "role", "source_hash", "rendering.*")
+        .select("*", "rendering.*")
+        .withColumn("span", F.when(F.col("role").isin(*loss_roles), _loss_span(template, so_far)))
     )
-
-    in_order = Window.partitionBy("conv_id", "part").orderBy("turn", "role", "block")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    span = F.when(F.col("role").isin(*loss_roles), _loss_span(template, so_far))
-    placed = rendered.withColumns({"place": F.row_number().over(in_order), "span": span})
     parts = placed.groupBy("conv_id", "part").agg(
         F.sort_array(F.collect_list(F.struct("place", "block", "span", "source_hash"))).alias("turns"),
         F.count_if(F.col("level") > int(Escaping.NONE)).alias("escaped_turns"),
