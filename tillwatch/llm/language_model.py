@@ -148,11 +148,11 @@ class LanguageModel:
     def _write_tries(self, texts: DataFrame) -> None:
         spark, folder, shared = texts.sparkSession, self.folder, self._vocabulary
 
-        def count_trigrams(_: pa.Array, strings: pa.StringArray) -> pa.RecordBatch:
+        def count_trigrams(_: pa.Array, strings: pa.StringArray) -> parcels.Records:
             keys, counts = np.unique(join_ids(*shared.value.trigrams(_tokens(strings)[0])), return_counts=True)
             previous, earlier, words = split_ids(keys, 3)
             heads, shards = shared.value.route(previous, earlier)
-            return parcels.deal(shards, [heads, earlier, words, counts])
+            return parcels.Records(shards, [heads, earlier, words, counts])
 
         def build(shard: int, deliveries: Iterator[parcels.Delivery]) -> Iterator[pa.RecordBatch]:
             keys, counts = _summed_counts(deliveries)
@@ -161,7 +161,7 @@ class LanguageModel:
             yield pa.record_batch({"shard": [shard]})
 
         Location(spark, f"{folder}/tries").make_folder()
-        counted = map_texts(texts, count_trigrams, parcels.PARCEL_COLUMNS, parcels.TEXT_BYTES_PER_DEAL)
+        counted = parcels.post(texts, count_trigrams, 4, shared.value.n_shards)
         # Every shard gets a file, so that a missing one is an error and never passes for an empty one.
         to_all = counted.unionByName(parcels.empty_parcels(spark, shared.value.n_shards))
         parcels.deliver(to_all, 4, build, "shard long").write.format("noop").mode("overwrite").save()
@@ -170,11 +170,11 @@ class LanguageModel:
         """Rows of ``doc_id`` and ``cost`` that add up to the cost of the document's ids."""
         folder, shared = self.folder, self._vocabulary
 
-        def ask(doc_ids: pa.Array, strings: pa.StringArray) -> pa.RecordBatch:
+        def ask(doc_ids: pa.Array, strings: pa.StringArray) -> parcels.Records:
             hashes, bounds = _tokens(strings)
             previous, earlier, words = shared.value.trigrams(hashes)
             heads, shards = shared.value.route(previous, earlier)
-            return parcels.deal(shards, [heads, earlier, words], doc_ids, bounds)
+            return parcels.Records(shards, [heads, earlier, words], doc_ids, bounds)
 
         def answer(shard: int, deliveries: Iterator[parcels.Delivery]) -> Iterator[pa.RecordBatch]:
             trie, unigram_costs = Trie.open(_trie_address(folder, shard)), costs_of(shared.value.unigrams())
@@ -182,7 +182,7 @@ class LanguageModel:
                 costs = arrays.per_item(trie.costs(*delivery.fields, unigram_costs), delivery.bounds)
                 yield pa.record_batch({"doc_id": delivery.doc_ids, "cost": costs})
 
-        asked = map_texts(docs, ask, parcels.PARCEL_COLUMNS, parcels.TEXT_BYTES_PER_DEAL)
+        asked = parcels.post(docs, ask, 3, shared.value.n_shards)
         return parcels.deliver(asked, 3, answer, "doc_id long, cost long", divisible=True)
 
     def _unigram_figures(self, docs: DataFrame) -> DataFrame:

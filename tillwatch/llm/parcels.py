@@ -4,6 +4,7 @@ A Spark row per word would take several times the room of the text. So a task pa
 that it has for one shard into one row, a parcel, and Spark shuffles the parcels.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby, pairwise
 from operator import attrgetter
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.llm import arrays
+from tillwatch.llm.tasks import map_texts
 
 PARCEL_COLUMNS = "shard long, doc_ids array<long>, run_lengths array<int>, records long, payload binary"
 TEXT_BYTES_PER_DEAL = 2**23
@@ -23,6 +25,20 @@ RECORDS_PER_DELIVERY = 2**19
 # A shard is what one task holds in memory; the least number keeps a small cluster busy.
 RECORDS_PER_SHARD = 2**21
 MIN_SHARDS = 64
+# Dealt to more shards than this, the records of one deal would make parcels too small to be worth packing.
+MAX_DIRECT_SHARDS = 2**12
+
+
+class Records(NamedTuple):
+    """Records on their way to ``shards``, as one array of unsigned 32-bit numbers per field.
+
+    If they belong to documents, ``bounds`` groups them by the ``doc_ids``.
+    """
+
+    shards: np.ndarray
+    fields: Sequence[np.ndarray]
+    doc_ids: pa.Array | None = None
+    bounds: np.ndarray | None = None
 
 
 class Delivery(NamedTuple):
@@ -51,13 +67,9 @@ def _unpack(payload: pa.Buffer, width: int, records: int) -> np.ndarray:
     return np.stack(list(planes.transpose(1, 0, 2)), axis=-1).view("<u4")[..., 0]
 
 
-def deal(
-    shards: np.ndarray, fields: Sequence[np.ndarray], doc_ids: pa.Array | None = None, bounds: np.ndarray | None = None
-) -> pa.RecordBatch:
-    """Pack records, whose fields are unsigned 32-bit numbers, into one parcel for each of their ``shards``.
-
-    If the records belong to documents, ``bounds`` groups them by the ``doc_ids``.
-    """
+def _deal(addressed: Records) -> pa.RecordBatch:
+    """Pack records into one parcel for each of their shards."""
+    shards, fields, doc_ids, bounds = addressed
     order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
     shards, records = shards[order], np.stack([field.astype("<u4")[order] for field in fields])
     parcels = arrays.run_bounds(shards)
@@ -122,3 +134,30 @@ def deliver(
 
     shuffled = parcels.hint("rebalance", "shard") if divisible else parcels.repartition("shard")
     return shuffled.sortWithinPartitions("shard").mapInArrow(receive_shards, columns)
+
+
+def post(
+    docs: DataFrame, address: Callable[[pa.Array, pa.StringArray], Records], width: int, n_shards: int
+) -> DataFrame:
+    """Parcels of the records, with ``width`` fields, that ``address`` makes of the ids and texts of ``docs``.
+
+    With very many shards, a task has hardly more than one record for each. The records then go to depots
+    first, which gather them from all tasks and deal them again. That costs a second shuffle, but each
+    deal is only among the square root of the number of shards.
+    """
+    if n_shards <= MAX_DIRECT_SHARDS:
+        return map_texts(docs, lambda *texts: _deal(address(*texts)), PARCEL_COLUMNS, TEXT_BYTES_PER_DEAL)
+    n_depots = math.isqrt(n_shards)
+
+    def to_depots(doc_ids: pa.Array, strings: pa.StringArray) -> pa.RecordBatch:
+        records = address(doc_ids, strings)
+        onward, depots = np.divmod(records.shards, n_depots)
+        return _deal(records._replace(shards=depots, fields=[onward, *records.fields]))
+
+    def to_shards(depot: int, deliveries: Iterator[Delivery]) -> Iterator[pa.RecordBatch]:
+        for _, (onward, *fields), doc_ids, bounds in deliveries:
+            shards = onward.astype(np.int64) * n_depots + depot
+            yield _deal(Records(shards, fields, doc_ids if len(doc_ids) else None, bounds))
+
+    at_depots = map_texts(docs, to_depots, PARCEL_COLUMNS, TEXT_BYTES_PER_DEAL)
+    return deliver(at_depots, width + 1, to_shards, PARCEL_COLUMNS, divisible=True)

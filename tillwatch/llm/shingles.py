@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tillwatch.llm import arrays, parcels
-from tillwatch.llm.tasks import map_texts, text_portions, with_measures
+from tillwatch.llm.tasks import text_portions, with_measures
 from tillwatch.llm.texts import Texts
 
 # Stands in for a shingle that its sender already knows to be shared.
@@ -51,7 +51,7 @@ def shared_shingles(docs: DataFrame, width: int, total_shingles: int) -> DataFra
     """
     n_shards = parcels.shards_for(total_shingles)
 
-    def post(doc_ids: pa.Array, strings: pa.StringArray) -> pa.RecordBatch:
+    def address(doc_ids: pa.Array, strings: pa.StringArray) -> parcels.Records:
         sets = [shingle_sets(portion, width) for portion in text_portions(strings)]
         hashes = np.concatenate([members for members, _ in sets])
         bounds = arrays.bounds_of(np.concatenate([np.diff(edges) for _, edges in sets]))
@@ -59,7 +59,7 @@ def shared_shingles(docs: DataFrame, width: int, total_shingles: int) -> DataFra
         surplus = repeats[arrays.duplicated(hashes[repeats])]
         holders = doc_ids.to_numpy()[np.searchsorted(bounds, surplus, "right") - 1]
         hashes[surplus] = arrays.scramble(holders) << 32 | KNOWN_SHARED
-        return parcels.deal((hashes >> 32).astype(np.uint32) % n_shards, [hashes], doc_ids, bounds)
+        return parcels.Records((hashes >> 32).astype(np.uint32) % n_shards, [hashes], doc_ids, bounds)
 
     def count(_: int, deliveries: Iterator[parcels.Delivery]) -> Iterator[pa.RecordBatch]:
         received = list(deliveries)
@@ -69,5 +69,4 @@ def shared_shingles(docs: DataFrame, width: int, total_shingles: int) -> DataFra
             counts = arrays.per_item(shared.find(delivery.fields[0].astype(np.int64)) >= 0, delivery.bounds)
             yield pa.record_batch({"doc_id": delivery.doc_ids, "shared": counts}).filter(counts > 0)
 
-    posted = map_texts(docs, post, parcels.PARCEL_COLUMNS, parcels.TEXT_BYTES_PER_DEAL)
-    return parcels.deliver(posted, 1, count, "doc_id long, shared long")
+    return parcels.deliver(parcels.post(docs, address, 1, n_shards), 1, count, "doc_id long, shared long")
