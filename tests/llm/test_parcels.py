@@ -30,7 +30,7 @@ def delivered_numbers(docs, n_shards: int):
 @pytest.mark.parametrize("n_shards", [7, parcels.MAX_DIRECT_SHARDS + 1, 8_000_000])
 def test_every_record_reaches_its_shard_with_its_document(spark, n_shards):
     rng = random.Random(1)
-    numbers = {doc_id: [rng.randrange(2**32) for _ in range(200)] for doc_id in (None, -1, 2**62)}
+    numbers = {doc_id: [rng.randrange(2**32) for _ in range(200)] for doc_id in (None, -(2**63), 2**63 - 1, 0)}
     numbers |= {5: [], 6: [0, 0, 2**32 - 1]}
     docs = documents(spark, [" ".join(map(str, each)) for each in numbers.values()], numbers)
     expected = [(doc_id, number, number % n_shards) for doc_id, each in numbers.items() for number in each]
@@ -38,6 +38,12 @@ def test_every_record_reaches_its_shard_with_its_document(spark, n_shards):
     assert_rows(delivered_numbers(documents(spark, ["", None]), n_shards), [])
 
 
+def test_ids_in_order_take_little_room_where_a_document_has_one_record_for_each_shard():
+    shards, doc_ids = np.tile(np.arange(100), 2_000), pa.array(10**15 + 3 * np.arange(2_000))
+    dealt = parcels._deal(parcels.Records(shards, [shards], doc_ids, np.arange(2_001) * 100))
+    assert dealt["senders"].nbytes < len(shards)
+
+
 def test_depots_change_neither_scores_nor_shared_shingles(spark, monkeypatch, tmp_path):
     rng = random.Random(2)
     texts = [prose(rng) for _ in range(40)]

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tillwatch.llm import arrays
 from tillwatch.llm.tasks import map_texts
 
-PARCEL_COLUMNS = "shard long, doc_ids array<long>, run_lengths array<int>, records long, payload binary"
+PARCEL_COLUMNS = "shard long, runs long, senders binary, records long, payload binary"
 TEXT_BYTES_PER_DEAL = 2**23
 RECORDS_PER_DELIVERY = 2**19
 
@@ -67,23 +67,40 @@ def _unpack(payload: pa.Buffer, width: int, records: int) -> np.ndarray:
     return np.stack(list(planes.transpose(1, 0, 2)), axis=-1).view("<u4")[..., 0]
 
 
+def _pack_senders(senders: np.ndarray) -> bytes:
+    """Pack a row of ids and a row of run lengths. An id is written as the step from the one before, often small."""
+    steps = senders.astype("<i8", order="C")
+    steps[0, 1:] -= senders[0, :-1]
+    return pa.compress(steps.view(np.uint8).reshape(2, -1, 8).transpose(0, 2, 1).tobytes(), "zstd", asbytes=True)
+
+
+def _unpack_senders(packed: pa.Buffer, runs: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed, 16 * runs, "zstd"), np.uint8).reshape(2, 8, runs)
+    senders = planes.transpose(0, 2, 1).copy().view("<i8")[..., 0]
+    senders[0] = senders[0].cumsum()
+    return senders
+
+
 def _deal(addressed: Records) -> pa.RecordBatch:
-    """Pack records into one parcel for each of their shards."""
+    """Pack records into one parcel for each of their shards. The run of a null id gets a negative length."""
     shards, fields, doc_ids, bounds = addressed
     order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
     shards, records = shards[order], np.stack([field.astype("<u4")[order] for field in fields])
     parcels = arrays.run_bounds(shards)
-    runs, senders = np.zeros(1, np.int64), pa.array([], pa.int64())
+    runs, senders = np.zeros(1, np.int64), np.zeros((2, 0), np.int64)
     if doc_ids is not None:
         docs = arrays.owners(bounds)[order]
         runs = arrays.run_bounds(shards, docs)
-        senders = doc_ids.take(docs[runs[:-1]])
+        signed_ids = np.stack([doc_ids.fill_null(0).to_numpy(), np.where(doc_ids.is_valid(), 1, -1)])
+        senders = signed_ids.take(docs[runs[:-1]], axis=1)
+        senders[1] *= np.diff(runs)
     runs_by_parcel = np.searchsorted(runs[:-1], parcels)
+    packed_senders = [_pack_senders(senders[:, start:stop]) for start, stop in pairwise(runs_by_parcel)]
     return pa.record_batch(
         {
             "shard": shards[parcels[:-1]].astype(np.int64),
-            "doc_ids": arrays.as_lists(senders, runs_by_parcel),
-            "run_lengths": arrays.as_lists(np.diff(runs).astype(np.int32), runs_by_parcel),
+            "runs": np.diff(runs_by_parcel),
+            "senders": pa.array(packed_senders, pa.binary()),
             "records": np.diff(parcels),
             "payload": pa.array([_pack(records[:, start:stop]) for start, stop in pairwise(parcels)], pa.binary()),
         }
@@ -92,20 +109,18 @@ def _deal(addressed: Records) -> pa.RecordBatch:
 
 def empty_parcels(spark: SparkSession, n_shards: int) -> DataFrame:
     """A parcel without records for every shard."""
-    nothing = {
-        "doc_ids": F.array().cast("array<long>"),
-        "run_lengths": F.array().cast("array<int>"),
-        "records": F.lit(0).cast("long"),
-        "payload": F.lit(pa.compress(b"", "zstd", asbytes=True)),
-    }
+    zero, blank = F.lit(0).cast("long"), F.lit(pa.compress(b"", "zstd", asbytes=True))
+    nothing = {"runs": zero, "senders": blank, "records": zero, "payload": blank}
     return spark.range(n_shards, numPartitions=1).toDF("shard").withColumns(nothing)
 
 
 def _open(parcels: pa.RecordBatch, width: int) -> Delivery:
     contents = zip(parcels["payload"], parcels["records"].to_pylist(), strict=True)
     fields = np.hstack([_unpack(payload.as_buffer(), width, records) for payload, records in contents])
-    bounds = arrays.bounds_of(parcels["run_lengths"].flatten().to_numpy())
-    return Delivery(parcels["shard"][0].as_py(), fields, parcels["doc_ids"].flatten(), bounds)
+    senders = zip(parcels["senders"], parcels["runs"].to_pylist(), strict=True)
+    ids, lengths = np.hstack([_unpack_senders(packed.as_buffer(), runs) for packed, runs in senders])
+    doc_ids = pa.array(ids, mask=lengths < 0)
+    return Delivery(parcels["shard"][0].as_py(), fields, doc_ids, arrays.bounds_of(np.abs(lengths)))
 
 
 def _deliveries(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[Delivery]:
