@@ -6,6 +6,7 @@ and in every step each row merges its leftmost pair of lowest rank, until no row
 
 import base64
 import heapq
+from array import array
 from collections.abc import Mapping
 from itertools import pairwise
 from pathlib import Path
@@ -100,27 +101,32 @@ class Tokenizer:
         return result
 
     def _merge_long(self, piece: bytes) -> list[int]:
-        """The same merges for one piece, in time that grows only a little faster than its length."""
-        end_of = {start: start + 1 for start in range(len(piece))}
-        start_of = {start + 1: start for start in range(len(piece))}
-        queue: list[tuple[int, int, int, int]] = []
-
-        def offer(middle: int) -> None:
-            if middle in start_of and middle in end_of:
-                start, end = start_of[middle], end_of[middle]
-                if (rank := self._ranks.get(piece[start:end])) is not None:
-                    heapq.heappush(queue, (rank, start, middle, end))
-
-        for middle in range(1, len(piece)):
-            offer(middle)
+        """The same merges for one piece, in time that grows only a little faster than its length.
+
+        To save memory, tokens are linked through flat arrays, and a queued pair is one number that orders by
+        rank and then by start. A token that has gone into its left neighbour has the end 0.
+        """
+        size = len(piece)
+        end_of, start_of = array("i", range(1, size + 1)), array("i", range(-1, size))
+
+        def pair_at(start: int) -> int | None:
+            if start < 0 or not 0 < end_of[start] < size:
+                return None
+            rank = self._ranks.get(piece[start : end_of[end_of[start]]])
+            return None if rank is None else rank * size + start
+
+        queue = sorted(pair for pair in map(pair_at, range(size)) if pair is not None)
         while queue:
-            _, start, middle, end = heapq.heappop(queue)
-            if end_of.get(start) == middle and end_of.get(middle) == end:
-                del end_of[middle], start_of[middle]
-                end_of[start], start_of[end] = end, start
-                offer(start)
-                offer(end)
-        return [self._ranks[piece[start:end]] for start, end in end_of.items()]
+            pair = heapq.heappop(queue)
+            start = pair % size
+            if pair_at(start) == pair:
+                middle = end_of[start]
+                end = end_of[middle]
+                end_of[start], end_of[middle], start_of[end] = end, 0, start
+                for formed in (pair_at(start_of[start]), pair_at(start)):
+                    if formed is not None:
+                        heapq.heappush(queue, formed)
+        return [self._ranks[piece[start:end]] for start, end in enumerate(end_of) if end]
 
     def _encode_bucket(self, pieces: pa.BinaryArray, width: int) -> pa.ListArray:
         data, bounds = arrays.flat_bytes(pieces)
