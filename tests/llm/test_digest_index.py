@@ -1,5 +1,6 @@
 import hashlib
 import random
+from itertools import pairwise
 
 import pyarrow.parquet as pq
 import pytest
@@ -67,3 +68,20 @@ def test_a_text_in_a_third_of_all_rows(spark, folder):
     verdicts = DigestIndex(spark, str(folder), buckets=2).add(docs, "monday")
     counts = verdicts.groupBy("group_size", "kept").count()
     assert_rows(counts, [(1, True, 60_000), (30_000, True, 1), (30_000, False, 29_999)])
+
+
+def test_a_later_load_keeps_only_the_rows_of_new_texts_however_often_it_is_entered(spark, folder):
+    index = DigestIndex(spark, str(folder), buckets=2)
+    index.deduplicate(documents(spark, [*"abc"]), "monday")
+    for _ in range(2):
+        assert_rows(index.deduplicate(documents(spark, [*"abzz"], [0, 20, 21, 22]), "tuesday"), [(22, "z")])
+
+
+def test_texts_are_shuffled_once_and_a_much_repeated_row_is_reduced_first(spark, folder, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    docs = spark.range(9_000).selectExpr("if(id % 3 = 0, -1, id) AS doc_id").selectExpr("*", "string(doc_id) AS text")
+    kept = DigestIndex(spark, str(folder)).deduplicate(docs, "monday")
+    steps = kept._jdf.queryExecution().executedPlan().toString().splitlines()
+    texts, digests = (below for step, below in pairwise(steps) if "Exchange" in step)
+    assert "partial_max_by" in texts and "row#" not in digests
+    assert kept.count() == 6_001

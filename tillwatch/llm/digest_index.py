@@ -21,8 +21,9 @@ MIN_BUCKETS = 16
 DIGESTS_PER_BUCKET = 2_000_000
 
 
-def _digest() -> Column:
-    return F.unhex(F.sha2(F.coalesce(F.col("text").cast("string"), F.lit("")), 256))
+def _digests(docs: DataFrame, *carried: Column) -> DataFrame:
+    digest = F.unhex(F.sha2(F.coalesce(F.col("text").cast("string"), F.lit("")), 256))
+    return docs.select(F.col("doc_id").cast("long"), digest.alias("digest"), *carried)
 
 
 class DigestIndex:
@@ -35,11 +36,11 @@ class DigestIndex:
     def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None):
         self.spark, self.folder, self.buckets = spark, Location(spark, folder), buckets
 
-    def _bucket_count(self, rows: int) -> int:
+    def _bucket_count(self, digests: int) -> int:
         for name in self.folder.names():
             if name.startswith(FOLDER_PREFIX):
                 return int(name.removeprefix(FOLDER_PREFIX))
-        return self.buckets or max(MIN_BUCKETS, rows // DIGESTS_PER_BUCKET)
+        return self.buckets or max(MIN_BUCKETS, digests // DIGESTS_PER_BUCKET)
 
     @contextmanager
     def _as_table(self, buckets: int) -> Iterator[str]:
@@ -56,6 +57,17 @@ class DigestIndex:
         finally:
             self.spark.sql(f"DROP TABLE {name}")
 
+    def _enter(self, digests: DataFrame, load: str) -> DataFrame:
+        """Append the digests that are new. Returns the index entry of each distinct one, with its ``group_size``."""
+        figures = (F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+        groups = materialize(digests.groupBy("digest").agg(*figures))
+        buckets = self._bucket_count(groups.count())
+        groups = groups.repartition(buckets, "digest")
+        with self._as_table(buckets) as table:
+            unseen = groups.join(self.spark.table(table).hint("merge"), "digest", "left_anti")
+            unseen.select("digest", "keep_id", F.lit(load)).write.insertInto(table)
+            return materialize(groups.drop("keep_id").join(self.spark.table(table).hint("merge"), "digest"))
+
     def add(self, docs: DataFrame, load: str) -> DataFrame:
         """Enter a load of documents under the name ``load``, and return a verdict for each of its rows.
 
@@ -67,28 +79,20 @@ class DigestIndex:
         null as empty. A null ``doc_id`` ranks lowest, repeated rows share their verdict, and other columns
         are ignored.
         """
-        digests = materialize(docs.select(F.col("doc_id").cast("long"), _digest().alias("digest")))
-        buckets = self._bucket_count(digests.count())
-        groups = digests.groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-        groups = materialize(groups).repartition(buckets, "digest")
-        with self._as_table(buckets) as table:
-            unseen = groups.join(self.spark.table(table).hint("merge"), "digest", "left_anti")
-            unseen.select("digest", "keep_id", F.lit(load)).write.insertInto(table)
-            entries = materialize(groups.drop("keep_id").join(self.spark.table(table).hint("merge"), "digest"))
-
+        digests = materialize(_digests(docs))
+        verdicts = salted_join(digests, self._enter(digests, load), ["digest"])
         kept = (F.col("first_load") == load) & F.col("doc_id").eqNullSafe(F.col("keep_id"))
-        verdicts = salted_join(digests, entries, ["digest"])
         return verdicts.select("doc_id", "keep_id", "group_size", kept.alias("kept"), "digest")
 
     def deduplicate(self, docs: DataFrame, load: str) -> DataFrame:
         """Enter a load as :meth:`add` does, and return one unchanged row for each text that it brought first.
 
-        Of rows with the same ``doc_id`` and text, any one stays.
+        Of rows with the same ``doc_id`` and text, any one stays. A task shuffles one row for each of its
+        distinct texts, so neither copies nor repeated rows can crowd another task.
         """
-
-        def identity(digest: Column) -> Column:
-            return F.concat(digest, F.concat_ws("", F.col("doc_id").cast("long")).cast("binary")).alias("identity")
-
-        keepers = self.add(docs, load).filter("kept").select(identity(F.col("digest")))
-        rows = docs.select(identity(_digest()), F.struct("*").alias("row"))
-        return rows.join(keepers, "identity", "left_semi").dropDuplicates(["identity"]).select("row.*")
+        brought = self._enter(_digests(docs), load).filter(F.col("first_load") == load).select("digest")
+        # In a struct a null id ranks lowest; a bare one would make the aggregate pass over its row.
+        last = F.max_by("row", F.struct("doc_id")).alias("row")
+        rows = _digests(docs, F.struct("*").alias("row")).groupBy("digest").agg(last)
+        # The digests move to the rows. Left in their buckets, they could make the texts move a second time.
+        return rows.join(brought.repartition("digest"), "digest", "left_semi").select("row.*")
