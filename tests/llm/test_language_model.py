@@ -11,7 +11,7 @@ from tests.llm.corpus import ODD_TEXTS, by_id, documents, folded_words, with_cla
 from tillwatch.llm import ngram_trie, parcels
 from tillwatch.llm.elias_fano import EliasFano
 from tillwatch.llm.language_model import LanguageModel, Layout
-from tillwatch.llm.ngram_trie import COSTS_PER_DECADE, Trie, costs_of, join_ids
+from tillwatch.llm.ngram_trie import COSTS_PER_DECADE, Trie, costs_of
 
 END = None
 
@@ -78,11 +78,11 @@ def test_elias_fano_access_and_successor_match_a_plain_array(numbers):
 
 def test_a_stored_trie_is_compact_mapped_and_sums_to_one_in_every_context(tmp_path):
     random, unigrams = np.random.default_rng(0), np.full(200, 1 / 200)
-    keys, counts = np.unique(join_ids(*random.zipf(1.5, (3, 200_000)) % [[20], [200], [200]]), return_counts=True)
+    ids, counts = np.unique(random.zipf(1.5, (3, 200_000)) % [[20], [200], [200]], axis=1, return_counts=True)
     file = tmp_path / "100% of a trie"
-    Trie.build(keys, counts, 21, unigrams).save(f"file:{file}")
+    Trie.build(ids, counts, 21, unigrams).save(f"file:{file}")
     trie = Trie.open(f"file:{file}")
-    assert file.stat().st_size < 2 * len(keys) and not trie.trigrams.values.highs.flags.writeable
+    assert file.stat().st_size < 2 * len(counts) and not trie.trigrams.values.highs.flags.writeable
     for head, earlier in [(1, 1), (2, 77), (19, 199), (20, 0)]:
         costs = trie.costs(np.full(200, head), np.full(200, earlier), np.arange(200), costs_of(unigrams))
         assert (10 ** (-costs / COSTS_PER_DECADE)).sum() == pytest.approx(1, abs=0.01)
@@ -110,6 +110,24 @@ def test_unlisted_tokens_and_split_heads_keep_exact_counts_and_word_order(spark,
     assert rows[0].score > rows[0].base_score > rows[1].score
 
 
+def assert_layout_changes_no_score(spark, folder, layout: Layout) -> None:
+    training = [*sentences(6, 400), *["quince medlar sloe damson"] * 2, *ODD_TEXTS]
+    texts = [*training[-60:], *sentences(7, 60), "damson sloe quince medlar", "unseen the unseen cat the the quince"]
+    default, rows = (
+        by_id(LanguageModel.fit(documents(spark, training), str(folder / name), each).score(documents(spark, texts)))
+        for name, each in [("default", Layout()), ("other", layout)]
+    )
+    for row, (counts, _, score) in zip(rows, plain_scores(training, texts), strict=True):
+        assert (row.n_tokens, row.n_known, row.train_tokens) == counts
+        assert row.score == pytest.approx(score, abs=1.5 * row.n_tokens / COSTS_PER_DECADE)
+    assert [row.score for row in rows] == [row.score for row in default]
+
+
+@pytest.mark.parametrize("tokens_per_head", [1, 100])
+def test_split_heads_give_the_plain_kneser_ney_scores(spark, tmp_path, tokens_per_head):
+    assert_layout_changes_no_score(spark, tmp_path, Layout(tokens_per_head=tokens_per_head))
+
+
 def test_rows_that_share_an_id_add_up_and_clashing_columns_are_ignored(spark, tmp_path):
     docs = with_clashes(documents(spark, ["a b"] * 4, [1, 2, 2, None]), "score", "token", "cost", "n_tokens")
     single, double, nameless = by_id(LanguageModel.fit(docs, str(tmp_path / "model")).score(docs))

@@ -17,16 +17,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.llm import arrays, parcels
-from tillwatch.llm.ngram_trie import COSTS_PER_DECADE, ID_MASK, Trie, costs_of, join_ids, split_ids
+from tillwatch.llm.ngram_trie import (
+    BIGRAM_DISCOUNTS,
+    COSTS_PER_DECADE,
+    ID_MASK,
+    SplitHeads,
+    Trie,
+    costs_of,
+    discounts_of,
+    is_stored,
+    join_ids,
+)
 from tillwatch.llm.tasks import map_texts, text_portions, with_measures
 from tillwatch.llm.texts import Texts
 from tillwatch.operators.joins import null_safe_join, union_all
 from tillwatch.sources.storage import Location
-from tillwatch.workspace import materialize
+from tillwatch.workspace import materialize, scratch_folder
 
 # The hash and the id of the end mark, which also stands before a text's first word.
 END = 0
 COUNT_COLUMNS = "token long, count long"
+BIGRAM_COLUMNS = "shard long, head long, previous long, word long, count long, is_home boolean"
 
 
 @dataclass(frozen=True)
@@ -36,7 +47,8 @@ class Layout:
     The most frequent tokens, ``listed_tokens`` at most, have ids of their own, and only their list is
     broadcast. The others share one id in n-grams and split its probability by their exact counts, which
     are joined by shuffle. A token that occurs more than ``tokens_per_head`` times has several heads,
-    chosen by the word before it, so that it does not crowd one shard.
+    so that it does not crowd one shard. Its trigrams are dealt among them by the word before it, and
+    its bigrams, which are counted over all heads, by the word after it.
     """
 
     listed_tokens: int = 2**20
@@ -70,6 +82,7 @@ class Vocabulary:
 
         self.n_tokens, self.n_distinct = int(counts @ tokens), int(tokens.sum())
         self.unlisted = len(words) + 1
+        self.no_token = self.unlisted + 1
         self.counts = np.concatenate([[n_ends], words["count"].to_numpy(), [0]])
         self.counts[-1] = self.n_tokens - self.counts.sum()
         # Add-one smoothing gives one more to each token, and one to all unseen words together.
@@ -89,32 +102,57 @@ class Vocabulary:
         places = self._ids.find(hashes)
         return np.where(places < 0, self.unlisted, places)
 
-    def trigrams(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each token of whole texts, the ids of the previous one, of the one before that, and its own."""
+    def trigrams(self, hashes: np.ndarray) -> np.ndarray:
+        """For each token of whole texts, a column of ids: the previous one's, that of the one before, and its own."""
         words = self.ids(hashes)
         previous = np.roll(words, 1)
-        return previous, np.where(previous == END, END, np.roll(words, 2)), words
+        return np.stack([previous, np.where(previous == END, END, np.roll(words, 2)), words])
 
-    def route(self, previous: np.ndarray, earlier: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each context, its head's number within its shard, and that shard. Heads are dealt out in turn."""
+    def is_split(self, ids: np.ndarray) -> np.ndarray:
+        """Which tokens have several heads."""
+        return self._heads[ids + 1] - self._heads[ids] > 1
+
+    def route(self, previous: np.ndarray, neighbours: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The head that a neighbour picks, as its number within its shard, and that shard. Heads are dealt in turn."""
         first = self._heads[previous]
-        return np.divmod(first + earlier % (self._heads[previous + 1] - first), self.n_shards)
+        return np.divmod(first + neighbours % (self._heads[previous + 1] - first), self.n_shards)
+
+    def split_heads(self, shard: int) -> tuple[np.ndarray, np.ndarray]:
+        """The heads of a shard whose tokens have others too, and the ids of those tokens."""
+        ids = np.searchsorted(self._heads, np.arange(shard, self._heads[-1], self.n_shards), "right") - 1
+        heads = np.flatnonzero(self.is_split(ids))
+        return heads, ids[heads]
 
 
 def _trie_address(folder: str, shard: int) -> str:
     return f"{folder}/tries/{shard:07d}.arrow"
 
 
+def _summed(ids: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct columns of ``ids``, and the sum of their ``counts``, by default 1 each."""
+    order = np.lexsort(ids[::-1])
+    ids = ids.take(order, axis=1)
+    runs = arrays.run_bounds(*ids)
+    return ids.take(runs[:-1], axis=1), np.diff(runs) if counts is None else arrays.per_item(counts[order], runs)
+
+
 def _summed_counts(deliveries: Iterator[parcels.Delivery]) -> tuple[np.ndarray, np.ndarray]:
-    """A shard's sorted distinct trigrams and their counts. Only distinct ones are held, however many arrive."""
-    keys = counts = np.zeros(0, np.int64)
+    """A shard's sorted distinct n-grams and their counts. Only distinct ones are held, however many arrive."""
+    ids, counts = np.zeros((3, 0), np.int64), np.zeros(0, np.int64)
     for delivery in deliveries:
-        keys = np.concatenate([keys, join_ids(*delivery.fields[:3])])
-        order = np.argsort(keys, kind="stable")
-        keys, counts = keys[order], np.concatenate([counts, delivery.fields[3]])[order]
-        runs = arrays.run_bounds(keys)
-        keys, counts = keys[runs[:-1]], arrays.per_item(counts, runs)
-    return keys, counts
+        numbers = delivery.fields
+        ids, counts = _summed(np.hstack([ids, numbers[:3]]), np.append(counts, numbers[3]))
+    return ids, counts
+
+
+def _bigram_sums(bigrams: DataFrame, n_ids: int) -> np.ndarray:
+    """Two rows, by the id of a split token: the sum of its continuation counts, and that of their discounts."""
+    level = F.least("count", F.lit(len(BIGRAM_DISCOUNTS)))
+    sums = bigrams.filter("is_home").groupBy("previous", level).agg(F.sum("count"), F.count("*"))
+    ordered = sums.toDF("id", "level", "total", "pairs").toArrow().sort_by("level")
+    ids, levels, totals, pairs = (column.to_numpy() for column in ordered.columns)
+    taken = pairs * discounts_of(levels, BIGRAM_DISCOUNTS)
+    return np.stack([np.bincount(ids, totals, n_ids), np.bincount(ids, taken, n_ids)])
 
 
 class LanguageModel:
@@ -141,46 +179,94 @@ class LanguageModel:
         partial_counts = map_texts(texts, count_tokens, COUNT_COLUMNS, parcels.TEXT_BYTES_PER_DEAL)
         partial_counts.groupBy("token").agg(F.sum("count").alias("count")).write.parquet(f"{folder}/tokens")
         model = cls(spark, folder, layout)
-        model._write_tries(texts)
+        with scratch_folder(spark, "bigrams", folder) as scratch:
+            model._split_bigrams(texts).write.parquet(f"{scratch}/split")
+            model._write_tries(texts, spark.read.schema(BIGRAM_COLUMNS).parquet(f"{scratch}/split"))
         spark.createDataFrame(pa.Table.from_pylist([asdict(layout)])).write.parquet(f"{folder}/layout")
         return model
 
-    def _write_tries(self, texts: DataFrame) -> None:
+    def _split_bigrams(self, texts: DataFrame) -> DataFrame:
+        """The continuation ``count`` of each bigram after a split token, once for every head that needs it.
+
+        Those are its home, which the word picks and which answers for it, and the heads that store a trigram of it.
+        """
+        shared = self._vocabulary
+
+        def count_by_word(_: pa.Array, strings: pa.StringArray) -> parcels.Records:
+            trigrams = shared.value.trigrams(_tokens(strings)[0])
+            (previous, words, earlier), counts = _summed(trigrams[:, shared.value.is_split(trigrams[0])][[0, 2, 1]])
+            return parcels.Records(shared.value.route(previous, words)[1], [previous, words, earlier, counts])
+
+        def merge(_: int, deliveries: Iterator[parcels.Delivery]) -> Iterator[pa.RecordBatch]:
+            (previous, words, earlier), counts = _summed_counts(deliveries)
+            runs, stored = arrays.run_bounds(previous, words), is_stored(counts)
+            previous, words = previous[runs[:-1]], words[runs[:-1]]
+            pairs = np.append(np.arange(len(words)), arrays.owners(runs)[stored])
+            heads, shards = shared.value.route(previous[pairs], np.append(words, earlier[stored]))
+            is_home = np.arange(len(pairs)) < len(words)
+            (shards, heads, pairs), homes = _summed(np.stack([shards, heads, pairs]), is_home)
+            bigrams = {"previous": previous[pairs], "word": words[pairs], "count": np.diff(runs)[pairs]}
+            yield pa.record_batch({"shard": shards, "head": heads, **bigrams, "is_home": homes > 0})
+
+        return parcels.deliver(parcels.post(texts, count_by_word, 4, shared.value.n_shards), 4, merge, BIGRAM_COLUMNS)
+
+    def _write_tries(self, texts: DataFrame, split_bigrams: DataFrame) -> None:
         spark, folder, shared = texts.sparkSession, self.folder, self._vocabulary
+        n_shards, no_token = shared.value.n_shards, shared.value.no_token
+        sums = spark.sparkContext.broadcast(_bigram_sums(split_bigrams, no_token))
 
         def count_trigrams(_: pa.Array, strings: pa.StringArray) -> parcels.Records:
-            keys, counts = np.unique(join_ids(*shared.value.trigrams(_tokens(strings)[0])), return_counts=True)
-            previous, earlier, words = split_ids(keys, 3)
+            (previous, earlier, words), counts = _summed(shared.value.trigrams(_tokens(strings)[0]))
             heads, shards = shared.value.route(previous, earlier)
             return parcels.Records(shards, [heads, earlier, words, counts])
 
+        def without_earlier(rows: pa.RecordBatch) -> parcels.Records:
+            shards, heads, words, counts = (column.to_numpy() for column in rows.columns)
+            return parcels.Records(shards, [heads, np.full(len(rows), no_token), words, counts])
+
         def build(shard: int, deliveries: Iterator[parcels.Delivery]) -> Iterator[pa.RecordBatch]:
-            keys, counts = _summed_counts(deliveries)
-            trie = Trie.build(keys, counts, shared.value.heads_per_shard, shared.value.unigrams())
-            trie.save(_trie_address(folder, shard))
+            ids, counts = _summed_counts(deliveries)
+            (heads, tokens), short = shared.value.split_heads(shard), ids[1] == no_token
+            split = SplitHeads(heads, *sums.value[:, tokens], join_ids(ids[0, short], ids[2, short]), counts[short])
+            n_heads, unigrams = shared.value.heads_per_shard, shared.value.unigrams()
+            Trie.build(ids[:, ~short], counts[~short], n_heads, unigrams, split).save(_trie_address(folder, shard))
             yield pa.record_batch({"shard": [shard]})
 
         Location(spark, f"{folder}/tries").make_folder()
-        counted = parcels.post(texts, count_trigrams, 4, shared.value.n_shards)
-        # Every shard gets a file, so that a missing one is an error and never passes for an empty one.
-        to_all = counted.unionByName(parcels.empty_parcels(spark, shared.value.n_shards))
+        lower_orders = split_bigrams.select("shard", "head", "word", "count")
+        to_all = union_all(
+            parcels.post(texts, count_trigrams, 4, n_shards),
+            parcels.post_rows(lower_orders, without_earlier, n_shards),
+            # Every shard gets a file, so that a missing one is an error and never passes for an empty one.
+            parcels.empty_parcels(spark, n_shards),
+        )
         parcels.deliver(to_all, 4, build, "shard long").write.format("noop").mode("overwrite").save()
 
     def _ngram_costs(self, docs: DataFrame) -> DataFrame:
-        """Rows of ``doc_id`` and ``cost`` that add up to the cost of the document's ids."""
+        """Rows of ``doc_id`` and ``cost`` that add up to the cost of the document's ids.
+
+        After a split token, the bigram's home gives its cost, and the context's head what the earlier word changes.
+        """
         folder, shared = self.folder, self._vocabulary
 
         def ask(doc_ids: pa.Array, strings: pa.StringArray) -> parcels.Records:
             hashes, bounds = _tokens(strings)
             previous, earlier, words = shared.value.trigrams(hashes)
-            heads, shards = shared.value.route(previous, earlier)
-            return parcels.Records(shards, [heads, earlier, words], doc_ids, bounds)
+            twice = np.flatnonzero(shared.value.is_split(previous))
+            previous = np.insert(previous, twice, previous[twice])
+            heads, shards = shared.value.route(previous, np.insert(earlier, twice, words[twice]))
+            earlier, words = np.insert(earlier, twice, shared.value.no_token), np.insert(words, twice, words[twice])
+            return parcels.Records(shards, [heads, earlier, words], doc_ids, bounds + np.searchsorted(twice, bounds))
 
         def answer(shard: int, deliveries: Iterator[parcels.Delivery]) -> Iterator[pa.RecordBatch]:
             trie, unigram_costs = Trie.open(_trie_address(folder, shard)), costs_of(shared.value.unigrams())
+            split_heads, _ = shared.value.split_heads(shard)
             for delivery in deliveries:
-                costs = arrays.per_item(trie.costs(*delivery.fields, unigram_costs), delivery.bounds)
-                yield pa.record_batch({"doc_id": delivery.doc_ids, "cost": costs})
+                heads, earlier, words = delivery.fields
+                costs = trie.costs(heads, earlier, words, unigram_costs)
+                partial = np.isin(heads, split_heads) & (earlier != shared.value.no_token)
+                costs[partial] -= trie.costs_after_one(heads[partial], words[partial], unigram_costs)
+                yield pa.record_batch({"doc_id": delivery.doc_ids, "cost": arrays.per_item(costs, delivery.bounds)})
 
         asked = parcels.post(docs, ask, 3, shared.value.n_shards)
         return parcels.deliver(asked, 3, answer, "doc_id long, cost long", divisible=True)

@@ -9,7 +9,7 @@ is far smaller than the word's id. Probabilities are kept as *costs*: ``-log10``
 import uuid
 from dataclasses import asdict, dataclass, fields, is_dataclass
 from pathlib import PurePosixPath
-from typing import Any
+from typing import Any, NamedTuple
 from urllib.parse import quote
 
 import numpy as np
@@ -80,11 +80,51 @@ class Level:
         return children[places], (children - starts[of_query])[places]
 
 
+class SplitHeads(NamedTuple):
+    """The bigram figures of ``heads`` that hold only some of their token's trigrams, taken over all of them.
+
+    ``totals`` and ``taken`` are each head's sums of continuation counts and of their discounts. ``pairs`` are the
+    distinct ``join_ids(head, word)`` to store, with their ``continuations``. They cover every stored trigram.
+    """
+
+    heads: np.ndarray
+    totals: np.ndarray
+    taken: np.ndarray
+    pairs: np.ndarray
+    continuations: np.ndarray
+
+
+NONE_SPLIT = SplitHeads(*np.zeros((5, 0), np.int64))
+
+
+def discounts_of(counts: np.ndarray, discounts: np.ndarray) -> np.ndarray:
+    """What smoothing takes off each count."""
+    return discounts[np.minimum(counts, len(discounts)) - 1]
+
+
+def is_stored(counts: np.ndarray) -> np.ndarray:
+    """Which trigrams keep some of their count."""
+    return counts > TRIGRAM_DISCOUNTS[0]
+
+
+def _smooth_bigrams(
+    seen: np.ndarray, split: SplitHeads, n_heads: int, unigrams: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted pairs, their probabilities, and each head's back-off weight. A pair is ``seen`` once per earlier word."""
+    pairs, places, continuations = np.unique(np.append(seen, split.pairs), return_inverse=True, return_counts=True)
+    continuations[places[len(seen) :]] = split.continuations
+    (heads, words), taken = split_ids(pairs, 2), discounts_of(continuations, BIGRAM_DISCOUNTS)
+    totals, freed = (np.bincount(heads, weights, n_heads).astype(float) for weights in (continuations, taken))
+    totals[split.heads], freed[split.heads] = split.totals, split.taken
+    backoffs = np.divide(freed, totals, out=np.ones(n_heads), where=totals > 0)
+    return pairs, (continuations - taken) / totals[heads] + backoffs[heads] * unigrams[words], backoffs
+
+
 def _smooth(
     counts: np.ndarray, contexts: np.ndarray, discounts: np.ndarray, lower_order: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """The probability of each n-gram, and the weight that each context, given by bounds, leaves the lower order."""
-    taken = discounts[np.minimum(counts, len(discounts)) - 1]
+    taken = discounts_of(counts, discounts)
     totals, sizes = arrays.per_item(counts, contexts), np.diff(contexts)
     backoffs = arrays.per_item(taken, contexts) / totals
     return (counts - taken) / np.repeat(totals, sizes) + np.repeat(backoffs, sizes) * lower_order, backoffs
@@ -118,21 +158,20 @@ class Trie:
     trigram_costs: PackedInts
 
     @classmethod
-    def build(cls, keys: np.ndarray, counts: np.ndarray, n_heads: int, unigrams: np.ndarray) -> "Trie":
-        """Smooth the ``counts`` of sorted distinct ``join_ids(head, earlier, word)`` towards the ``unigrams``."""
-        heads, earlier, words = split_ids(keys, 3)
-        pairs, bigram_of, continuations = np.unique(join_ids(heads, words), return_inverse=True, return_counts=True)
+    def build(
+        cls, ids: np.ndarray, counts: np.ndarray, n_heads: int, unigrams: np.ndarray, split: SplitHeads = NONE_SPLIT
+    ) -> "Trie":
+        """Smooth the ``counts`` of sorted distinct columns ``(head, earlier, word)`` towards the ``unigrams``."""
+        heads, earlier, words = ids
+        seen, stored, by_context = join_ids(heads, words), is_stored(counts), arrays.run_bounds(heads, earlier)
+        pairs, bigrams, head_backoffs = _smooth_bigrams(seen[~np.isin(heads, split.heads)], split, n_heads, unigrams)
         pair_heads, pair_words = split_ids(pairs, 2)
-        by_head, by_context = arrays.run_bounds(pair_heads), arrays.run_bounds(heads, earlier)
-        head_backoffs = np.ones(n_heads)
-        bigrams, head_backoffs[pair_heads[by_head[:-1]]] = _smooth(
-            continuations, by_head, BIGRAM_DISCOUNTS, unigrams[pair_words]
-        )
-        trigrams, context_backoffs = _smooth(counts, by_context, TRIGRAM_DISCOUNTS, bigrams[bigram_of])
+        bigram_of, lower_order = np.searchsorted(pairs, seen[stored]), np.zeros(len(counts))
+        lower_order[stored] = bigrams[bigram_of]
+        trigrams, context_backoffs = _smooth(counts, by_context, TRIGRAM_DISCOUNTS, lower_order)
 
-        stored = counts > TRIGRAM_DISCOUNTS[0]
         contexts, parents = np.unique(arrays.owners(by_context)[stored], return_inverse=True)
-        ranks = arrays.ranges(0, by_head)[bigram_of[stored]]
+        ranks = arrays.ranges(0, arrays.run_bounds(pair_heads))[bigram_of]
         return cls(
             _packed_costs(head_backoffs),
             Level.of(pair_heads, pair_words, n_heads),
@@ -143,12 +182,20 @@ class Trie:
             _packed_costs(trigrams[stored]),
         )
 
-    def costs(self, heads: np.ndarray, earlier: np.ndarray, words: np.ndarray, unigram_costs: np.ndarray) -> np.ndarray:
-        """The cost of each word after its two predecessors, from the longest n-gram that is stored."""
+    def _after_one(self, heads: np.ndarray, words: np.ndarray, unigram_costs: np.ndarray) -> tuple[np.ndarray, ...]:
         costs = self.head_backoffs[heads] + unigram_costs[words]
         bigrams, ranks = self.bigrams.find(heads, words)
-        contexts, _ = self.contexts.find(heads, earlier)
         costs[bigrams >= 0] = self.bigram_costs[bigrams[bigrams >= 0]]
+        return costs, bigrams, ranks
+
+    def costs_after_one(self, heads: np.ndarray, words: np.ndarray, unigram_costs: np.ndarray) -> np.ndarray:
+        """The cost of each word after its head alone."""
+        return self._after_one(heads, words, unigram_costs)[0]
+
+    def costs(self, heads: np.ndarray, earlier: np.ndarray, words: np.ndarray, unigram_costs: np.ndarray) -> np.ndarray:
+        """The cost of each word after its two predecessors, from the longest n-gram that is stored."""
+        costs, bigrams, ranks = self._after_one(heads, words, unigram_costs)
+        contexts, _ = self.contexts.find(heads, earlier)
         costs[contexts >= 0] += self.context_backoffs[contexts[contexts >= 0]]
         possible = np.flatnonzero((bigrams >= 0) & (contexts >= 0))
         trigrams, _ = self.trigrams.find(contexts[possible], ranks[possible])

@@ -176,3 +176,9 @@ def post(
 
     at_depots = map_texts(docs, to_depots, PARCEL_COLUMNS, TEXT_BYTES_PER_DEAL)
     return deliver(at_depots, width + 1, to_shards, PARCEL_COLUMNS, divisible=True)
+
+
+def post_rows(rows: DataFrame, address: Callable[[pa.RecordBatch], Records], n_shards: int) -> DataFrame:
+    """Parcels of the records that ``address`` makes of ``rows``, which name their ``shard``."""
+    gathered = (rows if n_shards <= MAX_DIRECT_SHARDS else rows.repartition("shard")).sortWithinPartitions("shard")
+    return gathered.mapInArrow(lambda batches: (_deal(address(batch)) for batch in batches), PARCEL_COLUMNS)
