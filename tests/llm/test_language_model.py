@@ -128,6 +128,11 @@ def test_split_heads_give_the_plain_kneser_ney_scores(spark, tmp_path, tokens_pe
     assert_layout_changes_no_score(spark, tmp_path, Layout(tokens_per_head=tokens_per_head))
 
 
+@pytest.mark.parametrize("layout", [Layout(listed_tokens=0), Layout(listed_tokens=6, tokens_per_head=100)])
+def test_unlisted_tokens_keep_their_own_ngrams(spark, tmp_path, layout):
+    assert_layout_changes_no_score(spark, tmp_path, layout)
+
+
 def test_rows_that_share_an_id_add_up_and_clashing_columns_are_ignored(spark, tmp_path):
     docs = with_clashes(documents(spark, ["a b"] * 4, [1, 2, 2, None]), "score", "token", "cost", "n_tokens")
     single, double, nameless = by_id(LanguageModel.fit(docs, str(tmp_path / "model")).score(docs))

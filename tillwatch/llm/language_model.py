@@ -22,6 +22,7 @@ from tillwatch.llm.ngram_trie import (
     COSTS_PER_DECADE,
     ID_MASK,
     SplitHeads,
+    Stored,
     Trie,
     costs_of,
     discounts_of,
@@ -44,11 +45,11 @@ BIGRAM_COLUMNS = "shard long, head long, previous long, word long, count long, i
 class Layout:
     """How a model is spread over the cluster.
 
-    The most frequent tokens, ``listed_tokens`` at most, have ids of their own, and only their list is
-    broadcast. The others share one id in n-grams and split its probability by their exact counts, which
-    are joined by shuffle. A token that occurs more than ``tokens_per_head`` times has several heads,
-    so that it does not crowd one shard. Its trigrams are dealt among them by the word before it, and
-    its bigrams, which are counted over all heads, by the word after it.
+    Neither setting changes a score. The most frequent tokens, ``listed_tokens`` at most, have short ids,
+    and only their list is broadcast. The id of any other token is its hash, and its count is joined by
+    shuffle. A listed token that occurs ``tokens_per_head`` times or more has several heads, so that it
+    does not crowd one shard. Its trigrams are dealt among them by the word before it, and its bigrams,
+    which are counted over all heads, by the word after it.
     """
 
     listed_tokens: int = 2**20
@@ -69,8 +70,23 @@ def _tokens(strings: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(hashes), arrays.bounds_of(np.concatenate(lengths))
 
 
+def _is_hash(ids: np.ndarray, last_short: int) -> np.ndarray:
+    return ids.view(np.uint64) > last_short
+
+
+def _hashes_among(ids: np.ndarray, last_short: int) -> np.ndarray:
+    return np.unique(ids[_is_hash(ids, last_short)].view(np.uint64))
+
+
+def _numbered(ids: np.ndarray, last_short: int, hashes: np.ndarray) -> np.ndarray:
+    """Keep the short ids and number the sorted ``hashes`` after them. Any other hash becomes ``last_short``."""
+    numbers, long = ids.astype(np.int32), _is_hash(ids, last_short)
+    numbers[long] = last_short + 1 + arrays.KeyTable(hashes).find(ids[long])
+    return numbers
+
+
 class Vocabulary:
-    """The listed tokens: the end mark, then the others by falling count. The last id stands for the rest."""
+    """The listed tokens: the end mark, then the others by falling count. Any other goes by its hash."""
 
     def __init__(self, token_counts: DataFrame, layout: Layout):
         histogram = token_counts.groupBy("count").agg(F.count("*").alias("tokens")).toArrow().sort_by("count")
@@ -81,26 +97,29 @@ class Vocabulary:
         n_ends = pc.sum(listed.filter(pc.field("token") == END)["count"]).as_py() or 0
 
         self.n_tokens, self.n_distinct = int(counts @ tokens), int(tokens.sum())
-        self.unlisted = len(words) + 1
-        self.no_token = self.unlisted + 1
-        self.counts = np.concatenate([[n_ends], words["count"].to_numpy(), [0]])
-        self.counts[-1] = self.n_tokens - self.counts.sum()
+        self.counts = np.append(n_ends, words["count"].to_numpy())
+        # The first id after the listed ones. It fills the places that a shorter n-gram leaves empty.
+        self.no_token = len(self.counts)
         # Add-one smoothing gives one more to each token, and one to all unseen words together.
         self.mass = self.n_tokens + self.n_distinct + 1
-        self.unlisted_mass = int(self.counts[-1]) + self.n_distinct - len(listed) + 1
         self._ids = arrays.KeyTable(np.concatenate([[END], words["token"].to_numpy()]))
         self._heads = arrays.bounds_of(self.counts // layout.tokens_per_head + 1)
         self.n_shards = parcels.shards_for(self.n_tokens)
-        self.heads_per_shard = int(self._heads[-1]) // self.n_shards + 1
+        # The first number that no shard needs for the head of a listed token.
+        self.no_head = int(self._heads[-1]) // self.n_shards + 1
 
-    def unigrams(self) -> np.ndarray:
-        """The probability of each id without any context."""
-        return np.append(self.counts[:-1] + 1, self.unlisted_mass) / self.mass
+    def unigrams(self, unlisted_counts: np.ndarray) -> np.ndarray:
+        """The probability without any context of the listed tokens, of an unseen one, and of some unlisted ones."""
+        return (np.concatenate([self.counts, [0], unlisted_counts]) + 1) / self.mass
 
     def ids(self, hashes: np.ndarray) -> np.ndarray:
-        """The id of each token."""
+        """The id of each token. A hash is no likelier to equal a short id than another token's hash."""
         places = self._ids.find(hashes)
-        return np.where(places < 0, self.unlisted, places)
+        return np.where(places < 0, hashes, places)
+
+    def is_unlisted(self, ids: np.ndarray) -> np.ndarray:
+        """Which ids are hashes."""
+        return _is_hash(ids, self.no_token)
 
     def trigrams(self, hashes: np.ndarray) -> np.ndarray:
         """For each token of whole texts, a column of ids: the previous one's, that of the one before, and its own."""
@@ -110,12 +129,19 @@ class Vocabulary:
 
     def is_split(self, ids: np.ndarray) -> np.ndarray:
         """Which tokens have several heads."""
-        return self._heads[ids + 1] - self._heads[ids] > 1
+        return self._heads.take(ids + 1, mode="clip") - self._heads.take(ids, mode="clip") > 1
 
     def route(self, previous: np.ndarray, neighbours: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The head that a neighbour picks, as its number within its shard, and that shard. Heads are dealt in turn."""
-        first = self._heads[previous]
-        return np.divmod(first + neighbours % (self._heads[previous + 1] - first), self.n_shards)
+        """The head that a neighbour picks, and its shard.
+
+        The heads of listed tokens are dealt out in turn and numbered within their shard. Any other goes by its hash.
+        """
+        unlisted = self.is_unlisted(previous)
+        listed = np.where(unlisted, END, previous)
+        first = self._heads[listed]
+        heads, shards = np.divmod(first + neighbours % (self._heads[listed + 1] - first), self.n_shards)
+        heads[unlisted], shards[unlisted] = previous[unlisted], previous[unlisted] % self.n_shards
+        return heads, shards
 
     def split_heads(self, shard: int) -> tuple[np.ndarray, np.ndarray]:
         """The heads of a shard whose tokens have others too, and the ids of those tokens."""
@@ -124,13 +150,75 @@ class Vocabulary:
         return heads, ids[heads]
 
 
+@dataclass(frozen=True)
+class Shard(Stored):
+    """A trie, and the sorted hashes of the unlisted ``heads`` and ``words`` that it numbers after the listed ones."""
+
+    trie: Trie
+    heads: np.ndarray
+    words: np.ndarray
+    word_costs: np.ndarray
+
+    @classmethod
+    def build(
+        cls, number: int, deliveries: Iterator[parcels.Delivery], vocabulary: Vocabulary, bigram_sums: np.ndarray
+    ) -> "Shard":
+        """Smooth the delivered trigrams. Bigrams of split heads and counts of unlisted words come along with them."""
+        ids, counts = _summed_counts(deliveries)
+        no_head, no_token = vocabulary.no_head, vocabulary.no_token
+        heads, words = _hashes_among(ids[0], no_head), _hashes_among(ids[1:], no_token)
+        ids = np.vstack([_numbered(ids[0], no_head, heads), _numbered(ids[1:], no_token, words)])
+        is_unigram, is_trigram = ids[0] == no_head, ids[1] != no_token
+        is_bigram = ~is_unigram & ~is_trigram
+
+        # A predicted word whose count was not sent occurs once.
+        word_counts = np.ones(len(words), np.int64)
+        word_counts[ids[2, is_unigram] - no_token - 1] = counts[is_unigram]
+        unigrams = vocabulary.unigrams(word_counts)
+        split_heads, tokens = vocabulary.split_heads(number)
+        pairs = join_ids(ids[0, is_bigram], ids[2, is_bigram])
+        split = SplitHeads(split_heads, *bigram_sums[:, tokens], pairs, counts[is_bigram])
+        trie = Trie.build(ids[:, is_trigram], counts[is_trigram], no_head + 1 + len(heads), unigrams, split)
+        return cls(trie, heads, words, costs_of(unigrams[no_token + 1 :]))
+
+    def costs(
+        self, number: int, deliveries: Iterator[parcels.Delivery], vocabulary: Vocabulary
+    ) -> Iterator[pa.RecordBatch]:
+        """This shard's part of each document's cost.
+
+        After a split token, the bigram's home gives its cost, and the context's head what the earlier word changes.
+        The unigram cost of an unlisted word is left out, because only shards that have met the word know it.
+        """
+        unigram_costs = np.append(costs_of(vocabulary.unigrams(np.zeros(0))), self.word_costs)
+        split_heads, _ = vocabulary.split_heads(number)
+        for delivery in deliveries:
+            ids = _from_halves(delivery.fields)
+            heads = _numbered(ids[0], vocabulary.no_head, self.heads)
+            earlier, words = _numbered(ids[1:], vocabulary.no_token, self.words)
+            costs = self.trie.costs(heads, earlier, words, unigram_costs)
+            partial = np.isin(heads, split_heads) & (ids[1] != vocabulary.no_token)
+            costs[partial] -= self.trie.costs_after_one(heads[partial], words[partial], unigram_costs)
+            unlisted = vocabulary.is_unlisted(ids[2]) & ~partial
+            costs[unlisted] -= unigram_costs[words[unlisted]]
+            yield pa.record_batch({"doc_id": delivery.doc_ids, "cost": arrays.per_item(costs, delivery.bounds)})
+
+
+def _halves(*columns: np.ndarray) -> list[np.ndarray]:
+    """64-bit columns as the 32-bit fields of parcels."""
+    return [half for column in columns for half in np.ascontiguousarray(column, "<i8").view("<u4").reshape(-1, 2).T]
+
+
+def _from_halves(fields: np.ndarray) -> np.ndarray:
+    return fields[1::2].astype(np.int64) << 32 | fields[::2]
+
+
 def _trie_address(folder: str, shard: int) -> str:
     return f"{folder}/tries/{shard:07d}.arrow"
 
 
 def _summed(ids: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted distinct columns of ``ids``, and the sum of their ``counts``, by default 1 each."""
-    order = np.lexsort(ids[::-1])
+    """The distinct columns of ``ids``, sorted with hashes last, and the sum of their ``counts``, by default 1 each."""
+    order = np.lexsort(ids[::-1].view(np.uint64))
     ids = ids.take(order, axis=1)
     runs = arrays.run_bounds(*ids)
     return ids.take(runs[:-1], axis=1), np.diff(runs) if counts is None else arrays.per_item(counts[order], runs)
@@ -140,19 +228,19 @@ def _summed_counts(deliveries: Iterator[parcels.Delivery]) -> tuple[np.ndarray,
     """A shard's sorted distinct n-grams and their counts. Only distinct ones are held, however many arrive."""
     ids, counts = np.zeros((3, 0), np.int64), np.zeros(0, np.int64)
     for delivery in deliveries:
-        numbers = delivery.fields
+        numbers = _from_halves(delivery.fields)
         ids, counts = _summed(np.hstack([ids, numbers[:3]]), np.append(counts, numbers[3]))
     return ids, counts
 
 
-def _bigram_sums(bigrams: DataFrame, n_ids: int) -> np.ndarray:
+def _bigram_sums(bigrams: DataFrame) -> np.ndarray:
     """Two rows, by the id of a split token: the sum of its continuation counts, and that of their discounts."""
     level = F.least("count", F.lit(len(BIGRAM_DISCOUNTS)))
     sums = bigrams.filter("is_home").groupBy("previous", level).agg(F.sum("count"), F.count("*"))
     ordered = sums.toDF("id", "level", "total", "pairs").toArrow().sort_by("level")
     ids, levels, totals, pairs = (column.to_numpy() for column in ordered.columns)
     taken = pairs * discounts_of(levels, BIGRAM_DISCOUNTS)
-    return np.stack([np.bincount(ids, totals, n_ids), np.bincount(ids, taken, n_ids)])
+    return np.stack([np.bincount(ids, totals), np.bincount(ids, taken)])
 
 
 class LanguageModel:
@@ -195,7 +283,7 @@ class LanguageModel:
         def count_by_word(_: pa.Array, strings: pa.StringArray) -> parcels.Records:
             trigrams = shared.value.trigrams(_tokens(strings)[0])
             (previous, words, earlier), counts = _summed(trigrams[:, shared.value.is_split(trigrams[0])][[0, 2, 1]])
-            return parcels.Records(shared.value.route(previous, words)[1], [previous, words, earlier, counts])
+            return parcels.Records(shared.value.route(previous, words)[1], _halves(previous, words, earlier, counts))
 
         def merge(_: int, deliveries: Iterator[parcels.Delivery]) -> Iterator[pa.RecordBatch]:
             (previous, words, earlier), counts = _summed_counts(deliveries)
@@ -208,45 +296,53 @@ class LanguageModel:
             bigrams = {"previous": previous[pairs], "word": words[pairs], "count": np.diff(runs)[pairs]}
             yield pa.record_batch({"shard": shards, "head": heads, **bigrams, "is_home": homes > 0})
 
-        return parcels.deliver(parcels.post(texts, count_by_word, 4, shared.value.n_shards), 4, merge, BIGRAM_COLUMNS)
+        return parcels.deliver(parcels.post(texts, count_by_word, 8, shared.value.n_shards), 8, merge, BIGRAM_COLUMNS)
+
+    def _unlisted_counts(self, texts: DataFrame) -> DataFrame:
+        """The ``count`` of each unlisted ``word``, where it is above 1, for every ``shard`` that predicts the word."""
+        shared = self._vocabulary
+
+        def find_shards(_: pa.Array, strings: pa.StringArray) -> pa.RecordBatch:
+            trigrams = shared.value.trigrams(_tokens(strings)[0])
+            previous, earlier, words = trigrams[:, shared.value.is_unlisted(trigrams[2])]
+            _, shards = shared.value.route(np.tile(previous, 2), np.append(earlier, words))
+            return pa.record_batch(list(_summed(np.stack([np.tile(words, 2), shards]))[0]), ["token", "shard"])
+
+        wanted = map_texts(texts, find_shards, "token long, shard long", parcels.TEXT_BYTES_PER_DEAL)
+        counted = wanted.join(self._token_counts.filter(F.col("count") > 1), "token")
+        return counted.distinct().withColumnRenamed("token", "word")
 
     def _write_tries(self, texts: DataFrame, split_bigrams: DataFrame) -> None:
         spark, folder, shared = texts.sparkSession, self.folder, self._vocabulary
         n_shards, no_token = shared.value.n_shards, shared.value.no_token
-        sums = spark.sparkContext.broadcast(_bigram_sums(split_bigrams, no_token))
+        sums = spark.sparkContext.broadcast(_bigram_sums(split_bigrams))
 
         def count_trigrams(_: pa.Array, strings: pa.StringArray) -> parcels.Records:
             (previous, earlier, words), counts = _summed(shared.value.trigrams(_tokens(strings)[0]))
             heads, shards = shared.value.route(previous, earlier)
-            return parcels.Records(shards, [heads, earlier, words, counts])
+            return parcels.Records(shards, _halves(heads, earlier, words, counts))
 
         def without_earlier(rows: pa.RecordBatch) -> parcels.Records:
             shards, heads, words, counts = (column.to_numpy() for column in rows.columns)
-            return parcels.Records(shards, [heads, np.full(len(rows), no_token), words, counts])
+            return parcels.Records(shards, _halves(heads, np.full(len(rows), no_token), words, counts))
 
         def build(shard: int, deliveries: Iterator[parcels.Delivery]) -> Iterator[pa.RecordBatch]:
-            ids, counts = _summed_counts(deliveries)
-            (heads, tokens), short = shared.value.split_heads(shard), ids[1] == no_token
-            split = SplitHeads(heads, *sums.value[:, tokens], join_ids(ids[0, short], ids[2, short]), counts[short])
-            n_heads, unigrams = shared.value.heads_per_shard, shared.value.unigrams()
-            Trie.build(ids[:, ~short], counts[~short], n_heads, unigrams, split).save(_trie_address(folder, shard))
+            Shard.build(shard, deliveries, shared.value, sums.value).save(_trie_address(folder, shard))
             yield pa.record_batch({"shard": [shard]})
 
         Location(spark, f"{folder}/tries").make_folder()
-        lower_orders = split_bigrams.select("shard", "head", "word", "count")
+        unigrams = self._unlisted_counts(texts).withColumn("head", F.lit(shared.value.no_head))
+        lower_orders = union_all(split_bigrams, unigrams).select("shard", "head", "word", "count")
         to_all = union_all(
-            parcels.post(texts, count_trigrams, 4, n_shards),
+            parcels.post(texts, count_trigrams, 8, n_shards),
             parcels.post_rows(lower_orders, without_earlier, n_shards),
             # Every shard gets a file, so that a missing one is an error and never passes for an empty one.
             parcels.empty_parcels(spark, n_shards),
         )
-        parcels.deliver(to_all, 4, build, "shard long").write.format("noop").mode("overwrite").save()
+        parcels.deliver(to_all, 8, build, "shard long").write.format("noop").mode("overwrite").save()
 
     def _ngram_costs(self, docs: DataFrame) -> DataFrame:
-        """Rows of ``doc_id`` and ``cost`` that add up to the cost of the document's ids.
-
-        After a split token, the bigram's home gives its cost, and the context's head what the earlier word changes.
-        """
+        """Rows of ``doc_id`` and ``cost`` that add up to the document's cost, less its unlisted unigrams'."""
         folder, shared = self.folder, self._vocabulary
 
         def ask(doc_ids: pa.Array, strings: pa.StringArray) -> parcels.Records:
@@ -256,30 +352,24 @@ class LanguageModel:
             previous = np.insert(previous, twice, previous[twice])
             heads, shards = shared.value.route(previous, np.insert(earlier, twice, words[twice]))
             earlier, words = np.insert(earlier, twice, shared.value.no_token), np.insert(words, twice, words[twice])
-            return parcels.Records(shards, [heads, earlier, words], doc_ids, bounds + np.searchsorted(twice, bounds))
+            bounds += np.searchsorted(twice, bounds)
+            return parcels.Records(shards, _halves(heads, earlier, words), doc_ids, bounds)
 
         def answer(shard: int, deliveries: Iterator[parcels.Delivery]) -> Iterator[pa.RecordBatch]:
-            trie, unigram_costs = Trie.open(_trie_address(folder, shard)), costs_of(shared.value.unigrams())
-            split_heads, _ = shared.value.split_heads(shard)
-            for delivery in deliveries:
-                heads, earlier, words = delivery.fields
-                costs = trie.costs(heads, earlier, words, unigram_costs)
-                partial = np.isin(heads, split_heads) & (earlier != shared.value.no_token)
-                costs[partial] -= trie.costs_after_one(heads[partial], words[partial], unigram_costs)
-                yield pa.record_batch({"doc_id": delivery.doc_ids, "cost": arrays.per_item(costs, delivery.bounds)})
-
-        asked = parcels.post(docs, ask, 3, shared.value.n_shards)
-        return parcels.deliver(asked, 3, answer, "doc_id long, cost long", divisible=True)
+            return Shard.open(_trie_address(folder, shard)).costs(shard, deliveries, shared.value)
+
+        asked = parcels.post(docs, ask, 6, shared.value.n_shards)
+        return parcels.deliver(asked, 6, answer, "doc_id long, cost long", divisible=True)
 
     def _unigram_figures(self, docs: DataFrame) -> DataFrame:
-        """Rows that add up to each document's numbers of tokens and its sum of ``log10(count + 1)``."""
+        """Rows that add up to each document's numbers of tokens, sum of ``log10(count + 1)`` and unlisted costs."""
         shared = self._vocabulary
 
         def measure(strings: pa.StringArray) -> dict:
             hashes, bounds = _tokens(strings)
             ids = shared.value.ids(hashes)
-            unlisted = np.flatnonzero(ids == shared.value.unlisted)
-            counts = shared.value.counts[ids]
+            unlisted = np.flatnonzero(shared.value.is_unlisted(ids))
+            counts = shared.value.counts.take(ids, mode="clip")
             counts[unlisted] = 0
             return {
                 "n_tokens": np.diff(bounds),
@@ -293,9 +383,13 @@ class LanguageModel:
         unlisted = listed.select("doc_id", F.explode("unlisted").alias("token")).join(self._token_counts, "token")
         # Decimals add up to the same sum in any order.
         logs = F.log10(F.col("count") + 1).cast("decimal(18, 14)")
+        # Each unlisted token is charged as unseen, and one that has a count gets the difference back.
+        unseen_cost = int(costs_of(1 / shared.value.mass))
+        cost = F.rint(-COSTS_PER_DECADE * F.log10((F.col("count") + 1) / shared.value.mass)).cast("long")
+        known = (F.lit(1).alias("n_known"), logs.alias("unlisted_logs"), (cost - unseen_cost).alias("unlisted_cost"))
         return union_all(
-            listed.withColumn("n_unlisted", F.size("unlisted")).drop("unlisted"),
-            unlisted.select("doc_id", F.lit(1).alias("n_known"), logs.alias("unlisted_logs")),
+            listed.withColumn("unlisted_cost", F.size("unlisted").cast("long") * unseen_cost).drop("unlisted"),
+            unlisted.select("doc_id", *known),
         )
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -316,8 +410,7 @@ class LanguageModel:
 
         unlisted_logs = F.col("unlisted_logs").cast("double")
         base_score = F.col("listed_logs") + unlisted_logs - F.col("n_tokens") * np.log10(vocabulary.mass)
-        among_unlisted = unlisted_logs - F.col("n_unlisted") * np.log10(vocabulary.unlisted_mass)
-        score = among_unlisted - F.col("cost") / COSTS_PER_DECADE
+        score = -(F.col("cost") + F.col("unlisted_cost")) / COSTS_PER_DECADE
         return totals.select(
             "doc_id",
             "n_tokens",

@@ -19,7 +19,8 @@ from pyarrow import fs
 from tillwatch.llm import arrays
 from tillwatch.llm.elias_fano import EliasFano, PackedInts
 
-ID_BITS = 21
+# Ids need only be distinct within one shard.
+ID_BITS = 31
 ID_MASK = 2**ID_BITS - 1
 COST_BITS = 12
 COSTS_PER_DECADE = 256
@@ -35,19 +36,14 @@ def costs_of(probabilities: np.ndarray) -> np.ndarray:
     return np.clip(np.rint(-COSTS_PER_DECADE * np.log10(probabilities)), 0, 2**COST_BITS - 1).astype(np.int16)
 
 
-def join_ids(*columns: np.ndarray) -> np.ndarray:
-    """Rows of ids as single numbers that sort in the same order."""
-    keys = columns[0].astype(np.int64)
-    for column in columns[1:]:
-        keys <<= ID_BITS
-        keys |= column
-    return keys
+def join_ids(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Pairs of ids as single numbers that sort in the same order."""
+    return first.astype(np.int64) << ID_BITS | second
 
 
-def split_ids(keys: np.ndarray, width: int) -> list[np.ndarray]:
-    """The ``width`` columns that :func:`join_ids` was given."""
-    first, *others = (keys >> ID_BITS * place for place in reversed(range(width)))
-    return [first.astype(np.int32), *((column & ID_MASK).astype(np.int32) for column in others)]
+def split_ids(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The columns that :func:`join_ids` was given."""
+    return (keys >> ID_BITS).astype(np.int32), (keys & ID_MASK).astype(np.int32)
 
 
 @dataclass(frozen=True)
@@ -71,7 +67,7 @@ class Level:
     def find(self, parents: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The number of each wanted child, or -1, and its rank among its parent's children."""
         distinct, places = np.unique(join_ids(parents, labels), return_inverse=True)
-        parents, labels = split_ids(distinct, 2)
+        parents, labels = split_ids(distinct)
         runs = arrays.run_bounds(parents)
         asked, of_query = parents[runs[:-1]], arrays.owners(runs)
         starts, ends = self.pointers[asked], self.pointers[asked + 1]
@@ -113,7 +109,7 @@ def _smooth_bigrams(
     """Sorted pairs, their probabilities, and each head's back-off weight. A pair is ``seen`` once per earlier word."""
     pairs, places, continuations = np.unique(np.append(seen, split.pairs), return_inverse=True, return_counts=True)
     continuations[places[len(seen) :]] = split.continuations
-    (heads, words), taken = split_ids(pairs, 2), discounts_of(continuations, BIGRAM_DISCOUNTS)
+    (heads, words), taken = split_ids(pairs), discounts_of(continuations, BIGRAM_DISCOUNTS)
     totals, freed = (np.bincount(heads, weights, n_heads).astype(float) for weights in (continuations, taken))
     totals[split.heads], freed[split.heads] = split.totals, split.taken
     backoffs = np.divide(freed, totals, out=np.ones(n_heads), where=totals > 0)
@@ -145,8 +141,28 @@ def _restore(kind: type, stored: pa.Scalar) -> Any:
     return stored.values.to_numpy() if kind is np.ndarray else stored.as_py()
 
 
+class Stored:
+    """A dataclass of arrays, numbers and further such dataclasses that can be kept in a file."""
+
+    def save(self, address: str) -> None:
+        """Write an Arrow file. It appears whole or not at all, so a task can be run again."""
+        store, path = _locate(address)
+        draft = str(PurePosixPath(path).with_name(f".{uuid.uuid4().hex}"))
+        table = pa.table({"trie": [asdict(self)]})
+        with store.open_output_stream(draft) as sink, pa.ipc.new_file(sink, table.schema) as writer:
+            writer.write_table(table)
+        store.move(draft, path)
+
+    @classmethod
+    def open(cls, address: str) -> Any:
+        """Map a file on a mounted disk into memory, or fetch one from another store. Nothing is unpacked."""
+        store, path = _locate(address)
+        with pa.memory_map(path) if isinstance(store, fs.LocalFileSystem) else store.open_input_file(path) as source:
+            return _restore(cls, pa.ipc.open_file(source).get_batch(0)["trie"][0])
+
+
 @dataclass(frozen=True)
-class Trie:
+class Trie(Stored):
     """Three levels, each with the costs of its nodes, and the cost of backing off from each head."""
 
     head_backoffs: PackedInts
@@ -165,7 +181,7 @@ class Trie:
         heads, earlier, words = ids
         seen, stored, by_context = join_ids(heads, words), is_stored(counts), arrays.run_bounds(heads, earlier)
         pairs, bigrams, head_backoffs = _smooth_bigrams(seen[~np.isin(heads, split.heads)], split, n_heads, unigrams)
-        pair_heads, pair_words = split_ids(pairs, 2)
+        pair_heads, pair_words = split_ids(pairs)
         bigram_of, lower_order = np.searchsorted(pairs, seen[stored]), np.zeros(len(counts))
         lower_order[stored] = bigrams[bigram_of]
         trigrams, context_backoffs = _smooth(counts, by_context, TRIGRAM_DISCOUNTS, lower_order)
@@ -201,19 +217,3 @@ class Trie:
         trigrams, _ = self.trigrams.find(contexts[possible], ranks[possible])
         costs[possible[trigrams >= 0]] = self.trigram_costs[trigrams[trigrams >= 0]]
         return costs
-
-    def save(self, address: str) -> None:
-        """Write an Arrow file. It appears whole or not at all, so a task can be run again."""
-        store, path = _locate(address)
-        draft = str(PurePosixPath(path).with_name(f".{uuid.uuid4().hex}"))
-        table = pa.table({"trie": [asdict(self)]})
-        with store.open_output_stream(draft) as sink, pa.ipc.new_file(sink, table.schema) as writer:
-            writer.write_table(table)
-        store.move(draft, path)
-
-    @classmethod
-    def open(cls, address: str) -> "Trie":
-        """Map a file on a mounted disk into memory, or fetch one from another store. Nothing is unpacked."""
-        store, path = _locate(address)
-        with pa.memory_map(path) if isinstance(store, fs.LocalFileSystem) else store.open_input_file(path) as source:
-            return _restore(cls, pa.ipc.open_file(source).get_batch(0)["trie"][0])
