@@ -176,6 +176,13 @@ def test_a_blackout_is_flagged_however_long_it_lasts(spark, days, others, dark):
     assert len(ranked) == 24 * days * (1 + len(others)) + 2
 
 
+def test_a_blackout_is_flagged_before_traffic_rose_twentyfold(spark):
+    purchases = steady_traffic(spark, {"N": "if(hour BETWEEN 100 AND 109, 0, 50)", "S": "if(day < 14, 0, 950)"}, 28)
+    ranked = rank_anomalous_hours(purchases).toArrow().to_pandas()
+    assert sorted(ranked[ranked.is_anomaly].bucket_start) == [at(hours=hour) for hour in range(100, 110)]
+    assert len(ranked) == 24 * (28 + 14)
+
+
 @pytest.mark.parametrize("start", [datetime(2024, 3, 25), at(30)])
 def test_forecast_must_start_on_a_utc_hour(spark, start):
     with pytest.raises(ValueError, match="whole UTC hour"):

@@ -11,29 +11,51 @@ from tillwatch.schema import TIME
 
 # An hour is regular if it has at least one part in so many of a typical hour's traffic.
 QUIETEST_PART = 10
+HOURS_PER_WEEK = DAYS_PER_WEEK * HOURS_PER_DAY
 
 
 class Span(NamedTuple):
-    """The numbers of the first and the last regular hour. Without any, ``last`` is before ``first``."""
+    """The numbers of the first and the last hour of operation. Without any, ``last`` is before ``first``."""
 
     first: int
     last: int
 
 
+def _runs(hours: np.ndarray, longest_step: int) -> np.ndarray:
+    """For each of the sorted hours, the number of its run. A longer step than the given one starts the next."""
+    return np.cumsum(np.diff(hours, prepend=hours[:1]) > longest_step)
+
+
+def _lasting(hours: np.ndarray) -> np.ndarray:
+    """Those of the sorted hours that follow each other for over a day, with a day at most between them."""
+    runs = _runs(hours, HOURS_PER_DAY)
+    return hours[hours[np.searchsorted(runs, runs, "right") - 1] - hours[np.searchsorted(runs, runs)] > HOURS_PER_DAY]
+
+
 def span_of_counts(counts: DataFrame, rows: str) -> Span:
-    """The longest run of regular hours, from partial counts in the column ``rows`` for each ``hour`` number.
+    """The hours of operation, from partial counts in the column ``rows`` for each ``hour`` number.
 
     The typical hour is the median, weighted by the root of the traffic so that neither many stray hours
-    nor one flood can set it. A run bridges every silence up to a week long, or up to as long as all
-    regular hours together. Only the regular hours are fetched.
+    nor one flood can set it. Regular hours are steady, and so are quieter ones, however thin, that go on
+    for over a day. A run of steady hours bridges every silence up to a week long, or up to as long as all
+    of them together.
+
+    The span is the run with the most regular hours. It reaches back through all traffic until a silence of
+    over a week. It reaches on only until the first silent hour, so that a clock that runs ahead does not
+    move the present. One row is fetched for each hour with traffic.
     """
     hours = counts.dropna(subset=["hour"]).groupBy("hour").agg(F.sum(rows).alias("rows"))
     typical = hours.agg(F.percentile("rows", 0.5, F.ceil(F.sqrt("rows")))).scalar()
-    regular = hours.filter(QUIETEST_PART * F.col("rows") >= typical).select("hour")
-    numbers = np.sort([hour for (hour,) in regular.collect()])
-    breaks = np.flatnonzero(np.diff(numbers) > max(DAYS_PER_WEEK * HOURS_PER_DAY, len(numbers)))
-    longest = max(reversed(np.split(numbers, breaks + 1)), key=len)
-    return Span(int(longest[0]), int(longest[-1])) if len(longest) else Span(0, -1)
+    fetched = hours.select("hour", (QUIETEST_PART * F.col("rows") >= typical).alias("regular")).toArrow()
+    if not len(fetched):
+        return Span(0, -1)
+    numbers, regular = (column.to_numpy() for column in fetched.sort_by("hour").columns)
+    steady = np.flatnonzero(regular | np.isin(numbers, _lasting(numbers[~regular])))
+    runs = _runs(numbers[steady], max(HOURS_PER_WEEK, len(steady)))
+    sizes = np.bincount(runs, regular[steady])
+    first, last = steady[runs == np.flatnonzero(sizes == sizes.max())[-1]][[0, -1]]
+    hourly, weekly = _runs(numbers, 1), _runs(numbers, HOURS_PER_WEEK)
+    return Span(int(numbers[weekly == weekly[first]][0]), int(numbers[hourly == hourly[last]][-1]))
 
 
 def operating_span(purchases: DataFrame) -> Span:

@@ -84,13 +84,29 @@ HOURLY_COUNTS = f"(SELECT region, bucket_start, failed_count FROM {hourly_failur
 OPERATING_SPAN = f"""(
     WITH hours AS (
         SELECT {HOUR} AS hour, count(*) AS n FROM {VALID} WHERE transaction_datetime IS NOT NULL GROUP BY 1
-    ), regular AS (
-        SELECT hour, hour > lag(hour) OVER (ORDER BY hour) + to_hours(greatest(168, count(*) OVER ())) AS after_break
-        FROM hours WHERE 10 * n >= (SELECT median(n) FROM (SELECT n, unnest(range(ceil(sqrt(n))::INT)) FROM hours))
+    ), steps AS (
+        SELECT hour, date_diff('hour', lag(hour) OVER (ORDER BY hour), hour) AS step,
+               10 * n >= (SELECT median(n) FROM (SELECT n, unnest(range(ceil(sqrt(n))::INT)) FROM hours)) AS regular
+        FROM hours
+    ), busy AS (
+        SELECT hour, regular, count(*) FILTER (step > 1) OVER (ORDER BY hour) AS hourly,
+               count(*) FILTER (step > 168) OVER (ORDER BY hour) AS weekly,
+               hour > lag(hour) OVER (PARTITION BY regular ORDER BY hour) + to_hours(24) AS after_pause
+        FROM steps
+    ), lasting AS (
+        FROM (SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY regular ORDER BY hour) AS daily FROM busy)
+        WINDOW stretch AS (PARTITION BY regular, daily)
+        QUALIFY regular OR max(hour) OVER stretch > min(hour) OVER stretch + to_hours(24)
+    ), steady AS (
+        SELECT *, hour > lag(hour) OVER (ORDER BY hour) + to_hours(greatest(168, count(*) OVER ())) AS after_break
+        FROM lasting
+    ), longest AS (
+        SELECT min(weekly) AS opening, max(hourly) AS closing
+        FROM (SELECT *, count(*) FILTER (after_break) OVER (ORDER BY hour) AS run FROM steady)
+        GROUP BY run ORDER BY count(*) FILTER (regular) DESC, run DESC LIMIT 1
     )
-    SELECT min(hour) AS first_hour, max(hour) AS last_hour
-    FROM (SELECT hour, count(*) FILTER (after_break) OVER (ORDER BY hour) AS run FROM regular)
-    GROUP BY run ORDER BY count(*) DESC, run DESC LIMIT 1
+    SELECT min(hour) FILTER (weekly = opening) AS first_hour, max(hour) FILTER (hourly = closing) AS last_hour
+    FROM busy, longest
 )"""
 
 
