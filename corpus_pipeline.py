@@ -6,6 +6,7 @@ and whether or not they are null. Texts of any length are processed whole, and n
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwatch.llm import bpe, mixing, queries
 from tillwatch.llm.digest_index import DigestIndex
@@ -43,8 +44,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id``, ``source``, ``n_tokens`` and ``token_ids`` for every row; a null or empty text has no ids."""
-    return bpe.encode(docs, queries.standard_tokenizer()).select("doc_id", "source", "n_tokens", "token_ids")
+    """``doc_id``, ``source``, ``n_tokens`` and ``token_ids`` for every row; a null or empty text has no ids.
+
+    The ids are decoded again, and ``decoded_sha256`` is the digest of those bytes, to compare with the text's.
+    """
+    encoded = bpe.encode(docs, queries.standard_tokenizer(), decode_again=True)
+    return encoded.select("doc_id", "source", "n_tokens", "token_ids", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 STAGES = [

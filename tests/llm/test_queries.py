@@ -1,7 +1,9 @@
 """The ready-made corpus queries and the pipeline, on the sample tables and on empty ones."""
 
+import os
 import zlib
 from collections import Counter
+from hashlib import sha256
 from pathlib import Path
 
 import duckdb
@@ -91,3 +93,11 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, sample_data, tmp_path):
     assert sizes[1] == pytest.approx(sizes[0], rel=0.03)
     decoded = queries.standard_tokenizer().decode(frames[-1].toArrow()["token_ids"].combine_chunks())
     assert Counter(decoded.to_pylist()) == Counter(row.text.encode() for row in mixed)
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
+def test_the_last_stage_decodes_its_ids_to_the_text(spark, tmp_path):
+    texts = ["plain words", "año 東京\n", "", None]
+    docs = spark.createDataFrame([(*row, "web") for row in enumerate(texts)], "doc_id long, text string, source string")
+    digests = corpus_pipeline.tokenize(spark, docs, str(tmp_path)).select("doc_id", "decoded_sha256")
+    assert_rows(digests, [(doc_id, sha256((text or "").encode()).hexdigest()) for doc_id, text in enumerate(texts)])
