@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tests.builders import FEED, INF, NAN, at, failure, frame, message, purchase
 from tests.compare import assert_matches_sql, assert_rows, run_sql, tuples
 from tests.stops import stop_after_write
+from tillwatch import workspace
+from tillwatch.operators import joins
 from tillwatch.plans.daily_close import DailyClose
 from tillwatch.plans.hourly_failures import HourlyFailures
 from tillwatch.plans.product_totals import ProductTotals
@@ -149,6 +151,46 @@ def test_an_upsert_rewrites_only_the_files_with_a_replaced_row_and_leaves_nothin
     assert curated.tables.obsolete_files() == Location(spark, f"{shared_folder(spark)}/upsert-*").matches() == []
 
 
+def test_a_few_late_messages_rewrite_no_large_file_and_replace_their_rows_once(spark, tmp_path, monkeypatch):
+    close, users = DailyClose(spark, str(tmp_path / "close")), 40_000
+    close.start_from(frame(spark, [purchase("Pending", 1.0, user=user, city=None) for user in [0, *range(users)]]))
+    history = set(close.tables.files("curated"))
+    close.merge("first", load(spark, failure(user=0, amount=NAN)))
+    close.merge("second", load(spark, failure(user=1, amount=3.0), purchase(user=0, amount=5.0)))
+
+    def assert_settled():
+        rows = versioned.VersionedTables.open(spark, close.tables.path).read("curated")
+        assert rows.count() == users
+        assert_rows(rows.filter("user_id < 2").select("user_id", "purchase_amount"), [(0, 5.0), (1, 3.0)])
+
+    assert history < set(close.tables.files("curated"))
+    assert_settled()
+    assert_rows(close.tables.read("top_products"), [(1, "Books", users, users + 6.0)])
+
+    monkeypatch.setattr(versioned, "WITHDRAWN_SHARE", 0)
+    close.tidy()
+    assert close.tables.read("curated", close.tables.files("curated")).count() == users
+    assert close.tables.files(versioned.withdrawn_from("curated")) == close.tables.obsolete_files() == []
+    assert_settled()
+
+
+def test_a_load_too_large_to_broadcast_shuffles_only_the_stored_rows_of_its_busy_day(spark, tmp_path, monkeypatch):
+    curated, today = CuratedPurchases(spark, str(tmp_path / "curated")), at(days=1)
+    past = [purchase("Pending", user=user) for user in range(50)]
+    curated.start_from(frame(spark, [*past, purchase("Pending", time=today)]))
+    shuffled, crowded_bins = [], joins._crowded_bins
+
+    def counted_bins(rows, keys):
+        shuffled.append(rows.count())
+        return crowded_bins(rows, keys)
+
+    monkeypatch.setattr(workspace, "MAX_BROADCAST_BYTES", 1000)
+    monkeypatch.setattr(joins, "_crowded_bins", counted_bins)
+    curated.merge("today", load(spark, failure(user=7), *(failure(today, user=user) for user in range(30))))
+    assert shuffled == [1]
+    assert_rows(curated.read().groupBy("transaction_status").count(), [("Pending", 49), ("Failed", 31)])
+
+
 def test_product_totals_store_each_load_alone_until_they_are_folded(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(versioned, "SPARE_PIECES", 2)
     totals = ProductTotals(spark, str(tmp_path / "totals"))

@@ -7,6 +7,7 @@ rows, and a class whose last row is taken back disappears.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from tillwatch.operators.sales import best_sellers
 from tillwatch.plans.status_upsert import CuratedPurchases, Upsert
 from tillwatch.schema import ANALYTICS_SCHEMAS, PRODUCT, TIME
 from tillwatch.sources.versioned import Change, DataFile
+from tillwatch.workspace import side_by_side
 
 # Amounts within a size class differ by a factor of at most 2 to this power.
 CLASS_BITS = 8
@@ -100,8 +102,10 @@ class DailyClose(CuratedPurchases):
         return curated + self._write_analytics(_signed(self.tables.read("curated", curated), 1))
 
     def write_upsert(self, upsert: Upsert) -> Change:
-        curated = super().write_upsert(upsert)
-        analytics = self._write_analytics(_signed(upsert.inserted, 1).unionByName(_signed(upsert.removed, -1)))
+        changes = _signed(upsert.inserted, 1).unionByName(_signed(upsert.removed, -1))
+        curated, analytics = side_by_side(
+            self.tables.spark, partial(super().write_upsert, upsert), partial(self._write_analytics, changes)
+        )
         outdated = [file for file in self.tables.version().files if file.table in _REWRITTEN]
         return Change([*curated.added, *analytics], [*curated.replaced, *outdated])
 

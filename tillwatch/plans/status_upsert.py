@@ -1,5 +1,6 @@
 """Curated purchases in which feed messages replace the rows they settle."""
 
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -7,16 +8,21 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.clock import purchase_date
 from tillwatch.functions.rules import has_identity, is_settled, is_valid
-from tillwatch.operators.joins import lookup_join, salted_join
+from tillwatch.operators.joins import lookup_join, salted_join, union_all
 from tillwatch.plans.merge_job import MergeJob
 from tillwatch.schema import FEED_SCHEMA, IDENTITY, PURCHASE_COLUMNS, PURCHASE_DDL
 from tillwatch.sources.sinks import store
-from tillwatch.sources.tables import DAY, by_day, days_of
-from tillwatch.sources.versioned import SPARE_PIECES, Change, DataFile, source_file_name
-from tillwatch.workspace import fits_broadcast, scratch_folder
+from tillwatch.sources.tables import DAY, by_day, rows_per_day
+from tillwatch.sources.versioned import SPARE_PIECES, Change, DataFile, source_file_name, withdrawn_from
+from tillwatch.workspace import broadcast_rows, fits_broadcast, scratch_folder
 
 # A row remembers the message it came from, so that messages of later loads can be weighed against it.
 ORIGIN = ("message_id", "received_at")
+WITHDRAWN = withdrawn_from("curated")
+
+# A file is worth rewriting up to this size, and so much more for each replaced row: about one row in fifty.
+REWRITE_BYTES = 2**16
+REWRITE_BYTES_PER_ROW = 2**10
 
 
 def _precedence() -> Column:
@@ -39,22 +45,33 @@ def winning_messages(messages: DataFrame) -> DataFrame:
     )
 
 
+def _quiet_days(sizes: dict[str, int]) -> set[str]:
+    """The days with the fewest messages, as many as have their keys and precedence fit one broadcast."""
+    days, room = sorted(sizes, key=sizes.get), broadcast_rows(len(IDENTITY) + 1)
+    return {day for day, total in zip(days, accumulate(map(sizes.get, days)), strict=True) if total <= room}
+
+
 class Upsert(NamedTuple):
-    """What a load does: it inserts rows, and of the rows in the ``touched`` files, removes some and keeps the rest."""
+    """What a load does: it inserts rows and removes others.
+
+    The ``touched`` files give way to their ``kept`` rows. Removed rows of other files are listed as ``withdrawn``.
+    """
 
     inserted: DataFrame
     removed: DataFrame
     kept: DataFrame
     touched: list[DataFile]
+    withdrawn: DataFrame
     set_aside: DataFrame
 
 
 class CuratedPurchases(MergeJob):
     """The valid purchases, stored by day, with each one's winning message merged in.
 
-    A purchase is identified by user, product and time, so a load searches only the days of its messages,
-    and it rewrites only the files that hold a replaced row. Precedence is a total order: the result doesn't
-    depend on how the feed is cut into loads, on their order, or on messages coming twice.
+    A purchase is identified by user, product and time, so a load searches only the days of its messages.
+    It rewrites a file only if it replaces a fair share of it; a few scattered rows are listed as withdrawn,
+    and reading leaves them out. Precedence is a total order: the result doesn't depend on how the feed is
+    cut into loads, on their order, or on messages coming twice.
 
     Messages that are not valid, or don't say which purchase they are about, are set aside.
     """
@@ -69,46 +86,77 @@ class CuratedPurchases(MergeJob):
         rows = purchases.filter(is_valid()).select(*PURCHASE_COLUMNS, *no_message, purchase_date())
         return self.tables.write(curated=by_day(rows))
 
+    def _challenged(self, winners: DataFrame, searched: list[DataFile], quiet: set[str]) -> DataFrame:
+        """The stored rows of the winners' purchases, each with its ``file`` and the winner's ``challenge``.
+
+        A load has most of its messages in a day or two, of which little is stored yet, and a few late ones in
+        many full days. Those are broadcast, so that only the stored rows of the busy days are ever shuffled.
+        """
+
+        def sides(files: list[DataFile]) -> tuple[DataFrame, DataFrame]:
+            days = [F.lit(day).cast("date") for day in sorted({file.day for file in files})]
+            challenges = winners.filter(F.col(DAY).isin(days)).select(*IDENTITY, _precedence().alias("challenge"))
+            return self.tables.read("curated", files).withColumn("file", source_file_name()), challenges
+
+        found = []
+        if files := [file for file in searched if file.day in quiet]:
+            stored, challenges = sides(files)
+            found.append(stored.join(F.broadcast(challenges), list(IDENTITY)))
+        if files := [file for file in searched if file.day not in quiet]:
+            found.append(salted_join(*sides(files), IDENTITY))
+        return union_all(*found)
+
+    def _kept(self, touched: list[DataFile], removed: DataFrame) -> DataFrame:
+        """The other purchases of some files. If the removed ones fit a broadcast, these are not shuffled."""
+        rows, keys = self.tables.read("curated", touched), removed.select(*IDENTITY).distinct()
+        if not touched:
+            return rows
+        if fits_broadcast(keys):
+            return rows.join(F.broadcast(keys), list(IDENTITY), "left_anti")
+        return by_day(salted_join(rows, keys, IDENTITY, "left_anti"))
+
     def _plan(self, messages: DataFrame, scratch: str) -> Upsert:
         """Let each winner replace all stored rows of its purchase, unless one of them has precedence.
 
-        Most messages are about new purchases, so a join of the keys alone first finds the few that both
-        sides have. If these fit a broadcast, the kept rows pass to their new files without a shuffle.
+        Most messages are about new purchases, so one pass first finds the few stored rows that any is about.
+        A withdrawn row among them decides nothing, because the row that replaced it has a higher precedence.
         """
         winners, set_aside = store(winning_messages(messages), f"{scratch}/winners"), messages.filter(~_is_usable())
-        searched, nothing = self.tables.files("curated", days_of(winners)), self.tables.read("curated", [])
+        sizes = rows_per_day(winners)
+        searched, nothing = self.tables.files("curated", sizes), self.tables.read("curated", [])
         if not searched:
-            return Upsert(winners, nothing, nothing, [], set_aside)
-
-        stored = self.tables.read("curated", searched).withColumn("file", source_file_name())
-        contested = store(
-            lookup_join(stored, winners.select(*IDENTITY, _precedence().alias("challenge")), IDENTITY)
-            .groupBy(*IDENTITY)
-            .agg(F.bool_or(_precedence() >= F.col("challenge")).alias("upheld"), F.collect_set("file").alias("files")),
-            f"{scratch}/contested",
-        )
-        inserted = winners.join(contested.filter("upheld"), list(IDENTITY), "left_anti")
-        lost = contested.filter(~F.col("upheld"))
-        names = {name for (name,) in lost.select(F.explode("files")).distinct().collect()}
-        touched, keys = [file for file in searched if file.name in names], lost.select(*IDENTITY)
-        rows = self.tables.read("curated", touched)
-        if fits_broadcast(keys):
-            removed, kept = (rows.join(F.broadcast(keys), list(IDENTITY), how) for how in ("left_semi", "left_anti"))
-            return Upsert(inserted, removed, kept, touched, set_aside)
-        removed, kept = (salted_join(rows, keys, IDENTITY, how) for how in ("left_semi", "left_anti"))
-        return Upsert(inserted, removed, by_day(kept), touched, set_aside)
+            return Upsert(winners, nothing, nothing, [], nothing, set_aside)
+
+        challenged = store(self._challenged(winners, searched, _quiet_days(sizes)), f"{scratch}/challenged")
+        stronger = challenged.filter(_precedence() >= F.col("challenge"))
+        upheld = store(stronger.select(*IDENTITY).distinct(), f"{scratch}/upheld")
+        inserted, beaten = (lookup_join(rows, upheld, IDENTITY, "left_anti") for rows in (winners, challenged))
+        standing = self.tables.without_withdrawn("curated", beaten, self.tables.files(WITHDRAWN, sizes))
+        removed = store(standing.drop("challenge"), f"{scratch}/removed")
+
+        losses = removed.groupBy("file").count().collect()
+        worth = {name: REWRITE_BYTES + REWRITE_BYTES_PER_ROW * rows for name, rows in losses}
+        touched = [file for file in searched if file.size <= worth.get(file.name, 0)]
+        is_touched = F.col("file").isin([file.name for file in touched])
+        kept, withdrawn = self._kept(touched, removed.filter(is_touched)), removed.filter(~is_touched).drop("file")
+        return Upsert(inserted, removed.drop("file"), kept, touched, withdrawn.distinct(), set_aside)
 
     def write_upsert(self, upsert: Upsert) -> Change:
         """Write the files that carry out an upsert."""
-        curated = upsert.kept.unionByName(by_day(upsert.inserted))
-        return Change(self.tables.write(curated=curated, set_aside=upsert.set_aside.hint("rebalance")), upsert.touched)
+        rows = {
+            "curated": upsert.kept.unionByName(by_day(upsert.inserted)),
+            WITHDRAWN: by_day(upsert.withdrawn),
+            "set_aside": upsert.set_aside.hint("rebalance"),
+        }
+        return Change(self.tables.write(**rows), upsert.touched)
 
     def write_load(self, messages: DataFrame) -> Change:
         with scratch_folder(self.tables.spark, "upsert") as scratch:
             return self.write_upsert(self._plan(messages, scratch))
 
     def tidy(self) -> None:
-        for table in CuratedPurchases.schemas:
+        self.tables.purge("curated")
+        for table in (*CuratedPurchases.schemas, WITHDRAWN):
             self.tables.compact(table, SPARE_PIECES)
 
     def read(self) -> DataFrame:

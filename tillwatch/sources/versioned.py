@@ -19,14 +19,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillwatch.operators.joins import lookup_join
 from tillwatch.sources.storage import Location
-from tillwatch.sources.tables import DAY, NO_DAY, day_name, no_rows
+from tillwatch.sources.tables import DAY, NO_DAY, by_day, day_name, no_rows
 from tillwatch.workspace import side_by_side
 
 SMALL_FILE_BYTES = 32 * 2**20
 TARGET_FILE_BYTES = 128 * 2**20
 # How many further files, or unfolded writes, a day may gather before a job that keeps adding to it tidies up.
 SPARE_PIECES = 8
+# How large a day's withdrawn rows may grow, as a share of its files, before these are rewritten without them.
+WITHDRAWN_SHARE = 1 / 8
+# What Spark calls the folder of a null partition value.
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 class DataFile(NamedTuple):
@@ -48,7 +53,7 @@ class DataFile(NamedTuple):
     @property
     def day(self) -> str:
         """The day of its rows, as :func:`tillwatch.sources.tables.days_of` names it."""
-        return self.name.split("/")[2].removeprefix("day=")
+        return self.name.split("/")[2].removeprefix("day=").replace(_NULL_FOLDER, NO_DAY)
 
 
 class Change(NamedTuple):
@@ -72,6 +77,11 @@ def source_file_name() -> Column:
     return F.substring_index("_metadata.file_path", "/", -4)
 
 
+def withdrawn_from(table: str) -> str:
+    """The companion of a table, with the same columns. Rows equal to one written there count as removed."""
+    return f"{table}-withdrawn"
+
+
 def files_by_day(files: Iterable[DataFile]) -> dict[str, list[DataFile]]:
     """The files of each day that has any."""
     days = defaultdict(list)
@@ -80,8 +90,12 @@ def files_by_day(files: Iterable[DataFile]) -> dict[str, list[DataFile]]:
     return days
 
 
+def _bytes(files: Iterable[DataFile]) -> int:
+    return sum(file.size for file in files)
+
+
 def _pieces(files: Iterable[DataFile], piece_bytes: int) -> int:
-    return math.ceil(sum(file.size for file in files) / piece_bytes)
+    return math.ceil(_bytes(files) / piece_bytes)
 
 
 class VersionedTables:
@@ -92,6 +106,7 @@ class VersionedTables:
         self.path = path.rstrip("/")
         self.schemas = dict(schemas)
         self._types = {name: StructType.fromDDL(schema) for name, schema in schemas.items()}
+        self._types |= {withdrawn_from(name): columns for name, columns in self._types.items()}
         self._own_files: set[str] = set()
 
     @classmethod
@@ -120,18 +135,35 @@ class VersionedTables:
         return [file for file in self.version().files if file.table == table and (days is None or file.day in days)]
 
     def read(self, table: str, files: Sequence[DataFile] | None = None) -> DataFrame:
-        """The rows of a table: all that are published, or those in its share of the given files."""
-        files = self.version().files if files is None else files
+        """The published rows of a table, or else all in its share of the given files, withdrawn or not."""
+        if files is None:
+            return self._standing_rows(table, self.version().files)
         paths = [f"{self.path}/data/{file.name}" for file in files if file.table == table]
         schema = self._types[table]
         return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
 
+    def without_withdrawn(self, table: str, rows: DataFrame, files: Sequence[DataFile]) -> DataFrame:
+        """Those of a table's ``rows`` that its companion's share of the ``files`` does not withdraw."""
+        if not any(file.table == withdrawn_from(table) for file in files):
+            return rows
+        return lookup_join(rows, self.read(withdrawn_from(table), files), self._types[table].names, "left_anti")
+
+    def _standing_rows(self, table: str, files: Sequence[DataFile]) -> DataFrame:
+        days = {file.day for file in files if file.table == withdrawn_from(table)}
+        whole = self.read(table, [file for file in files if file.day not in days])
+        if not days:
+            return whole
+        amended = self.read(table, [file for file in files if file.day in days])
+        return whole.unionByName(self.without_withdrawn(table, amended, files))
+
     def _day(self, table: str) -> Column:
         return day_name() if DAY in self._types[table].names else F.lit(NO_DAY)
 
     def _write(self, table: str, rows: DataFrame) -> list[DataFile]:
         folder = f"{table}/{uuid.uuid4().hex}"
-        arranged = rows.select(*self._types[table].names, self._day(table).alias("day"))
+        # As a date, the day is sorted as a number, and put into words once for a file instead of once for a row.
+        day = F.col(DAY) if DAY in self._types[table].names else F.lit(NO_DAY)
+        arranged = rows.select(*self._types[table].names, day.alias("day"))
         arranged.write.option("maxRecordsPerFile", 0).parquet(f"{self.path}/data/{folder}", partitionBy="day")
         files = [DataFile(f"{folder}/{name}", size) for name, size in self._location("data", folder).data_files()]
         self._own_files.update(f"data/{file.name}" for file in files)
@@ -139,8 +171,9 @@ class VersionedTables:
 
     def write(self, **rows_by_table: DataFrame) -> list[DataFile]:
         """Write new files, which no reader sees until they are published. The rows are not shuffled."""
-        if not self._location("versions").exists():
-            if self._location().names():
+        names = self._location().names()
+        if "versions" not in names:
+            if names:
                 raise ValueError(f"{self.path} holds other data; these tables need a new or empty folder")
             self._location("versions").make_folder()
         writes = (partial(self._write, table, rows) for table, rows in rows_by_table.items())
@@ -183,6 +216,15 @@ class VersionedTables:
             rows = self.read(table, small).withColumn("piece", piece).repartition(self._day(table), "piece")
             self.publish(self.write(**{table: rows}), small)
 
+    def purge(self, table: str) -> None:
+        """In a table kept by day, rewrite the days that have gathered many withdrawn rows without them."""
+        stored, due = files_by_day(self.files(table)), []
+        for day, withdrawn in files_by_day(self.files(withdrawn_from(table))).items():
+            if _bytes(withdrawn) > WITHDRAWN_SHARE * _bytes(stored[day]):
+                due += stored[day] + withdrawn
+        if due:
+            self.publish(self.write(**{table: by_day(self._standing_rows(table, due))}), due)
+
     def fold(self, table: str, combine: Callable[[DataFrame], DataFrame]) -> None:
         """In a table of partial totals, replace the rows of each day that has had many writes by their ``combine``."""
         days = files_by_day(self.files(table)).values()
