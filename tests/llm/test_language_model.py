@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, folded_words, with_clashes
-from tillwatch.llm import ngram_trie, parcels
+from tillwatch.llm import language_model, ngram_trie, parcels
 from tillwatch.llm.elias_fano import EliasFano
 from tillwatch.llm.language_model import LanguageModel, Layout
 from tillwatch.llm.ngram_trie import COSTS_PER_DECADE, Trie, costs_of
@@ -133,6 +133,36 @@ def test_unlisted_tokens_keep_their_own_ngrams(spark, tmp_path, layout):
     assert_layout_changes_no_score(spark, tmp_path, layout)
 
 
+def test_the_followers_of_a_split_token_take_a_few_rows_for_each_head(spark, tmp_path):
+    docs = documents(spark, [" ".join(f"the word{number}" for number in range(3_000))])
+    model = LanguageModel.fit(docs, str(tmp_path / "model"), Layout(tokens_per_head=1_000))
+    assert model._split_bigrams(docs).count() == 4
+
+
+def test_a_shard_does_not_sort_all_it_holds_for_every_delivery(monkeypatch):
+    sizes, summed = [], language_model._summed
+
+    def counted_sum(ids, counts):
+        sizes.append(len(counts))
+        return summed(ids, counts)
+
+    monkeypatch.setattr(parcels, "RECORDS_PER_SHARD", 100)
+    monkeypatch.setattr(language_model, "_summed", counted_sum)
+    ones, portions = np.ones(50, np.int64), np.split(np.arange(10_000) % 2_000, 200)
+    fields = (np.stack(language_model._halves(ones, ones, words, ones)) for words in portions)
+    ids, counts = language_model._summed_counts(parcels.Delivery(0, each, None, None) for each in fields)
+    assert list(ids[2]) == list(range(2_000)) and set(counts) == {5}
+    assert sum(sizes) <= 3 * 10_000 and max(sizes) <= 2 * 2_000 + 50
+
+
+@given(st.lists(st.tuples(*[st.sampled_from([0, 1, 2**31 - 1, 2**31, -1]) | st.integers(-(2**63), 2**63 - 1)] * 3)))
+@settings(deadline=None, database=None)
+def test_ngrams_of_short_ids_and_hashes_are_counted_and_sorted_with_hashes_last(grams):
+    ids, counts = language_model._summed(np.array(grams, np.int64).reshape(-1, 3).T)
+    expected = sorted(Counter(grams).items(), key=lambda item: [number % 2**64 for number in item[0]])
+    assert list(zip(map(tuple, ids.T.tolist()), counts, strict=True)) == expected
+
+
 def test_rows_that_share_an_id_add_up_and_clashing_columns_are_ignored(spark, tmp_path):
     docs = with_clashes(documents(spark, ["a b"] * 4, [1, 2, 2, None]), "score", "token", "cost", "n_tokens")
     single, double, nameless = by_id(LanguageModel.fit(docs, str(tmp_path / "model")).score(docs))

@@ -38,7 +38,7 @@ from tillwatch.workspace import materialize, scratch_folder
 # The hash and the id of the end mark, which also stands before a text's first word.
 END = 0
 COUNT_COLUMNS = "token long, count long"
-BIGRAM_COLUMNS = "shard long, head long, previous long, word long, count long, is_home boolean"
+BIGRAM_COLUMNS = "shard long, head long, previous long, level long, total long, words array<long>, counts array<long>"
 
 
 @dataclass(frozen=True)
@@ -78,10 +78,10 @@ def _hashes_among(ids: np.ndarray, last_short: int) -> np.ndarray:
     return np.unique(ids[_is_hash(ids, last_short)].view(np.uint64))
 
 
-def _numbered(ids: np.ndarray, last_short: int, hashes: np.ndarray) -> np.ndarray:
+def _numbered(ids: np.ndarray, last_short: int, hashes: arrays.KeyTable) -> np.ndarray:
     """Keep the short ids and number the sorted ``hashes`` after them. Any other hash becomes ``last_short``."""
     numbers, long = ids.astype(np.int32), _is_hash(ids, last_short)
-    numbers[long] = last_short + 1 + arrays.KeyTable(hashes).find(ids[long])
+    numbers[long] = last_short + 1 + hashes.find(ids[long])
     return numbers
 
 
@@ -167,7 +167,8 @@ class Shard(Stored):
         ids, counts = _summed_counts(deliveries)
         no_head, no_token = vocabulary.no_head, vocabulary.no_token
         heads, words = _hashes_among(ids[0], no_head), _hashes_among(ids[1:], no_token)
-        ids = np.vstack([_numbered(ids[0], no_head, heads), _numbered(ids[1:], no_token, words)])
+        known_heads, known_words = arrays.KeyTable(heads), arrays.KeyTable(words)
+        ids = np.vstack([_numbered(ids[0], no_head, known_heads), _numbered(ids[1:], no_token, known_words)])
         is_unigram, is_trigram = ids[0] == no_head, ids[1] != no_token
         is_bigram = ~is_unigram & ~is_trigram
 
@@ -191,13 +192,14 @@ class Shard(Stored):
         """
         unigram_costs = np.append(costs_of(vocabulary.unigrams(np.zeros(0))), self.word_costs)
         split_heads, _ = vocabulary.split_heads(number)
+        known_heads, known_words = arrays.KeyTable(self.heads), arrays.KeyTable(self.words)
         for delivery in deliveries:
             ids = _from_halves(delivery.fields)
-            heads = _numbered(ids[0], vocabulary.no_head, self.heads)
-            earlier, words = _numbered(ids[1:], vocabulary.no_token, self.words)
-            costs = self.trie.costs(heads, earlier, words, unigram_costs)
+            heads = _numbered(ids[0], vocabulary.no_head, known_heads)
+            earlier, words = _numbered(ids[1:], vocabulary.no_token, known_words)
+            after_one, costs = self.trie.costs_by_order(heads, earlier, words, unigram_costs)
             partial = np.isin(heads, split_heads) & (ids[1] != vocabulary.no_token)
-            costs[partial] -= self.trie.costs_after_one(heads[partial], words[partial], unigram_costs)
+            costs[partial] -= after_one[partial]
             unlisted = vocabulary.is_unlisted(ids[2]) & ~partial
             costs[unlisted] -= unigram_costs[words[unlisted]]
             yield pa.record_batch({"doc_id": delivery.doc_ids, "cost": arrays.per_item(costs, delivery.bounds)})
@@ -216,27 +218,54 @@ def _trie_address(folder: str, shard: int) -> str:
     return f"{folder}/tries/{shard:07d}.arrow"
 
 
+def _sort_keys(ids: np.ndarray) -> np.ndarray:
+    """One number for each column of ``ids``, in their order with hashes last. It sorts far faster than they do."""
+    keys = np.zeros(ids.shape[1], np.int64)
+    for row in ids:
+        long = _is_hash(row, ID_MASK)
+        ranks = np.where(long, 0, row)
+        ranks[long] = ranks.max(initial=0) + 1 + np.unique(row[long].view(np.uint64), return_inverse=True)[1]
+        span = int(ranks.max(initial=0)) + 1
+        if (int(keys.max(initial=0)) + 1) * span >= 2**63:
+            keys = np.unique(keys, return_inverse=True)[1]
+        keys *= span
+        keys += ranks
+    return keys
+
+
 def _summed(ids: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """The distinct columns of ``ids``, sorted with hashes last, and the sum of their ``counts``, by default 1 each."""
-    order = np.lexsort(ids[::-1].view(np.uint64))
-    ids = ids.take(order, axis=1)
-    runs = arrays.run_bounds(*ids)
-    return ids.take(runs[:-1], axis=1), np.diff(runs) if counts is None else arrays.per_item(counts[order], runs)
+    keys = _sort_keys(ids)
+    order = np.argsort(keys)
+    runs = arrays.run_bounds(keys[order])
+    sums = np.diff(runs) if counts is None else arrays.per_item(counts[order], runs)
+    return ids.take(order[runs[:-1]], axis=1), sums
 
 
 def _summed_counts(deliveries: Iterator[parcels.Delivery]) -> tuple[np.ndarray, np.ndarray]:
-    """A shard's sorted distinct n-grams and their counts. Only distinct ones are held, however many arrive."""
-    ids, counts = np.zeros((3, 0), np.int64), np.zeros(0, np.int64)
+    """A shard's sorted distinct n-grams and their counts.
+
+    Records are summed once they fill a shard and have doubled since the last time. So the sorting grows with their
+    number and not with its square, and what is held follows the distinct ones, however many arrive.
+    """
+    held, room = [np.zeros((4, 0), np.int64)], parcels.RECORDS_PER_SHARD
+
+    def sum_held() -> tuple[np.ndarray, np.ndarray]:
+        numbers = np.hstack(held)
+        held.clear()
+        return _summed(numbers[:3], numbers[3])
+
     for delivery in deliveries:
-        numbers = _from_halves(delivery.fields)
-        ids, counts = _summed(np.hstack([ids, numbers[:3]]), np.append(counts, numbers[3]))
-    return ids, counts
+        if sum(numbers.shape[1] for numbers in held) >= room:
+            held.append(np.vstack(sum_held()))
+            room = max(room, 2 * held[0].shape[1])
+        held.append(_from_halves(delivery.fields))
+    return sum_held()
 
 
 def _bigram_sums(bigrams: DataFrame) -> np.ndarray:
     """Two rows, by the id of a split token: the sum of its continuation counts, and that of their discounts."""
-    level = F.least("count", F.lit(len(BIGRAM_DISCOUNTS)))
-    sums = bigrams.filter("is_home").groupBy("previous", level).agg(F.sum("count"), F.count("*"))
+    sums = bigrams.filter(F.col("level") > 0).groupBy("previous", "level").agg(F.sum("total"), F.sum(F.size("counts")))
     ordered = sums.toDF("id", "level", "total", "pairs").toArrow().sort_by("level")
     ids, levels, totals, pairs = (column.to_numpy() for column in ordered.columns)
     taken = pairs * discounts_of(levels, BIGRAM_DISCOUNTS)
@@ -274,9 +303,10 @@ class LanguageModel:
         return model
 
     def _split_bigrams(self, texts: DataFrame) -> DataFrame:
-        """The continuation ``count`` of each bigram after a split token, once for every head that needs it.
+        """The ``words`` after a split token and their continuation ``counts``, as lists for the heads that need them.
 
-        Those are its home, which the word picks and which answers for it, and the heads that store a trigram of it.
+        A bigram's home, which the word picks and which answers for it, lists it under the ``level`` of its discount.
+        Any other head that stores a trigram of it lists it under level 0. ``total`` is the sum of a row's counts.
         """
         shared = self._vocabulary
 
@@ -293,8 +323,21 @@ class LanguageModel:
             heads, shards = shared.value.route(previous[pairs], np.append(words, earlier[stored]))
             is_home = np.arange(len(pairs)) < len(words)
             (shards, heads, pairs), homes = _summed(np.stack([shards, heads, pairs]), is_home)
-            bigrams = {"previous": previous[pairs], "word": words[pairs], "count": np.diff(runs)[pairs]}
-            yield pa.record_batch({"shard": shards, "head": heads, **bigrams, "is_home": homes > 0})
+            continuations = np.diff(runs)
+            levels = np.where(homes > 0, np.minimum(continuations[pairs], len(BIGRAM_DISCOUNTS)), 0)
+            (shards, heads, levels, pairs), _ = _summed(np.stack([shards, heads, levels, pairs]))
+            rows = arrays.run_bounds(shards, heads, levels)
+            yield pa.record_batch(
+                {
+                    "shard": shards[rows[:-1]],
+                    "head": heads[rows[:-1]],
+                    "previous": previous[pairs[rows[:-1]]],
+                    "level": levels[rows[:-1]],
+                    "total": arrays.per_item(continuations[pairs], rows),
+                    "words": arrays.as_lists(words[pairs], rows),
+                    "counts": arrays.as_lists(continuations[pairs], rows),
+                }
+            )
 
         return parcels.deliver(parcels.post(texts, count_by_word, 8, shared.value.n_shards), 8, merge, BIGRAM_COLUMNS)
 
@@ -323,19 +366,25 @@ class LanguageModel:
             return parcels.Records(shards, _halves(heads, earlier, words, counts))
 
         def without_earlier(rows: pa.RecordBatch) -> parcels.Records:
-            shards, heads, words, counts = (column.to_numpy() for column in rows.columns)
-            return parcels.Records(shards, _halves(heads, np.full(len(rows), no_token), words, counts))
+            (words, bounds), (counts, _) = arrays.flat_lists(rows["words"]), arrays.flat_lists(rows["counts"])
+            shards, heads = (np.repeat(rows[name].to_numpy(), np.diff(bounds)) for name in ("shard", "head"))
+            earlier = np.full(len(words), no_token)
+            return parcels.Records(shards, _halves(heads, earlier, words.to_numpy(), counts.to_numpy()))
+
+        def without_context(rows: pa.RecordBatch) -> parcels.Records:
+            shards, words, counts = (rows[name].to_numpy() for name in ("shard", "word", "count"))
+            heads, earlier = np.full(len(rows), shared.value.no_head), np.full(len(rows), no_token)
+            return parcels.Records(shards, _halves(heads, earlier, words, counts))
 
         def build(shard: int, deliveries: Iterator[parcels.Delivery]) -> Iterator[pa.RecordBatch]:
             Shard.build(shard, deliveries, shared.value, sums.value).save(_trie_address(folder, shard))
             yield pa.record_batch({"shard": [shard]})
 
         Location(spark, f"{folder}/tries").make_folder()
-        unigrams = self._unlisted_counts(texts).withColumn("head", F.lit(shared.value.no_head))
-        lower_orders = union_all(split_bigrams, unigrams).select("shard", "head", "word", "count")
         to_all = union_all(
             parcels.post(texts, count_trigrams, 8, n_shards),
-            parcels.post_rows(lower_orders, without_earlier, n_shards),
+            parcels.post_rows(split_bigrams, without_earlier, n_shards),
+            parcels.post_rows(self._unlisted_counts(texts), without_context, n_shards),
             # Every shard gets a file, so that a missing one is an error and never passes for an empty one.
             parcels.empty_parcels(spark, n_shards),
         )

@@ -198,22 +198,21 @@ class Trie(Stored):
             _packed_costs(trigrams[stored]),
         )
 
-    def _after_one(self, heads: np.ndarray, words: np.ndarray, unigram_costs: np.ndarray) -> tuple[np.ndarray, ...]:
-        costs = self.head_backoffs[heads] + unigram_costs[words]
-        bigrams, ranks = self.bigrams.find(heads, words)
-        costs[bigrams >= 0] = self.bigram_costs[bigrams[bigrams >= 0]]
-        return costs, bigrams, ranks
-
-    def costs_after_one(self, heads: np.ndarray, words: np.ndarray, unigram_costs: np.ndarray) -> np.ndarray:
-        """The cost of each word after its head alone."""
-        return self._after_one(heads, words, unigram_costs)[0]
-
     def costs(self, heads: np.ndarray, earlier: np.ndarray, words: np.ndarray, unigram_costs: np.ndarray) -> np.ndarray:
         """The cost of each word after its two predecessors, from the longest n-gram that is stored."""
-        costs, bigrams, ranks = self._after_one(heads, words, unigram_costs)
+        return self.costs_by_order(heads, earlier, words, unigram_costs)[1]
+
+    def costs_by_order(
+        self, heads: np.ndarray, earlier: np.ndarray, words: np.ndarray, unigram_costs: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The cost of each word after its head alone, and after both predecessors."""
+        after_one = self.head_backoffs[heads] + unigram_costs[words]
+        bigrams, ranks = self.bigrams.find(heads, words)
+        after_one[bigrams >= 0] = self.bigram_costs[bigrams[bigrams >= 0]]
+        costs = after_one.copy()
         contexts, _ = self.contexts.find(heads, earlier)
         costs[contexts >= 0] += self.context_backoffs[contexts[contexts >= 0]]
         possible = np.flatnonzero((bigrams >= 0) & (contexts >= 0))
         trigrams, _ = self.trigrams.find(contexts[possible], ranks[possible])
         costs[possible[trigrams >= 0]] = self.trigram_costs[trigrams[trigrams >= 0]]
-        return costs
+        return after_one, costs
