@@ -226,6 +226,43 @@ def test_the_daily_close_takes_back_nan_infinite_and_huge_amounts_and_emptied_gr
     )
 
 
+@pytest.fixture
+def curated_rows_read(spark, monkeypatch):
+    """An accumulator of the rows that jobs read from curated files."""
+    rows_read, read = spark.sparkContext.accumulator(0), versioned.VersionedTables.read
+    count_row = F.udf(lambda: rows_read.add(1) is None, "boolean").asNondeterministic()
+
+    def counted_read(tables, table, files=None):
+        rows = read(tables, table, files)
+        return rows.filter(count_row()) if table == "curated" and files else rows
+
+    monkeypatch.setattr(versioned.VersionedTables, "read", counted_read)
+    return rows_read
+
+
+def test_region_totals_and_hourly_failures_share_a_pass_and_keep_nulls_and_copies(spark, tmp_path, curated_rows_read):
+    past = [failure(at(5))] * 2 + [failure(at(125), amount=1000.0), failure(None), purchase(time=at(65))]
+    past += [failure(region=None), purchase(time=None, region=None, product=None, category=None)]
+    close = DailyClose(spark, str(tmp_path / "close"))
+    close.start_from(frame(spark, past))
+
+    assert_rows(
+        close.read_analytics(),
+        [
+            ("sales_by_region", "N", None, None, None, None, 1040.0),
+            ("sales_by_region", None, None, None, None, None, 20.0),
+            ("failed_ratio", "N", None, None, None, 5, 0.8),
+            ("failed_ratio", None, None, None, None, 2, 0.0),
+            ("top_products", None, 1, "Books", None, 6, 1050.0),
+            ("top_products", None, None, None, None, 1, 10.0),
+            ("failed_by_interval", "N", None, None, at(0), 2, None),
+            ("failed_by_interval", "N", None, None, at(120), 1, 2.0),
+            ("failed_by_interval", None, None, None, at(0), 1, None),
+        ],
+    )
+    assert curated_rows_read.value == 2 * len(past)
+
+
 def test_compaction_keeps_every_row_and_leaves_one_file_for_a_small_day(spark, data_dir):
     statement = f"""
         SELECT transaction_datetime::DATE, count(*), {finite_sum("purchase_amount")}, count(DISTINCT [batch_no]), 1

@@ -21,8 +21,9 @@ from tillwatch.operators.joins import union_all
 from tillwatch.operators.sales import best_sellers
 from tillwatch.plans.status_upsert import CuratedPurchases, Upsert
 from tillwatch.schema import ANALYTICS_SCHEMAS, PRODUCT, TIME
+from tillwatch.sources.sinks import store
 from tillwatch.sources.versioned import Change, DataFile
-from tillwatch.workspace import side_by_side
+from tillwatch.workspace import scratch_folder, side_by_side
 
 # Amounts within a size class differ by a factor of at most 2 to this power.
 CLASS_BITS = 8
@@ -32,9 +33,12 @@ _TOTALS_DDL = "size_class double, rows bigint, failures bigint, amount double"
 _REWRITTEN = ("region_totals", *ANALYTICS_SCHEMAS)
 
 
+def _sums() -> list[Column]:
+    return [F.sum(name).alias(name) for name in ("rows", "failures", "amount")]
+
+
 def _added_up(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
-    sums = (F.sum(name).alias(name) for name in ("rows", "failures", "amount"))
-    return totals.groupBy(*keys, "size_class").agg(*sums)
+    return totals.groupBy(*keys, "size_class").agg(*_sums())
 
 
 def _contributions(signed_rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -53,12 +57,26 @@ def _figures(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``rows``, ``failures`` and summed ``amount`` of each key that has rows."""
     amount = F.when(is_finite("size_class"), F.col("amount")).otherwise(F.col("size_class"))
     classes = _added_up(totals.repartition(*keys), keys).filter(F.col("rows") > 0).withColumn("amount", amount)
-    return classes.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in ("rows", "failures", "amount")))
+    return classes.groupBy(*keys).agg(*_sums())
 
 
-def _hourly_failures(published: DataFrame, signed_rows: DataFrame) -> DataFrame:
+def _regional_sums(region_totals: DataFrame, signed_rows: DataFrame) -> DataFrame:
+    """From one pass: the region totals with the rows added (``is_total``), and what the rows add to each hour.
+
+    Only failures are told apart by their hour, so the result grows with the regions and the calendar only.
+    """
+    total, hour = ("region", "size_class"), ("region", "transaction_status", TIME)
+    by_hour = signed_rows.withColumn(TIME, F.when(is_failed(), bucket_start(TIME)))
+    return (
+        union_all(region_totals, _contributions(by_hour, hour))
+        .groupingSets([total, hour], *hour, "size_class")
+        .agg(*_sums(), (F.grouping("size_class") == 0).alias("is_total"))
+    )
+
+
+def _hourly_failures(published: DataFrame, regional_sums: DataFrame) -> DataFrame:
     hour = ("region", "bucket_start")
-    changes = timed_failures(signed_rows).select("region", bucket_start(TIME), "sign").toDF(*hour, "failed_count")
+    changes = timed_failures(regional_sums).select("region", TIME, "failures").toDF(*hour, "failed_count")
     counts = union_all(published, changes).groupBy(*hour).agg(F.sum("failed_count").alias("failed_count"))
     return counts.filter(F.col("failed_count") > 0).withColumn("lagged_failed_count", lagged_count())
 
@@ -79,11 +97,13 @@ class DailyClose(CuratedPurchases):
 
     def _write_analytics(self, signed_rows: DataFrame) -> list[DataFile]:
         tables, region = self.tables, ["region"]
-        totals = tables.write(
-            region_totals=_added_up(tables.read("region_totals").union(_contributions(signed_rows, region)), region),
-            product_totals=_added_up(_contributions(signed_rows, PRODUCT), PRODUCT),
-            failed_by_interval=_hourly_failures(tables.read("failed_by_interval"), signed_rows),
-        )
+        with scratch_folder(tables.spark, "analytics") as scratch:
+            sums = store(_regional_sums(tables.read("region_totals"), signed_rows), f"{scratch}/regional")
+            totals = tables.write(
+                region_totals=sums.filter("is_total"),
+                product_totals=_added_up(_contributions(signed_rows, PRODUCT), PRODUCT),
+                failed_by_interval=_hourly_failures(tables.read("failed_by_interval"), sums),
+            )
         regions = _figures(tables.read("region_totals", totals), region).select(
             "region",
             F.col("amount").alias("total_sales"),
