@@ -10,6 +10,7 @@ from tests.compare import assert_matches_sql, assert_rows, run_sql, tuples
 from tests.stops import stop_after_write
 from tillwatch import workspace
 from tillwatch.operators import joins
+from tillwatch.plans import status_upsert
 from tillwatch.plans.daily_close import DailyClose
 from tillwatch.plans.hourly_failures import HourlyFailures
 from tillwatch.plans.product_totals import ProductTotals
@@ -263,6 +264,46 @@ def test_region_totals_and_hourly_failures_share_a_pass_and_keep_nulls_and_copie
     assert curated_rows_read.value == 2 * len(past)
 
 
+def late_settlements(spark, loads):
+    """A feed in which each load fails the purchases of its users on two days."""
+    rows = [(number, failure(at(days=day), user=user)) for number in loads for user in loads[number] for day in (0, 1)]
+    return frame(spark, [message(number, at(days=2), row, number) for number, row in rows], FEED)
+
+
+@pytest.mark.parametrize("few_keys", [0, 100])
+def test_a_catch_up_searches_stored_days_once_for_all_its_loads(
+    spark, tmp_path, monkeypatch, curated_rows_read, few_keys
+):
+    monkeypatch.setattr(status_upsert, "FEW_KEYS", few_keys)
+    users = [None, 0, *range(20_000)]
+    past = [purchase("Pending", time=time, user=user, city=None) for time in (at(), at(days=1), None) for user in users]
+    curated = CuratedPurchases(spark, str(tmp_path / "curated"))
+    curated.start_from(frame(spark, past))
+
+    assert curated.catch_up(late_settlements(spark, {1: [0, 1, 1, None], 2: [0, 2]})) == [1, 2]
+    assert 2 * len(users) <= curated_rows_read.value < 2 * len(users) + 100
+    assert_rows(
+        curated.read().filter("message_id IS NOT NULL").select("user_id", "message_id"), [(0, 2), (1, 1), (2, 2)] * 2
+    )
+    assert curated.read().count() == len(past) - 2
+
+
+def test_a_stopped_catch_up_hides_no_rows_from_later_loads(spark, tmp_path):
+    curated = CuratedPurchases(spark, str(tmp_path / "curated"))
+    curated.start_from(frame(spark, [purchase("Pending", user=user) for user in range(4)]))
+    feed = late_settlements(spark, {1: [0], 2: [1]})
+    with stop_after_write(3):
+        curated.catch_up(feed)
+    assert Location(spark, f"{shared_folder(spark)}/shortlist-*").matches() == []
+
+    curated.merge("unexpected", load(spark, purchase(user=2)))
+    assert curated.catch_up(feed) == [1, 2]
+    assert_rows(
+        curated.read().select("user_id", "transaction_status"),
+        [(0, "Failed"), (1, "Failed")] * 2 + [(2, "Success"), (3, "Pending")],
+    )
+
+
 def test_compaction_keeps_every_row_and_leaves_one_file_for_a_small_day(spark, data_dir):
     statement = f"""
         SELECT transaction_datetime::DATE, count(*), {finite_sum("purchase_amount")}, count(DISTINCT [batch_no]), 1

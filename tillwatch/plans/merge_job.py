@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
+from contextlib import AbstractContextManager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,10 @@ from tillwatch.sources.versioned import Change, DataFile, VersionedTables
 HISTORY = "history"
 
 
+def _mark(load: str) -> str:
+    return f"rows of load {load}"
+
+
 class MergeJob(ABC):
     """Stored tables that start from past purchases and then take in loads of feed messages.
 
@@ -53,14 +58,21 @@ class MergeJob(ABC):
 
     def catch_up(self, feed: DataFrame) -> list[int]:
         """Merge the feed's daily loads that are still missing, by ascending ``batch_no``; return their numbers."""
-        return [
-            number
-            for number, rows in sorted(feed.groupBy("batch_no").count().collect())
-            if self._merge_counted(str(number), feed.filter(F.col("batch_no") == number), rows)
-        ]
+        loads, marks = sorted(feed.groupBy("batch_no").count().collect()), self.tables.version().marks
+        missing = [number for number, _ in loads if _mark(str(number)) not in marks]
+        with self._expecting(feed.filter(F.col("batch_no").isin(missing))) if len(missing) > 1 else nullcontext():
+            return [
+                number
+                for number, rows in loads
+                if self._merge_counted(str(number), feed.filter(F.col("batch_no") == number), rows)
+            ]
+
+    def _expecting(self, messages: DataFrame) -> AbstractContextManager:
+        """The block in which these messages, and no others, are merged as several loads that can share work."""
+        return nullcontext()
 
     def _merge_counted(self, load: str, messages: DataFrame, rows: int) -> bool:
-        mark = f"rows of load {load}"
+        mark = _mark(load)
         merged_rows = self.tables.version().marks.get(mark)
         if merged_rows is None:
             self.tables.publish(*self.write_load(messages), marks={mark: rows})

@@ -1,5 +1,9 @@
 """Curated purchases in which feed messages replace the rows they settle."""
 
+import math
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -11,8 +15,9 @@ from tillwatch.functions.rules import has_identity, is_settled, is_valid
 from tillwatch.operators.joins import lookup_join, salted_join, union_all
 from tillwatch.plans.merge_job import MergeJob
 from tillwatch.schema import FEED_SCHEMA, IDENTITY, PURCHASE_COLUMNS, PURCHASE_DDL
-from tillwatch.sources.sinks import store
-from tillwatch.sources.tables import DAY, by_day, rows_per_day
+from tillwatch.sources.readers import read_parquet
+from tillwatch.sources.sinks import overwrite, store
+from tillwatch.sources.tables import DAY, NO_DAY, by_day, day_name, rows_per_day
 from tillwatch.sources.versioned import SPARE_PIECES, Change, DataFile, source_file_name, withdrawn_from
 from tillwatch.workspace import broadcast_rows, fits_broadcast, scratch_folder
 
@@ -24,6 +29,9 @@ WITHDRAWN = withdrawn_from("curated")
 REWRITE_BYTES = 2**16
 REWRITE_BYTES_PER_ROW = 2**10
 
+# So many keys make a broadcast of a few megabytes.
+FEW_KEYS = 2**16
+
 
 def _precedence() -> Column:
     """Settled beats pending, then the later arrival, then the higher id. A row without a message comes last."""
@@ -45,12 +53,39 @@ def winning_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def _quiet_days(sizes: dict[str, int]) -> set[str]:
+def _in_days_of(files: list[DataFile]) -> Column:
+    return F.col(DAY).isin([F.lit(day).cast("date") for day in sorted({file.day for file in files})])
+
+
+def _quiet_days(sizes: dict[str, int], most_keys: float = math.inf) -> set[str]:
     """The days with the fewest messages, as many as have their keys and precedence fit one broadcast."""
-    days, room = sorted(sizes, key=sizes.get), broadcast_rows(len(IDENTITY) + 1)
+    days, room = sorted(sizes, key=sizes.get), min(most_keys, broadcast_rows(len(IDENTITY) + 1))
     return {day for day, total in zip(days, accumulate(map(sizes.get, days)), strict=True) if total <= room}
 
 
+def _shared_days(late: DataFrame) -> Iterator[set[str]]:
+    """The days in which several loads have ``late`` keys, in groups of one broadcast each.
+
+    A group has few keys, or no more than the largest load. A day that has more by itself is left to the loads.
+    """
+    keys_of_load, keys_of_day, loads_of_day = Counter(), Counter(), Counter()
+    for load, day, keys in late.groupBy("batch_no", day_name()).count().collect():
+        keys_of_load[load] += keys
+        keys_of_day[day] += keys
+        loads_of_day[day] += 1
+    sizes = {day: keys for day, keys in keys_of_day.items() if loads_of_day[day] > 1}
+    while group := _quiet_days(sizes, max([FEW_KEYS, *keys_of_load.values()])):
+        yield group
+        sizes = {day: keys for day, keys in sizes.items() if day not in group}
+
+
+class Shortlist(NamedTuple):
+    """Those ``rows`` of some curated ``files`` that the expected messages are about, each with its ``file``."""
+
+    files: set[DataFile]
+    rows: DataFrame
+
+
 class Upsert(NamedTuple):
     """What a load does: it inserts rows and removes others.
 
@@ -80,12 +115,53 @@ class CuratedPurchases(MergeJob):
         "curated": f"{PURCHASE_DDL}, message_id bigint, received_at timestamp, {DAY} date",
         "set_aside": FEED_SCHEMA.simpleString(),
     }
+    _shortlist: Shortlist | None = None
 
     def write_history(self, purchases: DataFrame) -> list[DataFile]:
         no_message = (F.lit(None).cast(FEED_SCHEMA[name].dataType).alias(name) for name in ORIGIN)
         rows = purchases.filter(is_valid()).select(*PURCHASE_COLUMNS, *no_message, purchase_date())
         return self.tables.write(curated=by_day(rows))
 
+    def _rows_with_file(self, files: list[DataFile]) -> DataFrame:
+        return self.tables.read("curated", files).withColumn("file", source_file_name())
+
+    def _draw_shortlist(self, messages: DataFrame, scratch: str) -> Shortlist | None:
+        """Search the stored days that several loads have late messages in, once for all of these loads."""
+        stored = [file for file in self.tables.files("curated") if file.day != NO_DAY]
+        if not stored:
+            return None
+        keys = messages.filter(_is_usable()).select("batch_no", *IDENTITY, purchase_date())
+        late, searched = store(keys.filter(_in_days_of(stored)).distinct(), f"{scratch}/late"), set()
+        for number, days in enumerate(_shared_days(late)):
+            files = [file for file in stored if file.day in days]
+            wanted = F.broadcast(late.filter(_in_days_of(files)))
+            found = self._rows_with_file(files).join(wanted, list(IDENTITY), "left_semi")
+            overwrite(found, f"{scratch}/found/group={number}")
+            searched.update(files)
+        if not searched:
+            return None
+        return Shortlist(searched, read_parquet(self.tables.spark, f"{scratch}/found", found.schema))
+
+    @contextmanager
+    def _expecting(self, messages: DataFrame) -> Iterator[None]:
+        with scratch_folder(self.tables.spark, "shortlist") as scratch:
+            self._shortlist = self._draw_shortlist(messages, scratch)
+            try:
+                yield
+            finally:
+                self._shortlist = None
+
+    def _candidates(self, files: list[DataFile]) -> DataFrame:
+        """The rows of some files that a load can be about. Files never change, so the shortlist holds for its own."""
+        if self._shortlist is None:
+            return self._rows_with_file(files)
+        parts = []
+        if listed := [file.name for file in files if file in self._shortlist.files]:
+            parts.append(self._shortlist.rows.filter(F.col("file").isin(listed)))
+        if others := [file for file in files if file not in self._shortlist.files]:
+            parts.append(self._rows_with_file(others))
+        return union_all(*parts)
+
     def _challenged(self, winners: DataFrame, searched: list[DataFile], quiet: set[str]) -> DataFrame:
         """The stored rows of the winners' purchases, each with its ``file`` and the winner's ``challenge``.
 
@@ -94,9 +170,8 @@ class CuratedPurchases(MergeJob):
         """
 
         def sides(files: list[DataFile]) -> tuple[DataFrame, DataFrame]:
-            days = [F.lit(day).cast("date") for day in sorted({file.day for file in files})]
-            challenges = winners.filter(F.col(DAY).isin(days)).select(*IDENTITY, _precedence().alias("challenge"))
-            return self.tables.read("curated", files).withColumn("file", source_file_name()), challenges
+            challenges = winners.filter(_in_days_of(files)).select(*IDENTITY, _precedence().alias("challenge"))
+            return self._candidates(files), challenges
 
         found = []
         if files := [file for file in searched if file.day in quiet]:
