@@ -79,6 +79,11 @@ def test_rankings_are_cut_in_every_task_before_they_are_brought_together(final_p
     assert re.search("WindowGroupLimit .* Partial", final_plan("top_products_by_region"))
 
 
+def test_copies_are_counted_without_shuffling_their_texts(final_plan):
+    (keys,) = re.findall(r"Exchange hashpartitioning\((.*user_id.*)\)", final_plan("repeated_purchases"))
+    assert not re.search("product_category|region|city|transaction_status", keys)
+
+
 class CountedInput:
     """Purchases that count how often they are read, by eager steps and final plans alike."""
 

@@ -3,6 +3,7 @@
 from datetime import date
 
 import pyarrow as pa
+import pytest
 
 from tests.builders import INF, NAN, at, frame, purchase, write_parquet
 from tests.compare import assert_rows, tuples
@@ -102,6 +103,21 @@ def test_repeats_treat_nulls_and_nans_as_equal(spark):
     assert_rows(repeated.select("copies", "overstated_amount"), [(2, NAN), (3, 20.0)])
 
 
+@pytest.mark.parametrize("shared_keys", [False, True])
+def test_repeats_tell_similar_texts_apart_and_keep_them_as_they_are(spark, monkeypatch, shared_keys):
+    if shared_keys:
+        monkeypatch.setattr(quality, "TEXT_KEYS", 2)
+    places = [("ab", None), (None, "ab"), ("ab", ""), ("a", "b"), ("A", "b"), ("a ", "b"), (None, None)]
+    places += [("\u00e9", "b"), ("e\u0301", "b")]
+    repeated = [purchase(region=region, city=city) for region, city in places]
+    repeated += [purchase(None, time=None, user=None, product=None, category=None)]
+    single = [purchase("Failed", region="a", city="b"), purchase(category="Toys", region="a", city="b")]
+    assert_rows(
+        quality.repeated_purchases(frame(spark, repeated * 3 + single)), [(*row.values(), 3, 20.0) for row in repeated]
+    )
+    assert_rows(quality.repeated_purchases(frame(spark, [])), [])
+
+
 def test_main_category_ties_go_to_null_then_to_the_smallest_text(spark):
     filed = {1: ["b", None], 2: ["b", "B", "a"], 3: [None, "z", "z"], 4: ["only", "only"], None: ["a", "b"]}
     rows = [purchase(product=product, category=name) for product, names in filed.items() for name in names]

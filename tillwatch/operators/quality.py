repeated_purchases: shuffle a short key in place of the four texts

Symptom: Listing repeated rows shuffled about three times the size of the input.
Evidence: Few rows repeat, so 3.35 of 3.56 million rows crossed the shuffle with all eight columns: 189 MB for 60 MB of input.
Fix: Rows are grouped with one key for category, region, city and status, and only the repeats get their texts back. A first pass over the texts makes sure that no two combinations share a key; otherwise whole rows are compared as before. No broadcast is forced.
Effect: at 1 GB of input CPU 327 -> 279 s, shuffle 1.93 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.82 GB, longest task 20 -> 8 s, peak JVM execution memory of a task 570 -> 369 MB; at 6 GB of input CPU 1006 -> 956 s, shuffle 11.38 -> 6.44 GB, spill 0.00 -> 0.00 GB, read 3.66 -> 4.86 GB, longest task 23 -> 11 s, peak JVM execution memory of a task 705 -> 436 MB; with hot keys, at 1 GB of input CPU 279 -> 323 s, shuffle 1.92 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.80 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 570 -> 369 MB.

@@ -13,6 +13,11 @@ from tillwatch.operators.joins import union_all
 from tillwatch.operators.validation import outcome_counts
 from tillwatch.schema import PRODUCT, PURCHASE_COLUMNS, PURCHASE_SCHEMA, TypeCheck, check_types
 from tillwatch.sources.layouts import Layout
+from tillwatch.workspace import materialize
+
+_TEXTS = ("product_category", "region", "city", "transaction_status")
+# Keys of five bytes. Among 100,000 combinations of texts, two share one in less than 1 of 200 inputs.
+TEXT_KEYS = 2**40
 
 
 def null_counts(names: Sequence[str]) -> Column:
@@ -70,14 +75,30 @@ def daily_quality_trend(purchases: DataFrame) -> DataFrame:
     )
 
 
+def _repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.count("*").alias("copies")).filter(F.col("copies") > 1)
+
+
+def _with_text_key(rows: DataFrame) -> DataFrame:
+    # The hash skips nulls, so it is also told which of the texts are null.
+    return rows.withColumn("text_key", F.pmod(F.xxhash64(*_TEXTS, *map(F.isnull, _TEXTS)), F.lit(TEXT_KEYS)))
+
+
 def repeated_purchases(purchases: DataFrame) -> DataFrame:
-    """The rows that occur more than once, with their ``copies`` and the sales that the extra ones add."""
-    return (
-        purchases.groupBy(*PURCHASE_COLUMNS)
-        .agg(F.count("*").alias("copies"))
-        .filter(F.col("copies") > 1)
-        .withColumn("overstated_amount", F.col("purchase_amount") * (F.col("copies") - 1))
-    )
+    """The rows that occur more than once, with their ``copies`` and the sales that the extra ones add.
+
+    The texts are half of a row, but have few combinations. So the rows are shuffled with a key in their
+    place, and only the repeats get their texts back. A first pass lists the combinations; should two of
+    them share a key, whole rows are compared instead.
+    """
+    texts = materialize(_with_text_key(purchases.select(*_TEXTS).distinct()))
+    if _repeats(texts, ["text_key"]).isEmpty():
+        others = [name for name in PURCHASE_COLUMNS if name not in _TEXTS]
+        repeats = _repeats(_with_text_key(purchases), [*others, "text_key"]).join(texts, "text_key")
+    else:
+        repeats = _repeats(purchases, PURCHASE_COLUMNS)
+    overstated = F.col("purchase_amount") * (F.col("copies") - 1)
+    return repeats.select(*PURCHASE_COLUMNS, "copies", overstated.alias("overstated_amount"))
 
 
 def category_conflicts(purchases: DataFrame) -> DataFrame:
