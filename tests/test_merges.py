@@ -1,6 +1,7 @@
 """The merge jobs end in the same table however they are cut up, stopped or repeated."""
 
 from itertools import count
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -304,6 +305,19 @@ def test_a_stopped_catch_up_hides_no_rows_from_later_loads(spark, tmp_path):
     )
 
 
+@pytest.mark.parametrize(("copies", "measurements"), [(2, 0), (30, 1)])
+def test_replaced_keys_are_measured_only_if_they_have_many_rows(spark, tmp_path, monkeypatch, copies, measurements):
+    curated = CuratedPurchases(spark, str(tmp_path / "curated"))
+    curated.start_from(frame(spark, [purchase("Pending")] * copies + [purchase("Pending", user=None)]))
+    fits_broadcast = Mock(wraps=workspace.fits_broadcast)
+    monkeypatch.setattr(workspace, "MAX_BROADCAST_BYTES", 1000)
+    monkeypatch.setattr(status_upsert, "fits_broadcast", fits_broadcast)
+
+    curated.merge("settlement", load(spark, failure()))
+    assert fits_broadcast.call_count == measurements
+    assert_rows(curated.read().select("user_id", "transaction_status"), [(1, "Failed"), (None, "Pending")])
+
+
 def test_compaction_keeps_every_row_and_leaves_one_file_for_a_small_day(spark, data_dir):
     statement = f"""
         SELECT transaction_datetime::DATE, count(*), {finite_sum("purchase_amount")}, count(DISTINCT [batch_no]), 1

@@ -181,12 +181,13 @@ class CuratedPurchases(MergeJob):
             found.append(salted_join(*sides(files), IDENTITY))
         return union_all(*found)
 
-    def _kept(self, touched: list[DataFile], removed: DataFrame) -> DataFrame:
+    def _kept(self, touched: list[DataFile], removed: DataFrame, removed_rows: int) -> DataFrame:
         """The other purchases of some files. If the removed ones fit a broadcast, these are not shuffled."""
         rows, keys = self.tables.read("curated", touched), removed.select(*IDENTITY).distinct()
         if not touched:
             return rows
-        if fits_broadcast(keys):
+        # Few rows have few keys. Many rows can be copies of a few, so then the keys are measured.
+        if removed_rows <= broadcast_rows(len(IDENTITY)) or fits_broadcast(keys):
             return rows.join(F.broadcast(keys), list(IDENTITY), "left_anti")
         return by_day(salted_join(rows, keys, IDENTITY, "left_anti"))
 
@@ -209,11 +210,12 @@ class CuratedPurchases(MergeJob):
         standing = self.tables.without_withdrawn("curated", beaten, self.tables.files(WITHDRAWN, sizes))
         removed = store(standing.drop("challenge"), f"{scratch}/removed")
 
-        losses = removed.groupBy("file").count().collect()
-        worth = {name: REWRITE_BYTES + REWRITE_BYTES_PER_ROW * rows for name, rows in losses}
+        losses = dict(removed.groupBy("file").count().collect())
+        worth = {name: REWRITE_BYTES + REWRITE_BYTES_PER_ROW * rows for name, rows in losses.items()}
         touched = [file for file in searched if file.size <= worth.get(file.name, 0)]
         is_touched = F.col("file").isin([file.name for file in touched])
-        kept, withdrawn = self._kept(touched, removed.filter(is_touched)), removed.filter(~is_touched).drop("file")
+        kept = self._kept(touched, removed.filter(is_touched), sum(losses[file.name] for file in touched))
+        withdrawn = removed.filter(~is_touched).drop("file")
         return Upsert(inserted, removed.drop("file"), kept, touched, withdrawn.distinct(), set_aside)
 
     def write_upsert(self, upsert: Upsert) -> Change:
