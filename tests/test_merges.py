@@ -289,6 +289,18 @@ def test_a_catch_up_searches_stored_days_once_for_all_its_loads(
     assert curated.read().count() == len(past) - 2
 
 
+def test_shortlisted_rows_and_newer_files_are_matched_before_their_union(spark, tmp_path, monkeypatch, capsys):
+    curated, store = CuratedPurchases(spark, str(tmp_path / "curated")), Mock(wraps=status_upsert.store)
+    curated.start_from(frame(spark, [purchase(user=9)]))
+    monkeypatch.setattr(status_upsert, "store", store)
+    curated.catch_up(late_settlements(spark, {1: [0], 2: [1]}))
+
+    searches = [rows for (rows, path), _ in store.call_args_list if path.endswith("/challenged")]
+    searches[-1].explain()
+    plan = capsys.readouterr().out
+    assert plan.index("Union") < plan.index("BroadcastHashJoin")
+
+
 def test_a_stopped_catch_up_hides_no_rows_from_later_loads(spark, tmp_path):
     curated = CuratedPurchases(spark, str(tmp_path / "curated"))
     curated.start_from(frame(spark, [purchase("Pending", user=user) for user in range(4)]))

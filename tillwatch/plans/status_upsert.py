@@ -151,16 +151,16 @@ class CuratedPurchases(MergeJob):
             finally:
                 self._shortlist = None
 
-    def _candidates(self, files: list[DataFile]) -> DataFrame:
-        """The rows of some files that a load can be about. Files never change, so the shortlist holds for its own."""
+    def _candidates(self, files: list[DataFile]) -> list[DataFrame]:
+        """The rows of some files that a load can be about: the shortlisted ones, and all of the other files."""
         if self._shortlist is None:
-            return self._rows_with_file(files)
+            return [self._rows_with_file(files)]
         parts = []
         if listed := [file.name for file in files if file in self._shortlist.files]:
             parts.append(self._shortlist.rows.filter(F.col("file").isin(listed)))
         if others := [file for file in files if file not in self._shortlist.files]:
             parts.append(self._rows_with_file(others))
-        return union_all(*parts)
+        return parts
 
     def _challenged(self, winners: DataFrame, searched: list[DataFile], quiet: set[str]) -> DataFrame:
         """The stored rows of the winners' purchases, each with its ``file`` and the winner's ``challenge``.
@@ -169,16 +169,18 @@ class CuratedPurchases(MergeJob):
         many full days. Those are broadcast, so that only the stored rows of the busy days are ever shuffled.
         """
 
-        def sides(files: list[DataFile]) -> tuple[DataFrame, DataFrame]:
+        def sides(files: list[DataFile]) -> tuple[list[DataFrame], DataFrame]:
             challenges = winners.filter(_in_days_of(files)).select(*IDENTITY, _precedence().alias("challenge"))
             return self._candidates(files), challenges
 
         found = []
         if files := [file for file in searched if file.day in quiet]:
-            stored, challenges = sides(files)
-            found.append(stored.join(F.broadcast(challenges), list(IDENTITY)))
+            parts, challenges = sides(files)
+            # A union before the join would build every stored row in full, not only those that match.
+            found += [part.join(F.broadcast(challenges), list(IDENTITY)) for part in parts]
         if files := [file for file in searched if file.day not in quiet]:
-            found.append(salted_join(*sides(files), IDENTITY))
+            parts, challenges = sides(files)
+            found.append(salted_join(union_all(*parts), challenges, IDENTITY))
         return union_all(*found)
 
     def _kept(self, touched: list[DataFile], removed: DataFrame, removed_rows: int) -> DataFrame:
